@@ -1,0 +1,58 @@
+"""Made-up orders for demonstrations and load tests.
+
+Every value is a hash of the seed, the day and the order's number in that day. The same seed
+gives the same orders however the work is partitioned or retried.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ordermart.dates import DateRange
+from ordermart.operators.calendar import calendar
+from ordermart.operators.expand import count_up
+from ordermart.schemas import COUNTRIES, INT, PAYMENT_METHODS, PRICE_RANGE, QUANTITY_RANGE, TEXT
+
+# The size of the demonstration shop.
+ORDERS_PER_DAY = 1000
+CUSTOMERS = 2000
+PRODUCTS = 500
+
+
+def even_volumes(spark: SparkSession, days: DateRange, orders: int = ORDERS_PER_DAY) -> DataFrame:
+    """The same number of `orders` for every `partition_date` of a range."""
+    return calendar(spark, days, "partition_date").withColumn("orders", F.lit(orders))
+
+
+def generate_orders(
+    volumes: DataFrame, seed: int = 0, customers: int = CUSTOMERS, products: int = PRODUCTS
+) -> DataFrame:
+    """Lake rows for each `partition_date` of `volumes`, as many as its `orders` says.
+
+    All values are drawn evenly from the documented domains.
+    """
+    identity = [F.lit(seed), F.col("partition_date"), F.col("order_no")]
+
+    def draw(field: str, low: int, high: int) -> Column:
+        return low + F.pmod(F.xxhash64(*identity, F.lit(field)), F.lit(high - low + 1))
+
+    def choose(field: str, values: Sequence[str]) -> Column:
+        return F.element_at(F.lit(list(values)), draw(field, 1, len(values)).cast(INT))
+
+    digest = F.md5(F.concat_ws("|", *identity))
+    order_id = F.regexp_replace(digest, "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5")
+    clock = draw("hour", 0, 23), draw("minute", 0, 59), draw("second", 0, 59)
+    timestamp = F.format_string("%sT%02d:%02d:%02d", F.col("partition_date").cast(TEXT), *clock)
+    cheapest, dearest = PRICE_RANGE
+    return count_up(volumes, "orders", "order_no").select(
+        order_id.alias("order_id"),
+        F.format_string("cust_%05d", draw("customer", 1, customers)).alias("customer_id"),
+        F.format_string("prod_%04d", draw("product", 1, products)).alias("product_id"),
+        timestamp.alias("order_timestamp"),
+        (draw("price", cheapest * 100, dearest * 100) / 100).alias("price"),
+        draw("quantity", *QUANTITY_RANGE).alias("quantity"),
+        choose("payment", PAYMENT_METHODS).alias("payment_method"),
+        choose("country", COUNTRIES).alias("country"),
+        "partition_date",
+    )
