@@ -4,6 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from ordermart.schemas import AMOUNT
+
 OUTLIER_FACTOR = 3
 
 
@@ -20,6 +22,17 @@ def mean_to_cents(column: Column | str, dtype: DecimalType) -> Column:
     return divide_to_cents(F.sum(column), F.count(column), dtype)
 
 
-def is_far_from(price: Column, usual: Column) -> Column:
-    """Whether a price is over three times, or under a third of, the usual one."""
-    return (price > usual * OUTLIER_FACTOR) | (price * OUTLIER_FACTOR < usual)
+def plausible_prices(usual: Column) -> dict[str, Column]:
+    """The `lowest` and `highest` price in cents from a third to three times the usual one.
+
+    Working these out once per product leaves two plain comparisons for each order.
+    """
+    return {
+        "lowest": F.ceil(usual / OUTLIER_FACTOR, 2).cast(AMOUNT),
+        "highest": F.floor(usual * OUTLIER_FACTOR, 2).cast(AMOUNT),
+    }
+
+
+def is_implausible(price: Column) -> Column:
+    """Whether a price lies outside the bounds that `plausible_prices` put beside it."""
+    return (price < F.col("lowest")) | (price > F.col("highest"))

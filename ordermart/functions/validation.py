@@ -2,6 +2,8 @@
 
 An order is *loadable* if it fits staging's types, and *valid* if it also fits the fact's. Each
 function names the first rule that a row breaks, or gives null. Nulls break no rule.
+
+These run on every delivered row, so a cheap test comes before each costly one.
 """
 
 from functools import reduce
@@ -11,11 +13,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ordermart.functions.times import parse_time
-from ordermart.schemas import AMOUNT, INT, PRICE, TEXT_LIMITS
+from ordermart.schemas import AMOUNT, DOUBLE, INT, PRICE, TEXT_LIMITS
 
 NULL_ORDER_ID = "null_order_id"
 DUPLICATE_ORDER_ID = "duplicate_order_id"
 
+# Prices and amounts of smaller magnitude fit their types however they are rounded.
+_SAFE_PRICE = 9e7
+_SAFE_AMOUNT = 9e9
+
 
 def staged_values() -> dict[str, Column]:
     """Price, rounded to cents, and quantity in staging's types; null where they do not fit."""
@@ -25,11 +31,13 @@ def staged_values() -> dict[str, Column]:
 def why_not_loadable() -> Column:
     """The reason why staging cannot hold a row."""
     staged = staged_values()
-    too_long = reduce(or_, (F.length(name) > limit for name, limit in TEXT_LIMITS.items()))
+    too_long = reduce(or_, (_is_longer(name, limit) for name, limit in TEXT_LIMITS.items()))
+    # Spark orders NaN above every number, so it counts as large.
+    is_large = F.abs(F.col("price").cast(DOUBLE)) > _SAFE_PRICE
     return (
         F.when(too_long, "text_too_long")
-        .when(_is_lost(F.col("price"), staged["price"]), "bad_price")
-        .when(_is_lost(F.col("quantity"), staged["quantity"]), "bad_quantity")
+        .when(is_large & staged["price"].isNull(), "bad_price")
+        .when(F.isnotnull("quantity") & staged["quantity"].isNull(), "bad_quantity")
     )
 
 
@@ -37,11 +45,12 @@ def why_not_valid() -> Column:
     """The reason why staging or the fact cannot hold a row."""
     staged = staged_values()
     timestamp = F.col("order_timestamp")
-    amount = staged["price"] * staged["quantity"]
+    amount = (staged["price"] * staged["quantity"]).try_cast(AMOUNT)
+    is_large = F.abs(F.col("price").cast(DOUBLE) * F.col("quantity")) > _SAFE_AMOUNT
     return (
         why_not_loadable()
-        .when(_is_lost(timestamp, parse_time(timestamp)), "bad_timestamp")
-        .when(_is_lost(amount, amount.try_cast(AMOUNT)), "amount_overflow")
+        .when(timestamp.isNotNull() & parse_time(timestamp).isNull(), "bad_timestamp")
+        .when(is_large & amount.isNull(), "amount_overflow")
     )
 
 
@@ -50,5 +59,5 @@ def why_not_keyed() -> Column:
     return why_not_valid().when(F.isnull("order_id"), NULL_ORDER_ID)
 
 
-def _is_lost(value: Column, converted: Column) -> Column:
-    return value.isNotNull() & converted.isNull()
+def _is_longer(column: str, limit: int) -> Column:
+    return (F.octet_length(column) > limit) & (F.length(column) > limit)

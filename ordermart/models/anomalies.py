@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ordermart.functions.times import parse_time
 from ordermart.functions.validation import staged_values
 from ordermart.operators.dimensions import customer_attributes
-from ordermart.operators.joins import join_lookup
+from ordermart.operators.joins import join_lookups
 from ordermart.operators.orders import having
 from ordermart.schemas import (
     COUNTRIES,
@@ -42,7 +42,7 @@ def anomaly_scores(raw: DataFrame, fact: DataFrame, dim_customer: DataFrame) ->
         lambda: materialize(_usual_prices(fact)),
         lambda: materialize(_habits(fact, dim_customer)),
     )
-    compared = join_lookup(join_lookup(raw, usual_prices, "product_id"), habits, "customer_id")
+    compared = join_lookups(raw, product_id=usual_prices, customer_id=habits)
     bands = F.struct(*(band.alias(signal) for signal, band in _bands().items())).alias("bands")
     banded = materialize(compared.select(*raw.columns, bands))
 

@@ -22,11 +22,9 @@ def product_rank(raw: DataFrame) -> DataFrame:
     """
     step = ["customer_id", "order_time", "product_id"]
     steps = having(valid_orders(raw), *step).select(*step).distinct()
-    paths = with_previous(steps, ["customer_id"], ["order_time", "product_id"], "product_id")
-    moves = materialize(
-        paths.groupBy(F.col("previous.product_id").alias("src"), F.col("product_id").alias("dst"))
-        .agg(F.count("*").alias("weight"))
-    )
+    paths = with_previous(steps, ["customer_id"], ["order_time", "product_id"], ["product_id"])
+    ends = paths.select("previous.product_id", "product_id").toDF("src", "dst")
+    moves = materialize(ends.groupBy("src", "dst").agg(F.count("*").alias("weight")))
     is_move = F.col("src") != F.col("dst")
     products = moves.groupBy(F.col("dst").alias("node")).agg(
         sum_or_zero(F.when(is_move, F.col("weight"))).alias("in_weight")

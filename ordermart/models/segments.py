@@ -12,12 +12,11 @@ _MEASURES = ("recency_days", "frequency", "monetary")
 def fit_segments(measures: DataFrame, segments: int = SEGMENTS, seed: int = 0) -> PipelineModel:
     """Fit to customers' `rfm_measures`. The model, scaling included, adds their `segment`."""
     logarithms = ", ".join(f"log1p(greatest({name}, 0)) AS log_{name}" for name in _MEASURES)
+    clustering = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01)
     stages = [
         SQLTransformer(statement=f"SELECT *, {logarithms} FROM __THIS__"),
         VectorAssembler(inputCols=[f"log_{name}" for name in _MEASURES], outputCol="logs"),
         StandardScaler(inputCol="logs", outputCol="point", withMean=True),
-        KMeans(
-            featuresCol="point", predictionCol="segment", k=segments, seed=seed, maxIter=50, tol=0.01
-        ),
+        clustering.setFeaturesCol("point").setPredictionCol("segment"),
     ]
     return Pipeline(stages=stages).fit(measures)

@@ -31,18 +31,22 @@ def first_per_key(
     return firsts.withColumns({name: F.col("_first")[name] for name in order}).drop("_first")
 
 
+def repeated_keys(rows: DataFrame, key: str, count: str = "copies") -> DataFrame:
+    """The values of `key` on more than one row, with their `count`. Null is a value too."""
+    return rows.groupBy(key).agg(F.count("*").alias(count)).where(F.col(count) > 1)
+
+
 def deduplicate(rows: DataFrame, key: str, order: Sequence[str]) -> Deduplicated:
     """Part rows with non-null keys into each key's first row by `order` and its other copies.
 
     Keys are counted first, so that only the rows of repeated keys have to be compared.
     """
-    counts = rows.groupBy(key).agg(F.count("*").alias("copies"))
-    repeated = materialize(counts.where(F.col("copies") > 1))
+    repeated = materialize(repeated_keys(rows, key))
     marked = join_lookup(rows, repeated, key)
     # Identical copies differ only by this number; storing it keeps it stable across retries.
     numbered = marked.withColumn("_row", F.monotonically_increasing_id())
     rivals = materialize(numbered.where(F.isnotnull("copies")))
-    winners = first_per_key(rivals, key, [*order, "_row"]).select("_row")
+    winners = materialize(first_per_key(rivals, key, [*order, "_row"]).select("_row"))
     unrivalled = marked.where(F.isnull("copies")).select(*rows.columns)
     return Deduplicated(
         kept=unrivalled.union(rivals.join(winners, "_row", "semi").select(*rows.columns)),

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.functions.aggregates import sum_or_zero
 from ordermart.operators.joins import Salting, join_lookup
 from ordermart.sources.scratch import materialize
 
@@ -53,22 +52,20 @@ def page_rank(
 ) -> DataFrame:
     """Weighted PageRank: (`node`, `score`) for distinct nodes and edges (`src`, `dst`, `weight`).
 
-    A node without outgoing edges passes its score evenly to all. Iteration ends when a step
-    moves no score by more than `tolerance` of its value.
+    A node without outgoing edges passes its score evenly to all. That only scales every score by
+    one factor, so such nodes are left to leak, and the scores are made to sum to 1 at the end.
+    Iteration ends when a step moves no score by more than `tolerance` of its value.
     """
     outgoing = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"))
     share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
+    shares = join_lookup(edges, outgoing, "src").select("src", "dst", share)
     # An empty link to itself keeps a node that nothing leads to, and carries its last score.
-    loops = nodes.select("node", "node", F.lit(0.0))
-    links = materialize(join_lookup(edges, outgoing, "src").select("src", "dst", share).union(loops))
+    links = materialize(shares.union(nodes.select("node", "node", F.lit(0.0))))
+    hubs = Salting(links, "src")
     scores = nodes.withColumn("score", F.lit(1 / (1 - damping)))
     while True:
         for _ in range(_STEPS_PER_JOB):
-            passed = links.join(scores.select(F.col("node").alias("src"), "score").hint("shuffle_hash"), "src")
-            scores = passed.groupBy(F.col("dst").alias("node")).agg(
-                (1 + F.sum(F.col("share") * F.col("score"))).alias("score"),
-                F.max(F.when(F.col("src") == F.col("dst"), F.col("score"))).alias("previous"),
-            )
+            scores = _pass_on(scores, links, hubs)
         scores = materialize(scores)
         count, total, previous_total, change = scores.agg(
             F.count("*"),
@@ -78,5 +75,19 @@ def page_rank(
         ).first()
         if count == 0 or change <= tolerance:
             return scores.select("node", (F.col("score") / total).alias("score"))
+        # The total settles slowest of all, but where it will settle is known from the leak.
         steady_total = count / (1 - (total - count) / previous_total)
         scores = scores.withColumn("score", F.col("score") * (steady_total / total))
+
+
+def _pass_on(scores: DataFrame, links: DataFrame, hubs: Salting) -> DataFrame:
+    """One step. Without hubs to salt, scores stay where they were summed and meet their links."""
+    sources = scores.select(F.col("node").alias("src"), "score")
+    if hubs.hot_digests:
+        passed = hubs.join(links, sources, "inner")
+    else:
+        passed = links.join(sources.hint("shuffle_hash"), "src")
+    return passed.groupBy(F.col("dst").alias("node")).agg(
+        (1 + F.sum(F.col("share") * F.col("score"))).alias("score"),
+        F.max(F.when(F.col("src") == F.col("dst"), F.col("score"))).alias("previous"),
+    )

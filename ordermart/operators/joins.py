@@ -1,4 +1,8 @@
-"""Joining many rows to one row per key when a few keys may own most of the rows."""
+"""Joining many rows to few per key, when one key may own most of the rows.
+
+A side is broadcast only if Spark's estimate of its size, which for a stored table comes from its
+files, is within the session's broadcast limit. Every join here has a shuffled way beyond that.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,16 +19,43 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "left") -> DataFrame:
-    """Join `rows` to a `lookup` that holds each key once: left, inner, semi or anti.
+    """Join `rows` to a `lookup` that has few rows for each key: left, inner, semi or anti.
 
-    A lookup within the session's broadcast limit is broadcast. Beyond it both sides are
-    shuffled, with the rows of each hot key (null included) spread over all partitions and its
-    lookup row copied to each.
+    A small lookup is broadcast. Otherwise both sides are shuffled, with the rows of each hot key
+    (null included) spread over all partitions and its lookup rows copied to each.
     """
-    if _fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    salting = Salting(rows, *keys)
-    return salting.spread(rows).join(salting.copy(lookup), salting.join_keys, how).drop(_SALT)
+    return _join(rows, lookup, list(keys), how, skew_of=rows)
+
+
+def join_lookups(rows: DataFrame, **lookups: DataFrame) -> DataFrame:
+    """Left-join several lookups, each on the column after which it is named.
+
+    Hot keys are sought in `rows` as given, so that no join has to be computed twice.
+    """
+    joined = rows
+    for key, lookup in lookups.items():
+        joined = _join(joined, lookup, [key], "left", skew_of=rows)
+    return joined
+
+
+def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Spare a later shuffle the rows whose key `wanted` lacks, if that takes no shuffle itself.
+
+    The caller must still match the keys, since all rows stay when `wanted` has too many.
+    """
+    keys = wanted.select(key).distinct()
+    return rows.join(F.broadcast(keys), key, "semi") if _fits_broadcast(keys) else rows
+
+
+def common_keys(large: DataFrame, small: DataFrame, key: str) -> DataFrame:
+    """The distinct non-null values of `key` that both tables hold.
+
+    They are found by grouping instead of joining, so copies merge before the shuffle.
+    """
+    sides = narrow_to(large.select(key), small, key).withColumn("is_large", F.lit(True))
+    sides = sides.union(small.select(key, F.lit(False))).where(F.isnotnull(key))
+    in_both = (F.bool_or("is_large") & ~F.bool_and("is_large")).alias("in_both")
+    return sides.groupBy(key).agg(in_both).where("in_both").select(key)
 
 
 class Salting:
@@ -36,24 +67,29 @@ class Salting:
     """
 
     def __init__(self, rows: DataFrame, *keys: str):
-        self.join_keys = [*keys, _SALT]
+        self._keys = keys
         self._width = shuffle_width(rows.sparkSession)
-        digest = F.xxhash64(*keys)
-        frequent = frequent_values(
-            rows.select(digest.alias("digest")), "digest", _SALTED_KEYS, tracked=30 * _SALTED_KEYS
-        )
+        digests = rows.select(F.xxhash64(*keys).alias("digest"))
+        frequent = frequent_values(digests, "digest", _SALTED_KEYS, tracked=30 * _SALTED_KEYS)
         hot = frequent.where(F.col("estimated_rows") * self._width > F.col("total_rows"))
-        self._is_hot = digest.isin([row.digest for row in hot.collect()])
+        self.hot_digests = [row.digest for row in hot.collect()]
 
-    def spread(self, rows: DataFrame) -> DataFrame:
-        """Salt the large side by input partition, which parts identical rows and suits retries."""
-        salt = F.when(self._is_hot, F.spark_partition_id() % self._width).otherwise(0)
-        return rows.withColumn(_SALT, salt)
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
+        """Shuffle both sides by key and salt, and join them."""
+        is_hot = F.xxhash64(*self._keys).isin(self.hot_digests)
+        # The input partition parts even identical rows, and is the same when a task is retried.
+        salt = F.when(is_hot, F.spark_partition_id() % self._width).otherwise(0)
+        every_salt = F.sequence(F.lit(0), F.when(is_hot, self._width - 1).otherwise(0))
+        copies = lookup.withColumn(_SALT, F.explode(every_salt))
+        return rows.withColumn(_SALT, salt).join(copies, [*self._keys, _SALT], how).drop(_SALT)
 
-    def copy(self, lookup: DataFrame) -> DataFrame:
-        """Repeat the lookup row of each hot key for every salt."""
-        last_salt = F.when(self._is_hot, self._width - 1).otherwise(0)
-        return lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+
+def _join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, skew_of: DataFrame
+) -> DataFrame:
+    if _fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), keys, how)
+    return Salting(skew_of, *keys).join(rows, lookup, how)
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:

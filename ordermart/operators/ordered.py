@@ -1,9 +1,9 @@
 """Neighbours, running totals and ranks in groups that may be too large for one task.
 
 A window sends a whole group to one task. Here the rows are range-partitioned by group and
-order instead, so a large group spans many ranges. Each range is scanned on its own and hands
-its last row to the next range. There is one such row per shuffle partition, whatever the size
-of the input, so these rows are broadcast.
+order instead, so a large group spans many ranges. Each range is scanned on its own, and the rows
+at its edges then carry what crosses from one range to the next. There are at most two such rows
+per shuffle partition, whatever the size of the input.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,24 +11,38 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ordermart.operators.joins import shuffle_width
 from ordermart.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
 _RANGE = "_range"
-_ENDS_RANGE = "_ends_range"
+_OPENS = "_opens_range"
+_CLOSES = "_closes_range"
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], order: Order, *columns: str) -> DataFrame:
+def with_previous(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    columns: Sequence[str],
+    where: Column | None = None,
+) -> DataFrame:
     """Add `previous`: a struct of `columns` from the row before in the group, null for its first.
 
-    `order` must tell the rows of a group apart.
+    `order` must tell the rows of a group apart. `where` filters the result and may refer to
+    `previous`; the rows that it drops are never stored.
     """
+    wanted = F.lit(True) if where is None else where
     current = F.struct(*columns)
     scanned = _scan(rows, keys, order, {"previous": F.lag(current).over(_in_range(keys, order))})
-    last_rows = scanned.where(_ENDS_RANGE).withColumn("_carried", current)
-    carried = _carry_over(scanned, last_rows, keys)
-    return carried.select(*rows.columns, F.coalesce("previous", "_carried").alias("previous"))
+    is_edge = F.col(_OPENS) | F.col(_CLOSES)
+    # Range borders differ between runs, so the scan is stored before it is read twice.
+    scanned = materialize(scanned.where(is_edge | wanted))
+    across_ranges = F.lag(current).over(Window.partitionBy(*keys).orderBy(*order))
+    openers = scanned.where(is_edge).withColumn("previous", across_ranges).where(_OPENS)
+    whole = scanned.where(~F.col(_OPENS)).union(openers)
+    return whole.where(wanted).select(*rows.columns, "previous")
 
 
 def with_running_totals(
@@ -40,16 +54,23 @@ def with_running_totals(
     """
     so_far = _in_range(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sums = {name: F.sum(value).over(so_far) for name, value in values.items()}
-    scanned = _scan(rows, keys, order, sums)
-    over_ranges = Window.partitionBy(_ENDS_RANGE, *keys).orderBy(_RANGE)
-    totals = F.struct(*(F.sum(name).over(over_ranges).alias(name) for name in values))
-    last_rows = scanned.where(_ENDS_RANGE).withColumn("_carried", totals)
+    scanned = materialize(_scan(rows, keys, order, sums))
+    scanned = scanned.withColumn("_group", F.struct(F.lit(0), *keys))
+
+    edges = scanned.where(F.col(_OPENS) | F.col(_CLOSES))
+    by_range = Window.partitionBy("_group").orderBy(_RANGE)
+    earlier = by_range.rangeBetween(Window.unboundedPreceding, -1)
+    carried = [F.sum(F.when(F.col(_CLOSES), F.col(n))).over(earlier).alias(n) for n in values]
+    offsets = edges.withColumn("_carried", F.struct(*carried))
+    offsets = offsets.where(_OPENS).select(_RANGE, "_group", "_carried")
 
     def total(name: str) -> Column:
         whole = F.col(name) + F.coalesce(F.col("_carried")[name], F.lit(0))
         return whole.cast(scanned.schema[name].dataType).alias(name)
 
-    return _carry_over(scanned, last_rows, keys).select(*rows.columns, *map(total, values))
+    # There is one offset per shuffle partition, so they are always few enough to broadcast.
+    joined = scanned.join(F.broadcast(offsets), [_RANGE, "_group"], "left")
+    return joined.select(*rows.columns, *map(total, values))
 
 
 def top_per_group(
@@ -70,18 +91,12 @@ def _in_range(keys: Sequence[str], order: Order) -> WindowSpec:
 def _scan(
     rows: DataFrame, keys: Sequence[str], order: Order, columns: Mapping[str, Column]
 ) -> DataFrame:
-    """Compute `columns` range by range and store them, as range borders differ between runs."""
+    """Compute `columns` with one task for each range, and mark each range's first and last row."""
     ranged = rows.repartitionByRange(*keys, *order).withColumn(_RANGE, F.spark_partition_id())
-    following = F.lead(_RANGE).over(Window.partitionBy(_RANGE).orderBy(*keys, *order))
-    return materialize(ranged.withColumn(_ENDS_RANGE, following.isNull()).withColumns(columns))
-
-
-def _carry_over(scanned: DataFrame, last_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give `_carried` of each range's last row to the rows of its group in the next range.
-
-    Spark takes range borders from the rows themselves, so no range in between is empty.
-    """
-    group = F.struct(F.lit(0), *keys)
-    handed = last_rows.select((F.col(_RANGE) + 1).alias("_to"), group.alias("_group"), "_carried")
-    continues = (F.col(_RANGE) == F.col("_to")) & (group == F.col("_group"))
-    return scanned.join(F.broadcast(handed), continues, "left")
+    whole_range = Window.partitionBy(_RANGE).orderBy(*keys, *order)
+    edges = {
+        _OPENS: F.lag(_RANGE).over(whole_range).isNull(),
+        _CLOSES: F.lead(_RANGE).over(whole_range).isNull(),
+    }
+    placed = ranged.repartitionById(shuffle_width(rows.sparkSession), _RANGE)
+    return placed.withColumns(edges).withColumns(columns)

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.operators.joins import join_lookup, shuffle_width
+from ordermart.operators.joins import join_lookup, join_lookups, shuffle_width
 from ordermart.operators.ordered import top_per_group
 from ordermart.sources.scratch import materialize
 
@@ -39,7 +39,8 @@ def frequent_pairs(items: DataFrame, support: int, block: int = BLOCK_ITEMS) ->
     """
     sizes = items.groupBy("basket").agg(F.count("*").alias("size"))
     wide_baskets = materialize(sizes.where(F.col("size") > block))
-    if wide_baskets.isEmpty():
+    wide_count = wide_baskets.count()
+    if wide_count == 0:
         sightings = _pairs_of_narrow_baskets(items)
         return FrequentPairs(_count(sightings).where(F.col("baskets") >= support), sightings)
 
@@ -50,7 +51,8 @@ def frequent_pairs(items: DataFrame, support: int, block: int = BLOCK_ITEMS) ->
     listed = _pairs_of_narrow_baskets(sized.where(F.isnull("size"))).union(
         _pairs_block_by_block(wide.join(held, ["basket", "item"], "anti"), block)
     )
-    candidates = materialize(_count(listed))
+    most_lost = min(wide_count, support - 1)
+    candidates = materialize(_count(listed).where(F.col("baskets") + most_lost >= support))
     looked_up = _look_up_held(candidates, held, wide, support)
     counts = candidates.union(_count(looked_up)).groupBy(*_PAIR)
     frequent = counts.agg(F.sum("baskets").alias("baskets")).where(F.col("baskets") >= support)
@@ -81,6 +83,11 @@ def _count(sightings: DataFrame) -> DataFrame:
     return sightings.groupBy(*_PAIR).agg(F.count("*").alias("baskets"))
 
 
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """A fixed width keeps Spark from merging partitions that are small only until they expand."""
+    return rows.repartition(shuffle_width(rows.sparkSession), *keys)
+
+
 def _pairs_between(blocks: DataFrame, left: str, right: str) -> DataFrame:
     return (
         blocks.select("basket", right, F.explode(left).alias("item_a"))
@@ -90,9 +97,7 @@ def _pairs_between(blocks: DataFrame, left: str, right: str) -> DataFrame:
 
 
 def _pairs_of_narrow_baskets(items: DataFrame) -> DataFrame:
-    # A fixed width keeps Spark from merging partitions that are small only until they expand.
-    spread = items.repartition(shuffle_width(items.sparkSession), "basket")
-    blocks = spread.groupBy("basket").agg(F.collect_list("item").alias("items"))
+    blocks = _spread(items, "basket").groupBy("basket").agg(F.collect_list("item").alias("items"))
     return _pairs_between(blocks.where(F.size("items") > 1), "items", "items")
 
 
@@ -105,9 +110,10 @@ def _pairs_block_by_block(items: DataFrame, block: int) -> DataFrame:
         .agg(F.collect_list("item").alias("items"))
         .select("basket", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), "items")
     )
-    left = blocks.toDF("basket", "block_a", "block_b", "items_a")
-    right = blocks.toDF("basket", "block_b", "block_a", "items_b")
-    return _pairs_between(left.join(right, ["basket", "block_a", "block_b"]), "items_a", "items_b")
+    cell = ["basket", "block_a", "block_b"]
+    left = _spread(blocks.toDF("basket", "block_a", "block_b", "items_a"), *cell)
+    right = _spread(blocks.toDF("basket", "block_b", "block_a", "items_b"), *cell)
+    return _pairs_between(left.join(right.hint("merge"), cell), "items_a", "items_b")
 
 
 def _look_up_held(
@@ -115,9 +121,11 @@ def _look_up_held(
 ) -> DataFrame:
     """Sightings of candidate pairs in the baskets that either item was held back from."""
     held_from = held.groupBy("item").agg(F.collect_list("basket"))
-    for side in "ab":
-        lookup = held_from.toDF(f"item_{side}", f"held_{side}")
-        candidates = join_lookup(candidates, lookup, f"item_{side}")
+    candidates = join_lookups(
+        candidates,
+        item_a=held_from.toDF("item_a", "held_a"),
+        item_b=held_from.toDF("item_b", "held_b"),
+    )
     held_a, held_b = (F.coalesce(name, F.array()) for name in ("held_a", "held_b"))
     unseen = F.array_union(held_a, held_b)
     other_item = F.when(F.array_contains(held_a, F.col("basket")), F.col("item_b"))

@@ -38,5 +38,6 @@ def merge_metrics(warehouse: Warehouse, load_id: str) -> list[date | None]:
     fact = warehouse.table(FACT_ORDERS)
     touched = distinct_days(fact.rows_of(load_id), "order_date")
     restated = daily_metrics(fact.read().where(on_days("order_date", touched)))
-    warehouse.table(DAILY_SALES_METRICS).upsert(restated, load_id)
+    untouched = warehouse.read(DAILY_SALES_METRICS).where(~on_days("metric_date", touched))
+    warehouse.table(DAILY_SALES_METRICS).replace(untouched.unionByName(restated), load_id)
     return touched

@@ -1,4 +1,4 @@
-"""The load jobs, each run on a private copy of a snapshot and returning what it stored.
+"""The load jobs, each run on a private branch of a snapshot and returning what it stored.
 
 Every function takes the session and a snapshot folder. The default dates describe one stretch
 of the shop's history; pass others to rehearse a different run.
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ordermart.dates import DateRange
 from ordermart.errors import MissingDaysError
 from ordermart.functions.times import on_days
-from ordermart.operators.joins import join_lookup
+from ordermart.operators.joins import join_lookups
 from ordermart.operators.orders import valid_orders
 from ordermart.plans import metrics, rebuilds, repairs, scripts, staging, star, uploads
 from ordermart.plans.audit import Stage
@@ -38,11 +38,9 @@ from ordermart.schemas import (
 )
 from ordermart.sources.scratch import materialize, scratch_folder
 from ordermart.sources.snapshot import (
-    RESTORED,
+    branch_warehouse,
+    copy_lake,
     read_table,
-    restore,
-    restore_lake,
-    restore_warehouse,
     scratch_lake,
     scratch_warehouse,
 )
@@ -61,7 +59,8 @@ _RUN_TABLES = (STAGING_ORDERS, *STAR_TABLES, RUN_LOG)
 
 def daily_run(spark: SparkSession, snapshot: str, run_day: date = RUN_DAY) -> DataFrame:
     """The scheduled run: the fact's daily metrics after it, published or not, and its outcome."""
-    lake, warehouse = restore(spark, snapshot, *_RUN_TABLES)
+    lake = copy_lake(spark, snapshot)
+    warehouse = branch_warehouse(spark, snapshot, *_RUN_TABLES)
     result = WarehouseRun(lake, warehouse, RunRequest(run_day)).execute()
     return metrics.daily_metrics(warehouse.read(FACT_ORDERS)).select(
         "*",
@@ -72,7 +71,8 @@ def daily_run(spark: SparkSession, snapshot: str, run_day: date = RUN_DAY) -> Da
 
 def backfill_run(spark: SparkSession, snapshot: str, days: DateRange = BACKFILL_DAYS) -> DataFrame:
     """A run for past days: each date's orders and revenue after it, and the rows it added."""
-    lake, warehouse = restore(spark, snapshot, *_RUN_TABLES)
+    lake = copy_lake(spark, snapshot, days)
+    warehouse = branch_warehouse(spark, snapshot, *_RUN_TABLES)
     result = WarehouseRun(lake, warehouse, RunRequest.from_dates(days.start, days.end)).execute()
     fact = warehouse.table(FACT_ORDERS).read_with_load_id()
     inserted = F.count_if(F.col(LOAD_ID) == result.run_id).alias("rows_inserted")
@@ -83,13 +83,14 @@ def backfill_run(spark: SparkSession, snapshot: str, days: DateRange = BACKFILL_
 def first_run(spark: SparkSession, snapshot: str, run_day: date = RUN_DAY) -> DataFrame:
     """Create the warehouse and load the whole lake: the number of rows in each table."""
     warehouse = Warehouse.create(spark, scratch_folder(spark, "warehouse"), drop=True)
-    WarehouseRun(restore_lake(spark, snapshot), warehouse, RunRequest(run_day)).execute()
+    WarehouseRun(copy_lake(spark, snapshot), warehouse, RunRequest(run_day)).execute()
     return warehouse.summarize(WAREHOUSE_TABLES, F.count("*").alias("row_count"))
 
 
 def daily_run_restart(spark: SparkSession, snapshot: str, run_day: date = RUN_DAY) -> DataFrame:
     """A recovery drill: the fact after a run that is stopped and started anew at every stage."""
-    lake, warehouse = restore(spark, snapshot, *_RUN_TABLES)
+    lake = copy_lake(spark, snapshot)
+    warehouse = branch_warehouse(spark, snapshot, *_RUN_TABLES)
     for stop_after in (Stage.STAGING, Stage.DIMENSIONS, Stage.FACT, None):
         WarehouseRun(lake, warehouse, RunRequest(run_day)).execute(stop_after)
     return warehouse.read(FACT_ORDERS)
@@ -98,7 +99,7 @@ def daily_run_restart(spark: SparkSession, snapshot: str, run_day: date = RUN_DA
 def cleansed_run(spark: SparkSession, snapshot: str) -> DataFrame:
     """Build a warehouse that passes the gate from a dirty lake: the metrics it publishes."""
     warehouse = Warehouse.create(spark, scratch_folder(spark, "warehouse"))
-    lake = restore_lake(spark, snapshot)
+    lake = copy_lake(spark, snapshot)
     rebuilds.CleansedRun(lake, warehouse, RunRequest.from_dates()).execute()
     return warehouse.read(DAILY_SALES_METRICS)
 
@@ -108,8 +109,8 @@ def history_rebuild(spark: SparkSession, snapshot: str) -> DataFrame:
     warehouse = scratch_warehouse(spark)
     rebuilds.rebuild_history(warehouse, read_table(spark, snapshot, LAKE_ORDERS))
     fact = warehouse.table(FACT_ORDERS).read_with_load_id()
-    priced = join_lookup(fact, warehouse.read(DIM_PRODUCT), "product_id")
-    return join_lookup(priced, warehouse.read(DIM_CUSTOMER), "customer_id").select(
+    products, customers = warehouse.read(DIM_PRODUCT), warehouse.read(DIM_CUSTOMER)
+    return join_lookups(fact, product_id=products, customer_id=customers).select(
         *FACT_ORDERS.columns,
         F.col(LOAD_ID).cast(DATE).alias("partition_date"),
         "avg_price",
@@ -119,7 +120,7 @@ def history_rebuild(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def lake_publish(spark: SparkSession, snapshot: str) -> DataFrame:
     """Publish every day, then the latest once more: the lake as read back."""
-    lake = restore_lake(spark, snapshot)
+    lake = copy_lake(spark, snapshot)
     orders = read_table(spark, snapshot, LAKE_ORDERS)
     lake.publish(orders.where(on_days("partition_date", lake.days()[-1:])))
     return lake.read()
@@ -127,7 +128,7 @@ def lake_publish(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def lake_upload_replace(spark: SparkSession, snapshot: str) -> DataFrame:
     """The lake after the uploaded files have replaced or created their days."""
-    lake = restore_lake(spark, snapshot)
+    lake = copy_lake(spark, snapshot)
     uploads.apply_uploads(lake, read_table(spark, snapshot, ORDER_UPLOADS))
     return lake.read()
 
@@ -147,7 +148,8 @@ def staging_watermark(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def staging_incremental_load(spark: SparkSession, snapshot: str) -> DataFrame:
     """Staging after the lake days beyond its watermark have been appended."""
-    lake, warehouse = restore(spark, snapshot, STAGING_ORDERS)
+    lake = copy_lake(spark, snapshot)
+    warehouse = branch_warehouse(spark, snapshot, STAGING_ORDERS)
     staging.load_incremental(lake, warehouse, new_load_id())
     return warehouse.read(STAGING_ORDERS)
 
@@ -156,7 +158,8 @@ def staging_backfill_load(
     spark: SparkSession, snapshot: str, days: DateRange = BACKFILL_DAYS
 ) -> DataFrame:
     """Staging after a backfill; unchanged if the backfill is refused."""
-    lake, warehouse = restore(spark, snapshot, STAGING_ORDERS)
+    lake = copy_lake(spark, snapshot, days)
+    warehouse = branch_warehouse(spark, snapshot, STAGING_ORDERS)
     with suppress(MissingDaysError):
         staging.load_backfill(lake, warehouse, days, new_load_id())
     return warehouse.read(STAGING_ORDERS)
@@ -166,7 +169,8 @@ def incremental_after_backfill(
     spark: SparkSession, snapshot: str, days: DateRange = BACKFILL_DAYS
 ) -> DataFrame:
     """Staging after a backfill has moved its watermark back and one load has caught up."""
-    lake, warehouse = restore(spark, snapshot, STAGING_ORDERS)
+    lake = copy_lake(spark, snapshot)
+    warehouse = branch_warehouse(spark, snapshot, STAGING_ORDERS)
     with suppress(MissingDaysError):
         staging.load_backfill(lake, warehouse, days, new_load_id())
     staging.load_incremental(lake, warehouse, new_load_id())
@@ -177,7 +181,8 @@ def backfill_after_upload(
     spark: SparkSession, snapshot: str, days: DateRange = UPLOAD_BACKFILL_DAYS
 ) -> DataFrame:
     """The fact rows gained by uploading late or corrected files and backfilling their days."""
-    lake, warehouse = restore(spark, snapshot, *STAR_TABLES)
+    lake = copy_lake(spark, snapshot, days)
+    warehouse = branch_warehouse(spark, snapshot, *STAR_TABLES)
     uploads.apply_uploads(lake, read_table(spark, snapshot, ORDER_UPLOADS))
     load_id = new_load_id()
     with suppress(MissingDaysError):
@@ -188,12 +193,12 @@ def backfill_after_upload(
 
 def star_transform(spark: SparkSession, snapshot: str) -> DataFrame:
     """Transform staging: the rows that each star table had, gained and has."""
-    warehouse = restore_warehouse(spark, snapshot, STAGING_ORDERS, *STAR_TABLES)
+    warehouse = branch_warehouse(spark, snapshot, STAGING_ORDERS, *STAR_TABLES)
     load_id = new_load_id()
     star.transform_staging(warehouse, load_id)
     return warehouse.summarize(
         STAR_TABLES,
-        F.count_if(F.col(LOAD_ID) == RESTORED).alias("rows_before"),
+        F.count_if(F.isnull(LOAD_ID)).alias("rows_before"),
         F.count_if(F.col(LOAD_ID) == load_id).alias("rows_inserted"),
         F.count("*").alias("rows_after"),
     )
@@ -222,7 +227,7 @@ def dim_customer_candidates(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def fact_orders_append(spark: SparkSession, snapshot: str) -> DataFrame:
     """The rows that one load of staging inserts into the fact."""
-    warehouse = restore_warehouse(spark, snapshot, STAGING_ORDERS, FACT_ORDERS)
+    warehouse = branch_warehouse(spark, snapshot, STAGING_ORDERS, FACT_ORDERS)
     load_id = new_load_id()
     star.append_fact(warehouse, star.accept_staging(warehouse, load_id), load_id)
     return warehouse.table(FACT_ORDERS).rows_of(load_id)
@@ -245,7 +250,7 @@ def fact_orders_replay(
 
 def fact_corrections_upsert(spark: SparkSession, snapshot: str) -> DataFrame:
     """The fact after merging all uploads, each row marked 'updated', 'inserted' or 'kept'."""
-    warehouse = restore_warehouse(spark, snapshot, FACT_ORDERS)
+    warehouse = branch_warehouse(spark, snapshot, FACT_ORDERS)
     corrections = read_table(spark, snapshot, ORDER_UPLOADS)
     load_id = new_load_id()
     outcomes = repairs.merge_corrections(warehouse, corrections, load_id)
@@ -256,14 +261,14 @@ def fact_corrections_upsert(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def fact_duplicate_repair(spark: SparkSession, snapshot: str) -> DataFrame:
     """The fact with one row per order id, and the number of `copies` that each id had."""
-    warehouse = restore_warehouse(spark, snapshot, FACT_ORDERS)
+    warehouse = branch_warehouse(spark, snapshot, FACT_ORDERS)
     repeated = repairs.repair_fact(warehouse, new_load_id())
     return warehouse.read(FACT_ORDERS).join(repeated, "order_id", "left").fillna({"copies": 1})
 
 
 def dim_customer_repair(spark: SparkSession, snapshot: str) -> DataFrame:
     """The customer dimension with one row per customer, and the rows that each had before."""
-    warehouse = restore_warehouse(spark, snapshot, DIM_CUSTOMER)
+    warehouse = branch_warehouse(spark, snapshot, DIM_CUSTOMER)
     repaired = repairs.repair_customers(warehouse, read_table(spark, snapshot, FACT_ORDERS))
     rows_before = repaired.select("customer_id", "rows_before")
     return warehouse.read(DIM_CUSTOMER).join(rows_before, "customer_id")
@@ -277,8 +282,8 @@ def daily_metrics_refresh(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def daily_metrics_merge(spark: SparkSession, snapshot: str) -> DataFrame:
     """The metrics table after a load of staging has restated just the dates it `touched`."""
-    warehouse = restore_warehouse(spark, snapshot, STAGING_ORDERS, FACT_ORDERS)
-    metrics.refresh_metrics(warehouse, read_table(spark, snapshot, FACT_ORDERS))
+    warehouse = branch_warehouse(spark, snapshot, STAGING_ORDERS, FACT_ORDERS)
+    metrics.refresh_metrics(warehouse, warehouse.read(FACT_ORDERS))
     load_id = new_load_id()
     star.append_fact(warehouse, star.accept_staging(warehouse, load_id), load_id)
     touched = metrics.merge_metrics(warehouse, load_id)
@@ -290,8 +295,7 @@ def sql_script_run(
     spark: SparkSession, snapshot: str, script: Path = MONTH_END_SCRIPT
 ) -> DataFrame:
     """The rows of the last statement of a SQL script; by default the month-end summary."""
-    restored = restore_warehouse(spark, snapshot, *_RUN_TABLES)
-    return scripts.run_sql_file(Warehouse.create(spark, restored.root), script, fetch=True)
+    return scripts.run_sql_file(branch_warehouse(spark, snapshot, *_RUN_TABLES), script, fetch=True)
 
 
 def _staged_orders(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -299,6 +303,6 @@ def _staged_orders(spark: SparkSession, snapshot: str) -> DataFrame:
 
 
 def _completed_dimension(spark: SparkSession, snapshot: str, spec: TableSpec) -> DataFrame:
-    warehouse = restore_warehouse(spark, snapshot, spec)
+    warehouse = branch_warehouse(spark, snapshot, spec)
     star.append_dimension(warehouse, spec, _staged_orders(spark, snapshot), new_load_id())
     return warehouse.read(spec)

@@ -65,7 +65,7 @@ class CleansedRun(WarehouseRun):
         run_together(
             self.warehouse.spark,
             partial(staging.replace, staged, self.run_id),
-            partial(self.warehouse.table(REJECTED_LAKE_ROWS).append, rejected, self.run_id),
+            partial(self.warehouse.quarantine, REJECTED_LAKE_ROWS, rejected, self.run_id),
         )
         return staging.read().count()
 
@@ -88,7 +88,7 @@ def rebuild_history(warehouse: Warehouse, raw: DataFrame) -> None:
         partial(warehouse.table(DIM_CUSTOMER).replace, customers),
         partial(warehouse.table(DIM_PRODUCT).replace, _products_at_first_sight(orders)),
         partial(warehouse.table(DIM_DATE).replace, star.date_rows(orders)),
-        partial(warehouse.table(REJECTED_LAKE_ROWS).append, misfits, new_load_id()),
+        partial(warehouse.quarantine, REJECTED_LAKE_ROWS, misfits, new_load_id()),
     )
     booked = _first_deliveries(orders).withColumn(LOAD_ID, F.col("partition_date").cast(TEXT))
     warehouse.table(FACT_ORDERS).replace(booked)
@@ -106,8 +106,10 @@ def _products_at_first_sight(orders: DataFrame) -> DataFrame:
 
 def _first_deliveries(orders: DataFrame) -> DataFrame:
     """All rows but those that bring an id again on a later day."""
-    spans = having(orders, "order_id").groupBy("order_id").agg(
-        F.min("partition_date").alias("first_day"), F.max("partition_date").alias("last_day")
+    spans = (
+        having(orders, "order_id")
+        .groupBy("order_id")
+        .agg(F.min("partition_date").alias("first_day"), F.max("partition_date").alias("last_day"))
     )
     resent = materialize(spans.where(F.col("first_day") < F.col("last_day")))
     is_first = F.isnull("first_day") | (F.col("partition_date") == F.col("first_day"))

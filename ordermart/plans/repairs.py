@@ -17,6 +17,7 @@ from ordermart.schemas import (
     REJECTED_UPLOAD_ROWS,
     TIME,
 )
+from ordermart.session import run_together
 from ordermart.sources.scratch import materialize
 from ordermart.sources.table import LOAD_ID
 from ordermart.sources.warehouse import Warehouse
@@ -56,8 +57,12 @@ def merge_corrections(warehouse: Warehouse, uploads: DataFrame, load_id: str) ->
     Only the days that gain or lose a row are rewritten. Returns each merged `order_id` with its
     `outcome`, 'updated' or 'inserted'.
     """
-    warehouse.table(REJECTED_UPLOAD_ROWS).append(rejected_orders(uploads, why_not_keyed()), load_id)
-    winners = materialize(winning_corrections(uploads))
+    misfits = rejected_orders(uploads, why_not_keyed())
+    winners, _ = run_together(
+        warehouse.spark,
+        lambda: materialize(winning_corrections(uploads)),
+        lambda: warehouse.quarantine(REJECTED_UPLOAD_ROWS, misfits, load_id),
+    )
     ids = winners.select("order_id")
     fact = warehouse.table(FACT_ORDERS)
     stored = fact.read_with_load_id()
@@ -65,8 +70,8 @@ def merge_corrections(warehouse: Warehouse, uploads: DataFrame, load_id: str) ->
     outdated = materialize(outdated.distinct())
 
     days = distinct_days(outdated.unionByName(winners.select(*outdated.columns)), "order_date")
-    untouched = stored.where(on_days("order_date", days))
-    merged = join_lookup(untouched, ids, "order_id", how="anti").unionByName(
+    affected = stored.where(on_days("order_date", days))
+    merged = join_lookup(affected, ids, "order_id", how="anti").unionByName(
         winners.withColumn(LOAD_ID, F.lit(load_id))
     )
     fact.replace_days(merged, days, load_id)
@@ -86,7 +91,7 @@ def repair_fact(warehouse: Warehouse, load_id: str) -> DataFrame:
     kept, surplus, repeated = deduplicate(having(stored, "order_id"), "order_id", _SURVIVING_COPY)
     unnamed = stored.where(F.isnull("order_id")).withColumn("reason", F.lit(NULL_ORDER_ID))
     removed = unnamed.unionByName(surplus.withColumn("reason", F.lit(DUPLICATE_ORDER_ID)))
-    warehouse.table(REJECTED_FACT_ROWS).append(removed, load_id)
+    warehouse.quarantine(REJECTED_FACT_ROWS, removed, load_id)
     fact.replace(kept)
     return repeated
 

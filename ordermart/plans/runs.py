@@ -3,7 +3,6 @@
 import logging
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -14,9 +13,11 @@ from ordermart.plans import audit, star
 from ordermart.plans.audit import Progress, Stage
 from ordermart.plans.metrics import refresh_metrics
 from ordermart.plans.staging import load_backfill, load_incremental
+from ordermart.plans.star import NO_SHORTCUTS, Shortcuts
 from ordermart.quality.gate import enforce_gate
 from ordermart.schemas import FACT_ORDERS
 from ordermart.sources.lake import Lake
+from ordermart.sources.scratch import scratch_scope
 from ordermart.sources.table import new_load_id
 from ordermart.sources.warehouse import Warehouse
 
@@ -72,10 +73,17 @@ class WarehouseRun:
     it over, skips the stages it completed and repeats the one it was in without doubling rows.
     """
 
-    def __init__(self, lake: Lake, warehouse: Warehouse, request: RunRequest):
+    def __init__(
+        self,
+        lake: Lake,
+        warehouse: Warehouse,
+        request: RunRequest,
+        shortcuts: Shortcuts = NO_SHORTCUTS,
+    ):
         self.lake = lake
         self.warehouse = warehouse
         self.request = request
+        self.shortcuts = shortcuts
 
     def execute(self, stop_after: Stage | None = None) -> RunResult:
         """Run to the end, or stop once a stage is stored.
@@ -85,19 +93,11 @@ class WarehouseRun:
         leaves the run open for the next attempt.
         """
         self.progress = self._resume_or_begin()
-        steps = {
-            Stage.STAGING: self._load,
-            Stage.DIMENSIONS: self._fill_dimensions,
-            Stage.FACT: self._fill_fact,
-        }
         try:
-            for stage, step in steps.items():
-                if self.progress.stage < stage:
-                    step()
-                    self.progress = replace(self.progress, stage=stage)
-                    audit.record_progress(self.warehouse, self.progress)
-                if stage == stop_after:
-                    return RunResult(self.run_id, STOPPED, self.progress.rows_processed)
+            with scratch_scope(self.warehouse.spark):
+                self._store_stages(through=stop_after or Stage.FACT)
+            if stop_after:
+                return RunResult(self.run_id, STOPPED, self.progress.rows_processed)
             self._publish()
         except (MissingDaysError, QualityGateError) as failure:
             return self._finish(audit.FAILED, failure)
@@ -133,18 +133,25 @@ class WarehouseRun:
         audit.record_progress(self.warehouse, progress)
         return progress
 
-    @cached_property
-    def _orders(self) -> DataFrame:
-        return star.accept_staging(self.warehouse, self.run_id)
-
-    def _load(self) -> None:
-        self.progress = replace(self.progress, rows_processed=self.load_staging())
-
-    def _fill_dimensions(self) -> None:
-        star.append_dimensions(self.warehouse, self._orders, self.run_id)
-
-    def _fill_fact(self) -> None:
-        star.append_fact(self.warehouse, self._orders, self.run_id)
+    def _store_stages(self, through: Stage) -> None:
+        def is_due(stage: Stage) -> bool:
+            return self.progress.stage < stage <= through
+
+        if is_due(Stage.STAGING):
+            self._reach(Stage.STAGING, rows_processed=self.load_staging())
+        if not (is_due(Stage.DIMENSIONS) or is_due(Stage.FACT)):
+            return
+        orders = star.accept_staging(self.warehouse, self.run_id, self.shortcuts)
+        if is_due(Stage.DIMENSIONS):
+            star.append_dimensions(self.warehouse, orders, self.run_id)
+            self._reach(Stage.DIMENSIONS)
+        if is_due(Stage.FACT):
+            star.append_fact(self.warehouse, orders, self.run_id, self.shortcuts)
+            self._reach(Stage.FACT)
+
+    def _reach(self, stage: Stage, **figures: int) -> None:
+        self.progress = replace(self.progress, stage=stage, **figures)
+        audit.record_progress(self.warehouse, self.progress)
 
     def _publish(self) -> None:
         fact = self.warehouse.read(FACT_ORDERS)

@@ -21,7 +21,7 @@ from ordermart.sources.warehouse import Warehouse
 _COMMENT = r"--[^\n]*|/\*.*?\*/"
 _QUOTED = r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""
 _STATEMENT = re.compile(rf"(?:\s|{_COMMENT})*((?:{_COMMENT}|{_QUOTED}|[^;])*)", re.DOTALL)
-_TRUNCATE = re.compile(r"truncate\s+(?:table\s+)?(\w+)")
+_WRITE = re.compile(r"(truncate|insert\s+into|insert\s+overwrite)\s+(?:table\s+)?`?(\w+)")
 
 
 def run_sql(
@@ -29,24 +29,28 @@ def run_sql(
 ) -> DataFrame | None:
     """Run one statement or several, with `args` bound to their `:name` markers.
 
-    The tables go by their plain names and take `INSERT INTO`, `INSERT OVERWRITE` and `TRUNCATE`.
-    With `fetch`, the rows of the last statement are handed back, still distributed. Each call
-    has a session of its own, so its views and settings do not outlive it.
+    The tables go by their plain names, and a statement may begin with `INSERT INTO`,
+    `INSERT OVERWRITE` or `TRUNCATE` to change one. With `fetch`, the rows of the last statement
+    are handed back, still distributed. Each call has a session of its own, so its views and
+    settings do not outlive it.
     """
-    specs = (*WAREHOUSE_TABLES, *QUARANTINE_TABLES)
-    tables = {spec.name: warehouse.table(spec) for spec in specs if warehouse.table(spec).folder()}
     rows = None
     with _private_session(warehouse.spark) as session:
+        specs = (*WAREHOUSE_TABLES, *QUARANTINE_TABLES)
+        tables = {spec.name: Table(session, warehouse.root, spec) for spec in specs}
         for table in tables.values():
-            _register(session, table)
+            _show(table)
         for statement in split_statements(text):
-            truncated = _TRUNCATE.fullmatch(statement.lower())
-            if truncated and truncated[1] in tables:
-                # Spark refuses to truncate a table whose files it does not own.
-                tables[truncated[1]].clear()
-                _register(session, tables[truncated[1]])
+            write = _WRITE.match(statement.lower())
+            target = tables.get(write[2]) if write else None
+            if target is None:
+                rows = session.sql(statement, dict(args or {}))
+            elif write[1] == "truncate" and write.end() + 1 >= len(statement):
+                target.clear()
+                _show(target)
             else:
-                rows = session.sql(statement, dict(args) if args else None)
+                with _writable(target):
+                    rows = session.sql(statement, dict(args or {}))
     return rows if fetch else None
 
 
@@ -81,12 +85,23 @@ def _private_session(spark: SparkSession) -> Iterator[SparkSession]:
         session.sql(f"DROP DATABASE {database} CASCADE")
 
 
-def _register(session: SparkSession, table: Table) -> None:
-    """Make a table's current folder known as an external table, which owns none of its files."""
-    spec = table.spec
+def _show(table: Table) -> None:
+    """Make a table's present rows readable under its name."""
+    table.read().createOrReplaceTempView(table.spec.name)
+
+
+@contextmanager
+def _writable(table: Table) -> Iterator[None]:
+    """Let a table's name stand for its folder, as an external table that Spark can insert into."""
+    session, spec = table.spark, table.spec
+    if len(table.paths()) != 1:
+        table.replace(table.read_with_load_id())
     layout = f"PARTITIONED BY ({spec.partition_by})" if spec.partition_by else ""
-    session.sql(f"DROP TABLE IF EXISTS {spec.name}")
+    session.catalog.dropTempView(spec.name)
     session.sql(
         f"CREATE TABLE {spec.name} ({spec.schema.toDDL()}) USING parquet {layout} LOCATION :path",
         {"path": table.folder()},
     )
+    yield
+    session.sql(f"DROP TABLE {spec.name}")
+    _show(table)

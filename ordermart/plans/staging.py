@@ -40,7 +40,7 @@ def load_incremental(lake: Lake, warehouse: Warehouse, load_id: str) -> LoadRepo
     loaded this way, even if its file came late: backfill it, or ingest the lake as a stream.
     """
     latest = watermark(warehouse.table(STAGING_ORDERS).rows_without(load_id)).first().watermark
-    days = [day for day in lake.days() if latest is None or day > latest]
+    days = lake.days(after=latest)
     if not days:
         log.info("staging is up to date at %s", latest)
         return LoadReport((), 0)
@@ -53,7 +53,7 @@ def load_backfill(lake: Lake, warehouse: Warehouse, days: DateRange, load_id: st
 
     A range with a day that the lake lacks is refused before anything changes.
     """
-    missing = sorted(set(days.days()) - set(lake.days()))
+    missing = [day for day in days.days() if not lake.holds(day)]
     if missing:
         raise MissingDaysError(f"the lake has no orders for {', '.join(map(str, missing))}")
     stage_orders(warehouse, lake.read(days.days()), load_id, replace=True)
@@ -68,7 +68,7 @@ def stage_orders(warehouse: Warehouse, raw: DataFrame, load_id: str, replace: bo
     run_together(
         warehouse.spark,
         lambda: write(loadable_orders(raw), load_id),
-        lambda: warehouse.table(REJECTED_LAKE_ROWS).append(misfits, load_id),
+        lambda: warehouse.quarantine(REJECTED_LAKE_ROWS, misfits, load_id),
     )
 
 

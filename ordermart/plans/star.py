@@ -4,16 +4,18 @@ Stored rows never change: a dimension keeps what it noted at first sight, and th
 first delivery of an order.
 """
 
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.money import mean_to_cents
-from ordermart.functions.times import calendar_attributes
+from ordermart.functions.times import calendar_attributes, on_days
 from ordermart.functions.validation import why_not_valid
+from ordermart.operators.calendar import distinct_days
 from ordermart.operators.dedup import first_per_key
-from ordermart.operators.joins import join_lookup
+from ordermart.operators.joins import common_keys, join_lookup
 from ordermart.operators.orders import having, rejected_orders, valid_orders
 from ordermart.schemas import (
     DATE,
@@ -28,16 +30,34 @@ from ordermart.schemas import (
     TableSpec,
 )
 from ordermart.session import run_together
-from ordermart.sources.scratch import materialize
+from ordermart.sources.scratch import materialize, scratch_scope
 from ordermart.sources.warehouse import Warehouse
 
 # What makes an order a customer's first.
 FIRST_ORDER = ("order_time", "order_id", "country")
 
 
+@dataclass(frozen=True)
+class Shortcuts:
+    """Ways to make a transform cost what the day's orders cost, not what all history does.
+
+    `new_rows_only` takes just the rows that the same load staged. Without it all of staging is
+    taken, which also books whatever an abandoned run left there.
+
+    `same_dates_only` looks for known order ids just on the dates of the staged orders. An id that
+    is sent again under another date is then booked twice, and the quality gate reports it.
+    """
+
+    new_rows_only: bool = False
+    same_dates_only: bool = False
+
+
+NO_SHORTCUTS = Shortcuts()
+
+
 def new_customers(orders: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """A row for each unknown customer, with the country and date of their first order."""
-    return customer_rows(orders).join(_keys(dim_customer, "customer_id"), "customer_id", "anti")
+    return _unknown(customer_rows(orders), dim_customer, "customer_id")
 
 
 def customer_rows(orders: DataFrame, first_by: tuple[str, ...] = FIRST_ORDER) -> DataFrame:
@@ -50,14 +70,14 @@ def customer_rows(orders: DataFrame, first_by: tuple[str, ...] = FIRST_ORDER) ->
 def customer_candidates(orders: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Every country and date under which an unknown or unnamed customer ordered."""
     seen = orders.select("customer_id", "country", F.col("order_date").alias("first_seen_date"))
-    return seen.distinct().join(_keys(dim_customer, "customer_id"), "customer_id", "anti")
+    return _unknown(seen.distinct(), dim_customer, "customer_id")
 
 
 def new_products(orders: DataFrame, dim_product: DataFrame) -> DataFrame:
     """A row for each unknown product, with its mean price in these orders."""
     prices = having(orders, "product_id").groupBy("product_id")
     products = prices.agg(mean_to_cents("price", PRICE).alias("avg_price"))
-    return products.join(_keys(dim_product, "product_id"), "product_id", "anti")
+    return _unknown(products, dim_product, "product_id")
 
 
 def new_dates(orders: DataFrame, dim_date: DataFrame) -> DataFrame:
@@ -72,13 +92,13 @@ def date_rows(orders: DataFrame) -> DataFrame:
 
 
 def new_orders(orders: DataFrame, fact: DataFrame) -> DataFrame:
-    """The orders whose id is null or not in the fact, on whatever date.
+    """The orders whose id is null or not in the fact.
 
     Repeats among them all stay, for the quality gate to find. Only the fact's id column is read,
     and a batch small enough to broadcast filters it without a shuffle.
     """
-    known = _keys(fact, "order_id").join(_keys(orders, "order_id"), "order_id", "semi")
-    return join_lookup(orders, materialize(known), "order_id", how="anti")
+    known = materialize(common_keys(fact, orders, "order_id"))
+    return join_lookup(orders, known, "order_id", how="anti")
 
 
 _NEW_ROWS = {
@@ -88,14 +108,17 @@ _NEW_ROWS = {
 }
 
 
-def accept_staging(warehouse: Warehouse, load_id: str) -> DataFrame:
-    """Validate all of staging once: quarantine what the fact cannot take and return the rest."""
-    staging = warehouse.read(STAGING_ORDERS)
-    misfits = rejected_orders(staging, why_not_valid())
+def accept_staging(
+    warehouse: Warehouse, load_id: str, shortcuts: Shortcuts = NO_SHORTCUTS
+) -> DataFrame:
+    """Validate staging once: quarantine what the fact cannot take and return the rest."""
+    staging = warehouse.table(STAGING_ORDERS)
+    staged = staging.rows_of(load_id) if shortcuts.new_rows_only else staging.read()
+    misfits = rejected_orders(staged, why_not_valid())
     orders, _ = run_together(
         warehouse.spark,
-        lambda: materialize(valid_orders(staging).drop("order_timestamp")),
-        lambda: warehouse.table(REJECTED_STAGING_ROWS).append(misfits, load_id),
+        lambda: materialize(valid_orders(staged).drop("order_timestamp")),
+        lambda: warehouse.quarantine(REJECTED_STAGING_ROWS, misfits, load_id),
     )
     return orders
 
@@ -114,18 +137,26 @@ def append_dimensions(warehouse: Warehouse, orders: DataFrame, load_id: str) ->
     run_together(warehouse.spark, *appends)
 
 
-def append_fact(warehouse: Warehouse, orders: DataFrame, load_id: str) -> None:
+def append_fact(
+    warehouse: Warehouse, orders: DataFrame, load_id: str, shortcuts: Shortcuts = NO_SHORTCUTS
+) -> None:
     """Add to the fact the valid `orders` that it does not hold yet."""
     fact = warehouse.table(FACT_ORDERS)
-    fact.append(new_orders(orders, fact.rows_without(load_id)), load_id)
+    booked = fact.rows_without(load_id)
+    if shortcuts.same_dates_only:
+        booked = booked.where(on_days("order_date", distinct_days(orders, "order_date")))
+    fact.append(new_orders(orders, booked), load_id)
 
 
-def transform_staging(warehouse: Warehouse, load_id: str) -> None:
+def transform_staging(
+    warehouse: Warehouse, load_id: str, shortcuts: Shortcuts = NO_SHORTCUTS
+) -> None:
     """Move staging into the dimensions and then the fact, so that no fact row lacks its keys."""
-    orders = accept_staging(warehouse, load_id)
-    append_dimensions(warehouse, orders, load_id)
-    append_fact(warehouse, orders, load_id)
+    with scratch_scope(warehouse.spark):
+        orders = accept_staging(warehouse, load_id, shortcuts)
+        append_dimensions(warehouse, orders, load_id)
+        append_fact(warehouse, orders, load_id, shortcuts)
 
 
-def _keys(rows: DataFrame, key: str) -> DataFrame:
-    return having(rows, key).select(key).distinct()
+def _unknown(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    return rows.join(having(dimension, key).select(key).distinct(), key, "anti")

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.errors import InvalidRequestError
-from ordermart.schemas import LAKE_ORDERS, RAW_ORDER
-from ordermart.sources.lake import Lake, read_checked
+from ordermart.schemas import LAKE_ORDERS, RAW_ORDER, struct_of
+from ordermart.sources.lake import Lake, check_schema
 
 
 def upload_file(lake: Lake, path: str, day: date) -> None:
     """Make the orders in a Parquet file the whole content of one day, creating it if need be."""
-    orders = read_checked(lake.spark, path, RAW_ORDER)
+    check_schema(lake.spark, [path], RAW_ORDER)
+    orders = lake.spark.read.schema(struct_of(RAW_ORDER)).parquet(path)
     if orders.isEmpty():
         raise InvalidRequestError(f"{path} holds no orders")
     lake.publish(orders.withColumn("partition_date", F.lit(day)))

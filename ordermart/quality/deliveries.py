@@ -1,12 +1,12 @@
 """How days reach the warehouse: folders, pending loads, late rows and proposed uploads."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.aggregates import sum_or_zero
 from ordermart.functions.times import on_days, parse_date
 from ordermart.operators.calendar import distinct_days, fill_calendar
-from ordermart.operators.orders import having, with_validity
+from ordermart.operators.orders import having, valid_orders, with_validity
 from ordermart.plans.staging import watermark
 from ordermart.plans.uploads import latest_uploads
 from ordermart.schemas import LAKE_ORDERS, REVENUE
@@ -48,8 +48,10 @@ def load_plan(raw: DataFrame, staging: DataFrame) -> DataFrame:
 def reconciliation(raw: DataFrame, staging: DataFrame, fact: DataFrame) -> DataFrame:
     """Where each day's lake rows are: invalid, without id, booked, staged or never loaded."""
     # Counting first leaves an id at most two rows a day, however often it was delivered.
-    delivered = with_validity(raw).groupBy("order_id", "partition_date", "valid").agg(
-        F.count("*").alias("rows"), F.sum("total_amount").alias("amount")
+    delivered = (
+        with_validity(raw)
+        .groupBy("order_id", "partition_date", "valid")
+        .agg(F.count("*").alias("rows"), F.sum("total_amount").alias("amount"))
     )
     held = fact.select("order_id", F.lit(True)).union(staging.select("order_id", F.lit(False)))
     known = having(held.toDF("order_id", "booked"), "order_id").groupBy("order_id")
@@ -75,22 +77,23 @@ def reconciliation(raw: DataFrame, staging: DataFrame, fact: DataFrame) -> DataF
 
 def late_orders(raw: DataFrame) -> DataFrame:
     """Valid rows delivered on another day than their own, and how many of them were resent."""
-    # Invalid rows stay, without a date: they still show that an id had been delivered before.
-    order_date = F.when(F.col("valid"), F.col("order_date")).alias("order_date")
-    deliveries = with_validity(raw).groupBy("order_id", "partition_date", order_date).agg(
-        F.count("*").alias("rows"), F.sum("total_amount").alias("amount")
+    late = (
+        valid_orders(raw)
+        .where(F.col("order_date") != F.col("partition_date"))
+        .groupBy("order_id", "partition_date", "order_date")
+        .agg(F.count("*").alias("rows"), F.sum("total_amount").alias("amount"))
     )
-    # By now an id has at most one row for every two calendar days.
-    first_delivery = F.min("partition_date").over(Window.partitionBy("order_id"))
-    resent = F.isnotnull("order_id") & (F.col("partition_date") > first_delivery)
+    ids = having(raw, "order_id").groupBy("order_id")
+    firsts = ids.agg(F.min("partition_date").alias("first_delivery"))
+    resent = F.when(F.col("first_delivery") < F.col("partition_date"), F.col("rows"))
+    # After counting, the rows of even the most repeated id are bounded by the calendar.
     return (
-        deliveries.withColumn("resent", resent)
-        .withColumn("days_late", F.datediff("partition_date", "order_date"))
-        .where(F.col("days_late") != 0)
-        .groupBy("partition_date", "order_date", "days_late")
+        late.join(firsts, "order_id", "left")
+        .groupBy("partition_date", "order_date")
         .agg(
+            F.datediff("partition_date", "order_date").alias("days_late"),
             F.sum("rows").alias("row_count"),
-            sum_or_zero(F.when(F.col("resent"), F.col("rows"))).alias("resent_rows"),
+            sum_or_zero(resent).alias("resent_rows"),
             F.sum("amount").cast(REVENUE).alias("revenue"),
         )
     )

@@ -3,12 +3,14 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.functions.aggregates import sum_or_zero
 from ordermart.operators.calendar import fill_calendar
+from ordermart.operators.dedup import repeated_keys
+from ordermart.operators.joins import join_lookup
 from ordermart.operators.orders import having
+from ordermart.sources.scratch import materialize
 
 
 def offending_rows(fact: DataFrame) -> DataFrame:
@@ -28,20 +30,15 @@ def quality_by_day(fact: DataFrame) -> DataFrame:
 
     A row is a duplicate if its id is on another row anywhere in the fact.
     """
-    per_id_and_day = fact.groupBy("order_id", "order_date").agg(
-        F.count("*").alias("rows"), F.count_if(F.col("total_amount") <= 0).alias("non_positive")
-    )
-    # By now even the most repeated id has at most one row per calendar day.
-    copies = F.sum("rows").over(Window.partitionBy("order_id"))
-    is_duplicate = F.isnotnull("order_id") & (F.col("copies") > 1)
+    repeated = materialize(repeated_keys(having(fact, "order_id"), "order_id"))
     daily = (
-        having(per_id_and_day.withColumn("copies", copies), "order_date")
+        join_lookup(having(fact, "order_date"), repeated, "order_id")
         .groupBy("order_date")
         .agg(
-            F.sum("rows").alias("row_count"),
-            sum_or_zero(F.when(F.isnull("order_id"), F.col("rows"))).alias("null_ids"),
-            sum_or_zero(F.when(is_duplicate, F.col("rows"))).alias("duplicate_rows"),
-            F.sum("non_positive").alias("non_positive"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull("order_id")).alias("null_ids"),
+            F.count("copies").alias("duplicate_rows"),
+            F.count_if(F.col("total_amount") <= 0).alias("non_positive"),
         )
     )
     passed = (F.col("row_count") > 0) & (F.col("null_ids") == 0) & (F.col("duplicate_rows") == 0)

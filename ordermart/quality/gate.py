@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ordermart.dates import today
 from ordermart.errors import QualityGateError
 from ordermart.functions.aggregates import sum_or_zero
+from ordermart.operators.dedup import repeated_keys
 
 log = logging.getLogger(__name__)
 
@@ -78,12 +79,8 @@ def enforce_gate(fact: DataFrame, run_day: date | None = None) -> list[Row]:
 
 def duplicate_order_ids(fact: DataFrame) -> DataFrame:
     """Every order id on more than one row, most frequent first. Null ids count as one id."""
-    return (
-        fact.groupBy("order_id")
-        .agg(F.count("*").alias("occurrences"))
-        .where(F.col("occurrences") > 1)
-        .orderBy(F.desc("occurrences"), F.asc_nulls_last("order_id"))
-    )
+    repeated = repeated_keys(fact, "order_id", "occurrences")
+    return repeated.orderBy(F.desc("occurrences"), F.asc_nulls_last("order_id"))
 
 
 def _worst_duplicates(fact: DataFrame) -> str:

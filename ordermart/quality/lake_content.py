@@ -77,12 +77,9 @@ def double_submits(raw: DataFrame, within_seconds: int = DOUBLE_SUBMIT_SECONDS)
     orders = having(valid_orders(raw).select(*columns), *columns).distinct()
     sequence = ["order_time", "order_id"]
     gap = seconds_between(F.col("previous.order_time"), F.col("order_time"))
-    return (
-        with_previous(orders, purchase, sequence, *sequence)
-        .where((F.col("previous.order_id") != F.col("order_id")) & (gap <= within_seconds))
-        .select(
-            *columns,
-            F.col("previous.order_id").alias("previous_order_id"),
-            gap.cast(INT).alias("gap_seconds"),
-        )
+    is_suspect = (F.col("previous.order_id") != F.col("order_id")) & (gap <= within_seconds)
+    return with_previous(orders, purchase, sequence, sequence, where=is_suspect).select(
+        *columns,
+        F.col("previous.order_id").alias("previous_order_id"),
+        gap.cast(INT).alias("gap_seconds"),
     )

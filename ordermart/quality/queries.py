@@ -11,12 +11,13 @@ from ordermart.schemas import (
     LAKE_OBJECTS,
     LAKE_ORDERS,
     ORDER_UPLOADS,
+    RAW_ORDER,
     RUN_LOG,
     STAGING_ORDERS,
     STAR_TABLES,
 )
-from ordermart.sources.lake import read_checked
-from ordermart.sources.snapshot import read_table, read_tables, scratch_warehouse, table_path
+from ordermart.sources.lake import check_schema
+from ordermart.sources.snapshot import read_table, read_tables, scratch_warehouse, table_paths
 
 GATE_DAY = date(2026, 1, 12)
 
@@ -54,8 +55,8 @@ def foreign_key_orphans(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def lake_validation(spark: SparkSession, snapshot: str) -> DataFrame:
     """Check the lake's schema, store the rows that cannot reach the fact, and return them."""
-    raw = read_checked(spark, table_path(snapshot, LAKE_ORDERS), LAKE_ORDERS.types)
-    invalid = lake_content.invalid_rows(raw)
+    check_schema(spark, table_paths(spark, snapshot, LAKE_ORDERS), RAW_ORDER)
+    invalid = lake_content.invalid_rows(read_table(spark, snapshot, LAKE_ORDERS))
     return scratch_warehouse(spark).store(lake_content.INVALID_LAKE_ROWS, invalid)
 
 

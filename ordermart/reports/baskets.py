@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.operators.joins import join_lookup
+from ordermart.operators.joins import join_lookups
 from ordermart.operators.orders import having
 from ordermart.operators.pairs import frequent_pairs, frequent_sets
+from ordermart.session import run_together
 from ordermart.sources.scratch import materialize
 
 MIN_SUPPORT = 5
@@ -19,13 +20,16 @@ def purchases(fact: DataFrame) -> DataFrame:
 
 def shared_buyers(bought: DataFrame, support: int = MIN_SUPPORT) -> DataFrame:
     """From `purchases`: the product pairs with `support` common buyers, and each one's buyers."""
-    pairs = frequent_pairs(bought.toDF("basket", "item"), support).counts
-    pairs = materialize(pairs.toDF("product_a", "product_b", "shared_buyers"))
-    buyers = materialize(bought.groupBy("product_id").count())
-    for side in "ab":
-        product = f"product_{side}"
-        pairs = join_lookup(pairs, buyers.toDF(product, f"buyers_{side}"), product)
-    return pairs.select("product_a", "product_b", "shared_buyers", "buyers_a", "buyers_b")
+    pairs, buyers = run_together(
+        bought.sparkSession,
+        lambda: materialize(frequent_pairs(bought.toDF("basket", "item"), support).counts),
+        lambda: materialize(bought.groupBy("product_id").count()),
+    )
+    return join_lookups(
+        pairs.toDF("product_a", "product_b", "shared_buyers"),
+        product_a=buyers.toDF("product_a", "buyers_a"),
+        product_b=buyers.toDF("product_b", "buyers_b"),
+    ).select("product_a", "product_b", "shared_buyers", "buyers_a", "buyers_b")
 
 
 def product_affinity(fact: DataFrame, support: int = MIN_SUPPORT) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ordermart.functions.aggregates import customer_totals, sum_or_zero
 from ordermart.functions.money import mean_to_cents
 from ordermart.functions.times import date_literal
+from ordermart.operators.dedup import repeated_keys
 from ordermart.operators.ordered import with_previous, with_running_totals
 from ordermart.operators.orders import having, valid_orders
 from ordermart.schemas import AMOUNT, INT, REVENUE, TEXT, TIME, TableSpec
@@ -32,12 +33,8 @@ def customer_analytics(fact: DataFrame) -> DataFrame:
 
 def repeat_customers(fact: DataFrame) -> DataFrame:
     """The customers with more than one fact row, with or without an order id, busiest first."""
-    return (
-        fact.groupBy("customer_id")
-        .agg(F.count("*").alias("orders"))
-        .where(F.col("orders") > 1)
-        .orderBy(F.desc("orders"), F.asc_nulls_last("customer_id"))
-    )
+    repeaters = repeated_keys(fact, "customer_id", "orders")
+    return repeaters.orderBy(F.desc("orders"), F.asc_nulls_last("customer_id"))
 
 
 def rfm_measures(fact: DataFrame) -> DataFrame:
@@ -91,7 +88,7 @@ def country_history(raw: DataFrame) -> DataFrame:
         .agg(F.min("country").alias("country"))
     )
     moved = ~F.col("country").eqNullSafe(F.col("previous.country"))
-    moves = with_previous(sightings, customer, by_time, "country").where(moved).drop("previous")
+    moves = with_previous(sightings, customer, by_time, ["country"], where=moved).drop("previous")
     periods = with_running_totals(moves, customer, by_time, version=F.lit(1))
     ends = periods.select("customer_id", F.col("version") - 1, "valid_from")
     key = list(COUNTRY_HISTORY.key)

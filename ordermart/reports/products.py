@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.aggregates import total_orders
-from ordermart.functions.money import is_far_from, mean_to_cents
+from ordermart.functions.money import is_implausible, mean_to_cents, plausible_prices
 from ordermart.operators.dimensions import customer_attributes, product_prices
 from ordermart.operators.joins import join_lookup
 from ordermart.operators.ordered import top_per_group, with_running_totals
@@ -104,8 +104,9 @@ def median_prices(priced: DataFrame) -> DataFrame:
 def price_outliers(fact: DataFrame) -> DataFrame:
     """Booked orders whose positive price is far from their product's median."""
     priced = having(fact, "product_id").where(F.col("price") > 0)
+    medians = median_prices(priced).withColumns(plausible_prices(F.col("median_price")))
     return (
-        join_lookup(priced, materialize(median_prices(priced)), "product_id", how="inner")
-        .where(is_far_from(F.col("price"), F.col("median_price")))
+        join_lookup(priced, materialize(medians), "product_id", how="inner")
+        .where(is_implausible(F.col("price")))
         .select("order_id", "product_id", "order_date", "price", "median_price")
     )

@@ -7,7 +7,7 @@ from ordermart.functions.aggregates import sum_or_zero, total_orders
 from ordermart.functions.money import mean_to_cents
 from ordermart.operators.calendar import fill_calendar
 from ordermart.operators.dimensions import customer_attributes, product_prices
-from ordermart.operators.joins import join_lookup
+from ordermart.operators.joins import join_lookup, join_lookups
 from ordermart.operators.ordered import with_running_totals
 from ordermart.operators.orders import having
 from ordermart.schemas import (
@@ -106,7 +106,10 @@ def wide_orders(
     fact: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, dim_date: DataFrame
 ) -> DataFrame:
     """Exactly the fact's rows, each with its customer, product and calendar attributes."""
-    dated = join_lookup(fact, dim_date.withColumnRenamed("date_key", "order_date"), "order_date")
-    priced = join_lookup(dated, product_prices(dim_product), "product_id")
-    wide = join_lookup(priced, customer_attributes(dim_customer), "customer_id")
+    wide = join_lookups(
+        fact,
+        order_date=dim_date.withColumnRenamed("date_key", "order_date"),
+        product_id=product_prices(dim_product),
+        customer_id=customer_attributes(dim_customer),
+    )
     return wide.select(*WIDE_ORDERS.columns)

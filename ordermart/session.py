@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -32,6 +33,7 @@ def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
 
     All of them end before the first failure is raised, so none is left writing.
     """
+    with_job_properties = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, with_job_properties(job)) for job in jobs]
     return [future.result() for future in futures]

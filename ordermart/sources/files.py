@@ -1,15 +1,12 @@
-"""Folder listings and marker files on any file system that Spark can reach."""
+"""Folder listings and small marker files on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at `path`."""
     file_system, location = _locate(spark, path)
@@ -30,16 +27,55 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """`path` in a form that means the same to any later application."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file and its parent folders, unless the file is there already."""
     file_system, location = _locate(spark, path)
     file_system.createNewFile(location)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+def write_lines(spark: SparkSession, path: str, lines: list[str]) -> None:
+    """Create a small text file. It is an error if the file is there already."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write("\n".join(lines).encode())
+
+
+def read_lines(spark: SparkSession, path: str) -> list[str]:
+    """The lines of a small text file; none if the file is absent."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return []
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode().splitlines()
+
+
+def application_folder(spark: SparkSession, parent: str) -> str:
     """Make a folder with a fresh name under `parent` that is removed when Spark exits."""
-    folder = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
+    folder = f"{parent.rstrip('/')}/ordermart-{uuid4().hex}"
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return folder
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A folder with a fresh name under `parent` that is removed when the block ends."""
+    folder = f"{parent}/temporary-{uuid4().hex}"
+    file_system, location = _locate(spark, folder)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
+def _locate(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path in Hadoop's form."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -32,14 +33,25 @@ class Lake:
     def folder(self) -> str:
         return f"{self.root}/orders"
 
-    def days(self) -> list[date]:
-        """The days that have data files, in date order, from the folder names alone."""
+    def exists(self) -> bool:
+        return files.exists(self.spark, self.folder)
+
+    def days(self, after: date | None = None) -> list[date]:
+        """The days that have data files, in date order. No file is opened to find them."""
         named = filter(None, map(_day_of, files.child_names(self.spark, self.folder)))
-        return [day for day in named if files.any_match(self.spark, self._files_of(day))]
+        return [day for day in named if (after is None or day > after) and self.holds(day)]
+
+    def holds(self, day: date) -> bool:
+        """Whether a day has data files."""
+        return files.any_match(self.spark, self._files_of(day))
+
+    def paths(self, days: Iterable[date] | None = None) -> list[str]:
+        """A pattern for the data files of each of the given days, or of all."""
+        return [self._files_of(day) for day in (self.days() if days is None else days)]
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The raw orders of the given days, or of all, with their folder as `partition_date`."""
-        paths = [self._files_of(day) for day in (self.days() if days is None else days)]
+        paths = self.paths(days)
         reader = self.spark.read.schema(struct_of({**RAW_ORDER, "date": DATE}))
         if paths:
             reader = reader.option("basePath", self.folder)
@@ -71,18 +83,26 @@ class Lake:
         return f"{self.folder}/date={day}/*.parquet"
 
 
-def read_checked(spark: SparkSession, path: str, types: Mapping[str, DataType]) -> DataFrame:
-    """Read Parquet of unknown origin, refusing it unless it has the declared columns and types."""
-    rows = spark.read.parquet(path)
-    found = dict(rows.dtypes)
+def check_schema(spark: SparkSession, paths: list[str], types: Mapping[str, DataType]) -> None:
+    """Refuse Parquet of unknown origin unless it has the declared columns and types.
+
+    Only the files' footers are read, by the executors.
+    """
+    if not paths:
+        return
+    try:
+        found = dict(spark.read.option("mergeSchema", True).parquet(*paths).dtypes)
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+        raise SchemaMismatchError("the files hold a column under different types") from error
     problems = [
         f"{name} is {found.get(name, 'missing')}, expected {dtype.simpleString()}"
         for name, dtype in types.items()
         if found.get(name) != dtype.simpleString()
     ]
     if problems:
-        raise SchemaMismatchError(f"{path}: {'; '.join(problems)}")
-    return rows.select(*types)
+        raise SchemaMismatchError("; ".join(problems))
 
 
 def _day_of(folder_name: str) -> date | None:

@@ -1,6 +1,10 @@
 """Working space in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,10 +13,16 @@ from ordermart.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_application_folders: dict[str, str] = {}
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new empty folder that all executors share and that lasts as long as the application."""
-    return files.make_temporary_folder(spark, _shared_folder(spark), f"ordermart-{label}")
+    """An unused path that all executors share.
+
+    What is written there lasts until the enclosing `scratch_scope` or the application ends.
+    """
+    return f"{_parent(spark)}/{label}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -22,17 +32,37 @@ def materialize(rows: DataFrame) -> DataFrame:
     columns they need, and Spark plans their joins from the table's true size.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
+    path = scratch_folder(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables of a block when it ends, as a long-lived application must."""
+    with files.temporary_folder(spark, _parent(spark)) as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
+def _parent(spark: SparkSession) -> str:
+    if scope := _scope.get():
+        return scope
+    shared = _shared_folder(spark)
+    if shared not in _application_folders:
+        _application_folders[shared] = files.application_folder(spark, shared)
+    return _application_folders[shared]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise OrderMartError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="ordermart-"))
     return context.getCheckpointDir()

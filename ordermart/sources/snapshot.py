@@ -1,30 +1,43 @@
-"""Snapshots: read-only folders that hold one `NAME.parquet` per table.
+"""Snapshots: the shop's tables in a folder that is only ever read.
 
-Reports read a snapshot in place. A job that changes tables runs on a private copy in scratch
-space, so its effect can be inspected without touching the snapshot.
+A snapshot is an export with one `NAME.parquet` per table, or the root of a live lake and
+warehouse. Reports read it in place. A job that changes tables runs on a private *branch*, which
+inherits the snapshot's rows and stores only what the job writes. So a run can be rehearsed on a
+fact of any size without copying it or putting it at risk.
 """
 
-from functools import partial
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ordermart.dates import DateRange
+from ordermart.errors import InvalidRequestError
 from ordermart.schemas import LAKE_ORDERS, TableSpec
-from ordermart.session import run_together
+from ordermart.sources import files
 from ordermart.sources.lake import Lake
 from ordermart.sources.scratch import scratch_folder
+from ordermart.sources.table import Table, read_parquet
 from ordermart.sources.warehouse import Warehouse
 
-RESTORED = "restored"
 
-
-def table_path(snapshot: str, spec: TableSpec) -> str:
-    """Where a snapshot keeps a table."""
-    return f"{snapshot}/{spec.name}.parquet"
+def table_paths(spark: SparkSession, snapshot: str, spec: TableSpec) -> list[str]:
+    """Where a snapshot keeps the rows of a table."""
+    if lake := _live_lake(spark, snapshot, spec):
+        return lake.paths()
+    exported = f"{snapshot}/{spec.name}.parquet"
+    paths = [exported] if files.exists(spark, exported) else Table(spark, snapshot, spec).paths()
+    if not paths:
+        raise InvalidRequestError(f"{snapshot} holds no table {spec.name}")
+    return paths
 
 
 def read_table(spark: SparkSession, snapshot: str, spec: TableSpec) -> DataFrame:
     """One table of a snapshot, under its declared schema."""
-    return spark.read.schema(spec.schema).parquet(table_path(snapshot, spec))
+    if lake := _live_lake(spark, snapshot, spec):
+        return lake.read()
+    parts = (read_parquet(spark, spec, path) for path in table_paths(spark, snapshot, spec))
+    return reduce(DataFrame.union, parts)
 
 
 def read_tables(spark: SparkSession, snapshot: str, *specs: TableSpec) -> list[DataFrame]:
@@ -42,29 +55,27 @@ def scratch_lake(spark: SparkSession) -> Lake:
     return Lake(spark, scratch_folder(spark, "lake"))
 
 
-def restore_warehouse(spark: SparkSession, snapshot: str, *specs: TableSpec) -> Warehouse:
-    """A private warehouse with copies of the named tables, under the load id `RESTORED`."""
+def branch_warehouse(spark: SparkSession, snapshot: str, *specs: TableSpec) -> Warehouse:
+    """A private warehouse in which the named tables start with the snapshot's rows."""
     warehouse = scratch_warehouse(spark)
-
-    def copy(spec: TableSpec) -> None:
-        warehouse.table(spec).replace(read_table(spark, snapshot, spec), RESTORED)
-
-    run_together(spark, *(partial(copy, spec) for spec in specs))
+    for spec in specs:
+        warehouse.table(spec).inherit(table_paths(spark, snapshot, spec))
     return warehouse
 
 
-def restore_lake(spark: SparkSession, snapshot: str) -> Lake:
-    """A private lake with the snapshot's orders in their day folders."""
+def copy_lake(spark: SparkSession, snapshot: str, days: DateRange | None = None) -> Lake:
+    """A private lake with the snapshot's orders in their day folders: all, or those of `days`."""
+    orders = read_table(spark, snapshot, LAKE_ORDERS)
+    if days:
+        orders = orders.where(F.col("partition_date").between(days.start, days.end))
     lake = scratch_lake(spark)
-    lake.publish(read_table(spark, snapshot, LAKE_ORDERS))
+    lake.publish(orders)
     return lake
 
 
-def restore(spark: SparkSession, snapshot: str, *specs: TableSpec) -> tuple[Lake, Warehouse]:
-    """A private lake and a private warehouse with the named tables."""
-    lake, warehouse = run_together(
-        spark,
-        partial(restore_lake, spark, snapshot),
-        partial(restore_warehouse, spark, snapshot, *specs),
-    )
-    return lake, warehouse
+def _live_lake(spark: SparkSession, snapshot: str, spec: TableSpec) -> Lake | None:
+    """The snapshot's day folders, if that is how it keeps this table."""
+    if spec != LAKE_ORDERS or files.exists(spark, f"{snapshot}/{spec.name}.parquet"):
+        return None
+    lake = Lake(spark, snapshot)
+    return lake if lake.exists() else None

@@ -14,6 +14,7 @@ import re
 import secrets
 from collections.abc import Collection
 from datetime import date
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -23,9 +24,9 @@ from ordermart.functions.times import on_days
 from ordermart.operators.calendar import distinct_days
 from ordermart.schemas import TEXT, TableSpec
 from ordermart.sources import files
-from ordermart.sources.scratch import materialize
 
 LOAD_ID = "load_id"
+_INHERITED = "_inherited"
 
 
 def new_load_id() -> str:
@@ -42,19 +43,29 @@ class Table:
         self._home = f"{root}/{spec.name}"
 
     def folder(self) -> str | None:
-        """The Parquet folder with the current rows, if the table has been created."""
+        """The Parquet folder of the current version, if the table has been created."""
         complete = self._names_in("_complete")
         return f"{self._home}/{complete[-1]}" if complete else None
 
+    def paths(self) -> list[str]:
+        """All Parquet that holds the rows: the table's own folder, then any that it inherits."""
+        folder = self.folder()
+        return [folder, *files.read_lines(self.spark, f"{folder}/{_INHERITED}")] if folder else []
+
     def read(self) -> DataFrame:
         """All rows, with the declared columns."""
         return self.read_with_load_id().drop(LOAD_ID)
 
     def read_with_load_id(self) -> DataFrame:
-        """All rows, each with the load that wrote it (null if that is unknown)."""
+        """All rows, each with the load that wrote it. That is null for inherited rows."""
+        paths = self.paths()
         schema = self.spec.schema.add(LOAD_ID, TEXT)
-        folders = filter(None, [self.folder()])
-        return self.spark.read.schema(schema).parquet(*folders).select(*schema.names)
+        own = self.spark.read.schema(schema).parquet(*paths[:1]).select(*schema.names)
+        inherited = (
+            read_parquet(self.spark, self.spec, path).withColumn(LOAD_ID, F.lit(None).cast(TEXT))
+            for path in paths[1:]
+        )
+        return reduce(DataFrame.union, inherited, own)
 
     def rows_of(self, load_id: str) -> DataFrame:
         """The rows written by one load."""
@@ -66,8 +77,13 @@ class Table:
 
     def clear(self) -> None:
         """Start a new, empty version."""
+        self.inherit([])
+
+    def inherit(self, paths: list[str]) -> None:
+        """Start a new version with the rows of other Parquet, which is never copied or changed."""
         version = self._next_version()
-        self._mark(f"{version}/_SUCCESS")
+        qualified = [files.absolute(self.spark, path) for path in paths]
+        files.write_lines(self.spark, f"{self._home}/{version}/{_INHERITED}", qualified)
         self._mark(f"_complete/{version}")
 
     def replace(self, rows: DataFrame, load_id: str | None = None) -> None:
@@ -78,61 +94,51 @@ class Table:
 
     def append(self, rows: DataFrame, load_id: str) -> None:
         """Add a load's rows exactly once: a second attempt adds only what the first did not."""
-        if self.folder() is None:
-            self.clear()
         rows = self._stamped(rows, load_id).drop(LOAD_ID)
         if self._is_marked(f"_attempted/{load_id}") and not self.rows_of(load_id).isEmpty():
             rows = rows.exceptAll(self.rows_of(load_id))
         self._mark(f"_attempted/{load_id}")
+        folder = self.folder()
+        if folder is None:
+            self.replace(rows, load_id)
+            return
         # Under a shared attempt number, Hadoop would also commit what a killed job left behind.
         own_attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
-        self._writer(rows, load_id).options(**own_attempt).mode("append").parquet(self.folder())
-
-    def upsert(self, rows: DataFrame, load_id: str) -> DataFrame:
-        """Store `rows` in place of those with the same key, null keys too, and return them.
-
-        A partitioned table is read and rewritten only on the days of `rows`, so a key must
-        always fall on the same day.
-        """
-        changes = materialize(self._stamped(rows, load_id))
-        stored = self.read_with_load_id()
-        same_key = [stored[name].eqNullSafe(changes[name]) for name in self.spec.key]
-        merged = stored.join(changes, same_key, "anti").unionByName(changes)
-        if self.spec.partition_by:
-            self.replace_days(merged, distinct_days(changes, self.spec.partition_by), load_id)
-        else:
-            self.replace(merged)
-        return changes.drop(LOAD_ID)
+        self._writer(rows, load_id).options(**own_attempt).mode("append").parquet(folder)
 
     def replace_days(self, rows: DataFrame, days: Collection[date | None], load_id: str) -> None:
-        """Give the partitions `days` the content they have in `rows`, leaving other days alone.
+        """Make `rows` the whole content of the partitions `days`, leaving other days alone.
 
         Spark swaps day folders one by one. The new content is therefore saved first, and a
         second attempt at the load finishes the swap from that copy.
         """
-        chosen = on_days(self.spec.partition_by, days)
-        if self.folder() is None:
-            self.replace(rows.where(chosen), load_id)
-            return
         if self._is_marked(f"_swapped/{load_id}"):
             return
-        flat = dataclasses.replace(self.spec, name=load_id, partition_by=None)
-        saved = Table(self.spark, f"{self._home}/_rewrites", flat)
-        if saved.folder() is None:
-            saved.replace(rows.where(chosen), load_id)
-        content = saved.read_with_load_id()
-        if set(days) <= set(distinct_days(content, self.spec.partition_by)):
-            writer = self._writer(content, load_id).option("partitionOverwriteMode", "dynamic")
+        day = self.spec.partition_by
+        owns_all_days = len(self.paths()) == 1
+        if owns_all_days:
+            rows = self._saved_once(rows, load_id)
+        if owns_all_days and set(days) <= set(distinct_days(rows, day)):
+            writer = self._writer(rows, load_id).option("partitionOverwriteMode", "dynamic")
             writer.mode("overwrite").parquet(self.folder())
         else:
-            # A partition overwrite cannot leave a day empty, but a new version can.
-            self.replace(self.read_with_load_id().where(~chosen).unionByName(content))
+            # A partition overwrite can neither leave a day empty nor drop inherited rows.
+            others = self.read_with_load_id().where(~on_days(day, days))
+            self.replace(others.unionByName(self._stamped(rows, load_id)))
         self._mark(f"_swapped/{load_id}")
 
     def obsolete_folders(self) -> list[str]:
         """Superseded versions and spent copies, for the storage's retention policy to remove."""
-        spent = [f"_rewrites/{load_id}" for load_id in self._names_in("_swapped")]
-        return [f"{self._home}/{name}" for name in self._names_in("_complete")[:-1] + spent]
+        spent = set(self._names_in("_swapped")) & set(self._names_in("_rewrites"))
+        names = self._names_in("_complete")[:-1] + [f"_rewrites/{name}" for name in sorted(spent)]
+        return [f"{self._home}/{name}" for name in names if self._is_marked(name)]
+
+    def _saved_once(self, rows: DataFrame, load_id: str) -> DataFrame:
+        flat = dataclasses.replace(self.spec, name=load_id, partition_by=None)
+        saved = Table(self.spark, f"{self._home}/_rewrites", flat)
+        if saved.folder() is None:
+            saved.replace(rows, load_id)
+        return saved.read_with_load_id()
 
     def _next_version(self) -> str:
         """A name that no write has used, not even a failed one."""
@@ -161,3 +167,8 @@ class Table:
         # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
         day = self.spec.partition_by
         return rows.hint("rebalance", day).write.partitionBy(day)
+
+
+def read_parquet(spark: SparkSession, spec: TableSpec, path: str) -> DataFrame:
+    """A Parquet file or folder under a table's declared schema."""
+    return spark.read.schema(spec.schema).parquet(path).select(*spec.columns)

@@ -49,6 +49,10 @@ class Warehouse:
         self.table(spec).replace(rows)
         return self.read(spec)
 
+    def quarantine(self, spec: TableSpec, rows: DataFrame, load_id: str) -> None:
+        """Append rejected rows. Each task finds few, so they are gathered into full-size files."""
+        self.table(spec).append(rows.hint("rebalance"), load_id)
+
     def summarize(self, specs: Iterable[TableSpec], *aggregates: Column) -> DataFrame:
         """One row per table: its `table_name` and `aggregates` over its rows' load ids."""
         summaries = (

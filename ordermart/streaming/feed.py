@@ -8,23 +8,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordermart.operators.orders import valid_orders
 from ordermart.sources.lake import Lake
+from ordermart.sources.scratch import scratch_scope
 from ordermart.sources.warehouse import Warehouse
 
-BatchWriter = Callable[[DataFrame, str], object]
-
 
 @dataclass(frozen=True)
 class Feed:
     """Where a stream reads and writes, and at what pace.
 
     With an `interval` such as "5 minutes" a stream runs until it is stopped. Without one it
-    works off the files that have arrived and ends. `max_files` bounds the size of a batch.
+    works off the files that have arrived and ends. `max_files` bounds the size of a batch. A
+    table that is kept as a log of changes is compacted once in `compact_every` batches.
     """
 
     lake: Lake
     warehouse: Warehouse
     interval: str | None = None
     max_files: int | None = None
+    compact_every: int = 32
 
     def raw(self) -> DataFrame:
         """The arriving lake rows as they are."""
@@ -34,16 +35,27 @@ class Feed:
         """The valid ones among them."""
         return valid_orders(self.raw())
 
-    def start(self, name: str, rows: DataFrame, write: BatchWriter) -> StreamingQuery:
+    def start(
+        self,
+        name: str,
+        rows: DataFrame,
+        write: Callable[[DataFrame, str], object],
+        compact: Callable[[str], object] | None = None,
+    ) -> StreamingQuery:
         """Hand each batch of new or changed `rows` to `write`, with a load id.
 
-        The checkpoint lies in the warehouse under `name`. A batch that is repeated after a
-        failure has the same load id, so the tables take it exactly once.
+        The checkpoint lies in the warehouse under `name`. Load ids sort in the order of their
+        batches, and a batch that is repeated after a failure has the same one, so the tables
+        take it exactly once. When it is due, `compact` is called with that id before `write`.
         """
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
 
         def write_batch(batch: DataFrame, number: int) -> None:
-            write(batch, f"{name}-{number}")
+            load_id = f"{name}-{number:012d}"
+            with scratch_scope(self.warehouse.spark):
+                if compact and number > 0 and number % self.compact_every == 0:
+                    compact(load_id)
+                write(batch, load_id)
 
         return (
             rows.writeStream.outputMode("update")

@@ -49,7 +49,7 @@ def load_star_batch(warehouse: Warehouse, raw: DataFrame, load_id: str) -> None:
     delivered, _ = run_together(
         warehouse.spark,
         lambda: materialize(with_fact_columns(firsts)),
-        lambda: warehouse.table(REJECTED_LAKE_ROWS).append(misfits, load_id),
+        lambda: warehouse.quarantine(REJECTED_LAKE_ROWS, misfits, load_id),
     )
     fact = warehouse.table(FACT_ORDERS)
     orders = star.new_orders(delivered, fact.rows_without(load_id))

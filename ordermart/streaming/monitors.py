@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermart.functions.aggregates import sum_or_zero
-from ordermart.functions.money import is_far_from
+from ordermart.functions.money import is_implausible, plausible_prices
 from ordermart.operators.dimensions import product_prices
-from ordermart.operators.joins import join_lookup
+from ordermart.operators.joins import join_lookup, narrow_to
 from ordermart.operators.orders import having, with_validity
 from ordermart.schemas import BIGINT, DATE, DIM_PRODUCT, FLAG, PRICE, TEXT, TableSpec
 from ordermart.session import run_together
@@ -59,8 +59,9 @@ def alert_on_prices(feed: Feed) -> StreamingQuery:
 
     def alert(orders: DataFrame, load_id: str) -> None:
         prices = product_prices(warehouse.read(DIM_PRODUCT), "reference_price").where(usual > 0)
-        compared = join_lookup(orders, prices, "product_id", how="inner")
-        alerts = compared.where(is_far_from(F.col("price"), usual))
+        bounds = prices.withColumns(plausible_prices(usual))
+        compared = join_lookup(orders, bounds, "product_id", how="inner")
+        alerts = compared.where(is_implausible(F.col("price")))
         warehouse.table(PRICE_ALERTS).append(alerts, load_id)
 
     orders = feed.orders().select("order_id", "product_id", "order_timestamp", "price")
@@ -79,14 +80,16 @@ def check_batch(warehouse: Warehouse, raw: DataFrame, load_id: str) -> None:
     back. When a late file shows an id to be older than was known, that credit moves, so the
     verdicts do not depend on the order or the batching of files.
     """
-    rows = with_validity(raw)
+    non_positive = (F.col("total_amount") <= 0).alias("non_positive")
+    checked = with_validity(raw).select("partition_date", "order_id", "valid", non_positive)
+    rows = materialize(checked)
     valid, has_id = F.col("valid"), F.isnotnull("order_id")
     counts = rows.groupBy("partition_date").agg(
         F.count("*").alias("row_count"),
         F.count_if(~valid).alias("invalid_rows"),
         F.count_if(valid & ~has_id).alias("null_ids"),
         F.count_if(valid & has_id).alias("repeated_rows"),
-        F.count_if(valid & (F.col("total_amount") <= 0)).alias("non_positive"),
+        F.count_if(valid & F.col("non_positive")).alias("non_positive"),
     )
     seen, tallies = warehouse.table(SEEN_IDS), warehouse.table(DAY_TALLIES)
     firsts = materialize(_first_sightings(rows.where(valid & has_id), seen.rows_without(load_id)))
@@ -105,7 +108,8 @@ def check_batch(warehouse: Warehouse, raw: DataFrame, load_id: str) -> None:
 def _first_sightings(orders: DataFrame, seen: DataFrame) -> DataFrame:
     """The ids that are new or earlier than known: their `first_day` and any `former_day`."""
     arrived = orders.groupBy("order_id").agg(F.min("partition_date").alias("first_day"))
-    known = seen.groupBy("order_id").agg(F.min("first_day").alias("former_day"))
+    relevant = narrow_to(seen, orders, "order_id").groupBy("order_id")
+    known = relevant.agg(F.min("first_day").alias("former_day"))
     is_first = F.isnull("former_day") | (F.col("first_day") < F.col("former_day"))
     return arrived.join(known, "order_id", "left").where(is_first)
 

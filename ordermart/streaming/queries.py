@@ -5,9 +5,11 @@ Every function takes the session and a snapshot folder.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermart.operators.orders import having
 from ordermart.schemas import DIM_PRODUCT, FACT_ORDERS, STAGING_ORDERS, STAR_TABLES
-from ordermart.sources.snapshot import RESTORED
+from ordermart.sources.table import LOAD_ID
 from ordermart.streaming import loads, monitors, sessions, totals
+from ordermart.streaming.live import LiveTable
 from ordermart.streaming.replay import replay
 
 
@@ -19,28 +21,31 @@ def stream_staging_ingest(spark: SparkSession, snapshot: str) -> DataFrame:
 def stream_star_load(spark: SparkSession, snapshot: str) -> DataFrame:
     """The fact rows that continuous loading adds to the warehouse: one for each new order id."""
     warehouse = replay(spark, snapshot, loads.load_star, *STAR_TABLES)
-    return warehouse.table(FACT_ORDERS).rows_without(RESTORED)
+    return having(warehouse.table(FACT_ORDERS).read_with_load_id(), LOAD_ID).drop(LOAD_ID)
 
 
 def stream_daily_metrics(spark: SparkSession, snapshot: str) -> DataFrame:
     """The daily sales metrics, kept current as orders arrive."""
-    return replay(spark, snapshot, totals.track_daily_metrics).read(totals.LIVE_DAILY_METRICS)
+    warehouse = replay(spark, snapshot, totals.track_daily_metrics)
+    return LiveTable(warehouse, totals.LIVE_DAILY_METRICS).read()
 
 
 def stream_hourly_revenue(spark: SparkSession, snapshot: str) -> DataFrame:
     """Orders and revenue per country over a sliding hour."""
-    warehouse = replay(spark, snapshot, totals.track_hourly_revenue)
-    return warehouse.read(totals.HOURLY_REVENUE).drop("window_date")
+    warehouse = replay(spark, snapshot, totals.track_quarter_hours)
+    return totals.sliding_hours(LiveTable(warehouse, totals.QUARTER_HOURS).read())
 
 
 def stream_customer_profiles(spark: SparkSession, snapshot: str) -> DataFrame:
     """Every customer's running totals, first country and repeat status."""
-    return replay(spark, snapshot, totals.track_customers).read(totals.CUSTOMER_PROFILES)
+    warehouse = replay(spark, snapshot, totals.track_customers)
+    return LiveTable(warehouse, totals.CUSTOMER_PROFILES).read()
 
 
 def stream_top_products(spark: SparkSession, snapshot: str) -> DataFrame:
     """Each day's ten best products, ranked again as orders arrive."""
-    return replay(spark, snapshot, totals.track_top_products).read(totals.TOP_PRODUCTS)
+    warehouse = replay(spark, snapshot, totals.track_top_products)
+    return LiveTable(warehouse, totals.TOP_PRODUCTS).read()
 
 
 def stream_order_sessions(spark: SparkSession, snapshot: str) -> DataFrame:

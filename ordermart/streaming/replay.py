@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 from ordermart.functions.times import on_days
 from ordermart.operators.calendar import distinct_days
 from ordermart.schemas import LAKE_ORDERS, TableSpec
-from ordermart.sources.snapshot import read_table, restore_warehouse, scratch_lake
+from ordermart.sources.snapshot import branch_warehouse, read_table, scratch_lake
 from ordermart.sources.warehouse import Warehouse
 from ordermart.streaming.feed import Feed, StreamJob
 
@@ -13,12 +13,12 @@ from ordermart.streaming.feed import Feed, StreamJob
 def replay(
     spark: SparkSession, snapshot: str, job: StreamJob, *tables: TableSpec, late_half: bool = False
 ) -> Warehouse:
-    """Run a stream on a private warehouse with copies of `tables`, as the lake's days arrive.
+    """Run a stream on a private branch of the snapshot's `tables`, as the lake's days arrive.
 
     The days come in two deliveries, and between them the stream ends and resumes from its
     checkpoint. With `late_half` the older days come after the newer ones.
     """
-    feed = Feed(scratch_lake(spark), restore_warehouse(spark, snapshot, *tables))
+    feed = Feed(scratch_lake(spark), branch_warehouse(spark, snapshot, *tables))
     orders = read_table(spark, snapshot, LAKE_ORDERS)
     days = sorted(distinct_days(orders, "partition_date"), reverse=late_half)
     middle = len(days) // 2

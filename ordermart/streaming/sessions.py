@@ -35,9 +35,12 @@ def track_sessions(feed: Feed) -> StreamingQuery:
     def record(orders: DataFrame, load_id: str) -> None:
         changes.append(session_changes(orders, changes.rows_without(load_id)), load_id)
 
+    def compact(load_id: str) -> None:
+        changes.replace(_net(changes.rows_without(load_id)))
+
     orders = having(feed.orders(), "customer_id", "order_time")
     narrow = orders.select("customer_id", "order_time", "order_id", "total_amount")
-    return feed.start(SESSION_CHANGES.name, narrow, record)
+    return feed.start(SESSION_CHANGES.name, narrow, record, compact)
 
 
 def current_sessions(changes: DataFrame) -> DataFrame:

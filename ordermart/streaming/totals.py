@@ -1,4 +1,7 @@
-"""Running totals. Spark holds them as state, and each batch stores the keys that it changed."""
+"""Running totals. Spark holds them as state, and each batch stores the keys that it changed.
+
+Read their tables through `LiveTable`.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,21 +17,15 @@ from ordermart.plans.star import FIRST_ORDER
 from ordermart.reports.products import DASHBOARD_PRODUCTS, best_first
 from ordermart.schemas import BIGINT, DAILY_SALES_METRICS, DATE, INT, REVENUE, TEXT, TIME, TableSpec
 from ordermart.streaming.feed import Feed
+from ordermart.streaming.live import LiveTable
 
 LIVE_DAILY_METRICS = TableSpec(
     "live_daily_metrics", DAILY_SALES_METRICS.types, DAILY_SALES_METRICS.key
 )
-HOURLY_REVENUE = TableSpec(
-    "live_hourly_revenue",
-    {
-        "window_start": TIME,
-        "country": TEXT,
-        "total_orders": BIGINT,
-        "revenue": REVENUE,
-        "window_date": DATE,
-    },
-    key=("window_start", "country"),
-    partition_by="window_date",
+QUARTER_HOURS = TableSpec(
+    "live_quarter_hours",
+    {"quarter_start": TIME, "country": TEXT, "total_orders": BIGINT, "revenue": REVENUE},
+    key=("quarter_start", "country"),
 )
 CUSTOMER_PROFILES = TableSpec(
     "live_customer_profiles",
@@ -54,6 +51,7 @@ TOP_PRODUCTS = TableSpec(
     {"order_date": DATE, "revenue_rank": INT, "product_id": TEXT, "total_revenue": REVENUE},
     key=("order_date", "revenue_rank"),
 )
+_QUARTER_HOUR = "15 minutes"
 
 
 def track_daily_metrics(feed: Feed) -> StreamingQuery:
@@ -64,16 +62,30 @@ def track_daily_metrics(feed: Feed) -> StreamingQuery:
     return _keep_current(feed, LIVE_DAILY_METRICS, daily_metrics(feed.orders()))
 
 
-def track_hourly_revenue(feed: Feed) -> StreamingQuery:
-    """Orders and revenue per country in one-hour windows of order time, every quarter hour."""
-    windows = (
+def track_quarter_hours(feed: Feed) -> StreamingQuery:
+    """Orders and revenue per country and quarter hour of order time. See `sliding_hours`."""
+    quarters = (
         feed.orders()
-        .select("*", F.window("order_time", "1 hour", "15 minutes"))
-        .groupBy(F.col("window.start").alias("window_start"), "country")
+        .select("*", F.window("order_time", _QUARTER_HOUR))
+        .groupBy(F.col("window.start").alias("quarter_start"), "country")
         .agg(total_orders(), F.sum("total_amount").alias("revenue"))
-        .withColumn("window_date", F.col("window_start").cast(DATE))
     )
-    return _keep_current(feed, HOURLY_REVENUE, windows)
+    return _keep_current(feed, QUARTER_HOURS, quarters)
+
+
+def sliding_hours(quarters: DataFrame) -> DataFrame:
+    """One-hour windows that start every quarter hour, added up from `QUARTER_HOURS`.
+
+    Sliding over the totals spares the stream from counting every order four times.
+    """
+    return (
+        quarters.select("*", F.window("quarter_start", "1 hour", _QUARTER_HOUR))
+        .groupBy(F.col("window.start").alias("window_start"), "country")
+        .agg(
+            F.sum("total_orders").alias("total_orders"),
+            F.sum("revenue").cast(REVENUE).alias("revenue"),
+        )
+    )
 
 
 def track_customers(feed: Feed) -> StreamingQuery:
@@ -87,17 +99,24 @@ def track_top_products(feed: Feed, count: int = DASHBOARD_PRODUCTS) -> Streaming
     """Each day's best products. All totals are kept, so a product can return to the top."""
     sales = having(feed.orders(), "product_id", "order_date", "total_amount")
     revenue = sales.groupBy(*PRODUCT_REVENUE.key).agg(F.sum("total_amount").alias("total_revenue"))
-    totals = feed.warehouse.table(PRODUCT_REVENUE)
+    totals = LiveTable(feed.warehouse, PRODUCT_REVENUE)
+    ranking = LiveTable(feed.warehouse, TOP_PRODUCTS)
 
     def rank_again(changed: DataFrame, load_id: str) -> None:
-        days = distinct_days(totals.upsert(changed, load_id), "order_date")
+        totals.upsert(changed, load_id)
+        days = distinct_days(totals.changed_by(load_id), "order_date")
         touched = totals.read().where(on_days("order_date", days))
         order = best_first("total_revenue")
-        ranking = top_per_group(touched, ["order_date"], order, count, "revenue_rank")
-        feed.warehouse.table(TOP_PRODUCTS).upsert(ranking, load_id)
+        best = top_per_group(touched, ["order_date"], order, count, "revenue_rank")
+        ranking.upsert(best, load_id)
+
+    def compact(load_id: str) -> None:
+        totals.compact(load_id)
+        ranking.compact(load_id)
 
-    return feed.start(TOP_PRODUCTS.name, revenue, rank_again)
+    return feed.start(TOP_PRODUCTS.name, revenue, rank_again, compact)
 
 
 def _keep_current(feed: Feed, spec: TableSpec, totals: DataFrame) -> StreamingQuery:
-    return feed.start(spec.name, totals, feed.warehouse.table(spec).upsert)
+    table = LiveTable(feed.warehouse, spec)
+    return feed.start(spec.name, totals, table.upsert, table.compact)
