@@ -9,10 +9,9 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from typing import Self
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,30 +24,37 @@ from ordermart.sources.scratch import materialize
 HORIZON_DAYS = 30
 _HALF_LIVES = (15, 60)
 _PENALTY = 0.001
+# About the logarithm of the greatest amount that a revenue column can hold.
 _MAX_LOG_SPEND = 46.0
 
 
-def describe_customers(fact: DataFrame, as_of: date, horizon: int = HORIZON_DAYS) -> DataFrame:
-    """The customers known on `as_of`: `traits` from their rows up to then, and what followed.
+def rehearsal_and_present(
+    fact: DataFrame, cutoff: date, horizon: int = HORIZON_DAYS
+) -> tuple[DataFrame, DataFrame]:
+    """The customers to train on, one horizon before `cutoff`, and those to predict, at it.
 
-    `history_rows` and `past_spend` sum up those rows. `ordered_again` and `actual_spend` cover
-    the `horizon` days after.
+    Each has `traits`, `history_rows` and `past_spend` from their rows up to that day, and
+    `ordered_again` and `actual_spend` from the `horizon` days after. The fact is read once.
     """
     visits = (
         having(fact, "customer_id")
-        .where(F.col("order_date") <= as_of + timedelta(horizon))
-        .groupBy("customer_id", F.datediff(F.lit(as_of), "order_date").alias("age"))
+        .where(F.col("order_date") <= cutoff + timedelta(horizon))
+        .groupBy("customer_id", "order_date")
         .agg(F.count("*").alias("rows"), sum_or_zero("total_amount").alias("spend"))
+        .withColumn("as_of", F.explode(F.lit([cutoff - timedelta(horizon), cutoff])))
+        .withColumn("age", F.datediff("as_of", "order_date"))
+        .where(F.col("age") >= -horizon)
     )
     is_past, spend = F.col("age") >= 0, F.col("spend")
-    customers = visits.groupBy("customer_id").agg(
+    described = visits.groupBy("customer_id", "as_of").agg(
         F.array(*map(F.log1p, _traits())).alias("traits"),
         F.sum(F.when(is_past, F.col("rows"))).alias("history_rows"),
         F.sum(F.when(is_past, spend)).cast(REVENUE).alias("past_spend"),
         F.bool_or(~is_past).alias("ordered_again"),
         sum_or_zero(F.when(~is_past, spend)).cast(REVENUE).alias("actual_spend"),
     )
-    return materialize(having(customers, "history_rows"))
+    customers = materialize(having(described, "history_rows"))
+    return customers.where(F.col("as_of") < cutoff), customers.where(F.col("as_of") == cutoff)
 
 
 def _traits() -> list[Column]:
@@ -62,39 +68,25 @@ def _traits() -> list[Column]:
     return [days, recency, tenure, visits_missed, F.avg(paid), *faded]
 
 
-def rehearsal_and_present(
-    fact: DataFrame, cutoff: date, horizon: int = HORIZON_DAYS
-) -> list[DataFrame]:
-    """The customers to train on, one horizon before `cutoff`, and those to predict, at it."""
-    return run_together(
-        fact.sparkSession,
-        lambda: describe_customers(fact, cutoff - timedelta(horizon), horizon),
-        lambda: describe_customers(fact, cutoff, horizon),
-    )
-
-
 @dataclass(frozen=True)
 class RepeatModel:
     """A logistic regression for the `probability` that a customer orders within the horizon."""
 
-    regression: LogisticRegressionModel
+    regression: GeneralizedLinearRegressionModel
 
     @classmethod
     def fit(cls, customers: DataFrame) -> Self:
-        examples = _examples(customers, F.col("ordered_again").cast(DOUBLE))
-        return cls(LogisticRegression(regParam=_PENALTY, tol=1e-4).fit(examples))
+        return cls(_regress(customers, F.col("ordered_again"), "binomial", "probability"))
 
     @classmethod
     def load(cls, folder: str) -> Self:
-        return cls(LogisticRegressionModel.load(folder))
+        return cls(GeneralizedLinearRegressionModel.load(folder))
 
     def save(self, folder: str) -> None:
         self.regression.save(folder)
 
     def predict(self, customers: DataFrame) -> DataFrame:
-        scored = self.regression.transform(_with_features(customers))
-        probability = vector_to_array(F.col("probability"))[1]
-        return scored.select(*customers.columns, probability.alias("probability"))
+        return self.regression.transform(_with_features(customers)).drop("features")
 
 
 @dataclass(frozen=True)
@@ -102,21 +94,21 @@ class SpendModel:
     """`predicted_spend` in two parts: the chance of an order, times the typical spend if so."""
 
     repeat: RepeatModel
-    log_spend: LinearRegressionModel
+    log_spend: GeneralizedLinearRegressionModel
 
     @classmethod
     def fit(cls, customers: DataFrame) -> Self:
-        spenders = _examples(customers.where(F.col("actual_spend") > 0), F.log1p("actual_spend"))
+        spenders = customers.where(F.col("actual_spend") > 0)
         parts = run_together(
             customers.sparkSession,
             lambda: RepeatModel.fit(customers),
-            lambda: LinearRegression(regParam=_PENALTY, solver="normal").fit(spenders),
+            lambda: _regress(spenders, F.log1p("actual_spend"), "gaussian", "log_spend"),
         )
         return cls(*parts)
 
     @classmethod
     def load(cls, folder: str) -> Self:
-        log_spend = LinearRegressionModel.load(f"{folder}/log_spend")
+        log_spend = GeneralizedLinearRegressionModel.load(f"{folder}/log_spend")
         return cls(RepeatModel.load(f"{folder}/repeat"), log_spend)
 
     def save(self, folder: str) -> None:
@@ -125,7 +117,7 @@ class SpendModel:
 
     def predict(self, customers: DataFrame) -> DataFrame:
         scored = self.log_spend.transform(_with_features(self.repeat.predict(customers)))
-        bounded = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_MAX_LOG_SPEND))
+        bounded = F.least(F.greatest("log_spend", F.lit(0.0)), F.lit(_MAX_LOG_SPEND))
         predicted = F.col("probability") * F.expm1(bounded)
         return scored.select(*customers.columns, predicted.alias("predicted_spend"))
 
@@ -156,11 +148,18 @@ def _with_features(customers: DataFrame) -> DataFrame:
     return customers.withColumn("features", array_to_vector(F.col("traits")))
 
 
-def _examples(customers: DataFrame, label: Column) -> DataFrame:
-    """Training rows, with two blank ones labelled 0 and 1 as a weak prior.
+def _regress(
+    customers: DataFrame, label: Column, family: str, prediction: str
+) -> GeneralizedLinearRegressionModel:
+    """Fit by reweighted least squares, which takes only a few passes over so few traits.
 
-    These keep the fit defined for a shop so young that it has no examples, or only one outcome.
+    Two blank rows labelled 0 and 1 act as a weak prior. They keep the fit defined for a shop so
+    young that it has no examples, or only one outcome.
     """
+    examples = customers.select("traits", label.cast(DOUBLE).alias("label"))
     blank = F.array_repeat(F.lit(0.0), len(_traits()))
     prior = customers.sparkSession.range(2, numPartitions=1).select(blank, F.col("id").cast(DOUBLE))
-    return _with_features(customers.select("traits", label.alias("label")).union(prior))
+    regression = GeneralizedLinearRegression(
+        family=family, predictionCol=prediction, regParam=_PENALTY, tol=1e-4
+    )
+    return regression.fit(_with_features(examples.union(prior)))

@@ -26,7 +26,8 @@ def frequent_values(
         F.call_function("approx_top_k_accumulate", F.col(value), F.lit(tracked)).alias("summary"),
         F.count("*").alias("total_rows"),
     )
-    merged = summaries.groupBy(*by).agg(
+    # The constant key stands in for `by`: ungrouped, this merge fails on an empty partition.
+    merged = summaries.groupBy(F.lit(True), *by).agg(
         F.call_function("approx_top_k_combine", F.col("summary"), F.lit(tracked)).alias("summary"),
         F.sum("total_rows").alias("total_rows"),
     )

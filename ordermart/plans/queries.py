@@ -99,8 +99,7 @@ def daily_run_restart(spark: SparkSession, snapshot: str, run_day: date = RUN_DA
 def cleansed_run(spark: SparkSession, snapshot: str) -> DataFrame:
     """Build a warehouse that passes the gate from a dirty lake: the metrics it publishes."""
     warehouse = Warehouse.create(spark, scratch_folder(spark, "warehouse"))
-    lake = copy_lake(spark, snapshot)
-    rebuilds.CleansedRun(lake, warehouse, RunRequest.from_dates()).execute()
+    rebuilds.CleansedRun(copy_lake(spark, snapshot), warehouse).execute()
     return warehouse.read(DAILY_SALES_METRICS)
 
 

@@ -17,7 +17,7 @@ from ordermart.operators.dedup import deduplicate
 from ordermart.operators.joins import join_lookup
 from ordermart.operators.orders import having, rejected_orders, valid_orders
 from ordermart.plans import star
-from ordermart.plans.runs import WarehouseRun
+from ordermart.plans.runs import RunRequest, WarehouseRun
 from ordermart.schemas import (
     DIM_CUSTOMER,
     DIM_DATE,
@@ -29,10 +29,13 @@ from ordermart.schemas import (
     TEXT,
 )
 from ordermart.session import run_together
+from ordermart.sources.lake import Lake
 from ordermart.sources.scratch import materialize
 from ordermart.sources.table import LOAD_ID, new_load_id
 from ordermart.sources.warehouse import Warehouse
 
+CLEANSING_JOB = "cleansed_orders"
+
 # Which of several deliveries of one order id counts: the earliest, then the least by value.
 _FIRST_DELIVERY = (
     "partition_date",
@@ -59,6 +62,9 @@ def cleanse(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 class CleansedRun(WarehouseRun):
     """A run over the whole lake that quarantines, while loading, all that would fail the gate."""
 
+    def __init__(self, lake: Lake, warehouse: Warehouse):
+        super().__init__(lake, warehouse, RunRequest.from_dates(job=CLEANSING_JOB))
+
     def load_staging(self) -> int:
         staged, rejected = cleanse(self.lake.read())
         staging = self.warehouse.table(STAGING_ORDERS)

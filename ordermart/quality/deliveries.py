@@ -6,12 +6,15 @@ from pyspark.sql import functions as F
 from ordermart.functions.aggregates import sum_or_zero
 from ordermart.functions.times import on_days, parse_date
 from ordermart.operators.calendar import distinct_days, fill_calendar
-from ordermart.operators.orders import having, valid_orders, with_validity
+from ordermart.operators.orders import having, loadable_orders, valid_orders, with_validity
 from ordermart.plans.staging import watermark
 from ordermart.plans.uploads import latest_uploads
-from ordermart.schemas import LAKE_ORDERS, REVENUE
+from ordermart.schemas import LAKE_ORDERS, ORDER_COLUMNS, REVENUE
 
 DAY_FILE = "orders.parquet"
+# A day's volume is unusual beyond this factor from the median of this many days before it.
+VOLUME_FACTOR = 2
+VOLUME_DAYS = 14
 
 
 def partition_listing(objects: DataFrame, day_file: str = DAY_FILE) -> DataFrame:
@@ -35,8 +38,7 @@ def partition_listing(objects: DataFrame, day_file: str = DAY_FILE) -> DataFrame
 
 def load_plan(raw: DataFrame, staging: DataFrame) -> DataFrame:
     """Each calendar day of the lake as the next load sees it: 'missing', 'pending' or 'passed'."""
-    daily = raw.groupBy("partition_date").agg(F.count("*").alias("lake_rows"))
-    days = fill_calendar(daily, "partition_date")
+    days = _daily_volumes(raw)
     state = (
         F.when(F.col("lake_rows") == 0, "missing")
         .when(F.col("partition_date") <= F.col("watermark"), "passed")
@@ -45,6 +47,64 @@ def load_plan(raw: DataFrame, staging: DataFrame) -> DataFrame:
     return days.withColumn("watermark", watermark(staging).scalar()).withColumn("state", state)
 
 
+def volume_check(raw: DataFrame) -> DataFrame:
+    """Each calendar day's rows beside the median of the delivered days in the fortnight before.
+
+    The gate only notices a day without any orders. This also shows a file that was cut short or
+    sent twice: `state` is 'missing', 'low', 'high' or 'usual', and 'first' without earlier days.
+    """
+    age, rows, usual = F.col("age"), F.col("lake_rows"), F.col("usual_rows")
+    state = (
+        F.when(rows == 0, "missing")
+        .when(usual.isNull(), "first")
+        .when(rows * VOLUME_FACTOR < usual, "low")
+        .when(rows > usual * VOLUME_FACTOR, "high")
+        .otherwise("usual")
+    )
+    days = (
+        _daily_volumes(raw)
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(VOLUME_DAYS))))
+        .groupBy(F.date_add("partition_date", age).alias("partition_date"))
+        .agg(
+            F.max(F.when(age == 0, rows)).alias("lake_rows"),
+            F.median(F.when((age > 0) & (rows > 0), rows)).alias("usual_rows"),
+        )
+    )
+    return having(days, "lake_rows").withColumn("state", state)
+
+
+def staging_audit(raw: DataFrame, staging: DataFrame) -> DataFrame:
+    """Whether staging holds each lake day: 'absent', 'partial', 'repeated' or 'complete'.
+
+    Staging does not note a row's day, so rows are matched by their whole content. Content that
+    was delivered on several days proves nothing about any of them and is left out.
+    """
+    both = loadable_orders(raw).unionByName(staging, allowMissingColumns=True)
+    contents = both.groupBy(*ORDER_COLUMNS).agg(
+        F.min("partition_date").alias("first_day"),
+        F.max("partition_date").alias("last_day"),
+        F.count("partition_date").alias("delivered"),
+        F.count_if(F.isnull("partition_date")).alias("staged"),
+    )
+    excess = F.col("staged") - F.col("delivered")
+    state = (
+        F.when(F.col("missing_rows") == F.col("compared_rows"), "absent")
+        .when(F.col("missing_rows") > 0, "partial")
+        .when(F.col("surplus_rows") > 0, "repeated")
+        .otherwise("complete")
+    )
+    return (
+        contents.where(F.col("first_day") == F.col("last_day"))
+        .groupBy(F.col("first_day").alias("partition_date"))
+        .agg(
+            F.sum("delivered").alias("compared_rows"),
+            F.sum(F.greatest(-excess, F.lit(0))).alias("missing_rows"),
+            F.sum(F.greatest(excess, F.lit(0))).alias("surplus_rows"),
+        )
+        .withColumn("state", state)
+    )
+
+
 def reconciliation(raw: DataFrame, staging: DataFrame, fact: DataFrame) -> DataFrame:
     """Where each day's lake rows are: invalid, without id, booked, staged or never loaded."""
     # Counting first leaves an id at most two rows a day, however often it was delivered.
@@ -119,3 +179,9 @@ def upload_diff(raw: DataFrame, uploads: DataFrame) -> DataFrame:
     return orders.where("differs").select(
         "partition_date", "order_id", change.alias("change_type"), lake_rows, upload_rows
     )
+
+
+def _daily_volumes(raw: DataFrame) -> DataFrame:
+    """The `lake_rows` of every calendar day from the lake's first to its last."""
+    daily = raw.groupBy("partition_date").agg(F.count("*").alias("lake_rows"))
+    return fill_calendar(daily, "partition_date")

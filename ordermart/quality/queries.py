@@ -80,6 +80,16 @@ def lake_load_plan(spark: SparkSession, snapshot: str) -> DataFrame:
     return deliveries.load_plan(*read_tables(spark, snapshot, LAKE_ORDERS, STAGING_ORDERS))
 
 
+def lake_volume_check(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Which lake days are missing, or far smaller or larger than those before them."""
+    return deliveries.volume_check(read_table(spark, snapshot, LAKE_ORDERS))
+
+
+def staging_load_audit(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Which lake days staging holds once, twice, in part or not at all."""
+    return deliveries.staging_audit(*read_tables(spark, snapshot, LAKE_ORDERS, STAGING_ORDERS))
+
+
 def load_reconciliation(spark: SparkSession, snapshot: str) -> DataFrame:
     """An account of every lake row by day, down to the amount that was never loaded."""
     tables = read_tables(spark, snapshot, LAKE_ORDERS, STAGING_ORDERS, FACT_ORDERS)

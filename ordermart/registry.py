@@ -1,4 +1,4 @@
-"""The named queries, and the plain SQL that states what most of them return.
+"""The named queries and streams, and the plain SQL that states what most queries return.
 
 A query is a public function of (spark, snapshot) in a package's `queries` module. Its SQL, if
 SQL can state its result, lies beside it in `sql/NAME.sql`. The SQL is written for DuckDB, for
@@ -16,7 +16,9 @@ from ordermart.models import queries as model_queries
 from ordermart.plans import queries as plan_queries
 from ordermart.quality import queries as quality_queries
 from ordermart.reports import queries as report_queries
+from ordermart.streaming import loads, monitors, sessions, totals
 from ordermart.streaming import queries as stream_queries
+from ordermart.streaming.feed import StreamJob
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -27,6 +29,18 @@ QUERIES: dict[str, Query] = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
+STREAMS: dict[str, StreamJob] = {
+    "staging": loads.ingest_staging,
+    "star": loads.load_star,
+    "daily_metrics": totals.track_daily_metrics,
+    "quarter_hours": totals.track_quarter_hours,
+    "customers": totals.track_customers,
+    "top_products": totals.track_top_products,
+    "sessions": sessions.track_sessions,
+    "quality": monitors.monitor_quality,
+    "price_alerts": monitors.alert_on_prices,
+}
+
 _SHARED_TERMS = Path(__file__).with_name("order_terms.sql")
 # What `mean_cents(x)` stands for: DuckDB's own mean is a double, which cannot round exactly.
 _MEAN_CENTS = (

@@ -153,6 +153,11 @@ def run_reliability(spark: SparkSession, snapshot: str) -> DataFrame:
     return runs.run_reliability(read_table(spark, snapshot, RUN_LOG))
 
 
+def missed_run_days(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The days on which a scheduled job was skipped or only failed: candidates for a backfill."""
+    return runs.missed_days(read_table(spark, snapshot, RUN_LOG))
+
+
 def approx_active_customers(spark: SparkSession, snapshot: str) -> DataFrame:
     """Store a sketch of each day's customers, and estimate days, months and the total from them."""
     sketches = estimates.customer_sketches(read_table(spark, snapshot, FACT_ORDERS))

@@ -7,7 +7,7 @@ from ordermart.functions.aggregates import sum_or_zero
 from ordermart.functions.times import seconds_between
 from ordermart.operators.ordered import with_running_totals
 from ordermart.plans.audit import SUCCESS
-from ordermart.schemas import DOUBLE
+from ordermart.schemas import DATE, DOUBLE
 
 HISTORY_RUNS = 10
 
@@ -17,6 +17,26 @@ def run_history(run_log: DataFrame, count: int = HISTORY_RUNS) -> DataFrame:
     return run_log.orderBy(F.desc("start_time"), "run_id").limit(count)
 
 
+def missed_days(run_log: DataFrame) -> DataFrame:
+    """The days, from a job's first to the log's last, on which it had no successful run.
+
+    A schedule does not make up for them by itself. `attempts` is 0 if the job never started.
+    """
+    runs = run_log.withColumn("run_date", F.col("start_time").cast(DATE))
+    days = runs.groupBy("dag_name", "run_date").agg(
+        F.count("*").alias("attempts"), F.count_if(F.col("status") == SUCCESS).alias("successes")
+    )
+    first_days = days.groupBy("dag_name").agg(F.min("run_date").alias("first_day"))
+    age = F.datediff(days.agg(F.max("run_date")).scalar(), "first_day")
+    due = (
+        first_days.withColumn("age", age)
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), "age")))
+        .select("dag_name", F.date_add("first_day", "offset").alias("run_date"))
+    )
+    outcomes = due.join(days, ["dag_name", "run_date"], "left").fillna(0)
+    return outcomes.where(F.col("successes") == 0).drop("successes")
+
+
 def run_reliability(run_log: DataFrame) -> DataFrame:
     """Per job: its failures, their longest streak, and the volume and time of its successes."""
     succeeded = F.col("status").eqNullSafe(SUCCESS)

@@ -3,10 +3,12 @@
 import os
 
 import pytest
+from pyspark.sql import SparkSession
 
 from ordermart.session import build_session
 from ordermart.sources.lake import Lake
 from ordermart.sources.warehouse import Warehouse
+from tests import shops
 
 
 @pytest.fixture(scope="session")
@@ -27,6 +29,35 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def spread_spark(spark) -> SparkSession:
+    """A session that treats small tables as large: nothing is broadcast, no partitions merge.
+
+    Its time zone is far from UTC, which must not change any result.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "5")
+    session.conf.set("spark.sql.session.timeZone", "Pacific/Chatham")
+    return session
+
+
+@pytest.fixture(scope="session")
+def awkward_snapshot(tmp_path_factory) -> str:
+    return shops.write_snapshot(tmp_path_factory.mktemp("awkward"), shops.awkward_shop())
+
+
+@pytest.fixture(scope="session")
+def spotless_snapshot(tmp_path_factory) -> str:
+    return shops.write_snapshot(tmp_path_factory.mktemp("spotless"), shops.spotless_shop())
+
+
+@pytest.fixture(scope="session")
+def empty_snapshot(tmp_path_factory) -> str:
+    return shops.write_snapshot(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture(scope="session")
 def small_snapshot() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"

@@ -1,4 +1,6 @@
-"""Every query that has SQL beside it returns what that SQL states."""
+"""Every query that has SQL beside it returns what that SQL states, on ordinary and odd shops."""
+
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -6,9 +8,37 @@ from ordermart.registry import QUERIES, expected_sql
 from tests.compare import assert_matches_sql
 
 STATED = [name for name, query in QUERIES.items() if expected_sql(query)]
+GATED = ["daily_run", "backfill_run", "first_run", "cleansed_run"]
+
+# The fixtures that give each shop its session and snapshot, and the queries to run on it.
+SHOPS = {
+    "sample": ("spark", "medium_snapshot", STATED),
+    "awkward": ("spread_spark", "awkward_snapshot", STATED),
+    "empty": ("spark", "empty_snapshot", STATED),
+    "spotless": ("spark", "spotless_snapshot", GATED),
+}
+CASES = [(shop, name) for shop, (*_, names) in SHOPS.items() for name in names]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_sample_shop(spark, medium_snapshot, name):
+def compare(session, snapshot: str, name: str) -> None:
     query = QUERIES[name]
-    assert_matches_sql(query(spark, medium_snapshot), medium_snapshot, expected_sql(query))
+    assert_matches_sql(query(session, snapshot), snapshot, expected_sql(query))
+
+
+@pytest.fixture(scope="module")
+def comparisons(request):
+    """The selected cases, started side by side, since none of them keeps all cores busy."""
+    pool = ThreadPoolExecutor(max_workers=5)
+    started: dict[tuple[str, str], Future] = {}
+    for item in request.session.items:
+        if item.module is request.module:
+            shop, name = item.callspec.params["shop"], item.callspec.params["name"]
+            session, snapshot = map(request.getfixturevalue, SHOPS[shop][:2])
+            started[shop, name] = pool.submit(compare, session, snapshot, name)
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("shop", "name"), CASES)
+def test_query_matches_its_sql(comparisons, shop, name):
+    comparisons[shop, name].result()
