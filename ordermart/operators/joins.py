@@ -4,18 +4,20 @@ A side is broadcast only if Spark's estimate of its size, which for a stored tab
 files, is within the session's broadcast limit. Every join here has a shuffled way beyond that.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.operators.sketches import frequent_values
+from ordermart.schemas import INT
 
 _SALT = "_salt"
-_SALTED_KEYS = 100
+_SALTED_KEYS = 1000
 
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that the session shuffles into."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "left") -> DataFrame:
@@ -59,29 +61,37 @@ def common_keys(large: DataFrame, small: DataFrame, key: str) -> DataFrame:
 
 
 class Salting:
-    """The hot keys of `rows`, found in one pass, and the salt that splits them in a join.
+    """The hot keys of `rows`, found in one pass, and the join that splits them.
 
-    A key is hot if it would fill a shuffle partition alone. The hundred hottest are salted.
-    The salt also gives each side of the join a shuffle of its own, which is the shape that
-    Spark's adaptive execution needs in order to split any lesser skew.
+    A key is hot if it would fill a shuffle partition alone; the thousand hottest are salted. The
+    salt is the number of the partition itself, because hashed salts collide and would leave some
+    tasks several shares of a hot key.
     """
 
     def __init__(self, rows: DataFrame, *keys: str):
-        self._keys = keys
+        self._keys = list(keys)
         self._width = shuffle_width(rows.sparkSession)
+        most = min(self._width, _SALTED_KEYS)
         digests = rows.select(F.xxhash64(*keys).alias("digest"))
-        frequent = frequent_values(digests, "digest", _SALTED_KEYS, tracked=30 * _SALTED_KEYS)
+        frequent = frequent_values(digests, "digest", most, tracked=30 * most)
         hot = frequent.where(F.col("estimated_rows") * self._width > F.col("total_rows"))
         self.hot_digests = [row.digest for row in hot.collect()]
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
-        """Shuffle both sides by key and salt, and join them."""
-        is_hot = F.xxhash64(*self._keys).isin(self.hot_digests)
+        """Shuffle both sides and join them."""
+        if not self.hot_digests:
+            return rows.join(lookup, self._keys, how)
+        digest = F.xxhash64(*self._keys)
+        is_hot, home = digest.isin(self.hot_digests), F.pmod(digest, F.lit(self._width)).cast(INT)
         # The input partition parts even identical rows, and is the same when a task is retried.
-        salt = F.when(is_hot, F.spark_partition_id() % self._width).otherwise(0)
-        every_salt = F.sequence(F.lit(0), F.when(is_hot, self._width - 1).otherwise(0))
-        copies = lookup.withColumn(_SALT, F.explode(every_salt))
-        return rows.withColumn(_SALT, salt).join(copies, [*self._keys, _SALT], how).drop(_SALT)
+        salt = F.when(is_hot, F.spark_partition_id() % self._width).otherwise(home)
+        every_salt = F.when(is_hot, F.sequence(F.lit(0), F.lit(self._width - 1)))
+        salted = self._placed(rows, salt)
+        copies = self._placed(lookup, F.explode(every_salt.otherwise(F.array(home))))
+        return salted.join(copies, [*self._keys, _SALT], how).drop(_SALT)
+
+    def _placed(self, rows: DataFrame, salt: Column) -> DataFrame:
+        return rows.withColumn(_SALT, salt).repartitionById(self._width, _SALT)
 
 
 def _join(
