@@ -18,8 +18,9 @@ from ordermart.schemas import AMOUNT, DOUBLE, INT, PRICE, TEXT_LIMITS
 NULL_ORDER_ID = "null_order_id"
 DUPLICATE_ORDER_ID = "duplicate_order_id"
 
-# Prices and amounts of smaller magnitude fit their types however they are rounded.
-_SAFE_PRICE = 9e7
+# The least price that rounds to more than its type can hold.
+_OVERSIZED_PRICE = 99_999_999.995
+# An amount of smaller magnitude fits its type however its price is rounded.
 _SAFE_AMOUNT = 9e9
 
 
@@ -30,14 +31,12 @@ def staged_values() -> dict[str, Column]:
 
 def why_not_loadable() -> Column:
     """The reason why staging cannot hold a row."""
-    staged = staged_values()
     too_long = reduce(or_, (_is_longer(name, limit) for name, limit in TEXT_LIMITS.items()))
-    # Spark orders NaN above every number, so it counts as large.
-    is_large = F.abs(F.col("price").cast(DOUBLE)) > _SAFE_PRICE
+    # Spark orders NaN above every number, so it counts as oversized.
     return (
         F.when(too_long, "text_too_long")
-        .when(is_large & staged["price"].isNull(), "bad_price")
-        .when(F.isnotnull("quantity") & staged["quantity"].isNull(), "bad_quantity")
+        .when(F.abs(F.col("price").cast(DOUBLE)) >= _OVERSIZED_PRICE, "bad_price")
+        .when(~F.col("quantity").between(-(2**31), 2**31 - 1), "bad_quantity")
     )
 
 

@@ -1,12 +1,17 @@
 """Connected components and PageRank as joins and aggregations."""
 
-from pyspark.sql import DataFrame
+from itertools import pairwise
+from operator import mul
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.joins import Salting, join_lookup
 from ordermart.sources.scratch import materialize
 
 _STEPS_PER_JOB = 8
+_TRAIL = [f"after_{steps}" for steps in range(_STEPS_PER_JOB + 1)]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -54,40 +59,67 @@ def page_rank(
 
     A node without outgoing edges passes its score evenly to all. That only scales every score by
     one factor, so such nodes are left to leak, and the scores are made to sum to 1 at the end.
-    Iteration ends when a step moves no score by more than `tolerance` of its value.
+
+    After every few steps the walk goes on from the blend of them that moves least (reduced rank
+    extrapolation; Sidi, 2008), which saves most of the steps that plain iteration would take. It
+    ends when a step moves no score by more than `tolerance` of its value.
     """
     outgoing = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"))
     share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
     shares = join_lookup(edges, outgoing, "src").select("src", "dst", share)
-    # An empty link to itself keeps a node that nothing leads to, and carries its last score.
+    # An empty link to itself keeps a node that nothing leads to, and carries its earlier scores.
     links = materialize(shares.union(nodes.select("node", "node", F.lit(0.0))))
+    scores = nodes.withColumn("score", F.lit(1.0))
+    if links.isEmpty():
+        return scores
     hubs = Salting(links, "src")
-    scores = nodes.withColumn("score", F.lit(1 / (1 - damping)))
     while True:
-        for _ in range(_STEPS_PER_JOB):
-            scores = _pass_on(scores, links, hubs)
-        scores = materialize(scores)
-        count, total, previous_total, change = scores.agg(
-            F.count("*"),
-            F.sum("score"),
-            F.sum("previous"),
-            F.max(F.abs(1 - F.col("previous") / F.col("score"))),
-        ).first()
-        if count == 0 or change <= tolerance:
-            return scores.select("node", (F.col("score") / total).alias("score"))
-        # The total settles slowest of all, but where it will settle is known from the leak.
-        steady_total = count / (1 - (total - count) / previous_total)
-        scores = scores.withColumn("score", F.col("score") * (steady_total / total))
-
-
-def _pass_on(scores: DataFrame, links: DataFrame, hubs: Salting) -> DataFrame:
-    """One step. Without hubs to salt, scores stay where they were summed and meet their links."""
-    sources = scores.select(F.col("node").alias("src"), "score")
-    if hubs.hot_digests:
+        trail = materialize(_walk(scores, links, hubs))
+        score, total, change = _best_guess(trail)
+        if change <= tolerance:
+            return trail.select("node", (score / total).alias("score"))
+        scores = trail.select("node", score)
+
+
+def _walk(scores: DataFrame, links: DataFrame, hubs: Salting) -> DataFrame:
+    """Each node's score at the start and after every step of one job, in the columns `_TRAIL`.
+
+    Without hubs to salt, scores stay where they were summed, so that a step is one shuffle.
+    """
+    trail, is_loop = scores.toDF("node", _TRAIL[0]), F.col("src") == F.col("dst")
+    for before, after in pairwise(_TRAIL):
+        earlier = [F.max(F.when(is_loop, F.col(name))).alias(name) for name in trail.columns[1:]]
+        received = (1 + F.sum(F.col("share") * F.col(before))).alias(after)
+        sources = trail.withColumnRenamed("node", "src").hint("shuffle_hash")
         passed = hubs.join(links, sources, "inner")
-    else:
-        passed = links.join(sources.hint("shuffle_hash"), "src")
-    return passed.groupBy(F.col("dst").alias("node")).agg(
-        (1 + F.sum(F.col("share") * F.col("score"))).alias("score"),
-        F.max(F.when(F.col("src") == F.col("dst"), F.col("score"))).alias("previous"),
+        trail = passed.groupBy(F.col("dst").alias("node")).agg(*earlier, received)
+    return trail
+
+
+def _best_guess(trail: DataFrame) -> tuple[Column, float, float]:
+    """The scores to go on from, their total, and the greatest relative move that led to them.
+
+    The blend is taken only if it moves less than the last step, so convergence stays certain.
+    """
+    ends = [F.col(name) for name in _TRAIL[1:]]
+    moves = [F.col(after) - F.col(before) for before, after in pairwise(_TRAIL)]
+    size = F.greatest(ends[-1], F.lit(1.0))
+    weights = _least_moving_weights(trail, [move / F.sqrt(size) for move in moves])
+    guesses = [(ends[-1], moves[-1]), (sum(map(mul, ends, weights)), sum(map(mul, moves, weights)))]
+    measures = (
+        F.array(F.sum(F.abs(move)), F.sum(end), F.max(F.abs(move) / size)) for end, move in guesses
     )
+    figures = trail.agg(*measures).first()
+    best = figures.index(min(figures))
+    _, total, change = figures[best]
+    return guesses[best][0], total, change
+
+
+def _least_moving_weights(trail: DataFrame, moves: list[Column]) -> list[float]:
+    """The weights, summing to 1, under which the blend of `moves` has the least sum of squares."""
+    count = len(moves)
+    sums = trail.agg(*(F.sum(one * other) for one in moves for other in moves)).first()
+    products = np.reshape(sums, (count, count)) / (max(sums) or 1)
+    # Moves that are all but parallel would leave the system singular without this nudge.
+    weights = np.linalg.solve(products + 1e-13 * np.eye(count), np.ones(count))
+    return (weights / weights.sum()).tolist()

@@ -16,7 +16,7 @@ from ordermart.errors import MissingDaysError
 from ordermart.functions.times import on_days
 from ordermart.operators.joins import join_lookups
 from ordermart.operators.orders import valid_orders
-from ordermart.plans import metrics, rebuilds, repairs, scripts, staging, star, uploads
+from ordermart.plans import metrics, rebuilds, repairs, scripts, staging, star, upkeep, uploads
 from ordermart.plans.audit import Stage
 from ordermart.plans.runs import RunRequest, WarehouseRun
 from ordermart.schemas import (
@@ -273,6 +273,25 @@ def dim_customer_repair(spark: SparkSession, snapshot: str) -> DataFrame:
     return warehouse.read(DIM_CUSTOMER).join(rows_before, "customer_id")
 
 
+def dim_product_repair(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The product dimension with one row per product, those known only to the fact included."""
+    warehouse = branch_warehouse(spark, snapshot, DIM_PRODUCT)
+    return repairs.repair_products(warehouse, read_table(spark, snapshot, FACT_ORDERS))
+
+
+def dim_date_repair(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The date dimension with a row for every date that the fact uses."""
+    warehouse = branch_warehouse(spark, snapshot, DIM_DATE)
+    return repairs.repair_dates(warehouse, read_table(spark, snapshot, FACT_ORDERS), new_load_id())
+
+
+def staging_prune(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Staging without the rows that the fact holds already, but with the same watermark."""
+    warehouse = branch_warehouse(spark, snapshot, STAGING_ORDERS, FACT_ORDERS)
+    upkeep.prune_staging(warehouse)
+    return warehouse.read(STAGING_ORDERS)
+
+
 def daily_metrics_refresh(spark: SparkSession, snapshot: str) -> DataFrame:
     """The metrics table after a full refresh from the fact."""
     fact = read_table(spark, snapshot, FACT_ORDERS)

@@ -3,16 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.functions.money import mean_to_cents
 from ordermart.functions.times import on_days
 from ordermart.functions.validation import DUPLICATE_ORDER_ID, NULL_ORDER_ID, why_not_keyed
 from ordermart.operators.calendar import distinct_days
 from ordermart.operators.dedup import deduplicate, first_per_key
-from ordermart.operators.dimensions import customer_attributes
+from ordermart.operators.dimensions import customer_attributes, product_prices
 from ordermart.operators.joins import join_lookup
 from ordermart.operators.orders import having, rejected_orders, valid_orders
+from ordermart.plans.star import append_dimension
 from ordermart.schemas import (
     DIM_CUSTOMER,
+    DIM_DATE,
+    DIM_PRODUCT,
     FACT_ORDERS,
+    PRICE,
     REJECTED_FACT_ROWS,
     REJECTED_UPLOAD_ROWS,
     TIME,
@@ -118,3 +123,34 @@ def repair_customers(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
     repaired = materialize(repaired_customers(dimension.read(), fact))
     dimension.replace(repaired)
     return repaired
+
+
+def repair_products(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
+    """Leave one row per product of the dimension or the fact, and return them as stored.
+
+    A frozen price stays, the least if there are several. A product without one gets its mean
+    price in the fact.
+    """
+    sold = having(fact, "product_id").groupBy("product_id")
+    means = sold.agg(mean_to_cents("price", PRICE).alias("mean_price"))
+    products = product_prices(warehouse.read(DIM_PRODUCT)).join(means, "product_id", "full")
+    priced = products.withColumn("avg_price", F.coalesce("avg_price", "mean_price"))
+    return warehouse.store(DIM_PRODUCT, priced)
+
+
+def repair_dates(warehouse: Warehouse, fact: DataFrame, load_id: str) -> DataFrame:
+    """Add the dates that the fact uses and the calendar lacks, and return it as stored."""
+    append_dimension(warehouse, DIM_DATE, fact, load_id)
+    return warehouse.read(DIM_DATE)
+
+
+def repair_star(warehouse: Warehouse, load_id: str) -> None:
+    """Repair the fact and then the dimensions, so that all their declared keys hold."""
+    repair_fact(warehouse, load_id)
+    fact = warehouse.read(FACT_ORDERS)
+    run_together(
+        warehouse.spark,
+        lambda: repair_customers(warehouse, fact),
+        lambda: repair_products(warehouse, fact),
+        lambda: repair_dates(warehouse, fact, load_id),
+    )

@@ -40,6 +40,27 @@ def foreign_key_orphans(
     )
 
 
+def misspelt_keys(fact: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """The fact's ids that are a dimension's key but for upper case or surrounding white space.
+
+    Every report counts such an id as a customer or product of its own.
+    """
+    customers = _misspelt(fact, dim_customer, "customer_id")
+    return customers.union(_misspelt(fact, dim_product, "product_id"))
+
+
+def _misspelt(fact: DataFrame, dimension: DataFrame, column: str) -> DataFrame:
+    tidied = F.lower(F.btrim(column, F.lit(" \t\r\n")))
+    return (
+        fact.where(F.col(column) != tidied)
+        .groupBy(F.col(column).alias("written_key"), tidied.alias("likely_key"))
+        .agg(F.count("*").alias("fact_rows"), F.sum("total_amount").alias("revenue"))
+        .join(dimension.select(F.col(column).alias("likely_key")).distinct(), "likely_key", "semi")
+        .withColumn("column_name", F.lit(column))
+        .select("column_name", "written_key", "likely_key", "fact_rows", "revenue")
+    )
+
+
 def _orphans(fact: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     return (
         having(fact, column)

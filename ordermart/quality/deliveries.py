@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.aggregates import sum_or_zero
-from ordermart.functions.times import on_days, parse_date
+from ordermart.functions.times import date_literal, on_days, parse_date
 from ordermart.operators.calendar import distinct_days, fill_calendar
+from ordermart.operators.ordered import with_running_totals
 from ordermart.operators.orders import having, loadable_orders, valid_orders, with_validity
 from ordermart.plans.staging import watermark
 from ordermart.plans.uploads import latest_uploads
-from ordermart.schemas import LAKE_ORDERS, ORDER_COLUMNS, REVENUE
+from ordermart.schemas import INT, LAKE_ORDERS, ORDER_COLUMNS, REVENUE
+from ordermart.sources.scratch import materialize
 
 DAY_FILE = "orders.parquet"
 # A day's volume is unusual beyond this factor from the median of this many days before it.
@@ -135,6 +137,28 @@ def reconciliation(raw: DataFrame, staging: DataFrame, fact: DataFrame) -> DataF
     )
 
 
+def backfill_plan(raw: DataFrame, staging: DataFrame, fact: DataFrame) -> DataFrame:
+    """The date ranges to backfill: stretches of passed days that hold orders never loaded.
+
+    No incremental load will return to them. No range spans a missing day, so none is refused.
+    """
+    day = F.col("partition_date")
+    passed = raw.where(day <= date_literal(watermark(staging).first().watermark))
+    skipped = materialize(reconciliation(passed, staging, fact).where(F.col("unloaded_rows") > 0))
+    return (
+        with_running_totals(skipped, [], [day], day_no=F.lit(1))
+        .groupBy(F.date_sub(day, F.col("day_no").cast(INT)).alias("stretch"))
+        .agg(
+            F.min(day).alias("start_date"),
+            F.max(day).alias("end_date"),
+            F.sum("unloaded_rows").alias("unloaded_rows"),
+            F.sum("unloaded_amount").cast(REVENUE).alias("unloaded_amount"),
+        )
+        .drop("stretch")
+        .orderBy("start_date")
+    )
+
+
 def late_orders(raw: DataFrame) -> DataFrame:
     """Valid rows delivered on another day than their own, and how many of them were resent."""
     late = (

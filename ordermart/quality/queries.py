@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.quality import constraints, deliveries, fact, gate, lake_content
 from ordermart.schemas import (
+    DIM_CUSTOMER,
+    DIM_PRODUCT,
     DIMENSIONS,
     FACT_ORDERS,
     LAKE_OBJECTS,
@@ -53,6 +55,12 @@ def foreign_key_orphans(spark: SparkSession, snapshot: str) -> DataFrame:
     return constraints.foreign_key_orphans(*read_tables(spark, snapshot, FACT_ORDERS, *DIMENSIONS))
 
 
+def misspelt_keys(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The ids in the fact that split a known customer's or product's sales by a slip of typing."""
+    tables = read_tables(spark, snapshot, FACT_ORDERS, DIM_CUSTOMER, DIM_PRODUCT)
+    return constraints.misspelt_keys(*tables)
+
+
 def lake_validation(spark: SparkSession, snapshot: str) -> DataFrame:
     """Check the lake's schema, store the rows that cannot reach the fact, and return them."""
     check_schema(spark, table_paths(spark, snapshot, LAKE_ORDERS), RAW_ORDER)
@@ -96,6 +104,12 @@ def load_reconciliation(spark: SparkSession, snapshot: str) -> DataFrame:
     return deliveries.reconciliation(*tables)
 
 
+def backfill_plan(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The backfills that would bring in the orders that the watermark has skipped."""
+    tables = read_tables(spark, snapshot, LAKE_ORDERS, STAGING_ORDERS, FACT_ORDERS)
+    return deliveries.backfill_plan(*tables)
+
+
 def late_orders(spark: SparkSession, snapshot: str) -> DataFrame:
     """How far from their own date orders are delivered."""
     return deliveries.late_orders(read_table(spark, snapshot, LAKE_ORDERS))

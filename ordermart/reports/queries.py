@@ -158,6 +158,11 @@ def missed_run_days(spark: SparkSession, snapshot: str) -> DataFrame:
     return runs.missed_days(read_table(spark, snapshot, RUN_LOG))
 
 
+def overlapping_runs(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The runs that started before an earlier run of the same job had ended."""
+    return runs.overlapping_runs(read_table(spark, snapshot, RUN_LOG))
+
+
 def approx_active_customers(spark: SparkSession, snapshot: str) -> DataFrame:
     """Store a sketch of each day's customers, and estimate days, months and the total from them."""
     sketches = estimates.customer_sketches(read_table(spark, snapshot, FACT_ORDERS))

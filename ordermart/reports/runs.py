@@ -37,6 +37,27 @@ def missed_days(run_log: DataFrame) -> DataFrame:
     return outcomes.where(F.col("successes") == 0).drop("successes")
 
 
+def overlapping_runs(run_log: DataFrame) -> DataFrame:
+    """The runs that began while others of their job were going, which can load a day twice.
+
+    Starts and ends are counted up in time order, so no two runs are ever compared. A run whose
+    end is unknown or not after its start can meet others, but holds up none.
+    """
+    has_span = F.col("end_time") > F.col("start_time")
+    event = ["dag_name", "run_id", "time", "change"]
+    starts = run_log.select("dag_name", "run_id", "start_time", F.when(has_span, 1).otherwise(0))
+    ends = run_log.where(has_span).select("dag_name", "run_id", "end_time", F.lit(-1))
+    is_start = F.col("change") >= 0
+    events = starts.union(ends).toDF(*event).withColumn("is_start", is_start)
+    counted = with_running_totals(
+        events, ["dag_name"], ["time", "is_start", "run_id"], going=F.col("change")
+    )
+    others = F.col("going") - F.col("change")
+    return counted.where(is_start & (others > 0)).select(
+        "run_id", "dag_name", F.col("time").alias("start_time"), others.alias("runs_in_progress")
+    )
+
+
 def run_reliability(run_log: DataFrame) -> DataFrame:
     """Per job: its failures, their longest streak, and the volume and time of its successes."""
     succeeded = F.col("status").eqNullSafe(SUCCESS)

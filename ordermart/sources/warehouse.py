@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ordermart.errors import InvalidRequestError
 from ordermart.schemas import WAREHOUSE_TABLES, TableSpec
+from ordermart.sources import files
 from ordermart.sources.table import Table
 
 
@@ -53,6 +54,12 @@ class Warehouse:
         """Append rejected rows. Each task finds few, so they are gathered into full-size files."""
         self.table(spec).append(rows.hint("rebalance"), load_id)
 
+    def obsolete_folders(self) -> list[str]:
+        """The folders that no table needs any more. The library itself never removes them."""
+        names = files.child_names(self.spark, self.root)
+        tables = (self.table(TableSpec(name, {})) for name in names)
+        return [folder for table in tables for folder in table.obsolete_folders()]
+
     def summarize(self, specs: Iterable[TableSpec], *aggregates: Column) -> DataFrame:
         """One row per table: its `table_name` and `aggregates` over its rows' load ids."""
         summaries = (
