@@ -4,6 +4,7 @@ A refused request or a failed quality gate ends with exit status 1.
 """
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -12,11 +13,13 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.errors import OrderMartError
-from ordermart.plans import metrics, rebuilds, repairs, scripts, staging, star, uploads
+from ordermart.dates import today
+from ordermart.errors import InvalidRequestError, OrderMartError
+from ordermart.plans import metrics, rebuilds, repairs, scripts, staging, star, upkeep, uploads
 from ordermart.plans.runs import DEFAULT_JOB, RunRequest, WarehouseRun
+from ordermart.plans.shortcuts import Shortcuts
 from ordermart.quality.gate import enforce_gate
-from ordermart.registry import QUERIES, STREAMS
+from ordermart.registry import QUERIES, STREAMS, TRAININGS
 from ordermart.reports.dashboard import dashboard, publish_dashboard
 from ordermart.schemas import DAILY_SALES_METRICS, FACT_ORDERS, ORDER_UPLOADS
 from ordermart.session import build_session
@@ -56,21 +59,22 @@ class Commands:
 
     def run(self) -> None:
         """Load, transform, check, publish the metrics and log the run. Two dates backfill."""
-        shortcuts = star.Shortcuts(self.args.new_rows_only, self.args.same_dates_only)
-        run = WarehouseRun(self.lake, self.warehouse, self._request(self.args.job), shortcuts)
+        args = self.args
+        shortcuts = Shortcuts(args.new_rows_only, args.same_dates_only, args.changed_dates_only)
+        run = WarehouseRun(self.lake, self.warehouse, self._request(args.job), shortcuts)
         run.execute().raise_if_failed()
 
     def load(self) -> None:
         """Append new lake days to staging. Two dates replace staging by that range instead."""
         request = self._request()
         if request.backfill_from:
-            staging.load_backfill(self.lake, self.warehouse, request.days, new_load_id())
+            staging.load_backfill(self.lake, self.warehouse, request.days, self._load_id())
         else:
-            staging.load_incremental(self.lake, self.warehouse, new_load_id())
+            staging.load_incremental(self.lake, self.warehouse, self._load_id())
 
     def transform(self) -> None:
         """Move staging into the dimensions and the fact."""
-        star.transform_staging(self.warehouse, new_load_id())
+        star.transform_staging(self.warehouse, self._load_id())
 
     def check(self) -> None:
         """Run the quality gate on the fact, for today or a given day."""
@@ -94,23 +98,42 @@ class Commands:
         rebuilds.rebuild_history(self.warehouse, self.lake.read())
 
     def repair(self) -> None:
-        """Leave one row per order in the fact and one per customer in the dimension."""
-        repairs.repair_fact(self.warehouse, new_load_id())
-        repairs.repair_customers(self.warehouse, self.warehouse.read(FACT_ORDERS))
+        """Restore the star schema's keys: one row per order, customer, product and date."""
+        repairs.repair_star(self.warehouse, self._load_id())
 
     def correct(self) -> None:
         """Merge Parquet with uploaded orders into the fact, updating those that it knows."""
         check_schema(self.spark, [self.args.file], ORDER_UPLOADS.types)
         corrections = read_parquet(self.spark, ORDER_UPLOADS, self.args.file)
-        load_id = self.args.retry or new_load_id()
-        log.info("if this merge is interrupted, finish it with --retry %s", load_id)
-        outcomes = repairs.merge_corrections(self.warehouse, corrections, load_id)
+        outcomes = repairs.merge_corrections(self.warehouse, corrections, self._load_id())
         outcomes.groupBy("outcome").count().show()
 
+    def prune(self) -> None:
+        """Drop the staged rows that the fact holds already, keeping the watermark."""
+        upkeep.prune_staging(self.warehouse)
+
+    def compact(self) -> None:
+        """Rewrite the fact's days that have been split into small files."""
+        log.info("compacted %d days", len(upkeep.compact_fact(self.warehouse, self._load_id())))
+
+    def obsolete(self) -> None:
+        """List the superseded folders, which may be removed once no job is reading them."""
+        for folder in self.warehouse.obsolete_folders():
+            print(folder)
+
     def stream(self) -> None:
         """Run a stream over the files that have arrived, or with an interval until stopped."""
         feed = Feed(self.lake, self.warehouse, self.args.interval, self.args.max_files)
-        STREAMS[self.args.name](feed).awaitTermination()
+        STREAMS[self.args.name].start(feed).awaitTermination()
+
+    def live(self) -> None:
+        """Deliver what a stream has stored so far."""
+        self._deliver(STREAMS[self.args.name].read(self.warehouse))
+
+    def train(self) -> None:
+        """Fit a model to the fact up to a cutoff, and store it with its predictions and quality."""
+        fact = self.warehouse.read(FACT_ORDERS)
+        self._deliver(TRAININGS[self.args.name](self.warehouse, fact, self.args.cutoff or today()))
 
     def sql(self) -> None:
         """Run Spark SQL against the warehouse tables and deliver the last statement's rows."""
@@ -119,7 +142,18 @@ class Commands:
 
     def query(self) -> None:
         """Run a named report, check, model or trial run. It never changes what is under ROOT."""
-        self._deliver(QUERIES[self.args.name](self.spark, self.args.root))
+        query, args = QUERIES[self.args.name], self.args
+        days = self._request().days if args.start or args.end else None
+        offered = {"run_day": args.date, "days": days, "cutoff": args.cutoff, "count": args.count}
+        options = {name: value for name, value in offered.items() if value is not None}
+        if unwanted := options.keys() - inspect.signature(query).parameters.keys():
+            raise InvalidRequestError(f"{args.name} takes no {', '.join(sorted(unwanted))}")
+        self._deliver(query(self.spark, args.root, **options))
+
+    def _load_id(self) -> str:
+        load_id = self.args.retry or new_load_id()
+        log.info("if this job is interrupted, finish it with --retry %s", load_id)
+        return load_id
 
     def _request(self, job: str = DEFAULT_JOB) -> RunRequest:
         return RunRequest.from_dates(self.args.start, self.args.end, job)
@@ -146,6 +180,13 @@ def build_parser() -> argparse.ArgumentParser:
     delivery.add_argument("--output", help="write all rows as Parquet to this new folder")
     delivery.add_argument("--show", type=int, default=20, help="otherwise, how many to print")
 
+    day = argparse.ArgumentParser(add_help=False)
+    day.add_argument("--date", type=date.fromisoformat, help="the run day, YYYY-MM-DD")
+    cutoff = argparse.ArgumentParser(add_help=False)
+    cutoff.add_argument("--cutoff", type=date.fromisoformat, help="the last day to learn from")
+    retry = argparse.ArgumentParser(add_help=False)
+    retry.add_argument("--retry", metavar="LOAD_ID", help="finish an interrupted attempt")
+
     def add(command: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name, text = command.__name__, command.__doc__
         added = subcommands.add_parser(name, help=text, description=text, parents=shared)
@@ -164,25 +205,31 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("--job", default=DEFAULT_JOB, help="the run's name in the audit log")
     run.add_argument("--new-rows-only", action="store_true", help="skip rows staged earlier")
     run.add_argument("--same-dates-only", action="store_true", help="match ids within their dates")
-    add(Commands.load, dates)
-    add(Commands.transform)
-    add(Commands.check).add_argument("--date", type=date.fromisoformat)
+    run.add_argument("--changed-dates-only", action="store_true", help="check no other dates")
+    add(Commands.load, dates, retry)
+    add(Commands.transform, retry)
+    add(Commands.check, day)
     add(Commands.metrics)
     add(Commands.dashboard)
     add(Commands.cleanse)
     add(Commands.rebuild)
-    add(Commands.repair)
-    correct = add(Commands.correct)
-    correct.add_argument("file")
-    correct.add_argument("--retry", metavar="LOAD_ID", help="finish an interrupted merge")
+    add(Commands.repair, retry)
+    add(Commands.correct, retry).add_argument("file")
+    add(Commands.prune)
+    add(Commands.compact, retry)
+    add(Commands.obsolete)
     stream = add(Commands.stream)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--interval", help="such as '5 minutes'")
     stream.add_argument("--max-files", type=int, help="the most files to a batch")
+    add(Commands.live, delivery).add_argument("name", choices=STREAMS)
+    add(Commands.train, cutoff, delivery).add_argument("name", choices=TRAININGS)
     source = add(Commands.sql, delivery).add_mutually_exclusive_group(required=True)
     source.add_argument("text", nargs="?")
     source.add_argument("--file", type=Path)
-    add(Commands.query, delivery).add_argument("name", choices=QUERIES, metavar="NAME")
+    query = add(Commands.query, day, dates, cutoff, delivery)
+    query.add_argument("name", choices=QUERIES, metavar="NAME")
+    query.add_argument("--count", type=int, help="the length of a top list or history")
     return parser
 
 

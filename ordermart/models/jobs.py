@@ -16,10 +16,12 @@ from ordermart.reports.customers import rfm_measures
 from ordermart.sources.warehouse import Warehouse
 
 
-def segment_customers(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
-    """Each customer's recency, frequency, spend and `segment`."""
+def segment_customers(
+    warehouse: Warehouse, fact: DataFrame, cutoff: date | None = None
+) -> DataFrame:
+    """Each customer's recency, frequency, spend and `segment`; without a cutoff, from all rows."""
     training = Training(warehouse, "customer_segments")
-    measures = rfm_measures(fact)
+    measures = rfm_measures(fact.where(F.col("order_date") <= cutoff) if cutoff else fact)
     if measures.isEmpty():
         return training.store(measures.withColumn("segment", F.lit(0)))
     model = fit_segments(measures)

@@ -1,7 +1,7 @@
 """Customer segments: k-means on standardised logarithms of recency, frequency and spend."""
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import BisectingKMeans, KMeans
 from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 
@@ -12,11 +12,14 @@ _MEASURES = ("recency_days", "frequency", "monetary")
 def fit_segments(measures: DataFrame, segments: int = SEGMENTS, seed: int = 0) -> PipelineModel:
     """Fit to customers' `rfm_measures`. The model, scaling included, adds their `segment`."""
     logarithms = ", ".join(f"log1p(greatest({name}, 0)) AS log_{name}" for name in _MEASURES)
-    clustering = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01)
     stages = [
         SQLTransformer(statement=f"SELECT *, {logarithms} FROM __THIS__"),
         VectorAssembler(inputCols=[f"log_{name}" for name in _MEASURES], outputCol="logs"),
-        StandardScaler(inputCol="logs", outputCol="point", withMean=True),
-        clustering.setFeaturesCol("point").setPredictionCol("segment"),
+        StandardScaler(inputCol="logs", outputCol="features", withMean=True),
     ]
-    return Pipeline(stages=stages).fit(measures)
+    scaling = Pipeline(stages=stages).fit(measures)
+    # Spark's k-means fails if all points are equal, where the bisecting kind finds one segment.
+    points_differ = scaling.stages[-1].std.numNonzeros() > 0
+    clustering = KMeans(maxIter=50, tol=0.01) if points_differ else BisectingKMeans()
+    clustering.setParams(k=segments, seed=seed, predictionCol="segment")
+    return PipelineModel([*scaling.stages, clustering.fit(scaling.transform(measures))])

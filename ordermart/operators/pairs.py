@@ -18,6 +18,8 @@ from ordermart.operators.ordered import top_per_group
 from ordermart.sources.scratch import materialize
 
 BLOCK_ITEMS = 128
+# A lookup costs several listed pairs, so items are held back only to spare this share of all.
+_WORTH_HOLDING = 0.5
 _PAIR = ["item_a", "item_b"]
 
 
@@ -37,20 +39,23 @@ def frequent_pairs(items: DataFrame, support: int, block: int = BLOCK_ITEMS) ->
 
     `items` has distinct non-null (`basket`, `item`) rows and is read several times.
     """
+    size = F.col("size")
     sizes = items.groupBy("basket").agg(F.count("*").alias("size"))
-    wide_baskets = materialize(sizes.where(F.col("size") > block))
-    wide_count = wide_baskets.count()
+    # A row for each wide basket, and one for all narrow baskets of each size.
+    named_if_wide = F.when(size > block, F.col("basket")).alias("basket")
+    census = materialize(sizes.groupBy(named_if_wide, size).count())
+    wide_count, all_pairs = census.agg(F.count("basket"), F.sum(size**2 * F.col("count"))).first()
     if wide_count == 0:
-        sightings = _pairs_of_narrow_baskets(items)
-        return FrequentPairs(_count(sightings).where(F.col("baskets") >= support), sightings)
-
-    sized = join_lookup(items, wide_baskets, "basket")
-    wide = materialize(sized.where(F.isnotnull("size")))
-    widest_first = [F.desc("size"), F.col("basket")]
-    held = materialize(top_per_group(wide, ["item"], widest_first, support - 1, "place"))
-    listed = _pairs_of_narrow_baskets(sized.where(F.isnull("size"))).union(
-        _pairs_block_by_block(wide.join(held, ["basket", "item"], "anti"), block)
-    )
+        return _all_listed(_pairs_of_narrow_baskets(items), support)
+
+    sized = join_lookup(items, census.where(size > block).drop("count"), "basket")
+    narrow = _pairs_of_narrow_baskets(sized.where(size.isNull()))
+    wide = materialize(sized.where(size.isNotNull()))
+    held = materialize(top_per_group(wide, ["item"], [size.desc(), "basket"], support - 1, "place"))
+    if _pairs_spared(held) < _WORTH_HOLDING * all_pairs:
+        return _all_listed(narrow.union(_pairs_block_by_block(wide, block)), support)
+
+    listed = narrow.union(_pairs_block_by_block(wide.join(held, ["basket", "item"], "anti"), block))
     most_lost = min(wide_count, support - 1)
     candidates = materialize(_count(listed).where(F.col("baskets") + most_lost >= support))
     looked_up = _look_up_held(candidates, held, wide, support)
@@ -79,6 +84,17 @@ def frequent_sets(items: DataFrame, support: int, block: int = BLOCK_ITEMS) -> D
     return triples.unionByName(counts, allowMissingColumns=True)
 
 
+def _all_listed(sightings: DataFrame, support: int) -> FrequentPairs:
+    return FrequentPairs(_count(sightings).where(F.col("baskets") >= support), sightings)
+
+
+def _pairs_spared(held: DataFrame) -> float:
+    """By how much the baskets' squared sizes shrink without the items that are held back."""
+    size = F.col("size")
+    spared = F.sum(size**2 - (size - F.col("count")) ** 2)
+    return held.groupBy("basket", size).count().agg(spared).first()[0] or 0.0
+
+
 def _count(sightings: DataFrame) -> DataFrame:
     return sightings.groupBy(*_PAIR).agg(F.count("*").alias("baskets"))
 

@@ -1,5 +1,6 @@
 """The daily sales metrics table: full refresh and merge of the dates that a load touched."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -31,13 +32,25 @@ def refresh_metrics(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
 
 
 def merge_metrics(warehouse: Warehouse, load_id: str) -> list[date | None]:
-    """Restate only the dates on which a load added fact rows, and return those dates.
+    """Restate only the dates on which a load added fact rows, and return those dates."""
+    touched = distinct_days(warehouse.table(FACT_ORDERS).rows_of(load_id), "order_date")
+    restate_metrics(warehouse, touched)
+    return touched
+
+
+def restate_metrics(warehouse: Warehouse, days: Collection[date | None]) -> None:
+    """Recompute some dates from their own partitions of the fact, so a repeat doubles nothing."""
+    restated = daily_metrics(warehouse.read(FACT_ORDERS).where(on_days("order_date", days)))
+    others = warehouse.read(DAILY_SALES_METRICS).where(~on_days("metric_date", days))
+    warehouse.table(DAILY_SALES_METRICS).replace(others.unionByName(restated))
 
-    They are recomputed from their own partitions of the fact, so a repeat counts nothing twice.
+
+def unpublished_days(warehouse: Warehouse) -> list[date | None]:
+    """The dates on which the fact has more or fewer rows than the metrics have orders.
+
+    This finds whatever was booked since the last passed gate without reading a column of the fact.
     """
-    fact = warehouse.table(FACT_ORDERS)
-    touched = distinct_days(fact.rows_of(load_id), "order_date")
-    restated = daily_metrics(fact.read().where(on_days("order_date", touched)))
-    untouched = warehouse.read(DAILY_SALES_METRICS).where(~on_days("metric_date", touched))
-    warehouse.table(DAILY_SALES_METRICS).replace(untouched.unionByName(restated), load_id)
-    return touched
+    booked = warehouse.read(FACT_ORDERS).groupBy("order_date").count()
+    published = warehouse.read(DAILY_SALES_METRICS).select("metric_date", -F.col("total_orders"))
+    balances = booked.union(published).groupBy("order_date").agg(F.sum("count").alias("balance"))
+    return distinct_days(balances.where(F.col("balance") != 0), "order_date")

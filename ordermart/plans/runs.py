@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 
 from ordermart.dates import DateRange, today, utc_now
 from ordermart.errors import InvalidRequestError, MissingDaysError, OrderMartError, QualityGateError
-from ordermart.plans import audit, star
+from ordermart.functions.times import on_days
+from ordermart.plans import audit, metrics, star
 from ordermart.plans.audit import Progress, Stage
-from ordermart.plans.metrics import refresh_metrics
+from ordermart.plans.shortcuts import NO_SHORTCUTS, Shortcuts
 from ordermart.plans.staging import load_backfill, load_incremental
-from ordermart.plans.star import NO_SHORTCUTS, Shortcuts
 from ordermart.quality.gate import enforce_gate
 from ordermart.schemas import FACT_ORDERS
 from ordermart.sources.lake import Lake
@@ -155,8 +155,14 @@ class WarehouseRun:
 
     def _publish(self) -> None:
         fact = self.warehouse.read(FACT_ORDERS)
-        enforce_gate(fact, self.gate_day(fact))
-        refresh_metrics(self.warehouse, fact)
+        run_day = self.gate_day(fact)
+        if self.shortcuts.changed_dates_only:
+            days = {run_day, *metrics.unpublished_days(self.warehouse)}
+            enforce_gate(fact.where(on_days("order_date", days)), run_day)
+            metrics.restate_metrics(self.warehouse, days)
+        else:
+            enforce_gate(fact, run_day)
+            metrics.refresh_metrics(self.warehouse, fact)
 
     def _finish(self, status: str, failure: OrderMartError | None = None) -> RunResult:
         audit.log_run(self.warehouse, self.progress, status)

@@ -1,0 +1,25 @@
+"""Ways to make a run cost what the day's orders cost, not what all history does."""
+
+from dataclasses import dataclass
+
+
+@dataclass(frozen=True)
+class Shortcuts:
+    """Each one gives up a safeguard, so all are off unless asked for.
+
+    `new_rows_only` takes just the rows that the same load staged. Without it all of staging is
+    taken, which also books whatever an abandoned run left there.
+
+    `same_dates_only` looks for known order ids just on the dates of the staged orders. An id that
+    is sent again under another date is then booked twice, and a full quality gate reports it.
+
+    `changed_dates_only` checks and restates just the dates whose number of rows has changed since
+    metrics were last published. The gate then misses an id that is also on an unchanged date.
+    """
+
+    new_rows_only: bool = False
+    same_dates_only: bool = False
+    changed_dates_only: bool = False
+
+
+NO_SHORTCUTS = Shortcuts()

@@ -4,7 +4,6 @@ Stored rows never change: a dimension keeps what it noted at first sight, and th
 first delivery of an order.
 """
 
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,6 +16,7 @@ from ordermart.operators.calendar import distinct_days
 from ordermart.operators.dedup import first_per_key
 from ordermart.operators.joins import common_keys, join_lookup
 from ordermart.operators.orders import having, rejected_orders, valid_orders
+from ordermart.plans.shortcuts import NO_SHORTCUTS, Shortcuts
 from ordermart.schemas import (
     DATE,
     DIM_CUSTOMER,
@@ -37,24 +37,6 @@ from ordermart.sources.warehouse import Warehouse
 FIRST_ORDER = ("order_time", "order_id", "country")
 
 
-@dataclass(frozen=True)
-class Shortcuts:
-    """Ways to make a transform cost what the day's orders cost, not what all history does.
-
-    `new_rows_only` takes just the rows that the same load staged. Without it all of staging is
-    taken, which also books whatever an abandoned run left there.
-
-    `same_dates_only` looks for known order ids just on the dates of the staged orders. An id that
-    is sent again under another date is then booked twice, and the quality gate reports it.
-    """
-
-    new_rows_only: bool = False
-    same_dates_only: bool = False
-
-
-NO_SHORTCUTS = Shortcuts()
-
-
 def new_customers(orders: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """A row for each unknown customer, with the country and date of their first order."""
     return _unknown(customer_rows(orders), dim_customer, "customer_id")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ordermart.dates import today
 from ordermart.errors import QualityGateError
 from ordermart.functions.aggregates import sum_or_zero
+from ordermart.functions.times import date_literal
 from ordermart.operators.dedup import repeated_keys
 
 log = logging.getLogger(__name__)
@@ -33,7 +34,7 @@ def gate_report(fact: DataFrame, run_day: date | None = None) -> DataFrame:
     """
     per_id = fact.groupBy("order_id").agg(
         F.count("*").alias("rows"),
-        F.count_if(F.col("order_date") == (run_day or today())).alias("on_run_day"),
+        F.count_if(F.col("order_date") == date_literal(run_day or today())).alias("on_run_day"),
         F.count_if(F.col("total_amount") <= 0).alias("non_positive"),
     )
     observed = per_id.agg(

@@ -1,4 +1,4 @@
-"""The named queries and streams, and the plain SQL that states what most queries return.
+"""The named queries, streams and trainings, and the SQL that states what most queries return.
 
 A query is a public function of (spark, snapshot) in a package's `queries` module. Its SQL, if
 SQL can state its result, lies beside it in `sql/NAME.sql`. The SQL is written for DuckDB, for
@@ -8,14 +8,20 @@ clarity rather than speed, and the tests hold each query to it.
 import inspect
 import re
 from collections.abc import Callable
+from datetime import date
+from functools import partial
 from pathlib import Path
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermart.models import jobs
 from ordermart.models import queries as model_queries
 from ordermart.plans import queries as plan_queries
 from ordermart.quality import queries as quality_queries
 from ordermart.reports import queries as report_queries
+from ordermart.schemas import FACT_ORDERS, STAGING_ORDERS
+from ordermart.sources.warehouse import Warehouse
 from ordermart.streaming import loads, monitors, sessions, totals
 from ordermart.streaming import queries as stream_queries
 from ordermart.streaming.feed import StreamJob
@@ -29,16 +35,36 @@ QUERIES: dict[str, Query] = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
-STREAMS: dict[str, StreamJob] = {
-    "staging": loads.ingest_staging,
-    "star": loads.load_star,
-    "daily_metrics": totals.track_daily_metrics,
-    "quarter_hours": totals.track_quarter_hours,
-    "customers": totals.track_customers,
-    "top_products": totals.track_top_products,
-    "sessions": sessions.track_sessions,
-    "quality": monitors.monitor_quality,
-    "price_alerts": monitors.alert_on_prices,
+TRAININGS: dict[str, Callable[[Warehouse, DataFrame, date], DataFrame]] = {
+    "segments": jobs.segment_customers,
+    "repeat_purchases": jobs.predict_repeat_purchases,
+    "spend": jobs.predict_spend,
+    "recommendations": jobs.recommend_products,
+    "daily_revenue": jobs.forecast_daily_revenue,
+}
+
+
+class Stream(NamedTuple):
+    """How to start a stream, and how to read what it has stored so far."""
+
+    start: StreamJob
+    read: Callable[[Warehouse], DataFrame]
+
+
+STREAMS: dict[str, Stream] = {
+    "staging_ingest": Stream(loads.ingest_staging, partial(Warehouse.read, spec=STAGING_ORDERS)),
+    "star_load": Stream(loads.load_star, partial(Warehouse.read, spec=FACT_ORDERS)),
+    "daily_metrics": Stream(totals.track_daily_metrics, totals.current_daily_metrics),
+    "hourly_revenue": Stream(totals.track_quarter_hours, totals.sliding_hours),
+    "customer_profiles": Stream(totals.track_customers, totals.current_customers),
+    "top_products": Stream(totals.track_top_products, totals.current_top_products),
+    "order_sessions": Stream(sessions.track_sessions, sessions.current_sessions),
+    "quality_monitor": Stream(
+        monitors.monitor_quality, partial(Warehouse.read, spec=monitors.DAY_VERDICTS)
+    ),
+    "price_alerts": Stream(
+        monitors.alert_on_prices, partial(Warehouse.read, spec=monitors.PRICE_ALERTS)
+    ),
 }
 
 _SHARED_TERMS = Path(__file__).with_name("order_terms.sql")

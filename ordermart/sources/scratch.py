@@ -25,13 +25,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_parent(spark)}/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a scratch table and read them back.
+def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` once into a scratch table and read them back, in `session` if one is given.
 
     This cuts lineage in a way that survives the loss of executors. Later steps read only the
     columns they need, and Spark plans their joins from the table's true size.
     """
-    spark = rows.sparkSession
+    spark = session or rows.sparkSession
     path = scratch_folder(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

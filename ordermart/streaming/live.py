@@ -23,10 +23,6 @@ class LiveTable:
         """The current rows. A filter on key columns still reaches the files."""
         return self._latest(self._log.read_with_load_id())
 
-    def changed_by(self, load_id: str) -> DataFrame:
-        """The rows that one batch stored."""
-        return self._log.rows_of(load_id)
-
     def upsert(self, changes: DataFrame, load_id: str) -> None:
         """Store rows, one per key, in place of those with the same key, null keys included."""
         self._log.append(changes, load_id)

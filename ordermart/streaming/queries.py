@@ -9,7 +9,6 @@ from ordermart.operators.orders import having
 from ordermart.schemas import DIM_PRODUCT, FACT_ORDERS, STAGING_ORDERS, STAR_TABLES
 from ordermart.sources.table import LOAD_ID
 from ordermart.streaming import loads, monitors, sessions, totals
-from ordermart.streaming.live import LiveTable
 from ordermart.streaming.replay import replay
 
 
@@ -26,32 +25,27 @@ def stream_star_load(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def stream_daily_metrics(spark: SparkSession, snapshot: str) -> DataFrame:
     """The daily sales metrics, kept current as orders arrive."""
-    warehouse = replay(spark, snapshot, totals.track_daily_metrics)
-    return LiveTable(warehouse, totals.LIVE_DAILY_METRICS).read()
+    return totals.current_daily_metrics(replay(spark, snapshot, totals.track_daily_metrics))
 
 
 def stream_hourly_revenue(spark: SparkSession, snapshot: str) -> DataFrame:
     """Orders and revenue per country over a sliding hour."""
-    warehouse = replay(spark, snapshot, totals.track_quarter_hours)
-    return totals.sliding_hours(LiveTable(warehouse, totals.QUARTER_HOURS).read())
+    return totals.sliding_hours(replay(spark, snapshot, totals.track_quarter_hours))
 
 
 def stream_customer_profiles(spark: SparkSession, snapshot: str) -> DataFrame:
     """Every customer's running totals, first country and repeat status."""
-    warehouse = replay(spark, snapshot, totals.track_customers)
-    return LiveTable(warehouse, totals.CUSTOMER_PROFILES).read()
+    return totals.current_customers(replay(spark, snapshot, totals.track_customers))
 
 
 def stream_top_products(spark: SparkSession, snapshot: str) -> DataFrame:
     """Each day's ten best products, ranked again as orders arrive."""
-    warehouse = replay(spark, snapshot, totals.track_top_products)
-    return LiveTable(warehouse, totals.TOP_PRODUCTS).read()
+    return totals.current_top_products(replay(spark, snapshot, totals.track_top_products))
 
 
 def stream_order_sessions(spark: SparkSession, snapshot: str) -> DataFrame:
     """Every customer's shopping sessions."""
-    warehouse = replay(spark, snapshot, sessions.track_sessions)
-    return sessions.current_sessions(warehouse.read(sessions.SESSION_CHANGES))
+    return sessions.current_sessions(replay(spark, snapshot, sessions.track_sessions))
 
 
 def stream_quality_monitor(spark: SparkSession, snapshot: str) -> DataFrame:

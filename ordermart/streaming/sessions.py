@@ -13,6 +13,7 @@ from ordermart.functions.aggregates import total_orders
 from ordermart.operators.orders import having
 from ordermart.schemas import BIGINT, REVENUE, TEXT, TIME, TableSpec
 from ordermart.sources.scratch import materialize
+from ordermart.sources.warehouse import Warehouse
 from ordermart.streaming.feed import Feed
 
 GAP_SECONDS = 1800
@@ -43,9 +44,9 @@ def track_sessions(feed: Feed) -> StreamingQuery:
     return feed.start(SESSION_CHANGES.name, narrow, record, compact)
 
 
-def current_sessions(changes: DataFrame) -> DataFrame:
+def current_sessions(warehouse: Warehouse) -> DataFrame:
     """The sessions that stand after all recorded changes, those still open included."""
-    return _net(changes).drop("change")
+    return _net(warehouse.read(SESSION_CHANGES)).drop("change")
 
 
 def session_changes(orders: DataFrame, earlier_changes: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def session_changes(orders: DataFrame, earlier_changes: DataFrame) -> DataFrame:
     slots = materialize(_slots(orders))
     reach = slots.agg(F.min("session_start") - _gap()).scalar()
     recent = earlier_changes.where(F.col("session_end") >= reach)
-    known = current_sessions(recent.join(slots, "customer_id", "semi"))
+    known = _net(recent.join(slots, "customer_id", "semi")).drop("change")
     merged = _merge(known.unionByName(slots))
     return _net(merged.withColumn("change", F.lit(1)).union(known.withColumn("change", F.lit(-1))))
 

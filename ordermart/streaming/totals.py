@@ -1,7 +1,4 @@
-"""Running totals. Spark holds them as state, and each batch stores the keys that it changed.
-
-Read their tables through `LiveTable`.
-"""
+"""Running totals. Spark holds them as state, and each batch stores the keys that it changed."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +13,8 @@ from ordermart.plans.metrics import daily_metrics
 from ordermart.plans.star import FIRST_ORDER
 from ordermart.reports.products import DASHBOARD_PRODUCTS, best_first
 from ordermart.schemas import BIGINT, DAILY_SALES_METRICS, DATE, INT, REVENUE, TEXT, TIME, TableSpec
+from ordermart.sources.scratch import materialize
+from ordermart.sources.warehouse import Warehouse
 from ordermart.streaming.feed import Feed
 from ordermart.streaming.live import LiveTable
 
@@ -62,6 +61,11 @@ def track_daily_metrics(feed: Feed) -> StreamingQuery:
     return _keep_current(feed, LIVE_DAILY_METRICS, daily_metrics(feed.orders()))
 
 
+def current_daily_metrics(warehouse: Warehouse) -> DataFrame:
+    """The metrics that `track_daily_metrics` has reached."""
+    return LiveTable(warehouse, LIVE_DAILY_METRICS).read()
+
+
 def track_quarter_hours(feed: Feed) -> StreamingQuery:
     """Orders and revenue per country and quarter hour of order time. See `sliding_hours`."""
     quarters = (
@@ -73,13 +77,15 @@ def track_quarter_hours(feed: Feed) -> StreamingQuery:
     return _keep_current(feed, QUARTER_HOURS, quarters)
 
 
-def sliding_hours(quarters: DataFrame) -> DataFrame:
+def sliding_hours(warehouse: Warehouse) -> DataFrame:
     """One-hour windows that start every quarter hour, added up from `QUARTER_HOURS`.
 
     Sliding over the totals spares the stream from counting every order four times.
     """
     return (
-        quarters.select("*", F.window("quarter_start", "1 hour", _QUARTER_HOUR))
+        LiveTable(warehouse, QUARTER_HOURS)
+        .read()
+        .select("*", F.window("quarter_start", "1 hour", _QUARTER_HOUR))
         .groupBy(F.col("window.start").alias("window_start"), "country")
         .agg(
             F.sum("total_orders").alias("total_orders"),
@@ -95,6 +101,11 @@ def track_customers(feed: Feed) -> StreamingQuery:
     return _keep_current(feed, CUSTOMER_PROFILES, customers.agg(*customer_totals(), first_country))
 
 
+def current_customers(warehouse: Warehouse) -> DataFrame:
+    """The profiles that `track_customers` has reached."""
+    return LiveTable(warehouse, CUSTOMER_PROFILES).read()
+
+
 def track_top_products(feed: Feed, count: int = DASHBOARD_PRODUCTS) -> StreamingQuery:
     """Each day's best products. All totals are kept, so a product can return to the top."""
     sales = having(feed.orders(), "product_id", "order_date", "total_amount")
@@ -103,9 +114,10 @@ def track_top_products(feed: Feed, count: int = DASHBOARD_PRODUCTS) -> Streaming
     ranking = LiveTable(feed.warehouse, TOP_PRODUCTS)
 
     def rank_again(changed: DataFrame, load_id: str) -> None:
+        # A stateful stream's own session cannot rebalance, and would write a file per task and day.
+        changed = materialize(changed, feed.warehouse.spark)
         totals.upsert(changed, load_id)
-        days = distinct_days(totals.changed_by(load_id), "order_date")
-        touched = totals.read().where(on_days("order_date", days))
+        touched = totals.read().where(on_days("order_date", distinct_days(changed, "order_date")))
         order = best_first("total_revenue")
         best = top_per_group(touched, ["order_date"], order, count, "revenue_rank")
         ranking.upsert(best, load_id)
@@ -117,6 +129,11 @@ def track_top_products(feed: Feed, count: int = DASHBOARD_PRODUCTS) -> Streaming
     return feed.start(TOP_PRODUCTS.name, revenue, rank_again, compact)
 
 
+def current_top_products(warehouse: Warehouse) -> DataFrame:
+    """The ranking that `track_top_products` has reached."""
+    return LiveTable(warehouse, TOP_PRODUCTS).read()
+
+
 def _keep_current(feed: Feed, spec: TableSpec, totals: DataFrame) -> StreamingQuery:
     table = LiveTable(feed.warehouse, spec)
     return feed.start(spec.name, totals, table.upsert, table.compact)

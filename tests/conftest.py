@@ -1,6 +1,8 @@
 """The shared Spark session, the sample snapshots, and an empty lake and warehouse per test."""
 
 import os
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -17,6 +19,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.driver.host": "127.0.0.1",
             "spark.driver.bindAddress": "127.0.0.1",
             "spark.sql.shuffle.partitions": "4",
@@ -73,6 +76,14 @@ def large_snapshot() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
 
 
+@pytest.fixture(scope="module")
+def start() -> Iterator[Callable[..., Future]]:
+    """Starts a call beside others, since no job on a small table keeps all cores busy."""
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield pool.submit
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))

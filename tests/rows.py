@@ -1,5 +1,6 @@
 """Small tables for tests. All orders, customers and products here are made up."""
 
+from collections import namedtuple
 from collections.abc import Iterable, Mapping
 from datetime import date
 from decimal import Decimal
@@ -87,6 +88,12 @@ def deliver(lake: Lake, *rows: Mapping, name: str = "orders.parquet") -> None:
         write_orders(Path(lake.folder) / f"date={day}" / name, of_day)
 
 
+def stored_rows(snapshot: str, name: str) -> list:
+    """A snapshot's table as named tuples, read without Spark."""
+    stored = pq.read_table(f"{snapshot}/{name}.parquet")
+    return list(map(namedtuple(name, stored.column_names), *stored.to_pydict().values()))
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """One column's values, or several columns' tuples, sorted with nulls last."""
     found = [tuple(row) for row in rows.select(*columns or rows.columns).collect()]

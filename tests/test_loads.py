@@ -7,8 +7,9 @@ import pytest
 from ordermart.dates import DateRange
 from ordermart.errors import InvalidRequestError, MissingDaysError
 from ordermart.plans.metrics import daily_metrics, merge_metrics, refresh_metrics
+from ordermart.plans.shortcuts import NO_SHORTCUTS, Shortcuts
 from ordermart.plans.staging import LoadReport, load_backfill, load_incremental, stage_orders
-from ordermart.plans.star import Shortcuts, transform_staging
+from ordermart.plans.star import transform_staging
 from ordermart.schemas import (
     DAILY_SALES_METRICS,
     DIM_CUSTOMER,
@@ -26,7 +27,7 @@ def staged_ids(warehouse) -> list:
     return values(warehouse.read(STAGING_ORDERS), "order_id")
 
 
-def load_and_transform(warehouse, load_id, *rows, shortcuts=Shortcuts()):
+def load_and_transform(warehouse, load_id, *rows, shortcuts=NO_SHORTCUTS):
     stage_orders(warehouse, lake_rows(warehouse.spark, *rows), load_id)
     transform_staging(warehouse, load_id, shortcuts)
 

@@ -115,6 +115,11 @@ def test_deduplicate_accounts_for_every_row(session):
     assert values(repeated) == [("", 2), ("a", 4)]
 
 
+@pytest.fixture(params=[0, 2], ids=["held_back", "all_listed"])
+def either_way_with_wide_baskets(request, monkeypatch):
+    monkeypatch.setattr("ordermart.operators.pairs._WORTH_HOLDING", request.param)
+
+
 def random_baskets(seed: int, wide: int) -> list[set[int]]:
     draw = random.Random(seed)
     sizes = [draw.randint(1, 4) for _ in range(120)] + [draw.randint(5, 14) for _ in range(wide)]
@@ -131,6 +136,7 @@ def brute_force_sets(baskets, size: int, support: int) -> list[tuple]:
     return [(*group, count) for group, count in counts.items() if count >= support]
 
 
+@pytest.mark.usefixtures("either_way_with_wide_baskets")
 @pytest.mark.parametrize(("wide", "support"), [(0, 5), (1, 5), (3, 6), (12, 9), (12, 1)])
 def test_pairs_are_exact_however_many_baskets_are_wide(spark, wide, support):
     baskets = random_baskets(seed=wide, wide=wide)
@@ -140,6 +146,7 @@ def test_pairs_are_exact_however_many_baskets_are_wide(spark, wide, support):
     assert_same_rows(found.collect(), expected)
 
 
+@pytest.mark.usefixtures("either_way_with_wide_baskets")
 def test_triples_are_exact_with_wide_baskets(session):
     baskets = random_baskets(seed=1, wide=9)
     pairs = [(a, b, None, count) for a, b, count in brute_force_sets(baskets, 2, 5)]

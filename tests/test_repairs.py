@@ -4,8 +4,9 @@ from datetime import datetime
 
 from ordermart.plans.rebuilds import rebuild_history
 from ordermart.plans.repairs import merge_corrections, repair_fact
+from ordermart.plans.shortcuts import Shortcuts
 from ordermart.plans.staging import stage_orders
-from ordermart.plans.star import Shortcuts, transform_staging
+from ordermart.plans.star import transform_staging
 from ordermart.schemas import (
     FACT_ORDERS,
     ORDER_UPLOADS,

@@ -7,8 +7,10 @@ import pytest
 
 from ordermart.dates import today
 from ordermart.errors import InvalidRequestError, MissingDaysError, QualityGateError
+from ordermart.plans.metrics import daily_metrics, unpublished_days
 from ordermart.plans.rebuilds import CleansedRun
 from ordermart.plans.runs import RunRequest, WarehouseRun
+from ordermart.plans.shortcuts import Shortcuts
 from ordermart.quality.gate import enforce_gate
 from ordermart.schemas import (
     DAILY_SALES_METRICS,
@@ -69,6 +71,24 @@ def test_a_failed_gate_keeps_the_rows_and_the_old_metrics(lake, warehouse):
     assert values(log, "rows_processed", "status") == [(2, "success"), (3, "failed")]
 
 
+def test_shortcuts_publish_what_a_failed_run_left_unpublished(lake, warehouse):
+    def run(day: int) -> str:
+        shortcuts = Shortcuts(new_rows_only=True, same_dates_only=True, changed_dates_only=True)
+        return WarehouseRun(lake, warehouse, RunRequest(jan(day)), shortcuts).execute().status
+
+    deliver(lake, order("a", 1), order("b", 2))
+    assert run(2) == "success"
+    late = order("late", 3, order_timestamp="2026-01-01T08:00:00")
+    deliver(lake, late, order("undated", 3, order_timestamp=None))
+    assert run(3) == "failed"
+    assert set(unpublished_days(warehouse)) == {jan(1), None}
+    deliver(lake, order("c", 4))
+    assert run(4) == "success"
+    fact = warehouse.read(FACT_ORDERS)
+    assert values(fact, "order_id") == ["a", "b", "c", "late", "undated"]
+    assert values(warehouse.read(DAILY_SALES_METRICS)) == values(daily_metrics(fact))
+
+
 def test_a_backfill_with_a_missing_day_is_logged_and_loads_nothing(lake, warehouse):
     deliver(lake, order("a", 1))
     result = WarehouseRun(lake, warehouse, RunRequest.from_dates(jan(1), jan(2))).execute()

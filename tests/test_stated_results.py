@@ -1,6 +1,6 @@
 """Every query that has SQL beside it returns what that SQL states, on ordinary and odd shops."""
 
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future
 
 import pytest
 
@@ -26,17 +26,15 @@ def compare(session, snapshot: str, name: str) -> None:
 
 
 @pytest.fixture(scope="module")
-def comparisons(request):
-    """The selected cases, started side by side, since none of them keeps all cores busy."""
-    pool = ThreadPoolExecutor(max_workers=5)
+def comparisons(request, start):
+    """The selected cases, all started at once."""
     started: dict[tuple[str, str], Future] = {}
     for item in request.session.items:
         if item.module is request.module:
             shop, name = item.callspec.params["shop"], item.callspec.params["name"]
             session, snapshot = map(request.getfixturevalue, SHOPS[shop][:2])
-            started[shop, name] = pool.submit(compare, session, snapshot, name)
-    yield started
-    pool.shutdown(cancel_futures=True)
+            started[shop, name] = start(compare, session, snapshot, name)
+    return started
 
 
 @pytest.mark.parametrize(("shop", "name"), CASES)
