@@ -17,6 +17,10 @@ class MissingDaysError(OrderMartError):
     """A backfill asked for days that the lake does not hold, so nothing was loaded."""
 
 
+class UnfinishedWriteError(OrderMartError):
+    """A job stopped while replacing days of a table, and must be retried before any other write."""
+
+
 class QualityGateError(OrderMartError):
     """The fact failed a check that must pass before metrics are published."""
 

@@ -41,6 +41,7 @@ from ordermart.sources.snapshot import (
     branch_warehouse,
     copy_lake,
     read_table,
+    readable_lake,
     scratch_lake,
     scratch_warehouse,
 )
@@ -59,7 +60,7 @@ _RUN_TABLES = (STAGING_ORDERS, *STAR_TABLES, RUN_LOG)
 
 def daily_run(spark: SparkSession, snapshot: str, run_day: date = RUN_DAY) -> DataFrame:
     """The scheduled run: the fact's daily metrics after it, published or not, and its outcome."""
-    lake = copy_lake(spark, snapshot)
+    lake = readable_lake(spark, snapshot)
     warehouse = branch_warehouse(spark, snapshot, *_RUN_TABLES)
     result = WarehouseRun(lake, warehouse, RunRequest(run_day)).execute()
     return metrics.daily_metrics(warehouse.read(FACT_ORDERS)).select(
@@ -71,7 +72,7 @@ def daily_run(spark: SparkSession, snapshot: str, run_day: date = RUN_DAY) -> Da
 
 def backfill_run(spark: SparkSession, snapshot: str, days: DateRange = BACKFILL_DAYS) -> DataFrame:
     """A run for past days: each date's orders and revenue after it, and the rows it added."""
-    lake = copy_lake(spark, snapshot, days)
+    lake = readable_lake(spark, snapshot, days)
     warehouse = branch_warehouse(spark, snapshot, *_RUN_TABLES)
     result = WarehouseRun(lake, warehouse, RunRequest.from_dates(days.start, days.end)).execute()
     fact = warehouse.table(FACT_ORDERS).read_with_load_id()
@@ -83,13 +84,13 @@ def backfill_run(spark: SparkSession, snapshot: str, days: DateRange = BACKFILL_
 def first_run(spark: SparkSession, snapshot: str, run_day: date = RUN_DAY) -> DataFrame:
     """Create the warehouse and load the whole lake: the number of rows in each table."""
     warehouse = Warehouse.create(spark, scratch_folder(spark, "warehouse"), drop=True)
-    WarehouseRun(copy_lake(spark, snapshot), warehouse, RunRequest(run_day)).execute()
+    WarehouseRun(readable_lake(spark, snapshot), warehouse, RunRequest(run_day)).execute()
     return warehouse.summarize(WAREHOUSE_TABLES, F.count("*").alias("row_count"))
 
 
 def daily_run_restart(spark: SparkSession, snapshot: str, run_day: date = RUN_DAY) -> DataFrame:
     """A recovery drill: the fact after a run that is stopped and started anew at every stage."""
-    lake = copy_lake(spark, snapshot)
+    lake = readable_lake(spark, snapshot)
     warehouse = branch_warehouse(spark, snapshot, *_RUN_TABLES)
     for stop_after in (Stage.STAGING, Stage.DIMENSIONS, Stage.FACT, None):
         WarehouseRun(lake, warehouse, RunRequest(run_day)).execute(stop_after)
@@ -99,7 +100,7 @@ def daily_run_restart(spark: SparkSession, snapshot: str, run_day: date = RUN_DA
 def cleansed_run(spark: SparkSession, snapshot: str) -> DataFrame:
     """Build a warehouse that passes the gate from a dirty lake: the metrics it publishes."""
     warehouse = Warehouse.create(spark, scratch_folder(spark, "warehouse"))
-    rebuilds.CleansedRun(copy_lake(spark, snapshot), warehouse).execute()
+    rebuilds.CleansedRun(readable_lake(spark, snapshot), warehouse).execute()
     return warehouse.read(DAILY_SALES_METRICS)
 
 
@@ -147,7 +148,7 @@ def staging_watermark(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def staging_incremental_load(spark: SparkSession, snapshot: str) -> DataFrame:
     """Staging after the lake days beyond its watermark have been appended."""
-    lake = copy_lake(spark, snapshot)
+    lake = readable_lake(spark, snapshot)
     warehouse = branch_warehouse(spark, snapshot, STAGING_ORDERS)
     staging.load_incremental(lake, warehouse, new_load_id())
     return warehouse.read(STAGING_ORDERS)
@@ -157,7 +158,7 @@ def staging_backfill_load(
     spark: SparkSession, snapshot: str, days: DateRange = BACKFILL_DAYS
 ) -> DataFrame:
     """Staging after a backfill; unchanged if the backfill is refused."""
-    lake = copy_lake(spark, snapshot, days)
+    lake = readable_lake(spark, snapshot, days)
     warehouse = branch_warehouse(spark, snapshot, STAGING_ORDERS)
     with suppress(MissingDaysError):
         staging.load_backfill(lake, warehouse, days, new_load_id())
@@ -168,7 +169,7 @@ def incremental_after_backfill(
     spark: SparkSession, snapshot: str, days: DateRange = BACKFILL_DAYS
 ) -> DataFrame:
     """Staging after a backfill has moved its watermark back and one load has caught up."""
-    lake = copy_lake(spark, snapshot)
+    lake = readable_lake(spark, snapshot)
     warehouse = branch_warehouse(spark, snapshot, STAGING_ORDERS)
     with suppress(MissingDaysError):
         staging.load_backfill(lake, warehouse, days, new_load_id())

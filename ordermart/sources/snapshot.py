@@ -6,8 +6,6 @@ inherits the snapshot's rows and stores only what the job writes. So a run can b
 fact of any size without copying it or putting it at risk.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,21 +21,14 @@ from ordermart.sources.warehouse import Warehouse
 
 def table_paths(spark: SparkSession, snapshot: str, spec: TableSpec) -> list[str]:
     """Where a snapshot keeps the rows of a table."""
-    if lake := _live_lake(spark, snapshot, spec):
-        return lake.paths()
-    exported = f"{snapshot}/{spec.name}.parquet"
-    paths = [exported] if files.exists(spark, exported) else Table(spark, snapshot, spec).paths()
-    if not paths:
-        raise InvalidRequestError(f"{snapshot} holds no table {spec.name}")
-    return paths
+    lake = _live_lake(spark, snapshot, spec)
+    return lake.paths() if lake else [_table_path(spark, snapshot, spec)]
 
 
 def read_table(spark: SparkSession, snapshot: str, spec: TableSpec) -> DataFrame:
     """One table of a snapshot, under its declared schema."""
-    if lake := _live_lake(spark, snapshot, spec):
-        return lake.read()
-    parts = (read_parquet(spark, spec, path) for path in table_paths(spark, snapshot, spec))
-    return reduce(DataFrame.union, parts)
+    lake = _live_lake(spark, snapshot, spec)
+    return lake.read() if lake else read_parquet(spark, spec, _table_path(spark, snapshot, spec))
 
 
 def read_tables(spark: SparkSession, snapshot: str, *specs: TableSpec) -> list[DataFrame]:
@@ -59,7 +50,7 @@ def branch_warehouse(spark: SparkSession, snapshot: str, *specs: TableSpec) -> W
     """A private warehouse in which the named tables start with the snapshot's rows."""
     warehouse = scratch_warehouse(spark)
     for spec in specs:
-        warehouse.table(spec).inherit(table_paths(spark, snapshot, spec))
+        warehouse.table(spec).inherit(_table_path(spark, snapshot, spec))
     return warehouse
 
 
@@ -73,6 +64,19 @@ def copy_lake(spark: SparkSession, snapshot: str, days: DateRange | None = None)
     return lake
 
 
+def readable_lake(spark: SparkSession, snapshot: str, days: DateRange | None = None) -> Lake:
+    """Day folders for a job that only reads them: the snapshot's own, or else a `copy_lake`."""
+    return _live_lake(spark, snapshot, LAKE_ORDERS) or copy_lake(spark, snapshot, days)
+
+
+def _table_path(spark: SparkSession, snapshot: str, spec: TableSpec) -> str:
+    exported = f"{snapshot}/{spec.name}.parquet"
+    paths = [exported] if files.exists(spark, exported) else Table(spark, snapshot, spec).paths()
+    if len(paths) != 1:
+        raise InvalidRequestError(f"{snapshot} holds no table {spec.name} of its own")
+    return paths[0]
+
+
 def _live_lake(spark: SparkSession, snapshot: str, spec: TableSpec) -> Lake | None:
     """The snapshot's day folders, if that is how it keeps this table."""
     if spec != LAKE_ORDERS or files.exists(spark, f"{snapshot}/{spec.name}.parquet"):

@@ -14,19 +14,23 @@ import re
 import secrets
 from collections.abc import Collection
 from datetime import date
-from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.errors import UnfinishedWriteError
 from ordermart.functions.times import on_days
 from ordermart.operators.calendar import distinct_days
 from ordermart.schemas import TEXT, TableSpec
 from ordermart.sources import files
 
 LOAD_ID = "load_id"
+# In a version's folder: the Parquet that it inherits, and the days on which it no longer does.
 _INHERITED = "_inherited"
+_REPLACED = "_replaced"
+# Spark's name for the partition of rows without a date.
+_UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 
 def new_load_id() -> str:
@@ -48,7 +52,7 @@ class Table:
         return f"{self._home}/{complete[-1]}" if complete else None
 
     def paths(self) -> list[str]:
-        """All Parquet that holds the rows: the table's own folder, then any that it inherits."""
+        """The table's own folder, then the Parquet that it inherits, as far as it has them."""
         folder = self.folder()
         return [folder, *files.read_lines(self.spark, f"{folder}/{_INHERITED}")] if folder else []
 
@@ -60,12 +64,14 @@ class Table:
         """All rows, each with the load that wrote it. That is null for inherited rows."""
         paths = self.paths()
         schema = self.spec.schema.add(LOAD_ID, TEXT)
-        own = self.spark.read.schema(schema).parquet(*paths[:1]).select(*schema.names)
-        inherited = (
-            read_parquet(self.spark, self.spec, path).withColumn(LOAD_ID, F.lit(None).cast(TEXT))
-            for path in paths[1:]
-        )
-        return reduce(DataFrame.union, inherited, own)
+        own = self.spark.read.schema(schema).parquet(*paths[:1]).selectExpr(*schema.names)
+        if len(paths) <= 1:
+            return own
+        inherited = read_parquet(self.spark, self.spec, paths[1])
+        if replaced := files.child_names(self.spark, f"{paths[0]}/{_REPLACED}"):
+            days = [None if name == _UNDATED else date.fromisoformat(name) for name in replaced]
+            inherited = inherited.where(~on_days(self.spec.partition_by, days))
+        return own.unionByName(inherited, allowMissingColumns=True)
 
     def rows_of(self, load_id: str) -> DataFrame:
         """The rows written by one load."""
@@ -77,24 +83,27 @@ class Table:
 
     def clear(self) -> None:
         """Start a new, empty version."""
-        self.inherit([])
+        self.inherit(None)
 
-    def inherit(self, paths: list[str]) -> None:
+    def inherit(self, path: str | None) -> None:
         """Start a new version with the rows of other Parquet, which is never copied or changed."""
+        self._refuse_unfinished_swap()
         version = self._next_version()
-        qualified = [files.absolute(self.spark, path) for path in paths]
-        files.write_lines(self.spark, f"{self._home}/{version}/{_INHERITED}", qualified)
+        lines = [files.absolute(self.spark, path)] if path else []
+        files.write_lines(self.spark, f"{self._home}/{version}/{_INHERITED}", lines)
         self._mark(f"_complete/{version}")
 
     def replace(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Replace all rows. `rows` may read this table, and a failed write leaves it as it was."""
+        self._refuse_unfinished_swap()
         version = self._next_version()
         self._writer(rows, load_id).parquet(f"{self._home}/{version}")
         self._mark(f"_complete/{version}")
 
     def append(self, rows: DataFrame, load_id: str) -> None:
         """Add a load's rows exactly once: a second attempt adds only what the first did not."""
-        rows = self._stamped(rows, load_id).drop(LOAD_ID)
+        self._refuse_unfinished_swap()
+        rows = self._typed(rows)
         if self._is_marked(f"_attempted/{load_id}") and not self.rows_of(load_id).isEmpty():
             rows = rows.exceptAll(self.rows_of(load_id))
         self._mark(f"_attempted/{load_id}")
@@ -110,21 +119,26 @@ class Table:
         """Make `rows` the whole content of the partitions `days`, leaving other days alone.
 
         Spark swaps day folders one by one. The new content is therefore saved first, and a
-        second attempt at the load finishes the swap from that copy.
+        second attempt at the load finishes the swap from that copy. Until then the table refuses
+        other writes, whose rows that copy would lack.
         """
         if self._is_marked(f"_swapped/{load_id}"):
             return
-        day = self.spec.partition_by
-        owns_all_days = len(self.paths()) == 1
-        if owns_all_days:
-            rows = self._saved_once(rows, load_id)
-        if owns_all_days and set(days) <= set(distinct_days(rows, day)):
-            writer = self._writer(rows, load_id).option("partitionOverwriteMode", "dynamic")
-            writer.mode("overwrite").parquet(self.folder())
-        else:
-            # A partition overwrite can neither leave a day empty nor drop inherited rows.
-            others = self.read_with_load_id().where(~on_days(day, days))
-            self.replace(others.unionByName(self._stamped(rows, load_id)))
+        self._refuse_unfinished_swap(unless=load_id)
+        if self.folder() is None:
+            self.clear()
+        (folder, *inherited), column = self.paths(), self.spec.partition_by
+        saved = self._saved_once(rows, load_id)
+        self._mark(f"_swapping/{load_id}")
+        writer = self._writer(saved, load_id).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(folder)
+        # That passes over the days for which there are no rows.
+        nothing = saved.drop(column).limit(0).write.mode("overwrite")
+        for day in set(days) - set(distinct_days(saved, column)):
+            nothing.parquet(f"{folder}/{column}={day or _UNDATED}")
+        if inherited:
+            for day in days:
+                files.touch(self.spark, f"{folder}/{_REPLACED}/{day or _UNDATED}")
         self._mark(f"_swapped/{load_id}")
 
     def obsolete_folders(self) -> list[str]:
@@ -133,6 +147,11 @@ class Table:
         names = self._names_in("_complete")[:-1] + [f"_rewrites/{name}" for name in sorted(spent)]
         return [f"{self._home}/{name}" for name in names if self._is_marked(name)]
 
+    def _refuse_unfinished_swap(self, unless: str | None = None) -> None:
+        for load_id in self._names_in("_swapping"):
+            if load_id != unless and not self._is_marked(f"_swapped/{load_id}"):
+                raise UnfinishedWriteError(f"retry load {load_id} of {self.spec.name} first")
+
     def _saved_once(self, rows: DataFrame, load_id: str) -> DataFrame:
         flat = dataclasses.replace(self.spec, name=load_id, partition_by=None)
         saved = Table(self.spark, f"{self._home}/_rewrites", flat)
@@ -154,14 +173,17 @@ class Table:
     def _is_marked(self, marker: str) -> bool:
         return files.exists(self.spark, f"{self._home}/{marker}")
 
-    def _stamped(self, rows: DataFrame, load_id: str | None) -> DataFrame:
-        """`rows` under the declared types. Rows that already name their load keep it."""
-        origin = F.col(LOAD_ID) if LOAD_ID in rows.columns else F.lit(load_id).cast(TEXT)
-        declared = [F.col(name).cast(dtype) for name, dtype in self.spec.types.items()]
-        return rows.select(*declared, origin.alias(LOAD_ID))
+    def _typed(self, rows: DataFrame, *further: str) -> DataFrame:
+        """The declared columns of `rows` under the declared types, then `further` ones."""
+        types = self.spec.types.items()
+        casts = [f"CAST(`{name}` AS {dtype.simpleString()}) AS `{name}`" for name, dtype in types]
+        return rows.selectExpr(*casts, *further)
 
     def _writer(self, rows: DataFrame, load_id: str | None) -> DataFrameWriter:
-        rows = self._stamped(rows, load_id)
+        """Rows that already name their load keep it."""
+        if LOAD_ID not in rows.columns:
+            rows = rows.withColumn(LOAD_ID, F.lit(load_id).cast(TEXT))
+        rows = self._typed(rows, LOAD_ID)
         if self.spec.partition_by is None:
             return rows.write
         # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
@@ -171,4 +193,4 @@ class Table:
 
 def read_parquet(spark: SparkSession, spec: TableSpec, path: str) -> DataFrame:
     """A Parquet file or folder under a table's declared schema."""
-    return spark.read.schema(spec.schema).parquet(path).select(*spec.columns)
+    return spark.read.schema(spec.schema).parquet(path).selectExpr(*spec.columns)

@@ -7,7 +7,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from ordermart.errors import InvalidRequestError
+from ordermart.errors import InvalidRequestError, UnfinishedWriteError
 from ordermart.schemas import FACT_ORDERS, WAREHOUSE_TABLES
 from ordermart.sources import scratch
 from ordermart.sources.table import Table
@@ -74,6 +74,14 @@ def test_replacing_days_can_empty_one(spark, fact):
     assert values(fact.read(), "order_id", "order_date") == [("a", jan(1)), ("b", jan(3))]
 
 
+def test_emptying_days_rewrites_no_other(spark, fact):
+    fact.append(fact_rows(spark, booked("a", 1), booked("b", 2), booked("c", None)), "first")
+    first_day = data_files(f"{fact.folder()}/order_date=2026-01-01")
+    fact.replace_days(fact_rows(spark), [jan(2), None], "fix")
+    assert values(fact.read(), "order_id") == ["a"]
+    assert first_day <= data_files(fact.folder())
+
+
 def test_an_interrupted_swap_is_finished_from_its_saved_copy(spark, fact, monkeypatch):
     fact.append(fact_rows(spark, booked("a", 1), booked("b", 1)), "first")
 
@@ -89,6 +97,8 @@ def test_an_interrupted_swap_is_finished_from_its_saved_copy(spark, fact, monkey
     # The worst moment to stop: the old day is gone and the new one is not in place yet.
     for path in data_files(fact.folder()):
         path.unlink()
+    with pytest.raises(UnfinishedWriteError, match="retry load fix"):
+        fact.append(fact_rows(spark, booked("meanwhile", 1)), "next")
     fact.replace_days(renamed(), [jan(1)], "fix")
     assert values(fact.read(), "order_id") == ["A", "B"]
 
@@ -97,7 +107,7 @@ def test_inherited_files_are_read_but_never_copied_or_changed(spark, fact, tmp_p
     export = str(tmp_path / "export")
     fact_rows(spark, booked("a", 1), booked("b", 2)).write.parquet(export)
     exported = data_files(export)
-    fact.inherit([export])
+    fact.inherit(export)
     assert not data_files(fact.folder())
     fact.append(fact_rows(spark, booked("c", 2)), "load")
     assert values(fact.read_with_load_id(), "order_id", "load_id") == [
@@ -107,6 +117,7 @@ def test_inherited_files_are_read_but_never_copied_or_changed(spark, fact, tmp_p
     ]
     fact.replace_days(fact_rows(spark, booked("B", 2)), [jan(2)], "fix")
     assert values(fact.read(), "order_id") == ["B", "a"]
+    assert values(spark.read.parquet(fact.folder()), "order_id") == ["B"]
     assert data_files(export) == exported
 
 
