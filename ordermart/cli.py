@@ -15,7 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.dates import today
 from ordermart.errors import InvalidRequestError, OrderMartError
-from ordermart.plans import metrics, rebuilds, repairs, scripts, staging, star, upkeep, uploads
+from ordermart.plans import (
+    audit,
+    metrics,
+    rebuilds,
+    repairs,
+    scripts,
+    staging,
+    star,
+    upkeep,
+    uploads,
+)
 from ordermart.plans.runs import DEFAULT_JOB, RunRequest, WarehouseRun
 from ordermart.plans.shortcuts import Shortcuts
 from ordermart.quality.gate import enforce_gate
@@ -61,8 +71,7 @@ class Commands:
         """Load, transform, check, publish the metrics and log the run. Two dates backfill."""
         args = self.args
         shortcuts = Shortcuts(args.new_rows_only, args.same_dates_only, args.changed_dates_only)
-        run = WarehouseRun(self.lake, self.warehouse, self._request(args.job), shortcuts)
-        run.execute().raise_if_failed()
+        self._execute(WarehouseRun(self.lake, self.warehouse, self._request(args.job), shortcuts))
 
     def load(self) -> None:
         """Append new lake days to staging. Two dates replace staging by that range instead."""
@@ -91,7 +100,7 @@ class Commands:
 
     def cleanse(self) -> None:
         """Fill an empty warehouse from the whole lake, quarantining what would fail the gate."""
-        rebuilds.CleansedRun(self.lake, self.warehouse).execute().raise_if_failed()
+        self._execute(rebuilds.CleansedRun(self.lake, self.warehouse))
 
     def rebuild(self) -> None:
         """Replace the star schema by what loading the lake day by day would have produced."""
@@ -150,6 +159,12 @@ class Commands:
             raise InvalidRequestError(f"{args.name} takes no {', '.join(sorted(unwanted))}")
         self._deliver(query(self.spark, args.root, **options))
 
+    def _execute(self, run: WarehouseRun) -> None:
+        result = run.execute()
+        for reason, count in audit.rejections(self.warehouse, result.run_id).items():
+            log.warning("set aside %d rows: %s", count, reason)
+        result.raise_if_failed()
+
     def _load_id(self) -> str:
         load_id = self.args.retry or new_load_id()
         log.info("if this job is interrupted, finish it with --retry %s", load_id)

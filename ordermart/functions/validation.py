@@ -40,15 +40,16 @@ def why_not_loadable() -> Column:
     )
 
 
-def why_not_valid() -> Column:
-    """The reason why staging or the fact cannot hold a row."""
+def why_not_valid(order_time: Column | None = None) -> Column:
+    """The reason why staging or the fact cannot hold a row. Its time is parsed unless given."""
     staged = staged_values()
     timestamp = F.col("order_timestamp")
+    order_time = parse_time(timestamp) if order_time is None else order_time
     amount = (staged["price"] * staged["quantity"]).try_cast(AMOUNT)
     is_large = F.abs(F.col("price").cast(DOUBLE) * F.col("quantity")) > _SAFE_AMOUNT
     return (
         why_not_loadable()
-        .when(timestamp.isNotNull() & parse_time(timestamp).isNull(), "bad_timestamp")
+        .when(timestamp.isNotNull() & order_time.isNull(), "bad_timestamp")
         .when(is_large & amount.isNull(), "amount_overflow")
     )
 

@@ -1,38 +1,33 @@
-"""Scoring lake orders for manual review, by histograms (Goldstein and Dengel, 2012).
+"""Scoring lake orders for manual review, by empirical tail probabilities (Li and others, 2022).
 
 The warehouse tells what is usual for a product and for a customer. Against that, each order
-falls into one of a few bands on each of five signals. The lake tells how common each band is.
-An order's score is the sum over its bands of ln(rows in the commonest band / rows in this one):
-0 for an order that is ordinary in every way.
+falls into one of a few numbered bands on each of five signals. The lake tells what share of
+orders is at least as odd on a signal, and minus the logarithm of that share is the *surprise*.
+An order's score is the sum of its surprises: 0 if it is ordinary in every way. A missing value
+says nothing about behaviour, so it adds none.
 """
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.times import parse_time
-from ordermart.functions.validation import staged_values
 from ordermart.operators.dimensions import customer_attributes
 from ordermart.operators.joins import join_lookups
 from ordermart.operators.orders import having
-from ordermart.schemas import (
-    COUNTRIES,
-    DOUBLE,
-    INT,
-    PAYMENT_METHODS,
-    PRICE_RANGE,
-    QUANTITY_RANGE,
-    TEXT,
-)
+from ordermart.schemas import COUNTRIES, DOUBLE, INT, PAYMENT_METHODS, PRICE_RANGE, QUANTITY_RANGE
 from ordermart.session import run_together
 from ordermart.sources.scratch import materialize
 
 SIGNALS = ("price", "quantity", "time", "country", "payment_method")
-# An order is put up for review if it is 10,000 times rarer than the most ordinary one.
+# An order is put up for review if it is one in 10,000 on all signals together, or one in 100 on
+# price or on quantity alone, since those decide its amount.
 REVIEW_SCORE = math.log(10_000)
-# Price bands are doublings of the usual price, up to this many in either direction.
-_PRICE_DOUBLINGS = 6
+REVIEW_AMOUNT_SURPRISE = math.log(100)
+# The last band of every signal, for values that cannot be right.
+_IMPOSSIBLE = 24
 
 
 def anomaly_scores(raw: DataFrame, fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
@@ -43,30 +38,38 @@ def anomaly_scores(raw: DataFrame, fact: DataFrame, dim_customer: DataFrame) ->
         lambda: materialize(_habits(fact, dim_customer)),
     )
     compared = join_lookups(raw, product_id=usual_prices, customer_id=habits)
-    bands = F.struct(*(band.alias(signal) for signal, band in _bands().items())).alias("bands")
-    banded = materialize(compared.select(*raw.columns, bands))
-
-    # The bands are a fixed vocabulary of under a hundred, whatever the lake holds.
-    cells = banded.select("bands.*").unpivot([], list(SIGNALS), "signal", "band")
-    histogram = cells.groupBy("signal", "band").count().collect()
-
-    def surprise(signal: str) -> Column:
-        counts = {band: count for name, band, count in histogram if name == signal}
-        rarities = [math.log(max(counts.values()) / count) for count in counts.values()]
-        lookup = F.map_from_arrays(F.lit(list(counts)), F.lit(rarities))
-        return F.try_element_at(lookup.cast("map<string,double>"), F.col("bands")[signal])
-
-    surprises = F.col("surprises")
-    score = sum(surprises[place] for place in range(len(SIGNALS)))
-    strongest = F.array_position(surprises, F.array_max(surprises)).cast(INT)
-    return banded.withColumn("surprises", F.array(*map(surprise, SIGNALS))).select(
+    bands = F.struct(*(band.cast(INT).alias(signal) for signal, band in _bands().items()))
+    banded = materialize(compared.select(*raw.columns, bands.alias("bands")))
+
+    surprises = _learn_surprises(banded.select("bands.*"))
+    looked_up = [F.get(F.lit(surprises[name]), F.col("bands")[name]) for name in SIGNALS]
+    scored = banded.withColumn("surprises", F.array(*map(F.zeroifnull, looked_up)))
+    price, quantity, *others = (F.col("surprises")[place] for place in range(len(SIGNALS)))
+    score = sum(others, price + quantity)
+    strongest = F.array_position("surprises", F.array_max("surprises")).cast(INT)
+    is_suspect = (score >= REVIEW_SCORE) | (F.greatest(price, quantity) >= REVIEW_AMOUNT_SURPRISE)
+    return scored.select(
         *raw.columns,
         score.alias("score"),
         F.when(score > 0, F.element_at(F.lit(list(SIGNALS)), strongest)).alias("main_signal"),
-        (score >= REVIEW_SCORE).alias("needs_review"),
+        is_suspect.alias("needs_review"),
     )
 
 
+def _learn_surprises(bands: DataFrame) -> dict[str, list[float]]:
+    """The surprise of every band of every signal. A later band is odder, but of hours a quieter."""
+    cells = having(bands.unpivot([], list(SIGNALS), "signal", "band"), "band")
+    counts = {signal: np.zeros(_IMPOSSIBLE + 1) for signal in SIGNALS}
+    for signal, band, count in cells.groupBy("signal", "band").count().collect():
+        counts[signal][band] = count
+    surprises = {}
+    for signal, rows in counts.items():
+        oddness = -rows if signal == "time" else np.arange(len(rows))
+        as_odd = np.array([rows[oddness >= level].sum() for level in oddness])
+        surprises[signal] = np.log(max(rows.sum(), 1) / as_odd.clip(1)).tolist()
+    return surprises
+
+
 def _usual_prices(fact: DataFrame) -> DataFrame:
     priced = having(fact, "product_id").where(F.col("price") > 0)
     median = F.percentile_approx(F.col("price").cast(DOUBLE), 0.5, 100)
@@ -83,22 +86,22 @@ def _habits(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
 
 
 def _bands() -> dict[str, Column]:
+    """Price by its doublings from the usual, quantity by units and then doublings, time by hour."""
     price, quantity, timestamp = F.col("price"), F.col("quantity"), F.col("order_timestamp")
-    doublings = F.rint(F.log2(price / F.col("usual_price")))
-    bounded = F.least(F.greatest(doublings, F.lit(-_PRICE_DOUBLINGS)), F.lit(_PRICE_DOUBLINGS))
+    (cheapest, dearest), (_, most_units) = PRICE_RANGE, QUANTITY_RANGE
+    # A product without history is held to the nearest documented price.
+    documented = F.greatest(F.lit(cheapest), F.least(price, F.lit(dearest)))
+    doublings = F.rint(F.abs(F.log2(price) - F.log2(F.coalesce("usual_price", documented))))
+    bulk = most_units + F.ceil(F.log2(quantity / most_units))
     return {
-        "price": F.when(price.isNull(), "missing")
-        .when(staged_values()["price"].isNull(), "unusable")
-        .when(price <= 0, "not positive")
-        .when(F.isnotnull("usual_price"), bounded.cast(INT).cast(TEXT))
-        .when(price.between(*PRICE_RANGE), "new product")
-        .otherwise("new product out of range"),
-        "quantity": F.when(quantity.isNull(), "missing")
-        .when(quantity.between(*QUANTITY_RANGE), quantity.cast(TEXT))
-        .when(quantity <= 0, "not positive")
-        .otherwise("bulk"),
-        "time": F.when(timestamp.isNull(), "missing").otherwise(
-            F.coalesce(F.hour(parse_time(timestamp)).cast(TEXT), F.lit("malformed"))
+        "price": F.when(price.isNull(), None)
+        .when(F.isnan(price) | (price <= 0), _IMPOSSIBLE)
+        .otherwise(F.least(doublings, F.lit(_IMPOSSIBLE))),
+        "quantity": F.when(quantity <= 0, _IMPOSSIBLE)
+        .when(quantity > most_units, F.least(bulk, F.lit(_IMPOSSIBLE)))
+        .otherwise(quantity),
+        "time": F.when(
+            timestamp.isNotNull(), F.coalesce(F.hour(parse_time(timestamp)), F.lit(_IMPOSSIBLE))
         ),
         "country": _habit_band("country", "home_country", COUNTRIES),
         "payment_method": _habit_band("payment_method", "usual_method", PAYMENT_METHODS),
@@ -106,11 +109,6 @@ def _bands() -> dict[str, Column]:
 
 
 def _habit_band(column: str, habit: str, documented: tuple[str, ...]) -> Column:
-    value = F.col(column)
-    return (
-        F.when(value.isNull(), "missing")
-        .when(~value.isin(*documented), "undocumented")
-        .when(F.isnull(habit), "no habit yet")
-        .when(value == F.col(habit), "as usual")
-        .otherwise("changed")
-    )
+    """0 for the customer's usual value and 1 for another; null if they have no habit yet."""
+    changed = (F.col(column) != F.col(habit)).cast(INT)
+    return F.when(~F.col(column).isin(*documented), _IMPOSSIBLE).otherwise(changed)

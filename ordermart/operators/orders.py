@@ -14,23 +14,20 @@ def loadable_orders(rows: DataFrame) -> DataFrame:
 
 
 def valid_orders(rows: DataFrame) -> DataFrame:
-    """The rows that fit the fact, with the columns of `with_fact_columns`."""
-    return with_fact_columns(rows.where(why_not_valid().isNull()))
+    """The rows that fit the fact, converted as by `with_validity`."""
+    return with_validity(rows).where("valid").drop("valid")
 
 
 def with_validity(rows: DataFrame) -> DataFrame:
-    """All rows, with the columns of `with_fact_columns` and whether each is `valid`."""
-    return with_fact_columns(rows.withColumn("valid", why_not_valid().isNull()))
-
-
-def with_fact_columns(rows: DataFrame) -> DataFrame:
-    """Convert to staging's types and add `order_time`, `order_date` and `total_amount`."""
-    order_time = parse_time(F.col("order_timestamp"))
-    return rows.withColumns({**staged_values(), "order_time": order_time}).withColumns(
-        {
-            "order_date": F.col("order_time").cast(DATE),
-            "total_amount": (F.col("price") * F.col("quantity")).try_cast(AMOUNT),
-        }
+    """All rows in staging's types, with `order_time`, `order_date`, `total_amount` and `valid`."""
+    # Spark would repeat a plain column's parsing in every filter on it, but not an exploded one's.
+    parsed_once = F.explode(F.array(parse_time(F.col("order_timestamp"))))
+    order_time, amount = F.col("order_time"), F.col("price") * F.col("quantity")
+    return (
+        rows.withColumn("order_time", parsed_once)
+        .withColumn("valid", why_not_valid(order_time).isNull())
+        .withColumns(staged_values())
+        .withColumns({"order_date": order_time.cast(DATE), "total_amount": amount.try_cast(AMOUNT)})
     )
 
 

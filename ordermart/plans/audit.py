@@ -3,12 +3,13 @@
 from dataclasses import asdict, dataclass
 from datetime import date, datetime
 from enum import IntEnum
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.dates import utc_now
-from ordermart.schemas import BIGINT, DATE, INT, RUN_LOG, TEXT, TIME, TableSpec
+from ordermart.schemas import BIGINT, DATE, INT, QUARANTINE_TABLES, RUN_LOG, TEXT, TIME, TableSpec
 from ordermart.sources.warehouse import Warehouse
 
 SUCCESS = "success"
@@ -72,6 +73,13 @@ def log_run(warehouse: Warehouse, progress: Progress, status: str) -> None:
     warehouse.table(RUN_LOG).append(_one_row(warehouse.spark, RUN_LOG, values), progress.run_id)
 
 
+def rejections(warehouse: Warehouse, load_id: str) -> dict[str, int]:
+    """How many rows a load has set aside, by reason."""
+    rejected = (warehouse.table(spec).rows_of(load_id) for spec in QUARANTINE_TABLES)
+    reasons = reduce(DataFrame.union, (rows.select("reason") for rows in rejected))
+    return dict(sorted(reasons.groupBy("reason").count().collect()))
+
+
 def _one_row(spark: SparkSession, spec: TableSpec, values: dict) -> DataFrame:
     """Values travel as text, so that no time zone is applied to the times among them."""
     texts = {name: None if value is None else str(value) for name, value in values.items()}

@@ -13,13 +13,15 @@ from ordermart.plans.uploads import latest_uploads
 from ordermart.schemas import INT, LAKE_ORDERS, ORDER_COLUMNS, REVENUE
 from ordermart.sources.scratch import materialize
 
-DAY_FILE = "orders.parquet"
+# What makes a day folder ready: the one file that a storefront delivers, or any that a load reads.
+DELIVERED_FILE = r"orders\.parquet"
+ANY_DATA_FILE = r"[^/]*\.parquet"
 # A day's volume is unusual beyond this factor from the median of this many days before it.
 VOLUME_FACTOR = 2
 VOLUME_DAYS = 14
 
 
-def partition_listing(objects: DataFrame, day_file: str = DAY_FILE) -> DataFrame:
+def partition_listing(objects: DataFrame, data_file: str = DELIVERED_FILE) -> DataFrame:
     """The folders under `orders/` in a listing of the store: 'ready', 'no_file' or 'malformed'."""
     parts = F.split("object_key", "/", 3)
     folders = (
@@ -28,7 +30,7 @@ def partition_listing(objects: DataFrame, day_file: str = DAY_FILE) -> DataFrame
         .agg(
             F.count("*").alias("objects"),
             F.max("last_modified").alias("last_modified"),
-            F.bool_or(parts[2] == day_file).alias("has_file"),
+            F.bool_or(parts[2].rlike(rf"\A{data_file}\z")).alias("has_file"),
         )
     )
     day = parse_date(F.regexp_extract("folder", r"(?s)\Adate=(.*)", 1))

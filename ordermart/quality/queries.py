@@ -19,7 +19,13 @@ from ordermart.schemas import (
     STAR_TABLES,
 )
 from ordermart.sources.lake import check_schema
-from ordermart.sources.snapshot import read_table, read_tables, scratch_warehouse, table_paths
+from ordermart.sources.snapshot import (
+    live_lake,
+    read_table,
+    read_tables,
+    scratch_warehouse,
+    table_paths,
+)
 
 GATE_DAY = date(2026, 1, 12)
 
@@ -80,6 +86,8 @@ def double_submit_suspects(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def lake_partition_listing(spark: SparkSession, snapshot: str) -> DataFrame:
     """The lake's folders according to the store's listing, and whether each can be loaded."""
+    if lake := live_lake(spark, snapshot):
+        return deliveries.partition_listing(lake.objects(), deliveries.ANY_DATA_FILE)
     return deliveries.partition_listing(read_table(spark, snapshot, LAKE_OBJECTS))
 
 

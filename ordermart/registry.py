@@ -1,16 +1,12 @@
-"""The named queries, streams and trainings, and the SQL that states what most queries return.
+"""The named queries, trainings and streams.
 
-A query is a public function of (spark, snapshot) in a package's `queries` module. Its SQL, if
-SQL can state its result, lies beside it in `sql/NAME.sql`. The SQL is written for DuckDB, for
-clarity rather than speed, and the tests hold each query to it.
+A query is a public function of (spark, snapshot) in a package's `queries` module.
 """
 
 import inspect
-import re
 from collections.abc import Callable
 from datetime import date
 from functools import partial
-from pathlib import Path
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,19 +62,3 @@ STREAMS: dict[str, Stream] = {
         monitors.alert_on_prices, partial(Warehouse.read, spec=monitors.PRICE_ALERTS)
     ),
 }
-
-_SHARED_TERMS = Path(__file__).with_name("order_terms.sql")
-# What `mean_cents(x)` stands for: DuckDB's own mean is a double, which cannot round exactly.
-_MEAN_CENTS = (
-    r"(sign(sum(\1)) * ((abs(sum(\1) * 200)::HUGEINT + count(\1)) // nullif(2 * count(\1), 0)))"
-    r"::DECIMAL(30, 0) * 0.01"
-)
-
-
-def expected_sql(query: Query) -> str | None:
-    """One self-contained statement for the rows of a query, over views named after the tables."""
-    path = Path(inspect.getfile(query)).with_name("sql") / f"{query.__name__}.sql"
-    if not path.exists():
-        return None
-    text = f"{_SHARED_TERMS.read_text()}SELECT * FROM (\n{path.read_text()})"
-    return re.sub(r"mean_cents\(([\w.]+)\)", _MEAN_CENTS, text)

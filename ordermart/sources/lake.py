@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from ordermart.errors import SchemaMismatchError
-from ordermart.schemas import DATE, ORDER_COLUMNS, RAW_ORDER, TEXT, struct_of
+from ordermart.schemas import DATE, ORDER_COLUMNS, RAW_ORDER, TEXT, TIME, struct_of
 from ordermart.sources import files
 
 _DAY_FOLDER = re.compile(r"date=([0-9]{4}-[0-9]{2}-[0-9]{2})")
@@ -68,6 +68,15 @@ class Lake:
         rows = reader.parquet(self._files_of(_ANY_DAY)).select(*ORDER_COLUMNS, day)
         return rows.where(F.year("partition_date") > 0)
 
+    def objects(self) -> DataFrame:
+        """Every file under `orders/`, strays included, as `object_key` and `last_modified`."""
+        listing = self.spark.read.format("binaryFile").load(self.folder, recursiveFileLookup=True)
+        inside = F.substr("path", F.lit(len(files.absolute(self.spark, self.folder)) + 1))
+        return listing.select(
+            F.concat(F.lit("orders"), inside).alias("object_key"),
+            F.col("modificationTime").cast(TIME).alias("last_modified"),
+        )
+
     def publish(self, orders: DataFrame) -> None:
         """Write orders unchanged, each `partition_date` replacing its day and no other."""
         (

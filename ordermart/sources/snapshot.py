@@ -21,13 +21,13 @@ from ordermart.sources.warehouse import Warehouse
 
 def table_paths(spark: SparkSession, snapshot: str, spec: TableSpec) -> list[str]:
     """Where a snapshot keeps the rows of a table."""
-    lake = _live_lake(spark, snapshot, spec)
+    lake = spec == LAKE_ORDERS and live_lake(spark, snapshot)
     return lake.paths() if lake else [_table_path(spark, snapshot, spec)]
 
 
 def read_table(spark: SparkSession, snapshot: str, spec: TableSpec) -> DataFrame:
     """One table of a snapshot, under its declared schema."""
-    lake = _live_lake(spark, snapshot, spec)
+    lake = spec == LAKE_ORDERS and live_lake(spark, snapshot)
     return lake.read() if lake else read_parquet(spark, spec, _table_path(spark, snapshot, spec))
 
 
@@ -64,9 +64,16 @@ def copy_lake(spark: SparkSession, snapshot: str, days: DateRange | None = None)
     return lake
 
 
+def live_lake(spark: SparkSession, snapshot: str) -> Lake | None:
+    """The snapshot's day folders, if that is how it keeps its orders."""
+    lake = Lake(spark, snapshot)
+    is_export = files.exists(spark, f"{snapshot}/{LAKE_ORDERS.name}.parquet")
+    return lake if not is_export and lake.exists() else None
+
+
 def readable_lake(spark: SparkSession, snapshot: str, days: DateRange | None = None) -> Lake:
     """Day folders for a job that only reads them: the snapshot's own, or else a `copy_lake`."""
-    return _live_lake(spark, snapshot, LAKE_ORDERS) or copy_lake(spark, snapshot, days)
+    return live_lake(spark, snapshot) or copy_lake(spark, snapshot, days)
 
 
 def _table_path(spark: SparkSession, snapshot: str, spec: TableSpec) -> str:
@@ -75,11 +82,3 @@ def _table_path(spark: SparkSession, snapshot: str, spec: TableSpec) -> str:
     if len(paths) != 1:
         raise InvalidRequestError(f"{snapshot} holds no table {spec.name} of its own")
     return paths[0]
-
-
-def _live_lake(spark: SparkSession, snapshot: str, spec: TableSpec) -> Lake | None:
-    """The snapshot's day folders, if that is how it keeps this table."""
-    if spec != LAKE_ORDERS or files.exists(spark, f"{snapshot}/{spec.name}.parquet"):
-        return None
-    lake = Lake(spark, snapshot)
-    return lake if lake.exists() else None

@@ -82,15 +82,14 @@ class Table:
         return self.read_with_load_id().where(~F.col(LOAD_ID).eqNullSafe(load_id)).drop(LOAD_ID)
 
     def clear(self) -> None:
-        """Start a new, empty version."""
-        self.inherit(None)
+        """Start a new version with the declared schema and no rows."""
+        self.replace(self.spark.read.schema(self.spec.schema).parquet())
 
-    def inherit(self, path: str | None) -> None:
+    def inherit(self, path: str) -> None:
         """Start a new version with the rows of other Parquet, which is never copied or changed."""
         self._refuse_unfinished_swap()
-        version = self._next_version()
-        lines = [files.absolute(self.spark, path)] if path else []
-        files.write_lines(self.spark, f"{self._home}/{version}/{_INHERITED}", lines)
+        version, source = self._next_version(), files.absolute(self.spark, path)
+        files.write_lines(self.spark, f"{self._home}/{version}/{_INHERITED}", [source])
         self._mark(f"_complete/{version}")
 
     def replace(self, rows: DataFrame, load_id: str | None = None) -> None:

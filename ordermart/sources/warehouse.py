@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ordermart.errors import InvalidRequestError
 from ordermart.schemas import WAREHOUSE_TABLES, TableSpec
+from ordermart.session import run_together
 from ordermart.sources import files
 from ordermart.sources.table import Table
 
@@ -25,9 +26,8 @@ class Warehouse:
     def create(cls, spark: SparkSession, root: str, drop: bool = False) -> Self:
         """Create those of the seven core tables that are missing; with `drop`, all anew."""
         warehouse = cls(spark, root)
-        for table in map(warehouse.table, WAREHOUSE_TABLES):
-            if drop or table.folder() is None:
-                table.clear()
+        tables = map(warehouse.table, WAREHOUSE_TABLES)
+        run_together(spark, *(table.clear for table in tables if drop or table.folder() is None))
         return warehouse
 
     @classmethod

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordermart.functions.validation import why_not_keyed
 from ordermart.operators.dedup import first_per_key
-from ordermart.operators.orders import rejected_orders, valid_orders, with_fact_columns
+from ordermart.operators.orders import rejected_orders, valid_orders
 from ordermart.plans import star
 from ordermart.plans.staging import stage_orders
 from ordermart.schemas import FACT_ORDERS, REJECTED_LAKE_ROWS
@@ -19,13 +19,15 @@ from ordermart.streaming.feed import Feed
 # Which of several deliveries of one order id counts: the earliest, then the least by value.
 _FIRST_DELIVERY = (
     "partition_date",
-    "order_timestamp",
+    "order_time",
     "customer_id",
     "product_id",
     "price",
     "quantity",
     "payment_method",
     "country",
+    "order_date",
+    "total_amount",
 )
 
 
@@ -48,7 +50,7 @@ def load_star_batch(warehouse: Warehouse, raw: DataFrame, load_id: str) -> None:
     firsts = first_per_key(valid_orders(raw), "order_id", _FIRST_DELIVERY)
     delivered, _ = run_together(
         warehouse.spark,
-        lambda: materialize(with_fact_columns(firsts)),
+        lambda: materialize(firsts),
         lambda: warehouse.quarantine(REJECTED_LAKE_ROWS, misfits, load_id),
     )
     fact = warehouse.table(FACT_ORDERS)

@@ -54,6 +54,12 @@ def test_a_failed_check_passes_after_a_repair(shop, tmp_path):
     assert values(shop.read(DAILY_SALES_METRICS), "total_orders") == [1]
 
 
+def test_cleansing_tells_what_it_set_aside(shop, tmp_path, caplog):
+    file = write_orders(tmp_path / "day.parquet", [order("a"), order(None), order(None)])
+    run(shop, "init", f"upload {file} --date 2026-01-05", "cleanse")
+    assert "set aside 2 rows: null_order_id" in caplog.text
+
+
 def test_a_stream_is_run_and_read(shop, capsys):
     run(shop, "init", f"generate {TWO_DAYS} --orders 77", "stream daily_metrics")
     run(shop, "live daily_metrics")

@@ -12,6 +12,7 @@ from ordermart.errors import InvalidRequestError, SchemaMismatchError
 from ordermart.plans.queries import synthetic_orders
 from ordermart.plans.uploads import upload_file
 from ordermart.quality.lake_content import profile
+from ordermart.quality.queries import lake_partition_listing
 from ordermart.schemas import LAKE_ORDERS, RAW_ORDER
 from ordermart.sources.lake import check_schema
 from ordermart.sources.snapshot import read_table
@@ -47,6 +48,17 @@ def test_strays_are_neither_listed_nor_read(lake):
     assert values(lake.read(), "order_id") == ["good", "later"]
 
 
+def test_a_live_lake_lists_its_own_folders(spark, lake):
+    lake.publish(lake_rows(spark, order("a", 1)))
+    for stray in ("date=2026-01-02/orders.parquet.bak", "date=latest/orders.parquet"):
+        write_orders(Path(lake.folder) / stray, [order("stray")])
+    assert values(lake_partition_listing(spark, lake.root), "folder", "state") == [
+        ("date=2026-01-01", "ready"),
+        ("date=2026-01-02", "no_file"),
+        ("date=latest", "malformed"),
+    ]
+
+
 def test_reading_some_days_opens_only_their_files(lake):
     deliver(lake, order("a", 1), order("b", 2))
     assert [Path(file).parent.name for file in lake.read([jan(2)]).inputFiles()] == [

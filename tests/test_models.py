@@ -233,7 +233,15 @@ def test_anomalies_are_named_by_their_signal(spark):
     scored = {row.order_id: row for row in rows}
     assert len(rows) == 206 and scored["usual"].score == 0
     assert [scored[signal].main_signal for signal in slips] == list(slips)
-    assert [row.order_id for row in rows if row.needs_review] == ["everything"]
+    assert {row.order_id for row in rows if row.needs_review} == {"everything", "price", "quantity"}
+
+
+def test_every_gross_slip_is_put_up_for_review_and_few_other_orders(result):
+    rows = result("order_anomaly_scores")
+    price, quantity = rows.price.astype(float), rows.quantity.astype(float)
+    is_slip = (price <= 0) | (price > 2000) | (quantity <= 0) | (quantity > 50)
+    assert is_slip.any() and rows.needs_review[is_slip].all()
+    assert rows.needs_review.mean() < 0.02
 
 
 @pytest.mark.parametrize("shop", ["sample", "awkward"])

@@ -4,7 +4,8 @@ from concurrent.futures import Future
 
 import pytest
 
-from ordermart.registry import QUERIES, expected_sql
+from ordermart.registry import QUERIES
+from ordermart.stated import expected_sql
 from tests.compare import assert_matches_sql
 
 STATED = [name for name, query in QUERIES.items() if expected_sql(query)]

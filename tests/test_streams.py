@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ordermart.quality.constraints import foreign_key_orphans
-from ordermart.registry import QUERIES, STREAMS, expected_sql
+from ordermart.registry import QUERIES, STREAMS
 from ordermart.schemas import (
     DIM_PRODUCT,
     DIMENSIONS,
@@ -16,6 +16,7 @@ from ordermart.schemas import (
 )
 from ordermart.sources.snapshot import branch_warehouse, scratch_lake
 from ordermart.sources.warehouse import Warehouse
+from ordermart.stated import expected_sql
 from ordermart.streaming.feed import Feed
 from ordermart.streaming.loads import ingest_staging
 from ordermart.streaming.sessions import current_sessions
