@@ -68,20 +68,27 @@ def frequent_sets(items: DataFrame, support: int, block: int = BLOCK_ITEMS) -> D
     """Pairs and triples in at least `support` baskets: (`item_a`, `item_b`, `item_c`, `baskets`).
 
     A triple a < b < c is in exactly the baskets that hold the frequent pairs (a, b) and (a, c).
-    Triples are therefore found as pairs of frequent pairs that share their first item.
+    Triples are therefore found as pairs of frequent pairs that share their first item. Those go
+    by a number meanwhile, which is several times cheaper to count than their items.
     """
     pairs = frequent_pairs(items, support, block)
-    counts = materialize(pairs.counts)
-    frequent_sightings = join_lookup(pairs.sightings, counts, *_PAIR, how="semi").select(
-        F.struct("basket", "item_a").alias("basket"), F.struct(*_PAIR).alias("item")
+    numbered = materialize(pairs.counts.withColumn("number", F.monotonically_increasing_id()))
+    sightings = join_lookup(pairs.sightings, numbered, *_PAIR, how="inner").select(
+        F.struct("basket", "item_a").alias("basket"), F.col("number").alias("item")
     )
-    triples = frequent_pairs(materialize(frequent_sightings), support, block).counts.select(
-        F.col("item_a.item_a"),
-        F.col("item_a.item_b"),
-        F.col("item_b.item_b").alias("item_c"),
+    couples = frequent_pairs(materialize(sightings), support, block).counts
+    members = numbered.select("number", *_PAIR)
+    triples = join_lookups(
+        materialize(couples).toDF("one", "other", "baskets"),
+        one=members.toDF("one", "item_a", "second"),
+        other=members.drop("item_a").toDF("other", "third"),
+    ).select(
+        "item_a",
+        F.least("second", "third").alias("item_b"),
+        F.greatest("second", "third").alias("item_c"),
         "baskets",
     )
-    return triples.unionByName(counts, allowMissingColumns=True)
+    return triples.unionByName(numbered.drop("number"), allowMissingColumns=True)
 
 
 def _all_listed(sightings: DataFrame, support: int) -> FrequentPairs:
