@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.dates import today
 from ordermart.errors import InvalidRequestError, OrderMartError
+from ordermart.operators.orders import valid_orders
 from ordermart.plans import (
     audit,
     metrics,
@@ -114,7 +115,9 @@ class Commands:
         """Merge Parquet with uploaded orders into the fact, updating those that it knows."""
         check_schema(self.spark, [self.args.file], ORDER_UPLOADS.types)
         corrections = read_parquet(self.spark, ORDER_UPLOADS, self.args.file)
-        outcomes = repairs.merge_corrections(self.warehouse, corrections, self._load_id())
+        load_id = self._load_id()
+        star.append_dimensions(self.warehouse, valid_orders(corrections), load_id)
+        outcomes = repairs.merge_corrections(self.warehouse, corrections, load_id)
         outcomes.groupBy("outcome").count().show()
 
     def prune(self) -> None:
@@ -194,7 +197,6 @@ def build_parser() -> argparse.ArgumentParser:
     delivery = argparse.ArgumentParser(add_help=False)
     delivery.add_argument("--output", help="write all rows as Parquet to this new folder")
     delivery.add_argument("--show", type=int, default=20, help="otherwise, how many to print")
-
     day = argparse.ArgumentParser(add_help=False)
     day.add_argument("--date", type=date.fromisoformat, help="the run day, YYYY-MM-DD")
     cutoff = argparse.ArgumentParser(add_help=False)

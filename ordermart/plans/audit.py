@@ -9,26 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.dates import utc_now
-from ordermart.schemas import BIGINT, DATE, INT, QUARANTINE_TABLES, RUN_LOG, TEXT, TIME, TableSpec
+from ordermart.schemas import QUARANTINE_TABLES, RUN_LOG, RUN_PROGRESS, TableSpec
 from ordermart.sources.warehouse import Warehouse
 
 SUCCESS = "success"
 FAILED = "failed"
 
-RUN_PROGRESS = TableSpec(
-    "run_progress",
-    {
-        "run_id": TEXT,
-        "dag_name": TEXT,
-        "run_day": DATE,
-        "backfill_from": DATE,
-        "start_time": TIME,
-        "stage": INT,
-        "rows_processed": BIGINT,
-    },
-    key=("run_id", "stage"),
-)
-
 
 class Stage(IntEnum):
     """What a run has stored so far."""

@@ -141,6 +141,21 @@ DIMENSIONS = (DIM_CUSTOMER, DIM_PRODUCT, DIM_DATE)
 STAR_TABLES = (*DIMENSIONS, FACT_ORDERS)
 WAREHOUSE_TABLES = (STAGING_ORDERS, *STAR_TABLES, DAILY_SALES_METRICS, RUN_LOG)
 
+# The stages that runs have completed, from which a stopped run resumes.
+RUN_PROGRESS = TableSpec(
+    "run_progress",
+    {
+        "run_id": TEXT,
+        "dag_name": TEXT,
+        "run_day": DATE,
+        "backfill_from": DATE,
+        "start_time": TIME,
+        "stage": INT,
+        "rows_processed": BIGINT,
+    },
+    key=("run_id", "stage"),
+)
+
 # Quarantine: rows that a job set aside, unchanged, with the reason why.
 REJECTED_LAKE_ROWS = TableSpec("rejected_lake_rows", {**LAKE_ORDERS.types, "reason": TEXT})
 REJECTED_UPLOAD_ROWS = TableSpec("rejected_upload_rows", {**ORDER_UPLOADS.types, "reason": TEXT})

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.errors import InvalidRequestError
-from ordermart.schemas import WAREHOUSE_TABLES, TableSpec
+from ordermart.schemas import RUN_PROGRESS, WAREHOUSE_TABLES, TableSpec
 from ordermart.session import run_together
 from ordermart.sources import files
 from ordermart.sources.table import Table
@@ -26,6 +26,10 @@ class Warehouse:
     def create(cls, spark: SparkSession, root: str, drop: bool = False) -> Self:
         """Create those of the seven core tables that are missing; with `drop`, all anew."""
         warehouse = cls(spark, root)
+        journal = warehouse.table(RUN_PROGRESS)
+        if drop and journal.folder():
+            # Otherwise the next run would resume one whose stored stages are gone.
+            journal.clear()
         tables = map(warehouse.table, WAREHOUSE_TABLES)
         run_together(spark, *(table.clear for table in tables if drop or table.folder() is None))
         return warehouse

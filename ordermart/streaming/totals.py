@@ -114,7 +114,7 @@ def track_top_products(feed: Feed, count: int = DASHBOARD_PRODUCTS) -> Streaming
     ranking = LiveTable(feed.warehouse, TOP_PRODUCTS)
 
     def rank_again(changed: DataFrame, load_id: str) -> None:
-        # A stateful stream's own session cannot rebalance, and would write a file per task and day.
+        # A stateful stream's session cannot rebalance, and would write a file per task and day.
         changed = materialize(changed, feed.warehouse.spark)
         totals.upsert(changed, load_id)
         touched = totals.read().where(on_days("order_date", distinct_days(changed, "order_date")))

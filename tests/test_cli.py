@@ -1,13 +1,21 @@
 """The command line, from an empty folder to a dashboard."""
 
 import shlex
+from datetime import datetime
 
 import pytest
 
 from ordermart.cli import main
-from ordermart.schemas import DAILY_SALES_METRICS, FACT_ORDERS, RUN_LOG, STAGING_ORDERS
+from ordermart.schemas import (
+    DAILY_SALES_METRICS,
+    DIM_DATE,
+    FACT_ORDERS,
+    ORDER_UPLOADS,
+    RUN_LOG,
+    STAGING_ORDERS,
+)
 from ordermart.sources.warehouse import Warehouse
-from tests.rows import jan, order, values, write_orders
+from tests.rows import jan, order, table, values, write_orders
 
 TWO_DAYS = "--start 2026-01-01 --end 2026-01-02"
 
@@ -39,6 +47,9 @@ def test_a_new_shop_is_generated_loaded_and_reported(spark, shop, tmp_path, caps
     shown = capsys.readouterr().out
     assert "passed" in shown and "123" in shown
 
+    run(shop, "train daily_revenue --cutoff 2026-01-01")
+    assert "predicted_revenue" in capsys.readouterr().out
+
     superseded = shop.table(STAGING_ORDERS).folder()
     run(shop, "prune", "obsolete")
     assert shop.read(STAGING_ORDERS).count() == 50
@@ -60,6 +71,16 @@ def test_cleansing_tells_what_it_set_aside(shop, tmp_path, caplog):
     assert "set aside 2 rows: null_order_id" in caplog.text
 
 
+def test_a_correction_moves_an_order_and_brings_its_date(spark, shop, tmp_path):
+    file = write_orders(tmp_path / "day.parquet", [order("a", 5)])
+    moved = order("a", 6, uploaded_at=datetime(2026, 2, 1))
+    table(spark, ORDER_UPLOADS, [moved]).write.parquet(f"{tmp_path}/uploads")
+    run(shop, "init", f"upload {file} --date 2026-01-05", "rebuild")
+    run(shop, f"correct {tmp_path}/uploads", "compact")
+    assert values(shop.read(FACT_ORDERS), "order_date") == [jan(6)]
+    assert values(shop.read(DIM_DATE), "date_key") == [jan(5), jan(6)]
+
+
 def test_a_stream_is_run_and_read(shop, capsys):
     run(shop, "init", f"generate {TWO_DAYS} --orders 77", "stream daily_metrics")
     run(shop, "live daily_metrics")

@@ -180,6 +180,21 @@ def test_segments_are_tight_clusters(result):
     assert ((points - means[segments]) ** 2).sum() <= 0.35 * (points**2).sum()
 
 
+def test_segments_stand_beside_exact_measures(result, snapshots):
+    orders = defaultdict(list)
+    for row in stored_rows(snapshots["awkward"], "fact_orders"):
+        if row.customer_id is not None and row.order_date:
+            orders[row.customer_id].append(row)
+    last_days = {key: max(row.order_date for row in rows) for key, rows in orders.items()}
+    segmented = result("customer_segments", "awkward")
+    assert sorted(segmented.customer_id) == sorted(orders)
+    for key, recency, frequency, monetary, segment in segmented.to_numpy():
+        assert recency == (max(last_days.values()) - last_days[key]).days
+        assert frequency == sum(row.order_id is not None for row in orders[key])
+        assert monetary == sum(row.total_amount or 0 for row in orders[key])
+        assert segment in range(5)
+
+
 def test_identical_customers_share_a_segment_and_the_model_is_stored(spark, warehouse):
     fact = fact_rows(spark, booked("a"), booked("b", customer_id="cust_00002"))
     segments = jobs.segment_customers(warehouse, fact)

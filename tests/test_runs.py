@@ -24,6 +24,7 @@ from ordermart.schemas import (
     STAGING_ORDERS,
 )
 from ordermart.sources.table import Table
+from ordermart.sources.warehouse import Warehouse
 from tests.rows import booked, deliver, fact_rows, jan, order, values
 
 
@@ -122,6 +123,15 @@ def test_a_run_killed_just_after_each_write_doubles_nothing(lake, warehouse, mon
     assert [warehouse.read(spec).count() for spec in others] == [5, 1, 1, 2, 1, 1]
 
 
+def test_the_same_run_fills_recreated_tables_again(spark, lake, warehouse):
+    deliver(lake, order("a", 1))
+    WarehouseRun(lake, warehouse, RunRequest(jan(1))).execute().raise_if_failed()
+    Warehouse.create(spark, warehouse.root, drop=True)
+    WarehouseRun(lake, warehouse, RunRequest(jan(1))).execute().raise_if_failed()
+    assert values(warehouse.read(FACT_ORDERS), "order_id") == ["a"]
+    assert values(warehouse.read(RUN_LOG), "rows_processed") == [1]
+
+
 def test_an_unexpected_error_is_logged_and_the_retry_goes_on(lake, warehouse, monkeypatch):
     def unreachable(*_):
         raise OSError("storage is unreachable")

@@ -142,8 +142,9 @@ def test_a_mistyped_warehouse_is_refused(spark, tmp_path):
 def test_scratch_lies_in_the_configured_folder_and_a_scope_frees_only_its_own(spark):
     outer = scratch.materialize(spark.range(3))
     with scratch.scratch_scope(spark):
-        inner = Path(scratch.scratch_folder(spark, "inner"))
+        inner = Path(scratch.scratch_folder(spark, "inner").removeprefix("file:"))
         spark.range(3).write.parquet(str(inner))
-    assert inner.is_relative_to(spark.conf.get(scratch.CHECKPOINT_SETTING))
+    configured = spark.conf.get(scratch.CHECKPOINT_SETTING, spark.sparkContext.getCheckpointDir())
+    assert inner.is_relative_to(configured.removeprefix("file:"))
     assert not inner.exists()
     assert outer.count() == 3
