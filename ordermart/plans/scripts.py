@@ -13,6 +13,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermart.errors import InvalidRequestError
 from ordermart.schemas import QUARANTINE_TABLES, WAREHOUSE_TABLES
 from ordermart.sources.scratch import scratch_folder
 from ordermart.sources.table import Table
@@ -22,6 +23,8 @@ _COMMENT = r"--[^\n]*|/\*.*?\*/"
 _QUOTED = r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""
 _STATEMENT = re.compile(rf"(?:\s|{_COMMENT})*((?:{_COMMENT}|{_QUOTED}|[^;])*)", re.DOTALL)
 _WRITE = re.compile(r"(truncate|insert\s+into|insert\s+overwrite)\s+(?:table\s+)?`?(\w+)")
+_DEFINE = re.compile(r"(?:create|drop|alter)\s+table\s+(?:if\s+(?:not\s+)?exists\s+)?`?(\w+)")
+_SPECS = {spec.name: spec for spec in (*WAREHOUSE_TABLES, *QUARANTINE_TABLES)}
 
 
 def run_sql(
@@ -31,16 +34,19 @@ def run_sql(
 
     The tables go by their plain names, and a statement may begin with `INSERT INTO`,
     `INSERT OVERWRITE` or `TRUNCATE` to change one. With `fetch`, the rows of the last statement
-    are handed back, still distributed. Each call has a session of its own, so its views and
-    settings do not outlive it.
+    are handed back, still distributed. Each call has a session of its own, so the views, tables
+    and settings that it creates do not outlive it. A script that would redefine a warehouse table
+    is refused before any of it runs.
     """
-    rows = None
+    statements, rows = split_statements(text), None
+    for statement in statements:
+        if (defined := _DEFINE.match(statement.lower())) and defined[1] in _SPECS:
+            raise InvalidRequestError(f"{defined[1]} has a declared schema; TRUNCATE it instead")
     with _private_session(warehouse.spark) as session:
-        specs = (*WAREHOUSE_TABLES, *QUARANTINE_TABLES)
-        tables = {spec.name: Table(session, warehouse.root, spec) for spec in specs}
+        tables = {name: Table(session, warehouse.root, spec) for name, spec in _SPECS.items()}
         for table in tables.values():
             _show(table)
-        for statement in split_statements(text):
+        for statement in statements:
             write = _WRITE.match(statement.lower())
             target = tables.get(write[2]) if write else None
             if target is None:

@@ -69,7 +69,7 @@ class Lake:
         return rows.where(F.year("partition_date") > 0)
 
     def objects(self) -> DataFrame:
-        """Every file under `orders/`, strays included, as `object_key` and `last_modified`."""
+        """The `object_key` and `last_modified` of all files but empty or hidden ones."""
         listing = self.spark.read.format("binaryFile").load(self.folder, recursiveFileLookup=True)
         inside = F.substr("path", F.lit(len(files.absolute(self.spark, self.folder)) + 1))
         return listing.select(

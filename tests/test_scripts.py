@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import AnalysisException
 
+from ordermart.errors import InvalidRequestError
 from ordermart.plans.scripts import run_sql, run_sql_file, split_statements
 from ordermart.schemas import DIM_PRODUCT, FACT_ORDERS
 from ordermart.sources.snapshot import branch_warehouse, read_table
@@ -45,6 +46,12 @@ def test_a_script_leaves_nothing_behind_even_if_it_fails(spark, warehouse, tmp_p
     assert warehouse.table(DIM_PRODUCT).paths()
 
 
+def test_a_script_that_redefines_a_table_is_refused_as_a_whole(warehouse):
+    with pytest.raises(InvalidRequestError, match="dim_date has a declared schema"):
+        run_sql(warehouse, "INSERT INTO dim_product VALUES ('a', 1); DROP TABLE IF EXISTS dim_date")
+    assert warehouse.read(DIM_PRODUCT).isEmpty()
+
+
 def test_a_script_on_a_branch_cannot_change_the_snapshot(spark, spotless_snapshot):
     branch = branch_warehouse(spark, spotless_snapshot, FACT_ORDERS)
     run_sql(branch, "INSERT OVERWRITE fact_orders (order_id) VALUES ('mine')")
