@@ -39,20 +39,28 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-def write_lines(spark: SparkSession, path: str, lines: list[str]) -> None:
-    """Create a small text file. It is an error if the file is there already."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. It is an error if the file is there already."""
     file_system, location = _locate(spark, path)
     with closing(file_system.create(location, False)) as stream:
-        stream.write("\n".join(lines).encode())
+        stream.write(content)
 
 
-def read_lines(spark: SparkSession, path: str) -> list[str]:
-    """The lines of a small text file; none if the file is absent."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return []
     with closing(file_system.open(location)) as stream:
-        return stream.readAllBytes().decode().splitlines()
+        return bytes(stream.readAllBytes())
+
+
+def write_lines(spark: SparkSession, path: str, lines: list[str]) -> None:
+    """Create a small text file. It is an error if the file is there already."""
+    write_bytes(spark, path, "\n".join(lines).encode())
+
+
+def read_lines(spark: SparkSession, path: str) -> list[str]:
+    """The lines of a small text file; none if the file is absent."""
+    return read_bytes(spark, path).decode().splitlines() if exists(spark, path) else []
 
 
 def application_folder(spark: SparkSession, parent: str) -> str:

@@ -25,6 +25,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_parent(spark)}/{label}-{uuid4().hex}"
 
 
+def lasting_folder(spark: SparkSession, label: str) -> str:
+    """An unused shared path that lasts until the application ends, also within a `scratch_scope`."""
+    return f"{_application_folder(spark)}/{label}-{uuid4().hex}"
+
+
 def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once into a scratch table and read them back, in `session` if one is given.
 
@@ -49,8 +54,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def _parent(spark: SparkSession) -> str:
-    if scope := _scope.get():
-        return scope
+    return _scope.get() or _application_folder(spark)
+
+
+def _application_folder(spark: SparkSession) -> str:
     shared = _shared_folder(spark)
     if shared not in _application_folders:
         _application_folders[shared] = files.application_folder(spark, shared)
