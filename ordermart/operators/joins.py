@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.operators.sketches import frequent_values
-from ordermart.schemas import INT
+from ordermart.schemas import BIGINT, INT
 
 _SALT = "_salt"
-_SALTED_KEYS = 1000
+# Counters that the search for hot keys keeps for each partition, and the most that Spark allows.
+_COUNTERS_PER_PARTITION = 30
+_MOST_COUNTERS = 1_000_000
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -63,17 +65,17 @@ def common_keys(large: DataFrame, small: DataFrame, key: str) -> DataFrame:
 class Salting:
     """The hot keys of `rows`, found in one pass, and the join that splits them.
 
-    A key is hot if it would fill a shuffle partition alone; the thousand hottest are salted. The
-    salt is the number of the partition itself, because hashed salts collide and would leave some
-    tasks several shares of a hot key.
+    A key is hot if it would fill a shuffle partition alone, so there are fewer hot keys than
+    partitions, and all of them are salted. The salt is the number of the partition itself, because
+    hashed salts collide and would leave some tasks several shares of a hot key.
     """
 
     def __init__(self, rows: DataFrame, *keys: str):
         self._keys = list(keys)
         self._width = shuffle_width(rows.sparkSession)
-        most = min(self._width, _SALTED_KEYS)
+        tracked = min(_COUNTERS_PER_PARTITION * self._width, _MOST_COUNTERS)
         digests = rows.select(F.xxhash64(*keys).alias("digest"))
-        frequent = frequent_values(digests, "digest", most, tracked=30 * most)
+        frequent = frequent_values(digests, "digest", self._width, tracked)
         hot = frequent.where(F.col("estimated_rows") * self._width > F.col("total_rows"))
         self.hot_digests = [row.digest for row in hot.collect()]
 
@@ -83,8 +85,11 @@ class Salting:
             return rows.join(lookup, self._keys, how)
         digest = F.xxhash64(*self._keys)
         is_hot, home = digest.isin(self.hot_digests), F.pmod(digest, F.lit(self._width)).cast(INT)
-        # The input partition parts even identical rows, and is the same when a task is retried.
-        salt = F.when(is_hot, F.spark_partition_id() % self._width).otherwise(home)
+        # A row's content parts the rows of one input partition, and the partition parts identical
+        # rows. Neither depends on the order of rows, which may differ when a task is retried.
+        hashable = [rows[place] for place, (_, kind) in enumerate(rows.dtypes) if _can_hash(kind)]
+        spread = F.pmod(F.hash(*hashable).cast(BIGINT) + F.spark_partition_id(), F.lit(self._width))
+        salt = F.when(is_hot, spread.cast(INT)).otherwise(home)
         every_salt = F.when(is_hot, F.sequence(F.lit(0), F.lit(self._width - 1)))
         salted = self._placed(rows, salt)
         copies = self._placed(lookup, F.explode(every_salt.otherwise(F.array(home))))
@@ -102,6 +107,10 @@ def _join(
     return Salting(skew_of, *keys).join(rows, lookup, how)
 
 
+def _can_hash(type_name: str) -> bool:
+    return "map<" not in type_name and "variant" not in type_name
+
+
 def _fits_broadcast(rows: DataFrame) -> bool:
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
