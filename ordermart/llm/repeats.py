@@ -237,13 +237,14 @@ def _repeated_bytes(
     batch: pa.RecordBatch, offsets: np.ndarray, window: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row, start and end of each maximal range under suspect windows that are no originals."""
-    edges = []
+    # A spare place after each text keeps its ranges from touching those of the next.
+    edges, apart = [], offsets + np.arange(len(offsets))
     for rows, starts, windows in (_ranges(batch["suspects"]), _ranges(batch["originals"])):
-        edges += [offsets[rows] + starts, offsets[rows] + starts + windows]
+        edges += [apart[rows] + starts, apart[rows] + starts + windows]
     # Originals lie within suspects, so each edge turns repeats on or off, and two cancel out.
     places, counts = np.unique(np.concatenate(edges), return_counts=True)
     starts, ends = places[counts % 2 == 1].reshape(-1, 2).T
     ends = ends + window - 1
-    rows = np.searchsorted(offsets, starts, "right") - 1
-    firsts, joined = arrays.runs_between((starts[1:] > ends[:-1]) | (np.diff(rows) > 0), len(rows))
-    return rows[firsts], starts[firsts], ends[firsts + joined - 1]
+    firsts, joined = arrays.runs_between(starts[1:] > ends[:-1], len(starts))
+    rows = np.searchsorted(apart, starts[firsts], "right") - 1
+    return rows, starts[firsts] - rows, ends[firsts + joined - 1] - rows
