@@ -2,7 +2,7 @@
 
 Each host's paths form a tree of segments, in which numbers and long ids are wildcards from the
 start. Level by level, the rare children of a node become the wildcard `{var}`, and the children
-whose labels do not differ significantly from their parent's merge into `*`, subtrees and all. A
+whose labels do not differ significantly from its main child's merge into `*`, subtrees and all. A
 leaf of the merged tree is a *template*, and is rejected if its labelled pages are mostly bad.
 The tree is a table of counts that is grouped and joined, so a host may be of any size.
 """
@@ -22,6 +22,7 @@ ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _LONG_ID = "(?i)[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9a-f]{16,}"
+_NODE = ("host", "template")
 _COUNTS = ("pages", "labelled", "bad")
 
 
@@ -38,7 +39,7 @@ class TemplateTree:
     """How paths are generalised and when a template is rejected.
 
     A segment with fewer than `min_pages` is variable. A branch stays apart if its share of bad
-    pages is `distinct_z` standard errors from its parent's. A template's *purity* is its share of
+    pages is `distinct_z` standard errors from the main one's. A template's *purity* is its share of
     bad pages after adding `smoothing` pages with the share of the whole crawl, or with one half if
     that is less. Segments from `max_depth` on count as one.
     """
@@ -111,24 +112,31 @@ def _learn_templates(pages: DataFrame, tree: TemplateTree) -> DataFrame:
 
 def _descend(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     """Extend each shape's `template` by what its next `segment`, if it has one, turns into."""
-    node = ("host", "template")
-    children = _totals(shapes.where(F.isnotnull("segment")), *node, "segment")
+    children = _totals(shapes.where(F.isnotnull("segment")), *_NODE, "segment")
     branch = F.when(F.col("pages") >= tree.min_pages, F.col("segment")).otherwise("{var}")
     children = store(children.withColumn("branch", branch))
 
-    rate = F.try_divide(F.sum("bad"), F.sum("labelled")).alias("rate")
-    parents = store(children.groupBy(*node).agg(rate, F.count_distinct("branch").alias("branches")))
-    branches = join_lookup(_totals(children, *node, "branch"), parents, *node)
-    expected = F.col("labelled") * F.col("rate")
-    is_alike = (F.col("bad") - expected) ** 2 <= tree.distinct_z**2 * expected * (1 - F.col("rate"))
-    # A branch without labels has shown no likeness, and must not inherit its siblings' verdict.
-    merges = (F.col("branches") > 1) & (F.col("labelled") > 0) & is_alike
-    names = store(branches.select(*node, "branch", F.when(merges, "*").otherwise(F.col("branch")).alias("name")))
-
-    renamed = store(join_lookup(children.drop(*_COUNTS), names, *node, "branch").drop("branch"))
-    extended = join_lookup(shapes, renamed, *node, "segment")
+    names = store(_merged_names(store(_totals(children, *_NODE, "branch")), tree))
+    renamed = join_lookup(children, names, *_NODE, "branch")
+    renamed = store(renamed.select(*_NODE, "segment", F.coalesce("name", "branch").alias("name")))
+    extended = join_lookup(shapes, renamed, *_NODE, "segment")
     return extended.withColumn("template", F.concat_ws("/", "template", "name")).drop("segment", "name")
 
 
+def _merged_names(branches: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The branches that merge with their node's most labelled one, and so get the `name` `*`."""
+    # A branch without labels has shown no likeness, and must not inherit its siblings' verdict.
+    branches = branches.where("labelled > 0")
+    mains = store(branches.groupBy(*_NODE).agg(F.max(F.struct("labelled", "bad")).alias("main")))
+    bad, labelled, main = F.col("bad"), F.col("labelled"), F.col("main")
+    pooled = (bad + main["bad"]) / (labelled + main["labelled"])
+    variance = pooled * (1 - pooled) * (1 / labelled + 1 / main["labelled"])
+    difference = bad / labelled - main["bad"] / main["labelled"]
+    alike = join_lookup(branches, mains, *_NODE).where(difference**2 <= tree.distinct_z**2 * variance)
+    merging = store(alike.groupBy(*_NODE).count().where("count > 1").select(*_NODE))
+    merged = join_lookup(alike, merging, *_NODE, how="semi")
+    return merged.select(*_NODE, "branch", F.lit("*").alias("name"))
+
+
 def _totals(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in _COUNTS))
