@@ -3,6 +3,8 @@
 The results are audits: counts, verdicts and digests that tell whether two runs agree.
 """
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,8 @@ SOURCE_WEIGHTS = (5, 2, 1)
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
+# DuckDB SQL that states the result of `exact_copies`.
+EXACT_COPIES_SQL = Path(__file__).with_name("sql") / "exact_copies.sql"
 
 
 def url_verdicts(spark: SparkSession, corpus: str) -> DataFrame:
