@@ -1,10 +1,12 @@
-"""Product recommendations from association rules, filled up with best sellers.
+"""Product recommendations from what customers of the same taste have bought.
 
-A rule "who buys a, buys b" needs enough common buyers and enough confidence. A product's score
-for a customer is the summed confidence of the rules that lead to it from what they own, plus a
-little for its own popularity. A product that no rule leads to scores by popularity alone, so the
-exact top of every list lies among the rules' targets and the first few best sellers, and no
-customer is compared with the whole catalogue.
+Customers and products are clustered together by label propagation (Raghavan, Albert and Kumara,
+2007): every product starts a taste of its own, and then customers and products in turn adopt the
+taste that weighs most among their orders. A product's score for a customer is the share of that
+taste's customers who bought it, plus a little for its popularity at large.
+
+Whoever owns n products finds the exact top of their list among the first n + 10 of their taste and
+the first n + 10 best sellers. So every purchase counts and the work is linear in the purchases.
 """
 
 from datetime import date
@@ -13,83 +15,92 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.expand import count_up
-from ordermart.operators.joins import join_lookup
+from ordermart.operators.joins import join_lookup, join_lookups
 from ordermart.operators.ordered import top_per_group, with_running_totals
 from ordermart.operators.orders import having
-from ordermart.reports.baskets import purchases, shared_buyers
 from ordermart.session import run_together
 from ordermart.sources.scratch import materialize
 
 LIST_LENGTH = 10
-# Weaker rules would triple the work and add about one hit in thirty.
-_MIN_SHARED_BUYERS = 3
-_MIN_CONFIDENCE = 0.15
-# Added to a product's buyers, so that a rule from a handful of them is not taken for certain.
+# How often tastes pass from customers to products and back. More passes give coarser tastes.
+_PASSES = 2
+# Added to a taste's customers, so that the choice of a handful is not taken for certain.
 _DOUBT = 5
 _POPULARITY_WEIGHT = 0.1
+_PAIR = ["customer_id", "product_id"]
 
 
 def recommend(fact: DataFrame, cutoff: date, length: int = LIST_LENGTH) -> DataFrame:
     """For every customer up to `cutoff`, the best products that they have not bought by then."""
-    bought = purchases(fact.where(F.col("order_date") <= cutoff))
-    reach = (F.count("*") + length).alias("reach")
-    owners, rules, best_sellers = run_together(
+    history = having(fact, *_PAIR).where(F.col("order_date") <= cutoff)
+    bought = materialize(history.groupBy(*_PAIR).agg(F.count("*").alias("orders")))
+    products = materialize(bought.groupBy("product_id").agg(F.count("*").alias("buyers")))
+    customers = _customer_tastes(bought, products)
+
+    popularity = _POPULARITY_WEIGHT * F.col("buyers") / max(customers.count(), 1)
+    liking = F.col("fans") / (F.col("members") + _DOUBT)
+    favourites, best_sellers = run_together(
         fact.sparkSession,
-        lambda: materialize(bought.groupBy("customer_id").agg(reach)),
-        lambda: _rules(bought),
-        lambda: materialize(_best_sellers(bought)),
+        lambda: _ranked(_fans(bought, products, customers), liking + popularity, "taste"),
+        lambda: _ranked(products, popularity),
     )
-    customers = max(owners.count(), 1)
-    by_rule = join_lookup(bought.toDF("customer_id", "owned"), rules, "owned", how="inner")
-    # Whoever owns n products finds enough others among the first n + `length` best sellers.
-    by_sales = join_lookup(count_up(owners, "reach", "place"), best_sellers, "place", how="inner")
+    places = materialize(count_up(customers.withColumn("n", F.col("links") + length), "n", "place"))
+    by_taste = join_lookup(places, favourites, "taste", "place", how="inner")
+    by_sales = join_lookup(places, best_sellers, "place", how="inner")
+    offers = by_taste.select(*_PAIR, "score").union(by_sales.select(*_PAIR, "score"))
     candidates = (
-        by_rule.select("customer_id", "product_id", "buyers", "confidence")
-        .union(by_sales.select("customer_id", "product_id", "buyers", F.lit(0.0)))
-        .unionByName(bought.withColumn("is_owned", F.lit(True)), allowMissingColumns=True)
-        .groupBy("customer_id", "product_id")
-        .agg(
-            F.sum("confidence").alias("evidence"),
-            F.max("buyers").alias("buyers"),
-            F.max("is_owned").alias("is_owned"),
-        )
-        .where(F.isnull("is_owned"))
+        offers.unionByName(bought, allowMissingColumns=True)
+        .groupBy(*_PAIR)
+        .agg(F.max("score").alias("score"), F.max("orders").alias("orders"))
+        .where(F.isnull("orders"))
     )
-    # Rounding keeps the order of floating-point additions from deciding ties.
-    score = F.round(F.col("evidence") + _POPULARITY_WEIGHT * F.col("buyers") / customers, 12)
-    scored, order = candidates.withColumn("score", score), [F.desc("score"), "product_id"]
-    lists = top_per_group(scored, ["customer_id"], order, length, "list_rank")
+    lists = top_per_group(candidates, ["customer_id"], _best_first(), length, "list_rank")
     return lists.select("customer_id", "list_rank", "product_id", "score")
 
 
 def recommendation_quality(lists: DataFrame, fact: DataFrame, cutoff: date) -> dict[str, int]:
     """How many listed customers tried a new product after `cutoff`, and how many a listed one."""
-    pair = ["customer_id", "product_id"]
-    firsts = having(fact, *pair).groupBy(*pair).agg(F.min("order_date").alias("first_order"))
-    tried = firsts.where(F.col("first_order") > cutoff).join(lists, pair, "left")
+    firsts = having(fact, *_PAIR).groupBy(*_PAIR).agg(F.min("order_date").alias("first_order"))
+    tried = firsts.where(F.col("first_order") > cutoff).join(lists, _PAIR, "left")
     customers = tried.groupBy("customer_id").agg((F.count("list_rank") > 0).alias("hit"))
     tested = customers.join(lists.where(F.col("list_rank") == 1), "customer_id", "semi")
     counts = tested.agg(F.count("*").alias("tested_customers"), F.count_if("hit").alias("hits"))
     return counts.first().asDict()
 
 
-def _rules(bought: DataFrame) -> DataFrame:
-    """Rules from an `owned` product to a `product_id`, with its `buyers` and their `confidence`."""
+def _customer_tastes(bought: DataFrame, products: DataFrame) -> DataFrame:
+    """Each customer's `taste`, and the number of `links` that they have to products."""
+    # An order of what everybody buys says little about a customer.
+    telling = F.col("orders") / F.sqrt("buyers")
+    links = materialize(join_lookup(bought, products, "product_id"))
+    customers = _adopt(links.withColumn("taste", F.col("product_id")), "customer_id", telling)
+    for _ in range(_PASSES):
+        sold = _adopt(join_lookup(links, customers, "customer_id"), "product_id", F.col("orders"))
+        customers = _adopt(join_lookup(links, sold, "product_id"), "customer_id", telling)
+    return customers
+
+
+def _adopt(links: DataFrame, key: str, weight: Column) -> DataFrame:
+    """For each `key` its heaviest taste, the least on a tie. Decimals add up alike in any order."""
+    votes = links.groupBy(key, "taste").agg(
+        (-F.sum(weight.cast("decimal(24,9)"))).alias("against"), F.count("*").alias("links")
+    )
+    winner = F.min(F.struct("against", "taste"))["taste"].alias("taste")
+    return materialize(votes.groupBy(key).agg(winner, F.sum("links").alias("links")))
+
+
+def _fans(bought: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """For each taste and product: its `fans` among the taste's `members`, and all its `buyers`."""
+    liked = join_lookup(bought, customers, "customer_id").groupBy("taste", "product_id")
+    fans = materialize(liked.agg(F.count("*").alias("fans")))
+    members = materialize(customers.groupBy("taste").agg(F.count("*").alias("members")))
+    return join_lookups(fans, taste=members, product_id=products)
 
-    def rule(source: str, target: str) -> Column:
-        return F.struct(
-            F.col(f"product_{source}").alias("owned"),
-            F.col(f"product_{target}").alias("product_id"),
-            F.col(f"buyers_{target}").alias("buyers"),
-            (F.col("shared_buyers") / (F.col(f"buyers_{source}") + _DOUBT)).alias("confidence"),
-        )
 
-    pairs = shared_buyers(bought, _MIN_SHARED_BUYERS)
-    both_ways = pairs.select(F.inline(F.array(rule("a", "b"), rule("b", "a"))))
-    return materialize(both_ways.where(F.col("confidence") >= _MIN_CONFIDENCE))
+def _ranked(products: DataFrame, score: Column, *keys: str) -> DataFrame:
+    scored = products.select(*keys, "product_id", score.alias("score"))
+    return materialize(with_running_totals(scored, keys, _best_first(), place=F.lit(1)))
 
 
-def _best_sellers(bought: DataFrame) -> DataFrame:
-    """Every product with its `buyers` and its `place` by them."""
-    buyers = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    return with_running_totals(buyers, [], [F.desc("buyers"), "product_id"], place=F.lit(1))
+def _best_first() -> list[Column]:
+    return [F.desc("score"), F.asc("product_id")]
