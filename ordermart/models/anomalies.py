@@ -3,6 +3,9 @@
 The warehouse tells what is usual for a product and for a customer. Against that, each order
 falls into one of a few numbered bands on each of five signals. The lake tells what share of
 orders is at least as odd on a signal, and minus the logarithm of that share is the *surprise*.
+A widespread fault would look normal in the lake, so for price and quantity the share among the
+booked orders counts where it is smaller, and a value that cannot be right is always reviewed.
+
 An order's score is the sum of its surprises: 0 if it is ordinary in every way. A missing value
 says nothing about behaviour, so it adds none.
 """
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.times import parse_time
 from ordermart.operators.dimensions import customer_attributes
-from ordermart.operators.joins import join_lookups
+from ordermart.operators.joins import join_lookup, join_lookups
 from ordermart.operators.orders import having
 from ordermart.schemas import COUNTRIES, DOUBLE, INT, PAYMENT_METHODS, PRICE_RANGE, QUANTITY_RANGE
 from ordermart.session import run_together
@@ -28,6 +31,7 @@ REVIEW_SCORE = math.log(10_000)
 REVIEW_AMOUNT_SURPRISE = math.log(100)
 # The last band of every signal, for values that cannot be right.
 _IMPOSSIBLE = 24
+_AMOUNT_SIGNALS = ("price", "quantity")
 
 
 def anomaly_scores(raw: DataFrame, fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
@@ -41,13 +45,23 @@ def anomaly_scores(raw: DataFrame, fact: DataFrame, dim_customer: DataFrame) ->
     bands = F.struct(*(band.cast(INT).alias(signal) for signal, band in _bands().items()))
     banded = materialize(compared.select(*raw.columns, bands.alias("bands")))
 
-    surprises = _learn_surprises(banded.select("bands.*"))
+    booked = join_lookup(fact.select("product_id", *_AMOUNT_SIGNALS), usual_prices, "product_id")
+    booked = booked.withColumn("price", F.col("price").cast(DOUBLE))
+    booked_bands = booked.select(*(_bands()[name].cast(INT).alias(name) for name in _AMOUNT_SIGNALS))
+    surprises, by_history = run_together(
+        raw.sparkSession,
+        lambda: _learn_surprises(banded.select("bands.*")),
+        lambda: _learn_surprises(booked_bands),
+    )
+    for signal, learnt in by_history.items():
+        surprises[signal] = np.maximum(surprises[signal], learnt).tolist()
     looked_up = [F.get(F.lit(surprises[name]), F.col("bands")[name]) for name in SIGNALS]
     scored = banded.withColumn("surprises", F.array(*map(F.zeroifnull, looked_up)))
     price, quantity, *others = (F.col("surprises")[place] for place in range(len(SIGNALS)))
     score = sum(others, price + quantity)
     strongest = F.array_position("surprises", F.array_max("surprises")).cast(INT)
     is_suspect = (score >= REVIEW_SCORE) | (F.greatest(price, quantity) >= REVIEW_AMOUNT_SURPRISE)
+    is_suspect |= F.greatest(*(F.col("bands")[name] for name in SIGNALS)).eqNullSafe(_IMPOSSIBLE)
     return scored.select(
         *raw.columns,
         score.alias("score"),
@@ -58,8 +72,8 @@ def anomaly_scores(raw: DataFrame, fact: DataFrame, dim_customer: DataFrame) ->
 
 def _learn_surprises(bands: DataFrame) -> dict[str, list[float]]:
     """The surprise of every band of every signal. A later band is odder, but of hours a quieter."""
-    cells = having(bands.unpivot([], list(SIGNALS), "signal", "band"), "band")
-    counts = {signal: np.zeros(_IMPOSSIBLE + 1) for signal in SIGNALS}
+    cells = having(bands.unpivot([], bands.columns, "signal", "band"), "band")
+    counts = {signal: np.zeros(_IMPOSSIBLE + 1) for signal in bands.columns}
     for signal, band, count in cells.groupBy("signal", "band").count().collect():
         counts[signal][band] = count
     surprises = {}

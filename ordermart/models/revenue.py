@@ -18,7 +18,8 @@ from ordermart.sources.scratch import materialize
 
 FORECAST_DAYS = 14
 _LEVEL_DAYS = 28
-_MAX_DAILY_GROWTH = 0.02
+# Keeps every factor, and the quotient of two, within the range of a double.
+_LARGEST_EXPONENT = 300.0
 
 
 def forecast_revenue(fact: DataFrame, cutoff: date, days: int = FORECAST_DAYS) -> DataFrame:
@@ -65,9 +66,13 @@ def _shop_shape(history: DataFrame) -> Callable[[Column], Column]:
     """Growth times weekly pattern, as a function of the days after the cutoff."""
     totals = history.groupBy("day").agg(F.ln(F.sum("revenue").cast(DOUBLE)).alias("log_revenue"))
     slope = totals.agg(F.regr_slope("log_revenue", "day")).first()[0] or 0.0
-    growth = max(-_MAX_DAILY_GROWTH, min(slope, _MAX_DAILY_GROWTH))
     detrended = F.median(F.col("log_revenue") - slope * F.col("day"))
     weekdays = dict(totals.dropna().groupBy(F.pmod("day", F.lit(7))).agg(detrended).collect())
     usual = statistics.median(weekdays.values()) if weekdays else 0.0
     pattern = F.lit([weekdays.get(weekday, usual) - usual for weekday in range(7)])
-    return lambda offset: F.exp(growth * offset + F.get(pattern, F.pmod(offset, F.lit(7))))
+
+    def shape(offset: Column) -> Column:
+        exponent = slope * offset + F.get(pattern, F.pmod(offset, F.lit(7)))
+        return F.exp(F.signum(exponent) * F.least(F.abs(exponent), F.lit(_LARGEST_EXPONENT)))
+
+    return shape

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ordermart.models import jobs, outlook
 from ordermart.models.anomalies import anomaly_scores
 from ordermart.models.queries import CUTOFF
+from ordermart.models.revenue import forecast_revenue
 from ordermart.models.tracking import MODEL_QUALITY
 from ordermart.operators.orders import valid_orders
 from ordermart.registry import QUERIES
@@ -56,7 +57,8 @@ def result(spark, snapshots, start):
         return pd.DataFrame(rows.collect(), columns=rows.columns, dtype=object)
 
     cases = [(name, shop) for shop in ("sample", "awkward", "empty") for name in MODELS]
-    cases += [(name, "history") for name in PREDICTIONS] + [("daily_revenue_forecast", "large")]
+    cases += [(name, "history") for name in PREDICTIONS]
+    cases += [("daily_revenue_forecast", "large"), ("product_recommendations", "large")]
     fits = {case: start(fit, *case) for case in cases}
     return lambda name, shop="sample": fits[name, shop].result()
 
@@ -129,6 +131,16 @@ def test_revenue_forecast_is_within_three_tenths(result):
     assert (predicted - actual).abs().sum() <= 0.3 * actual.sum()
 
 
+def test_revenue_forecast_follows_steep_growth(spark):
+    def day(number: int) -> dict:
+        amount = Decimal(f"{1000 * 1.1**number:.2f}")
+        return booked("a", order_date=CUTOFF + timedelta(number), total_amount=amount)
+
+    forecast = forecast_revenue(fact_rows(spark, *map(day, range(-27, 1))), CUTOFF)
+    expected = [1000 * 1.1**number for number in range(1, 15)]
+    assert values(forecast, "predicted_revenue") == pytest.approx(expected, rel=1e-3)
+
+
 def test_revenue_forecast_covers_every_method_and_day(result, snapshots):
     fact = [row for row in stored_rows(snapshots["awkward"], "fact_orders") if row.order_date]
     revenue = defaultdict(Decimal)
@@ -156,17 +168,18 @@ def test_every_list_is_full_ordered_and_new_to_its_customer(result, snapshots, s
         assert {product for _, product, _ in lists[customer]} <= catalogue - own
 
 
-def test_recommendations_beat_the_best_sellers(result, snapshots):
-    owned, later = owned_products(snapshots["sample"]), owned_products(snapshots["sample"], False)
+@pytest.mark.parametrize("shop", ["sample", "large"])
+def test_recommendations_beat_the_best_sellers(result, snapshots, shop):
+    owned, later = owned_products(snapshots[shop]), owned_products(snapshots[shop], False)
     buyers = Counter(product for own in owned.values() for product in own)
     best_sellers = sorted(buyers, key=lambda product: (-buyers[product], product))
-    plain = {key: [p for p in best_sellers if p not in own][:10] for key, own in owned.items()}
-    learnt = result("product_recommendations").groupby("customer_id").product_id.agg(list)
+    plain = {key: [p for p in best_sellers[: len(own) + 10] if p not in own][:10] for key, own in owned.items()}
+    learnt = result("product_recommendations", shop).groupby("customer_id").product_id.agg(list)
 
     def hits(lists) -> int:
         return sum(not later[customer].isdisjoint(lists[customer]) for customer in owned)
 
-    assert hits(learnt) > hits(plain)
+    assert hits(learnt) > 2 * hits(plain)
 
 
 def test_segments_are_tight_clusters(result):
@@ -251,6 +264,14 @@ def test_anomalies_are_named_by_their_signal(spark):
     assert {row.order_id for row in rows if row.needs_review} == {"everything", "price", "quantity"}
 
 
+def test_a_widespread_fault_does_not_pass_for_normal(spark):
+    # Made-up faults, each in a tenth of the lake.
+    faults = [order("negative", price=-5.0), order("cents", price=1000.0), order("bulk", quantity=99)]
+    raw = lake_rows(spark, *[order("usual")] * 140, *faults * 20)
+    rows = anomaly_scores(raw, fact_rows(spark, *[booked("old")] * 500), table(spark, DIM_CUSTOMER, []))
+    assert values(rows.where("NOT needs_review"), "order_id") == ["usual"] * 140
+
+
 def test_every_gross_slip_is_put_up_for_review_and_few_other_orders(result):
     rows = result("order_anomaly_scores")
     price, quantity = rows.price.astype(float), rows.quantity.astype(float)
