@@ -1,6 +1,6 @@
 """The structure of the catalogue, learnt from what customers buy."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.aggregates import sum_or_zero
@@ -8,7 +8,8 @@ from ordermart.operators.graph import connected_components, page_rank
 from ordermart.operators.joins import join_lookup
 from ordermart.operators.ordered import with_previous
 from ordermart.operators.orders import having, valid_orders
-from ordermart.reports.baskets import purchases, shared_buyers
+from ordermart.operators.pairs import frequent_pairs
+from ordermart.reports.baskets import MIN_SUPPORT, purchases
 from ordermart.sources.scratch import materialize
 
 # Products are kin if at least one in this many of the customers who bought either bought both.
@@ -35,10 +36,7 @@ def product_rank(raw: DataFrame) -> DataFrame:
 
 def product_families(fact: DataFrame) -> DataFrame:
     """Products grouped by chains of kinship, each family named after its least product id."""
-    both = F.col("shared_buyers")
-    either = F.col("buyers_a") + F.col("buyers_b") - both
-    kin = shared_buyers(purchases(fact)).where(both * KINSHIP_ONE_IN >= either)
-    components = connected_components(kin.select("product_a", "product_b").toDF("a", "b"))
+    components = connected_components(_kin(purchases(fact)))
     members = components.toDF("product_id", "family_id")
     sizes = members.groupBy("family_id").agg(F.count("*").alias("family_size"))
     products = having(fact, "product_id").select("product_id").distinct()
@@ -47,3 +45,23 @@ def product_families(fact: DataFrame) -> DataFrame:
         F.coalesce("family_id", "product_id").alias("family_id"),
         F.coalesce("family_size", F.lit(1)).alias("family_size"),
     )
+
+
+def _kin(bought: DataFrame) -> DataFrame:
+    """The pairs (`a`, `b`) of kindred products, by an exact Jaccard join of their buyers.
+
+    A product carries its number of buyers along. One with over five times the buyers of another
+    cannot be its kin, so that pair is never listed, and the others are tested as they are counted.
+    """
+
+    def may_be_kin(fewer: Column, more: Column) -> Column:
+        return fewer["buyers"] * KINSHIP_ONE_IN >= more["buyers"]
+
+    buyers = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    buyers = materialize(buyers.where(F.col("buyers") >= MIN_SUPPORT))
+    items = join_lookup(bought, buyers, "product_id", how="inner")
+    items = items.select("customer_id", F.struct("buyers", "product_id")).toDF("basket", "item")
+    pairs = frequent_pairs(materialize(items), MIN_SUPPORT, wanted=may_be_kin).counts
+    either = F.col("item_a.buyers") + F.col("item_b.buyers") - F.col("baskets")
+    kin = pairs.where(F.col("baskets") * KINSHIP_ONE_IN >= either)
+    return kin.select("item_a.product_id", "item_b.product_id").toDF("a", "b")

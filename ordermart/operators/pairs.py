@@ -8,9 +8,10 @@ looking it up in the baskets it was held back from. A reseller who buys the whol
 adds one lookup to each candidate instead of a row for every two products.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.joins import join_lookup, join_lookups, shuffle_width
@@ -34,11 +35,18 @@ class FrequentPairs(NamedTuple):
     sightings: DataFrame
 
 
-def frequent_pairs(items: DataFrame, support: int, block: int = BLOCK_ITEMS) -> FrequentPairs:
-    """The pairs in at least `support` baskets.
+def frequent_pairs(
+    items: DataFrame,
+    support: int,
+    block: int = BLOCK_ITEMS,
+    wanted: Callable[[Column, Column], Column] | None = None,
+) -> FrequentPairs:
+    """The pairs in at least `support` baskets, as far as their lesser and greater item are `wanted`.
 
-    `items` has distinct non-null (`basket`, `item`) rows and is read several times.
+    `items` has distinct non-null (`basket`, `item`) rows and is read several times. Unwanted pairs
+    are dropped where they arise, before any shuffle.
     """
+    is_wanted = wanted(F.col("item_a"), F.col("item_b")) if wanted else F.lit(True)
     size = F.col("size")
     sizes = items.groupBy("basket").agg(F.count("*").alias("size"))
     # A row for each wide basket, and one for all narrow baskets of each size.
@@ -46,16 +54,18 @@ def frequent_pairs(items: DataFrame, support: int, block: int = BLOCK_ITEMS) ->
     census = materialize(sizes.groupBy(named_if_wide, size).count())
     wide_count, all_pairs = census.agg(F.count("basket"), F.sum(size**2 * F.col("count"))).first()
     if wide_count == 0:
-        return _all_listed(_pairs_of_narrow_baskets(items), support)
+        return _all_listed(_pairs_of_narrow_baskets(items).where(is_wanted), support)
 
     sized = join_lookup(items, census.where(size > block).drop("count"), "basket")
     narrow = _pairs_of_narrow_baskets(sized.where(size.isNull()))
     wide = materialize(sized.where(size.isNotNull()))
     held = materialize(top_per_group(wide, ["item"], [size.desc(), "basket"], support - 1, "place"))
     if _pairs_spared(held) < _WORTH_HOLDING * all_pairs:
-        return _all_listed(narrow.union(_pairs_block_by_block(wide, block)), support)
+        listed = narrow.union(_pairs_block_by_block(wide, block))
+        return _all_listed(listed.where(is_wanted), support)
 
     listed = narrow.union(_pairs_block_by_block(wide.join(held, ["basket", "item"], "anti"), block))
+    listed = listed.where(is_wanted)
     most_lost = min(wide_count, support - 1)
     candidates = materialize(_count(listed).where(F.col("baskets") + most_lost >= support))
     looked_up = _look_up_held(candidates, held, wide, support)
@@ -64,33 +74,6 @@ def frequent_pairs(items: DataFrame, support: int, block: int = BLOCK_ITEMS) ->
     return FrequentPairs(frequent, listed.union(looked_up))
 
 
-def frequent_sets(items: DataFrame, support: int, block: int = BLOCK_ITEMS) -> DataFrame:
-    """Pairs and triples in at least `support` baskets: (`item_a`, `item_b`, `item_c`, `baskets`).
-
-    A triple a < b < c is in exactly the baskets that hold the frequent pairs (a, b) and (a, c).
-    Triples are therefore found as pairs of frequent pairs that share their first item. Those go
-    by a number meanwhile, which is several times cheaper to count than their items.
-    """
-    pairs = frequent_pairs(items, support, block)
-    numbered = materialize(pairs.counts.withColumn("number", F.monotonically_increasing_id()))
-    sightings = join_lookup(pairs.sightings, numbered, *_PAIR, how="inner").select(
-        F.struct("basket", "item_a").alias("basket"), F.col("number").alias("item")
-    )
-    couples = frequent_pairs(materialize(sightings), support, block).counts
-    members = numbered.select("number", *_PAIR)
-    triples = join_lookups(
-        materialize(couples).toDF("one", "other", "baskets"),
-        one=members.toDF("one", "item_a", "second"),
-        other=members.drop("item_a").toDF("other", "third"),
-    ).select(
-        "item_a",
-        F.least("second", "third").alias("item_b"),
-        F.greatest("second", "third").alias("item_c"),
-        "baskets",
-    )
-    return triples.unionByName(numbered.drop("number"), allowMissingColumns=True)
-
-
 def _all_listed(sightings: DataFrame, support: int) -> FrequentPairs:
     return FrequentPairs(_count(sightings).where(F.col("baskets") >= support), sightings)
 
@@ -111,17 +94,20 @@ def _spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_width(rows.sparkSession), *keys)
 
 
-def _pairs_between(blocks: DataFrame, left: str, right: str) -> DataFrame:
+def _pairs_between(blocks: DataFrame, left: str, right: str, are_apart: Column) -> DataFrame:
+    """Each pair once: of two blocks that `are_apart`, or else of one block with itself."""
+    pair = (F.least("one", "other").alias("item_a"), F.greatest("one", "other").alias("item_b"))
     return (
-        blocks.select("basket", right, F.explode(left).alias("item_a"))
-        .select("basket", "item_a", F.explode(right).alias("item_b"))
-        .where(F.col("item_a") < F.col("item_b"))
+        blocks.select("basket", are_apart.alias("apart"), right, F.explode(left).alias("one"))
+        .select("basket", "apart", "one", F.explode(right).alias("other"))
+        .where(F.col("apart") | (F.col("one") < F.col("other")))
+        .select("basket", *pair)
     )
 
 
 def _pairs_of_narrow_baskets(items: DataFrame) -> DataFrame:
     blocks = _spread(items, "basket").groupBy("basket").agg(F.collect_list("item").alias("items"))
-    return _pairs_between(blocks.where(F.size("items") > 1), "items", "items")
+    return _pairs_between(blocks.where(F.size("items") > 1), "items", "items", F.lit(False))
 
 
 def _pairs_block_by_block(items: DataFrame, block: int) -> DataFrame:
@@ -133,10 +119,11 @@ def _pairs_block_by_block(items: DataFrame, block: int) -> DataFrame:
         .agg(F.collect_list("item").alias("items"))
         .select("basket", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), "items")
     )
-    cell = ["basket", "block_a", "block_b"]
-    left = _spread(blocks.toDF("basket", "block_a", "block_b", "items_a"), *cell)
-    right = _spread(blocks.toDF("basket", "block_b", "block_a", "items_b"), *cell)
-    return _pairs_between(left.join(right.hint("merge"), cell), "items_a", "items_b")
+    cell, in_order = ["basket", "block_a", "block_b"], F.col("block_a") <= F.col("block_b")
+    left = _spread(blocks.toDF("basket", "block_a", "block_b", "items_a").where(in_order), *cell)
+    right = _spread(blocks.toDF("basket", "block_b", "block_a", "items_b").where(in_order), *cell)
+    cells = left.join(right.hint("merge"), cell)
+    return _pairs_between(cells, "items_a", "items_b", F.col("block_a") < F.col("block_b"))
 
 
 def _look_up_held(

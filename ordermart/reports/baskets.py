@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from ordermart.operators.joins import join_lookups
 from ordermart.operators.orders import having
-from ordermart.operators.pairs import frequent_pairs, frequent_sets
+from ordermart.operators.pairs import frequent_pairs
+from ordermart.operators.triples import frequent_sets
 from ordermart.session import run_together
 from ordermart.sources.scratch import materialize
 

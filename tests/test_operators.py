@@ -14,8 +14,9 @@ from ordermart.operators.expand import count_up
 from ordermart.operators.graph import connected_components, page_rank
 from ordermart.operators.joins import common_keys, join_lookup, join_lookups
 from ordermart.operators.ordered import with_previous, with_running_totals
-from ordermart.operators.pairs import frequent_pairs, frequent_sets
+from ordermart.operators.pairs import frequent_pairs
 from ordermart.operators.sketches import bloom_filter, frequent_values, probe_bloom_filter
+from ordermart.operators.triples import frequent_sets
 from ordermart.sources.scratch import materialize
 from tests.compare import assert_same_rows
 from tests.rows import frame, jan, values
@@ -55,6 +56,14 @@ def test_lookups_spread_identical_rows_over_all_tasks(spread_spark):
     assert largest_share(joined.where(F.isnotnull("y"))) < 0.3
 
 
+def test_a_hot_key_within_one_input_partition_is_spread_too(spread_spark):
+    key = F.when(F.col("id") < 10_000, -1).otherwise(F.col("id")).alias("key")
+    rows = spread_spark.range(30_000, numPartitions=3).select("id", key)
+    joined = join_lookup(rows, spread_spark.range(-1, 30_000).selectExpr("id key", "1 x"), "key")
+    sizes = values(joined.groupBy(F.spark_partition_id()).agg(F.sum("x").alias("rows")), "rows")
+    assert sum(sizes) == 30_000 and max(sizes) <= 1.2 * np.median(sizes)
+
+
 def test_lookup_of_no_rows(spread_spark):
     nothing = frame(spread_spark, "key string", [])
     assert join_lookup(nothing, nothing, "key").count() == 0
@@ -152,7 +161,7 @@ def test_triples_are_exact_with_wide_baskets(session):
     pairs = [(a, b, None, count) for a, b, count in brute_force_sets(baskets, 2, 5)]
     triples = brute_force_sets(baskets, 3, 5)
     assert triples
-    found = frequent_sets(basket_items(session, baskets), 5, block=4)
+    found = frequent_sets(basket_items(session, baskets), 5, block=4, part=60)
     assert_same_rows(found.collect(), pairs + triples)
 
 
