@@ -4,6 +4,7 @@ from itertools import pairwise
 from operator import mul
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,12 +74,18 @@ def page_rank(
     if links.isEmpty():
         return scores
     hubs = Salting(links, "src")
-    while True:
-        trail = materialize(_walk(scores, links, hubs))
-        score, total, change = _best_guess(trail)
-        if change <= tolerance:
-            return trail.select("node", (score / total).alias("score"))
-        scores = trail.select("node", score)
+    # The links are dealt out once. What a lost executor held is dealt again from the stored table.
+    links = hubs.place(links).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        links.count()
+        while True:
+            trail = materialize(_walk(scores, links, hubs))
+            score, total, change = _best_guess(trail)
+            if change <= tolerance:
+                return trail.select("node", (score / total).alias("score"))
+            scores = trail.select("node", score)
+    finally:
+        links.unpersist()
 
 
 def _walk(scores: DataFrame, links: DataFrame, hubs: Salting) -> DataFrame:

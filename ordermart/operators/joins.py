@@ -80,20 +80,29 @@ class Salting:
         self.hot_digests = [row.digest for row in hot.collect()]
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
-        """Shuffle both sides and join them."""
+        """Shuffle both sides and join them. Rows that come from `place` stay where they are."""
         if not self.hot_digests:
             return rows.join(lookup, self._keys, how)
-        digest = F.xxhash64(*self._keys)
-        is_hot, home = digest.isin(self.hot_digests), F.pmod(digest, F.lit(self._width)).cast(INT)
+        is_hot, home = self._hot_or_home()
+        every_salt = F.when(is_hot, F.sequence(F.lit(0), F.lit(self._width - 1)))
+        copies = self._placed(lookup, F.explode(every_salt.otherwise(F.array(home))))
+        salted = rows if _SALT in rows.columns else self.place(rows)
+        return salted.join(copies, [*self._keys, _SALT], how).drop(_SALT)
+
+    def place(self, rows: DataFrame) -> DataFrame:
+        """Deal rows out as `join` needs them, for a caller that keeps them for many joins."""
+        if not self.hot_digests:
+            return rows.repartition(self._width, *self._keys)
+        is_hot, home = self._hot_or_home()
         # A row's content parts the rows of one input partition, and the partition parts identical
         # rows. Neither depends on the order of rows, which may differ when a task is retried.
         hashable = [rows[place] for place, (_, kind) in enumerate(rows.dtypes) if _can_hash(kind)]
         spread = F.pmod(F.hash(*hashable).cast(BIGINT) + F.spark_partition_id(), F.lit(self._width))
-        salt = F.when(is_hot, spread.cast(INT)).otherwise(home)
-        every_salt = F.when(is_hot, F.sequence(F.lit(0), F.lit(self._width - 1)))
-        salted = self._placed(rows, salt)
-        copies = self._placed(lookup, F.explode(every_salt.otherwise(F.array(home))))
-        return salted.join(copies, [*self._keys, _SALT], how).drop(_SALT)
+        return self._placed(rows, F.when(is_hot, spread.cast(INT)).otherwise(home))
+
+    def _hot_or_home(self) -> tuple[Column, Column]:
+        digest = F.xxhash64(*self._keys)
+        return digest.isin(self.hot_digests), F.pmod(digest, F.lit(self._width)).cast(INT)
 
     def _placed(self, rows: DataFrame, salt: Column) -> DataFrame:
         return rows.withColumn(_SALT, salt).repartitionById(self._width, _SALT)
