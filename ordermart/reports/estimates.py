@@ -1,11 +1,11 @@
 """Estimates from small summaries, for questions whose exact answer needs a large shuffle."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.orders import having
 from ordermart.operators.sketches import bloom_filter, frequent_values, probe_bloom_filter
-from ordermart.schemas import BIGINT, BINARY, DATE, TableSpec
+from ordermart.schemas import AMOUNT, BIGINT, BINARY, DATE, TableSpec
 
 CUSTOMER_SKETCHES = TableSpec(
     "daily_customer_sketches",
@@ -18,8 +18,9 @@ ORDER_ID_FILTER = TableSpec(
 
 # 2^14 registers: at most 16 kB a day, with a standard error of 0.8%.
 _SKETCH_BITS = 14
-# A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 10_000
+# The size of a KLL sketch whose ranks are off by about one part in 5,000.
+_QUANTILE_SKETCH_SIZE = 16_384
+_QUANTILE_MERGE_GROUPS = 256
 # Counts are off by at most 0.03% of all rows, so a cut at 0.45% parts 0.5% from 0.4%.
 _TRACKED_VALUES = 10_000
 HEAVY_SHARE = 0.0045
@@ -50,17 +51,28 @@ def active_customers(sketches: DataFrame) -> DataFrame:
 
 
 def order_value_quantiles(fact: DataFrame) -> DataFrame:
-    """The median, 90th and 99th percentile of order values per month and payment method."""
-    levels = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    quantiles = F.percentile_approx("total_amount", list(levels.values()), _QUANTILE_ACCURACY)
-    return (
+    """The median, 90th and 99th percentile of order values per month and payment method.
+
+    Sketches are merged in two steps, so that no task receives one from every other.
+    """
+    month, size = F.trunc("order_date", "month").alias("month_start"), _QUANTILE_SKETCH_SIZE
+    cents = (F.col("total_amount") * 100).cast(BIGINT)
+    sketches = (
         having(fact, "order_date", "total_amount")
-        .groupBy(F.trunc("order_date", "month").alias("month_start"), "payment_method")
-        .agg(F.count("*").alias("row_count"), quantiles.alias("quantiles"))
-        .withColumns({name: F.col("quantiles")[place] for place, name in enumerate(levels)})
-        .drop("quantiles")
+        .withColumn("group", F.spark_partition_id() % _QUANTILE_MERGE_GROUPS)
+        .groupBy(month, "payment_method", "group")
+        .agg(F.count("*").alias("rows"), F.kll_sketch_agg_bigint(cents, size).alias("sketch"))
+        .groupBy("month_start", "payment_method")
+        .agg(F.sum("rows").alias("row_count"), F.kll_merge_agg_bigint("sketch", size).alias("all"))
     )
 
+    def quantile(level: float) -> Column:
+        found = F.kll_sketch_get_quantile_bigint("all", F.lit(level))
+        return (found.cast("decimal(14,0)") / 100).cast(AMOUNT)
+
+    levels = {"p50": quantile(0.5), "p90": quantile(0.9), "p99": quantile(0.99)}
+    return sketches.withColumns(levels).drop("all")
+
 
 def heavy_hitters(fact: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """The customers and the products on about `share` of the fact's rows or more, in one scan."""

@@ -1,14 +1,13 @@
 """Sales over time and across the dimensions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.aggregates import sum_or_zero, total_orders
-from ordermart.functions.money import mean_to_cents
+from ordermart.functions.money import divide_to_cents
 from ordermart.operators.calendar import fill_calendar
 from ordermart.operators.dimensions import customer_attributes, product_prices
 from ordermart.operators.joins import join_lookup, join_lookups
-from ordermart.operators.ordered import with_running_totals
 from ordermart.operators.orders import having
 from ordermart.schemas import (
     DIM_CUSTOMER,
@@ -36,28 +35,19 @@ def sales_trend(fact: DataFrame) -> DataFrame:
     """A gap-free daily series with a seven-day mean, revenue to date and weekly change."""
     days = having(fact, "order_date").groupBy(F.col("order_date").alias("day"))
     daily = days.agg(total_orders(), sum_or_zero("total_amount").alias("revenue"))
-    series = with_running_totals(fill_calendar(daily, "day"), [], ["day"], to_date=F.col("revenue"))
-
-    # Each day hands its figures to itself and to the seven days after it.
-    age, revenue = F.col("age"), F.col("revenue")
-    seen = series.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(_WEEK))))
-    weeks = seen.groupBy(F.date_add("day", age).alias("metric_date")).agg(
-        F.max(F.when(age == 0, F.struct("total_orders", "revenue", "to_date"))).alias("own"),
-        mean_to_cents(F.when(age < _WEEK, revenue), REVENUE).alias("revenue_7d_avg"),
-        F.max(F.when(age == _WEEK, revenue)).alias("week_ago"),
-    )
-    return (
-        having(weeks, "own")
-        .select(
-            "metric_date",
-            "own.total_orders",
-            "own.revenue",
-            "revenue_7d_avg",
-            F.col("own.to_date").cast(GRAND_TOTAL).alias("revenue_to_date"),
-            (F.col("own.revenue") - F.col("week_ago")).cast(GRAND_TOTAL).alias("week_change"),
-        )
-        .orderBy("metric_date")
+    # The window sees one row for each calendar day, however many orders there are.
+    in_turn, revenue = Window.orderBy("day"), F.col("revenue")
+    week = in_turn.rowsBetween(1 - _WEEK, Window.currentRow)
+    week_mean = divide_to_cents(F.sum(revenue).over(week), F.count("*").over(week), REVENUE)
+    series = fill_calendar(daily, "day").select(
+        F.col("day").alias("metric_date"),
+        "total_orders",
+        revenue,
+        week_mean.alias("revenue_7d_avg"),
+        F.sum(revenue).over(in_turn).cast(GRAND_TOTAL).alias("revenue_to_date"),
+        (revenue - F.lag(revenue, _WEEK).over(in_turn)).cast(GRAND_TOTAL).alias("week_change"),
     )
+    return series.orderBy("metric_date")
 
 
 def country_payment_cube(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
