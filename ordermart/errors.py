@@ -21,6 +21,18 @@ class UnfinishedWriteError(OrderMartError):
     """A job stopped while replacing days of a table, and must be retried before any other write."""
 
 
+class ReplacedDayError(OrderMartError):
+    """A lake day was replaced after a stream had read it. The stream has stored none of it again."""
+
+
+class ScriptError(OrderMartError):
+    """A statement of a SQL script failed, so the script changed no table."""
+
+    def __init__(self, statement_no: int, cause: Exception):
+        super().__init__(f"statement {statement_no} failed: {cause}")
+        self.statement_no = statement_no
+
+
 class QualityGateError(OrderMartError):
     """The fact failed a check that must pass before metrics are published."""
 

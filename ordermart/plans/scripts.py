@@ -1,4 +1,7 @@
-"""Running a user's Spark SQL against the warehouse tables.
+"""Running a user's Spark SQL against the warehouse tables, all or nothing.
+
+A script reads the tables through views. What it inserts goes to scratch tables, which the views
+then include, and reaches the warehouse only after the last statement has succeeded.
 
 Statements go to Spark one by one. A `BEGIN ... END` block would spare the splitting, but Spark
 gathers the result of every query in such a block in memory, however large it is.
@@ -8,23 +11,36 @@ import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
-from typing import Any
+from typing import Any, NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
-
-from ordermart.errors import InvalidRequestError
-from ordermart.schemas import QUARANTINE_TABLES, WAREHOUSE_TABLES
-from ordermart.sources.scratch import scratch_folder
-from ordermart.sources.table import Table
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ordermart.errors import InvalidRequestError, ScriptError
+from ordermart.functions.times import on_days
+from ordermart.operators.calendar import distinct_days
+from ordermart.schemas import (
+    DATE,
+    QUARANTINE_TABLES,
+    RUN_TEXT_LIMITS,
+    TEXT_LIMITS,
+    WAREHOUSE_TABLES,
+    TableSpec,
+)
+from ordermart.sources import files
+from ordermart.sources.scratch import checkpoint, scratch_folder
+from ordermart.sources.table import LOAD_ID, Table, new_load_id, read_parquet
 from ordermart.sources.warehouse import Warehouse
 
 _COMMENT = r"--[^\n]*|/\*.*?\*/"
 _QUOTED = r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""
 _STATEMENT = re.compile(rf"(?:\s|{_COMMENT})*((?:{_COMMENT}|{_QUOTED}|[^;])*)", re.DOTALL)
-_WRITE = re.compile(r"(truncate|insert\s+into|insert\s+overwrite)\s+(?:table\s+)?`?(\w+)")
 _DEFINE = re.compile(r"(?:create|drop|alter)\s+table\s+(?:if\s+(?:not\s+)?exists\s+)?`?(\w+)")
 _SPECS = {spec.name: spec for spec in (*WAREHOUSE_TABLES, *QUARANTINE_TABLES)}
+_LIMITS = {**TEXT_LIMITS, **RUN_TEXT_LIMITS}
 
 
 def run_sql(
@@ -32,31 +48,31 @@ def run_sql(
 ) -> DataFrame | None:
     """Run one statement or several, with `args` bound to their `:name` markers.
 
-    The tables go by their plain names, and a statement may begin with `INSERT INTO`,
-    `INSERT OVERWRITE` or `TRUNCATE` to change one. With `fetch`, the rows of the last statement
-    are handed back, still distributed. Each call has a session of its own, so the views, tables
-    and settings that it creates do not outlive it. A script that would redefine a warehouse table
-    is refused before any of it runs.
+    The tables go by their plain names, and `INSERT INTO`, `INSERT OVERWRITE` and `TRUNCATE TABLE`
+    change them. Every statement runs to its end, fetched or not. The first that fails, or that
+    writes text too long for its column, raises `ScriptError`, and then no table has changed.
+
+    With `fetch`, the rows of the last statement are handed back, still distributed. Each call has
+    a session of its own, so the views, tables and settings that it creates do not outlive it. A
+    script that would redefine a warehouse table is refused before any of it runs.
     """
     statements, rows = split_statements(text), None
     for statement in statements:
         if (defined := _DEFINE.match(statement.lower())) and defined[1] in _SPECS:
             raise InvalidRequestError(f"{defined[1]} has a declared schema; TRUNCATE it instead")
     with _private_session(warehouse.spark) as session:
-        tables = {name: Table(session, warehouse.root, spec) for name, spec in _SPECS.items()}
-        for table in tables.values():
-            _show(table)
-        for statement in statements:
-            write = _WRITE.match(statement.lower())
-            target = tables.get(write[2]) if write else None
-            if target is None:
-                rows = session.sql(statement, dict(args or {}))
-            elif write[1] == "truncate" and write.end() + 1 >= len(statement):
-                target.clear()
-                _show(target)
-            else:
-                with _writable(target):
-                    rows = session.sql(statement, dict(args or {}))
+        tables = (Table(session, warehouse.root, spec) for spec in _SPECS.values())
+        drafts = {table.spec.name: _Draft(table) for table in tables}
+        for number, statement in enumerate(statements, start=1):
+            try:
+                rows = _execute(session, drafts, statement, dict(args or {}))
+                if rows is not None and fetch and number == len(statements):
+                    rows = checkpoint(rows)
+                elif rows is not None:
+                    rows.write.format("noop").mode("overwrite").save()
+            except (PySparkException, Py4JJavaError, InvalidRequestError) as error:
+                raise ScriptError(number, error) from error
+        _publish(list(drafts.values()))
     return rows if fetch else None
 
 
@@ -72,6 +88,119 @@ def split_statements(text: str) -> list[str]:
     return [statement.strip() for statement in _STATEMENT.findall(text) if statement]
 
 
+class _Draft:
+    """A table as the script sees it: the stored rows that it has `kept`, and those `added`."""
+
+    def __init__(self, table: Table):
+        self.table, self.load_id = table, new_load_id()
+        self.kept, self.added, self.has_removals = table.read_with_load_id(), None, False
+        self._show()
+
+    def rows(self) -> DataFrame:
+        return self.kept if self.added is None else self.kept.unionByName(self.added)
+
+    def add(self, rows: DataFrame) -> None:
+        rows = rows.withColumn(LOAD_ID, F.lit(self.load_id))
+        self.added = rows if self.added is None else self.added.union(rows)
+        self._show()
+
+    def remove(self, unwanted: Column) -> None:
+        self.kept, self.has_removals = self.kept.where(~unwanted), True
+        self.added = None if self.added is None else self.added.where(~unwanted)
+        self._show()
+
+    def _show(self) -> None:
+        self.rows().drop(LOAD_ID).createOrReplaceTempView(self.table.spec.name)
+
+
+class _Write(NamedTuple):
+    """A table that a statement writes, where the statement names it, and Spark's node for that."""
+
+    name: str
+    start: int
+    end: int
+    node: Any
+
+
+def _execute(
+    session: SparkSession, drafts: Mapping[str, _Draft], statement: str, args: dict
+) -> DataFrame | None:
+    """Apply a command, or give the rows of a query."""
+    statement = re.sub(r"(?i)\Atruncate\s+(?!table\s)(?=\S)", "TRUNCATE TABLE ", statement)
+    plan = session._jsparkSession.sessionState().sqlParser().parsePlan(statement)
+    writes = sorted(_writes(plan), key=lambda write: -write.start)
+    if writes and plan.nodeName() == "TruncateTable":
+        drafts[writes[0].name].remove(F.lit(True))
+        return None
+
+    folders = [scratch_folder(session, "inserted") for _ in writes]
+    for write, folder in zip(writes, folders):
+        stand_in = _empty_table(session, _SPECS[write.name], folder)
+        statement = statement[: write.start] + stand_in + statement[write.end :]
+    result = session.sql(statement, args)
+    for write, folder in reversed(list(zip(writes, folders))):
+        spec = _SPECS[write.name]
+        inserted = read_parquet(session, spec, folder)
+        _refuse_long_text(spec, inserted)
+        if write.node.overwrite():
+            drafts[write.name].remove(_overwritten(spec, write, inserted))
+        drafts[write.name].add(inserted)
+    return result if result.columns else None
+
+
+def _writes(plan: Any) -> Iterator[_Write]:
+    """The writes to warehouse tables in a plan that Spark has parsed."""
+    if plan.nodeName() in ("InsertIntoStatement", "TruncateTable"):
+        target = plan.table()
+        if target.nodeName() in ("UnresolvedRelation", "UnresolvedTable"):
+            name, place = target.multipartIdentifier().mkString(".").lower(), target.origin()
+            if name in _SPECS:
+                yield _Write(name, place.startIndex().get(), place.stopIndex().get() + 1, plan)
+    for number in range(plan.children().size()):
+        yield from _writes(plan.children().apply(number))
+
+
+def _overwritten(spec: TableSpec, write: _Write, inserted: DataFrame) -> Column:
+    """The rows that an `INSERT OVERWRITE` replaces: a named day, the days written, or all."""
+    named = write.node.partitionSpec().values()
+    if named.nonEmpty() and named.head().isDefined():
+        return F.col(spec.partition_by).eqNullSafe(F.lit(named.head().get()).cast(DATE))
+    mode = inserted.sparkSession.conf.get("spark.sql.sources.partitionOverwriteMode")
+    if spec.partition_by and mode.lower() == "dynamic":
+        return on_days(spec.partition_by, distinct_days(inserted, spec.partition_by))
+    return F.lit(True)
+
+
+def _refuse_long_text(spec: TableSpec, rows: DataFrame) -> None:
+    """Unlike Spark's VARCHAR, this counts trailing spaces. A quarantine takes text of any length."""
+    limited = [name for name in spec.columns if name in _LIMITS and spec in WAREHOUSE_TABLES]
+    longest = rows.agg(*(F.max(F.length(name)) for name in limited)).first() if limited else ()
+    for name, length in zip(limited, longest):
+        if (length or 0) > _LIMITS[name]:
+            raise InvalidRequestError(f"{spec.name}.{name} takes {_LIMITS[name]} characters at most")
+
+
+def _publish(drafts: list[_Draft]) -> None:
+    """Write all replacements before any of them counts. A table that only grew is appended to."""
+    versions = [(d.table, d.table.write_version(d.rows())) for d in drafts if d.has_removals]
+    for draft in drafts:
+        if draft.added is not None and not draft.has_removals:
+            draft.table.append(draft.added.drop(LOAD_ID), draft.load_id)
+    for table, version in versions:
+        table.switch_to(version)
+
+
+def _empty_table(session: SparkSession, spec: TableSpec, folder: str) -> str:
+    name = f"{spec.name}_{uuid4().hex}"
+    layout = f"PARTITIONED BY ({spec.partition_by})" if spec.partition_by else ""
+    files.touch(session, f"{folder}/_created")
+    session.sql(
+        f"CREATE TABLE {name} ({spec.schema.toDDL()}) USING parquet {layout} LOCATION :path",
+        {"path": folder},
+    )
+    return name
+
+
 @contextmanager
 def _private_session(spark: SparkSession) -> Iterator[SparkSession]:
     """A session with the same settings, whose current database lasts as long as the block."""
@@ -83,31 +212,9 @@ def _private_session(spark: SparkSession) -> Iterator[SparkSession]:
     folder = scratch_folder(spark, "sql")
     session.sql(f"CREATE DATABASE {database} LOCATION :folder", {"folder": folder})
     session.catalog.setCurrentDatabase(database)
-    # Partitions are then found in the folders, so results stay readable without the database.
+    # Partitions are then found in the folders, and need no entries in the catalog.
     session.conf.set("spark.sql.hive.manageFilesourcePartitions", "false")
     try:
         yield session
     finally:
         session.sql(f"DROP DATABASE {database} CASCADE")
-
-
-def _show(table: Table) -> None:
-    """Make a table's present rows readable under its name."""
-    table.read().createOrReplaceTempView(table.spec.name)
-
-
-@contextmanager
-def _writable(table: Table) -> Iterator[None]:
-    """Let a table's name stand for its folder, as an external table that Spark can insert into."""
-    session, spec = table.spark, table.spec
-    if len(table.paths()) != 1:
-        table.replace(table.read_with_load_id())
-    layout = f"PARTITIONED BY ({spec.partition_by})" if spec.partition_by else ""
-    session.catalog.dropTempView(spec.name)
-    session.sql(
-        f"CREATE TABLE {spec.name} ({spec.schema.toDDL()}) USING parquet {layout} LOCATION :path",
-        {"path": table.folder()},
-    )
-    yield
-    session.sql(f"DROP TABLE {spec.name}")
-    _show(table)

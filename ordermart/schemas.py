@@ -37,6 +37,8 @@ TEXT_LIMITS = {
     "payment_method": 32,
     "country": 8,
 }
+# The same for the audit log.
+RUN_TEXT_LIMITS = {"run_id": 64, "dag_name": 128, "status": 16}
 
 
 @dataclass(frozen=True)
@@ -82,6 +84,7 @@ ORDER_COLUMNS = list(RAW_ORDER)
 LAKE_ORDERS = TableSpec("lake_orders", {**RAW_ORDER, "partition_date": DATE})
 ORDER_UPLOADS = TableSpec("order_uploads", {**LAKE_ORDERS.types, "uploaded_at": TIME})
 LAKE_OBJECTS = TableSpec("lake_objects", {"object_key": TEXT, "last_modified": TIME})
+ERASURE_REQUESTS = TableSpec("erasure_requests", {"customer_id": TEXT, "requested_at": TIME})
 
 STAGING_ORDERS = TableSpec("staging_orders", {**RAW_ORDER, "price": PRICE, "quantity": INT})
 DIM_CUSTOMER = TableSpec(

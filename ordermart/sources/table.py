@@ -12,11 +12,11 @@ One job writes to a table at a time.
 import dataclasses
 import re
 import secrets
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Mapping
 from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.errors import UnfinishedWriteError
@@ -90,13 +90,21 @@ class Table:
         self._refuse_unfinished_swap()
         version, source = self._next_version(), files.absolute(self.spark, path)
         files.write_lines(self.spark, f"{self._home}/{version}/{_INHERITED}", [source])
-        self._mark(f"_complete/{version}")
+        self.switch_to(version)
 
     def replace(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Replace all rows. `rows` may read this table, and a failed write leaves it as it was."""
+        self.switch_to(self.write_version(rows, load_id))
+
+    def write_version(self, rows: DataFrame, load_id: str | None = None) -> str:
+        """Write a replacement that does not count yet, and return its name for `switch_to`."""
         self._refuse_unfinished_swap()
         version = self._next_version()
-        self._writer(rows, load_id).parquet(f"{self._home}/{version}")
+        self._write(self._stored_form(rows, load_id), f"{self._home}/{version}", "error", {})
+        return version
+
+    def switch_to(self, version: str) -> None:
+        """Make a written version the current one."""
         self._mark(f"_complete/{version}")
 
     def append(self, rows: DataFrame, load_id: str) -> None:
@@ -112,14 +120,20 @@ class Table:
             return
         # Under a shared attempt number, Hadoop would also commit what a killed job left behind.
         own_attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
-        self._writer(rows, load_id).options(**own_attempt).mode("append").parquet(folder)
-
-    def replace_days(self, rows: DataFrame, days: Collection[date | None], load_id: str) -> None:
+        self._write(self._stored_form(rows, load_id), folder, "append", own_attempt)
+
+    def replace_days(
+        self,
+        rows: DataFrame,
+        days: Collection[date | None],
+        load_id: str,
+        arrange: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
         """Make `rows` the whole content of the partitions `days`, leaving other days alone.
 
         Spark swaps day folders one by one. The new content is therefore saved first, and a
         second attempt at the load finishes the swap from that copy. Until then the table refuses
-        other writes, whose rows that copy would lack.
+        other writes, whose rows that copy would lack. `arrange` may deal the rows into files.
         """
         if self._is_marked(f"_swapped/{load_id}"):
             return
@@ -129,27 +143,36 @@ class Table:
         (folder, *inherited), column = self.paths(), self.spec.partition_by
         saved = self._saved_once(rows, load_id)
         self._mark(f"_swapping/{load_id}")
-        writer = self._writer(saved, load_id).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(folder)
+        dynamic = {"partitionOverwriteMode": "dynamic"}
+        self._write((arrange or self._by_day)(saved), folder, "overwrite", dynamic)
         # That passes over the days for which there are no rows.
+        filled = set(distinct_days(saved, column))
         nothing = saved.drop(column).limit(0).write.mode("overwrite")
-        for day in set(days) - set(distinct_days(saved, column)):
+        for day in set(days) - filled:
             nothing.parquet(f"{folder}/{column}={day or _UNDATED}")
         if inherited:
-            for day in days:
+            for day in filled.union(days):
                 files.touch(self.spark, f"{folder}/{_REPLACED}/{day or _UNDATED}")
         self._mark(f"_swapped/{load_id}")
 
+    def finish_swaps(self, load_prefix: str) -> None:
+        """Finish a stopped `replace_days` of a job that never empties a day, from its saved copy."""
+        for load_id in self._unfinished_swaps():
+            if load_id.startswith(load_prefix):
+                self.replace_days(self.read().limit(0), (), load_id)
+
     def obsolete_folders(self) -> list[str]:
         """Superseded versions and spent copies, for the storage's retention policy to remove."""
         spent = set(self._names_in("_swapped")) & set(self._names_in("_rewrites"))
         names = self._names_in("_complete")[:-1] + [f"_rewrites/{name}" for name in sorted(spent)]
         return [f"{self._home}/{name}" for name in names if self._is_marked(name)]
 
+    def _unfinished_swaps(self) -> set[str]:
+        return set(self._names_in("_swapping")) - set(self._names_in("_swapped"))
+
     def _refuse_unfinished_swap(self, unless: str | None = None) -> None:
-        for load_id in self._names_in("_swapping"):
-            if load_id != unless and not self._is_marked(f"_swapped/{load_id}"):
-                raise UnfinishedWriteError(f"retry load {load_id} of {self.spec.name} first")
+        if others := self._unfinished_swaps() - {unless}:
+            raise UnfinishedWriteError(f"retry load {min(others)} of {self.spec.name} first")
 
     def _saved_once(self, rows: DataFrame, load_id: str) -> DataFrame:
         flat = dataclasses.replace(self.spec, name=load_id, partition_by=None)
@@ -178,16 +201,18 @@ class Table:
         casts = [f"CAST(`{name}` AS {dtype.simpleString()}) AS `{name}`" for name, dtype in types]
         return rows.selectExpr(*casts, *further)
 
-    def _writer(self, rows: DataFrame, load_id: str | None) -> DataFrameWriter:
+    def _stored_form(self, rows: DataFrame, load_id: str | None) -> DataFrame:
         """Rows that already name their load keep it."""
         if LOAD_ID not in rows.columns:
             rows = rows.withColumn(LOAD_ID, F.lit(load_id).cast(TEXT))
-        rows = self._typed(rows, LOAD_ID)
-        if self.spec.partition_by is None:
-            return rows.write
-        # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
-        day = self.spec.partition_by
-        return rows.hint("rebalance", day).write.partitionBy(day)
+        return self._by_day(self._typed(rows, LOAD_ID))
+
+    def _by_day(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives a quiet day one file and splits a busy day over many tasks."""
+        return rows.hint("rebalance", self.spec.partition_by) if self.spec.partition_by else rows
+
+    def _write(self, rows: DataFrame, folder: str, mode: str, options: Mapping[str, object]) -> None:
+        rows.write.options(**options).parquet(folder, mode, self.spec.partition_by)
 
 
 def read_parquet(spark: SparkSession, spec: TableSpec, path: str) -> DataFrame:

@@ -1,9 +1,8 @@
 """Users' SQL against the warehouse tables."""
 
 import pytest
-from pyspark.errors import AnalysisException
 
-from ordermart.errors import InvalidRequestError
+from ordermart.errors import InvalidRequestError, ScriptError
 from ordermart.plans.scripts import run_sql, run_sql_file, split_statements
 from ordermart.schemas import DIM_PRODUCT, FACT_ORDERS
 from ordermart.sources.snapshot import branch_warehouse, read_table
@@ -39,7 +38,7 @@ def test_a_script_leaves_nothing_behind_even_if_it_fails(spark, warehouse, tmp_p
     script = tmp_path / "script.sql"
     script.write_text("CREATE TEMPORARY VIEW mine AS SELECT 1; SELECT * FROM mine;")
     assert run_sql_file(warehouse, script) is None
-    with pytest.raises(AnalysisException):
+    with pytest.raises(ScriptError, match="TABLE_OR_VIEW_NOT_FOUND"):
         run_sql(warehouse, "INSERT INTO dim_product SELECT * FROM mine")
     assert not spark.catalog.tableExists("mine")
     assert [database.name for database in spark.catalog.listDatabases()] == ["default"]
@@ -57,3 +56,43 @@ def test_a_script_on_a_branch_cannot_change_the_snapshot(spark, spotless_snapsho
     run_sql(branch, "INSERT OVERWRITE fact_orders (order_id) VALUES ('mine')")
     assert values(branch.read(FACT_ORDERS), "order_id") == ["mine"]
     assert values(read_table(spark, spotless_snapshot, FACT_ORDERS), "order_id") == ["1-0"]
+
+
+@pytest.mark.parametrize(
+    "failing",
+    [
+        "INSERT OVERWRITE fact_orders (quantity) SELECT CAST(order_id AS INT) FROM fact_orders",
+        "SELECT assert_true(count(*) = 0) FROM dim_product; TRUNCATE fact_orders",
+        "SELECT assert_true(order_id IS NULL) FROM fact_orders",
+        "INSERT INTO dim_customer (country) VALUES ('US' || space(7))",
+        "INSERT INTO run_log (status) VALUES (repeat('x', 17))",
+        "SELEKT 1",
+    ],
+)
+def test_a_failed_statement_leaves_every_table_as_it_was(spark, warehouse, failing):
+    before = values(warehouse.store(FACT_ORDERS, fact_rows(spark, booked("a", 1), booked("b", 2))))
+    with pytest.raises(ScriptError, match="statement 2 failed"):
+        run_sql(warehouse, f"INSERT INTO dim_product VALUES ('early', 1); {failing}")
+    assert values(warehouse.read(FACT_ORDERS)) == before and warehouse.read(DIM_PRODUCT).isEmpty()
+
+
+def test_writes_are_found_wherever_spark_allows_them(spark, warehouse):
+    fact = warehouse.table(FACT_ORDERS)
+    fact.append(fact_rows(spark, booked("a", 1), booked("b", 2), booked("c", None)), "load")
+    rows = run_sql(
+        warehouse,
+        """
+        WITH made AS (SELECT '\U0001f600 dim_product') INSERT INTO `DIM_PRODUCT` SELECT *, 1 FROM made;
+        FROM fact_orders
+          INSERT INTO dim_product SELECT order_id, 2 WHERE order_id = 'c'
+          INSERT OVERWRITE fact_orders PARTITION (order_date = '2026-01-02') (order_id)
+            SELECT upper(order_id) WHERE order_id = 'b';
+        SET spark.sql.sources.partitionOverwriteMode = dynamic;
+        INSERT OVERWRITE fact_orders (order_id, order_date) VALUES ('A', DATE '2026-01-01');
+        SELECT order_id FROM fact_orders ORDER BY order_id DESC
+        """,
+    )
+    assert [row.order_id for row in rows.collect()] == ["c", "B", "A"]
+    assert values(fact.read(), "order_id", "order_date") == [("A", jan(1)), ("B", jan(2)), ("c", None)]
+    assert values(fact.rows_of("load"), "order_id") == ["c"]
+    assert values(warehouse.read(DIM_PRODUCT), "product_id") == ["c", "\U0001f600 dim_product"]
