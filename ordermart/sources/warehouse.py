@@ -12,7 +12,7 @@ from ordermart.errors import InvalidRequestError
 from ordermart.schemas import RUN_PROGRESS, WAREHOUSE_TABLES, TableSpec
 from ordermart.session import run_together
 from ordermart.sources import files
-from ordermart.sources.table import Table
+from ordermart.sources.table import Table, new_load_id
 
 
 @dataclass(frozen=True)
@@ -30,6 +30,9 @@ class Warehouse:
         if drop and journal.folder():
             # Otherwise the next run would resume one whose stored stages are gone.
             journal.clear()
+        if drop:
+            # Otherwise the streams would skip the files whose rows are gone.
+            files.touch(spark, f"{root}/_streams/_drops/{new_load_id()}")
         tables = map(warehouse.table, WAREHOUSE_TABLES)
         run_together(spark, *(table.clear for table in tables if drop or table.folder() is None))
         return warehouse
@@ -58,11 +61,27 @@ class Warehouse:
         """Append rejected rows. Each task finds few, so they are gathered into full-size files."""
         self.table(spec).append(rows.hint("rebalance"), load_id)
 
+    def stream_generation(self, stream: str, restart: bool = False) -> int:
+        """How often a stream has had to begin anew: by a restart, or because of dropped tables."""
+        folders = (f"{self.root}/_streams/_restarts/{stream}", f"{self.root}/_streams/_drops")
+        if restart:
+            files.touch(self.spark, f"{folders[0]}/{new_load_id()}")
+        return sum(len(files.child_names(self.spark, folder)) for folder in folders)
+
+    def stream_checkpoint(self, stream: str, generation: int) -> str:
+        """The folder in which one generation of a stream keeps its progress and state."""
+        return f"{self.root}/_streams/{stream}" + (f".{generation}" if generation else "")
+
     def obsolete_folders(self) -> list[str]:
-        """The folders that no table needs any more. The library itself never removes them."""
+        """The folders that no table or stream needs any more. The library never removes them."""
         names = files.child_names(self.spark, self.root)
         tables = (self.table(TableSpec(name, {})) for name in names)
-        return [folder for table in tables for folder in table.obsolete_folders()]
+        obsolete = [folder for table in tables for folder in table.obsolete_folders()]
+        for name in files.child_names(self.spark, f"{self.root}/_streams"):
+            stream, _, generation = name.partition(".")
+            if not name.startswith("_") and int(generation or 0) < self.stream_generation(stream):
+                obsolete.append(f"{self.root}/_streams/{name}")
+        return obsolete
 
     def summarize(self, specs: Iterable[TableSpec], *aggregates: Column) -> DataFrame:
         """One row per table: its `table_name` and `aggregates` over its rows' load ids."""

@@ -1,14 +1,22 @@
 """Connecting the lake's file stream to the warehouse's tables."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from posixpath import dirname
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ordermart.errors import ReplacedDayError
 from ordermart.operators.orders import valid_orders
+from ordermart.schemas import QUARANTINE_TABLES, WAREHOUSE_TABLES, TableSpec
+from ordermart.sources import files
 from ordermart.sources.lake import Lake
 from ordermart.sources.scratch import scratch_scope
+from ordermart.sources.table import LOAD_ID
 from ordermart.sources.warehouse import Warehouse
 
 
@@ -18,7 +26,8 @@ class Feed:
 
     With an `interval` such as "5 minutes" a stream runs until it is stopped. Without one it
     works off the files that have arrived and ends. `max_files` bounds the size of a batch. A
-    table that is kept as a log of changes is compacted once in `compact_every` batches.
+    table that is kept as a log of changes is compacted once in `compact_every` batches. With
+    `restart` a stream takes back what it has stored, and reads the lake from the beginning.
     """
 
     lake: Lake
@@ -26,6 +35,7 @@ class Feed:
     interval: str | None = None
     max_files: int | None = None
     compact_every: int = 32
+    restart: bool = False
 
     def raw(self) -> DataFrame:
         """The arriving lake rows as they are."""
@@ -40,30 +50,72 @@ class Feed:
         name: str,
         rows: DataFrame,
         write: Callable[[DataFrame, str], object],
+        tables: Sequence[TableSpec],
         compact: Callable[[str], object] | None = None,
+        ignores_resends: bool = False,
     ) -> StreamingQuery:
         """Hand each batch of new or changed `rows` to `write`, with a load id.
 
         The checkpoint lies in the warehouse under `name`. Load ids sort in the order of their
         batches, and a batch that is repeated after a failure has the same one, so the tables
         take it exactly once. When it is due, `compact` is called with that id before `write`.
+
+        After a restart, or once the warehouse's tables have been dropped, the stream has a new
+        checkpoint and first takes its rows out of `tables`. Unless it `ignores_resends`, it stops
+        with `ReplacedDayError` rather than count a republished day twice.
         """
+        spark, generation = self.warehouse.spark, self.warehouse.stream_generation(name, self.restart)
+        checkpoint = self.warehouse.stream_checkpoint(name, generation)
+        if generation and not files.exists(spark, checkpoint):
+            self._take_back(name, tables)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
 
         def write_batch(batch: DataFrame, number: int) -> None:
-            load_id = f"{name}-{number:012d}"
-            with scratch_scope(self.warehouse.spark):
+            if not ignores_resends:
+                _refuse_replaced_days(spark, checkpoint, number)
+            load_id = f"{name}-{generation:03d}{number:09d}"
+            with scratch_scope(spark):
                 if compact and number > 0 and number % self.compact_every == 0:
                     compact(load_id)
                 write(batch, load_id)
 
         return (
             rows.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.warehouse.root}/_streams/{name}")
+            .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .foreachBatch(write_batch)
             .start()
         )
 
+    def _take_back(self, name: str, specs: Sequence[TableSpec]) -> None:
+        is_own = F.coalesce(F.col(LOAD_ID).startswith(f"{name}-"), F.lit(False))
+        for table in map(self.warehouse.table, specs):
+            if table.spec in (*WAREHOUSE_TABLES, *QUARANTINE_TABLES):
+                table.replace(table.read_with_load_id().where(~is_own))
+            else:
+                table.clear()
+
 
 StreamJob = Callable[[Feed], StreamingQuery]
+
+
+def _refuse_replaced_days(spark: SparkSession, checkpoint: str, batch: int) -> None:
+    """A day was replaced if it brings new files while one that was read from it before is gone."""
+    taken = list(_files_taken(spark, checkpoint, batch))
+    arriving = {dirname(path) for path, number in taken if number == batch}
+    for path, number in taken:
+        if number < batch and dirname(path) in arriving and not files.exists(spark, path):
+            raise ReplacedDayError(
+                f"{dirname(path)} was replaced after this stream had read it; restart the stream"
+            )
+
+
+def _files_taken(spark: SparkSession, checkpoint: str, batch: int) -> Iterator[tuple[str, int]]:
+    """Each file and its batch, from Spark's own list: a version line, then one JSON line a file."""
+    for number in reversed(range(batch + 1)):
+        so_far = files.read_lines(spark, f"{checkpoint}/sources/0/{number}.compact")
+        lines = so_far or files.read_lines(spark, f"{checkpoint}/sources/0/{number}")
+        for entry in map(json.loads, lines[1:]):
+            yield unquote(entry["path"]), entry["batchId"]
+        if so_far:
+            return

@@ -2,20 +2,32 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermart.functions.validation import why_not_keyed
 from ordermart.operators.dedup import first_per_key
-from ordermart.operators.orders import rejected_orders, valid_orders
+from ordermart.operators.orders import having, rejected_orders, valid_orders
 from ordermart.plans import star
 from ordermart.plans.staging import stage_orders
-from ordermart.schemas import FACT_ORDERS, REJECTED_LAKE_ROWS
+from ordermart.schemas import (
+    BIGINT,
+    FACT_ORDERS,
+    REJECTED_LAKE_ROWS,
+    STAGING_ORDERS,
+    TEXT,
+    TableSpec,
+)
 from ordermart.session import run_together
+from ordermart.sources.buckets import BucketedTable
 from ordermart.sources.scratch import materialize
 from ordermart.sources.warehouse import Warehouse
 from ordermart.streaming.feed import Feed
 
+# The fact's order ids, and the number of rows that each has there.
+BOOKED_IDS = TableSpec("live_booked_ids", {"order_id": TEXT, "fact_rows": BIGINT}, ("order_id",))
+
 # Which of several deliveries of one order id counts: the earliest, then the least by value.
 _FIRST_DELIVERY = (
     "partition_date",
@@ -33,27 +45,68 @@ _FIRST_DELIVERY = (
 
 def ingest_staging(feed: Feed) -> StreamingQuery:
     """Append every loadable row of every arriving file to staging, exactly once."""
-    return feed.start("staging_ingest", feed.raw(), partial(stage_orders, feed.warehouse))
+    stage, tables = partial(stage_orders, feed.warehouse), [STAGING_ORDERS, REJECTED_LAKE_ROWS]
+    return feed.start("staging_ingest", feed.raw(), stage, tables)
 
 
 def load_star(feed: Feed) -> StreamingQuery:
     """Insert each order id into the fact once, at its first delivery, dimensions first.
 
-    The fact itself is the memory of ids, so a resend is ignored however long after it comes.
+    A resend is ignored however long after it comes, and so are the known ids of a replaced day.
     """
-    return feed.start("star_load", feed.raw(), partial(load_star_batch, feed.warehouse))
-
-
-def load_star_batch(warehouse: Warehouse, raw: DataFrame, load_id: str) -> None:
-    """One batch of `load_star`. Repeating it adds nothing."""
-    misfits = rejected_orders(raw, why_not_keyed())
-    firsts = first_per_key(valid_orders(raw), "order_id", _FIRST_DELIVERY)
-    delivered, _ = run_together(
-        warehouse.spark,
-        lambda: materialize(firsts),
-        lambda: warehouse.quarantine(REJECTED_LAKE_ROWS, misfits, load_id),
-    )
-    fact = warehouse.table(FACT_ORDERS)
-    orders = star.new_orders(delivered, fact.rows_without(load_id))
-    star.append_dimensions(warehouse, orders, load_id)
-    fact.append(orders, load_id)
+    loader = StarLoader(feed.warehouse)
+    rows, tables = feed.raw(), [REJECTED_LAKE_ROWS]
+    return feed.start("star_load", rows, loader.load, tables, loader.compact, ignores_resends=True)
+
+
+class StarLoader:
+    """The batches of one start of `load_star`.
+
+    The fact's ids are also kept in buckets, so that a batch is matched without shuffling history.
+    The first batch compares a checksum of both, and copies the ids anew if another job has changed
+    the fact since the stream last ran.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        self._warehouse, self._fact = warehouse, warehouse.table(FACT_ORDERS)
+        self._ids = BucketedTable(warehouse.spark, warehouse.root, BOOKED_IDS)
+        self._is_in_step = False
+
+    def load(self, raw: DataFrame, load_id: str) -> None:
+        """Book one batch. Repeating it adds nothing."""
+        misfits = rejected_orders(raw, why_not_keyed())
+        firsts = first_per_key(valid_orders(raw), "order_id", _FIRST_DELIVERY)
+        delivered, *_ = run_together(
+            self._warehouse.spark,
+            lambda: materialize(firsts),
+            lambda: self._warehouse.quarantine(REJECTED_LAKE_ROWS, misfits, load_id),
+            lambda: self._catch_up(load_id),
+        )
+        orders = materialize(delivered.join(self._ids.look_up(delivered, load_id), "order_id", "anti"))
+        star.append_dimensions(self._warehouse, orders, load_id)
+        run_together(
+            self._warehouse.spark,
+            lambda: self._fact.append(orders, load_id),
+            lambda: self._ids.append(self._ids.in_buckets(_id_rows(orders)), load_id),
+        )
+
+    def compact(self, load_id: str) -> None:
+        """Merge the files of ids that the batches before `load_id` have left."""
+        self._ids.compact(load_id, F.sum("fact_rows").alias("fact_rows"))
+
+    def _catch_up(self, load_id: str) -> None:
+        if self._is_in_step:
+            return
+        booked = _id_rows(self._fact.rows_without(load_id))
+        if _checksum(booked) != _checksum(self._ids.rows_without(load_id)):
+            counted = booked.groupBy("order_id").agg(F.count("*").alias("fact_rows"))
+            self._ids.replace(self._ids.in_buckets(counted))
+        self._is_in_step = True
+
+
+def _id_rows(orders: DataFrame) -> DataFrame:
+    return having(orders, "order_id").select("order_id", F.lit(1).alias("fact_rows"))
+
+
+def _checksum(ids: DataFrame) -> Row:
+    return ids.agg(F.sum(F.xxhash64("order_id").cast("decimal(19,0)") * F.col("fact_rows"))).first()

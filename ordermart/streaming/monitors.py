@@ -9,10 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from ordermart.functions.aggregates import sum_or_zero
 from ordermart.functions.money import is_implausible, plausible_prices
 from ordermart.operators.dimensions import product_prices
-from ordermart.operators.joins import join_lookup, narrow_to
+from ordermart.operators.joins import join_lookup
 from ordermart.operators.orders import having, with_validity
 from ordermart.schemas import BIGINT, DATE, DIM_PRODUCT, FLAG, PRICE, TEXT, TableSpec
 from ordermart.session import run_together
+from ordermart.sources.buckets import BucketedTable
 from ordermart.sources.scratch import materialize
 from ordermart.sources.warehouse import Warehouse
 from ordermart.streaming.feed import Feed
@@ -46,7 +47,7 @@ _TALLIED = ("row_count", "invalid_rows", "null_ids", "repeated_rows", "non_posit
 DAY_TALLIES = TableSpec(
     "live_day_tallies", {"partition_date": DATE, **dict.fromkeys(_TALLIED, BIGINT)}
 )
-SEEN_IDS = TableSpec("live_seen_order_ids", {"order_id": TEXT, "first_day": DATE})
+SEEN_IDS = TableSpec("live_seen_order_ids", {"order_id": TEXT, "first_day": DATE}, ("order_id",))
 
 
 def alert_on_prices(feed: Feed) -> StreamingQuery:
@@ -65,12 +66,17 @@ def alert_on_prices(feed: Feed) -> StreamingQuery:
         warehouse.table(PRICE_ALERTS).append(alerts, load_id)
 
     orders = feed.orders().select("order_id", "product_id", "order_timestamp", "price")
-    return feed.start(PRICE_ALERTS.name, orders, alert)
+    return feed.start(PRICE_ALERTS.name, orders, alert, [PRICE_ALERTS])
 
 
 def monitor_quality(feed: Feed) -> StreamingQuery:
     """Store a verdict on each lake day as its files arrive."""
-    return feed.start(DAY_VERDICTS.name, feed.raw(), partial(check_batch, feed.warehouse))
+    check, tables = partial(check_batch, feed.warehouse), [DAY_VERDICTS, DAY_TALLIES, SEEN_IDS]
+
+    def compact(load_id: str) -> None:
+        _seen_ids(feed.warehouse).compact(load_id, F.min("first_day").alias("first_day"))
+
+    return feed.start(DAY_VERDICTS.name, feed.raw(), check, tables, compact)
 
 
 def check_batch(warehouse: Warehouse, raw: DataFrame, load_id: str) -> None:
@@ -91,24 +97,28 @@ def check_batch(warehouse: Warehouse, raw: DataFrame, load_id: str) -> None:
         F.count_if(valid & has_id).alias("repeated_rows"),
         F.count_if(valid & F.col("non_positive")).alias("non_positive"),
     )
-    seen, tallies = warehouse.table(SEEN_IDS), warehouse.table(DAY_TALLIES)
-    firsts = materialize(_first_sightings(rows.where(valid & has_id), seen.rows_without(load_id)))
+    seen, tallies = _seen_ids(warehouse), warehouse.table(DAY_TALLIES)
+    firsts = materialize(_first_sightings(rows.where(valid & has_id), seen, load_id))
     credits = firsts.select("first_day", F.lit(-1)).union(firsts.select("former_day", F.lit(1)))
     credits = having(credits.toDF("partition_date", "repeated_rows"), "partition_date")
     tally = _add_up(counts.unionByName(credits, allowMissingColumns=True))
     run_together(
         warehouse.spark,
-        partial(seen.append, firsts, load_id),
+        partial(seen.append, seen.in_buckets(firsts), load_id),
         partial(tallies.append, tally, load_id),
     )
     faults = F.col("invalid_rows") + F.col("null_ids") + F.col("repeated_rows")
     warehouse.store(DAY_VERDICTS, _add_up(tallies.read()).withColumn("passed", faults == 0))
 
 
-def _first_sightings(orders: DataFrame, seen: DataFrame) -> DataFrame:
+def _seen_ids(warehouse: Warehouse) -> BucketedTable:
+    return BucketedTable(warehouse.spark, warehouse.root, SEEN_IDS)
+
+
+def _first_sightings(orders: DataFrame, seen: BucketedTable, load_id: str) -> DataFrame:
     """The ids that are new or earlier than known: their `first_day` and any `former_day`."""
-    arrived = orders.groupBy("order_id").agg(F.min("partition_date").alias("first_day"))
-    relevant = narrow_to(seen, orders, "order_id").groupBy("order_id")
+    arrived = materialize(orders.groupBy("order_id").agg(F.min("partition_date").alias("first_day")))
+    relevant = seen.look_up(arrived, load_id).groupBy("order_id")
     known = relevant.agg(F.min("first_day").alias("former_day"))
     is_first = F.isnull("former_day") | (F.col("first_day") < F.col("former_day"))
     return arrived.join(known, "order_id", "left").where(is_first)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordermart.functions.aggregates import total_orders
 from ordermart.operators.orders import having
-from ordermart.schemas import BIGINT, REVENUE, TEXT, TIME, TableSpec
+from ordermart.schemas import BIGINT, DATE, REVENUE, TEXT, TIME, TableSpec
 from ordermart.sources.scratch import materialize
 from ordermart.sources.warehouse import Warehouse
 from ordermart.streaming.feed import Feed
@@ -26,7 +26,9 @@ _SESSION = {
     "revenue": REVENUE,
 }
 # `change` is 1 for a session that arose and -1 for one that grew into another.
-SESSION_CHANGES = TableSpec("live_session_changes", {**_SESSION, "change": BIGINT})
+SESSION_CHANGES = TableSpec(
+    "live_session_changes", {**_SESSION, "change": BIGINT, "end_date": DATE}, partition_by="end_date"
+)
 
 
 def track_sessions(feed: Feed) -> StreamingQuery:
@@ -41,20 +43,23 @@ def track_sessions(feed: Feed) -> StreamingQuery:
 
     orders = having(feed.orders(), "customer_id", "order_time")
     narrow = orders.select("customer_id", "order_time", "order_id", "total_amount")
-    return feed.start(SESSION_CHANGES.name, narrow, record, compact)
+    return feed.start(SESSION_CHANGES.name, narrow, record, [SESSION_CHANGES], compact)
 
 
 def current_sessions(warehouse: Warehouse) -> DataFrame:
     """The sessions that stand after all recorded changes, those still open included."""
-    return _net(warehouse.read(SESSION_CHANGES)).drop("change")
+    return _net(warehouse.read(SESSION_CHANGES)).select(*_SESSION)
 
 
 def session_changes(orders: DataFrame, earlier_changes: DataFrame) -> DataFrame:
-    """The sessions that new `orders` bring about, and those that they supersede."""
+    """The sessions that new `orders` bring about, and those that they supersede.
+
+    Of the earlier changes only the days from the batch's oldest order on are read.
+    """
     slots = materialize(_slots(orders))
-    reach = slots.agg(F.min("session_start") - _gap()).scalar()
-    recent = earlier_changes.where(F.col("session_end") >= reach)
-    known = _net(recent.join(slots, "customer_id", "semi")).drop("change")
+    reach = slots.agg(F.unix_date((F.min("session_start") - _gap()).cast(DATE))).first()[0]
+    recent = earlier_changes.where(F.col("end_date") >= F.date_from_unix_date(F.lit(reach)))
+    known = _net(recent.join(slots, "customer_id", "semi")).select(*_SESSION)
     merged = _merge(known.unionByName(slots))
     return _net(merged.withColumn("change", F.lit(1)).union(known.withColumn("change", F.lit(-1))))
 
@@ -94,4 +99,4 @@ def _merge(spans: DataFrame) -> DataFrame:
 
 def _net(changes: DataFrame) -> DataFrame:
     netted = changes.groupBy(*_SESSION).agg(F.sum("change").alias("change"))
-    return netted.where(F.col("change") != 0)
+    return netted.where("change != 0").withColumn("end_date", F.col("session_end").cast(DATE))

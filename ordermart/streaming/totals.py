@@ -126,7 +126,8 @@ def track_top_products(feed: Feed, count: int = DASHBOARD_PRODUCTS) -> Streaming
         totals.compact(load_id)
         ranking.compact(load_id)
 
-    return feed.start(TOP_PRODUCTS.name, revenue, rank_again, compact)
+    tables = [PRODUCT_REVENUE, TOP_PRODUCTS]
+    return feed.start(TOP_PRODUCTS.name, revenue, rank_again, tables, compact)
 
 
 def current_top_products(warehouse: Warehouse) -> DataFrame:
@@ -136,4 +137,4 @@ def current_top_products(warehouse: Warehouse) -> DataFrame:
 
 def _keep_current(feed: Feed, spec: TableSpec, totals: DataFrame) -> StreamingQuery:
     table = LiveTable(feed.warehouse, spec)
-    return feed.start(spec.name, totals, table.upsert, table.compact)
+    return feed.start(spec.name, totals, table.upsert, [spec], table.compact)

@@ -14,15 +14,16 @@ from ordermart.schemas import (
     REJECTED_LAKE_ROWS,
     STAGING_ORDERS,
 )
+from ordermart.sources.lake import Lake
 from ordermart.sources.snapshot import branch_warehouse, scratch_lake
 from ordermart.sources.warehouse import Warehouse
 from ordermart.stated import expected_sql
 from ordermart.streaming.feed import Feed
-from ordermart.streaming.loads import ingest_staging
+from ordermart.streaming.loads import ingest_staging, load_star
 from ordermart.streaming.sessions import current_sessions
 from ordermart.streaming.totals import CUSTOMER_PROFILES
 from tests.compare import assert_matches_sql
-from tests.rows import deliver, order, values
+from tests.rows import booked, deliver, fact_rows, lake_rows, order, values
 from tests.shops import write_snapshot
 
 # Made-up orders, a few corrupted on purpose. The oldest day comes last and restates the others.
@@ -54,12 +55,12 @@ PRODUCT_PRICES = [{"product_id": "prod_0001", "avg_price": 10}]
 class FailingFeed(Feed):
     """Dies at the worst moment: a batch is stored, but the checkpoint does not know it yet."""
 
-    def start(self, name, rows, write, compact=None):
+    def start(self, name, rows, write, *others, **options):
         def write_and_die(batch, load_id):
             write(batch, load_id)
             raise OSError("the machine is gone")
 
-        return super().start(name, rows, write_and_die, compact)
+        return super().start(name, rows, write_and_die, *others, **options)
 
 
 def run_with_failures(feed: Feed, name: str) -> Warehouse:
@@ -136,3 +137,37 @@ def test_a_stream_with_an_interval_takes_files_until_it_is_stopped(lake, warehou
     staged = warehouse.table(STAGING_ORDERS).read_with_load_id()
     assert values(staged, "order_id") == ["a", "b", "late"]
     assert len(set(values(staged, "load_id"))) == 3
+
+
+def test_a_republished_day_stops_a_stream_until_it_is_restarted(spark, warehouse, tmp_path):
+    lake = Lake(spark, str(tmp_path / "a lake, 100% made up"))
+    for name in ("first", "second"):
+        deliver(lake, order(name, 1), name=f"{name} file.parquet")
+        ingest_staging(Feed(lake, warehouse)).awaitTermination()
+    lake.publish(lake_rows(spark, order("first", 1), order("corrected", 1)))
+    with pytest.raises(StreamingQueryException, match="date=2026-01-01 was replaced"):
+        ingest_staging(Feed(lake, warehouse)).awaitTermination()
+    assert values(warehouse.read(STAGING_ORDERS), "order_id") == ["first", "second"]
+
+    ingest_staging(Feed(lake, warehouse, restart=True)).awaitTermination()
+    assert values(warehouse.read(STAGING_ORDERS), "order_id") == ["corrected", "first"]
+    assert f"{warehouse.root}/_streams/staging_ingest" in warehouse.obsolete_folders()
+
+
+@pytest.mark.parametrize("name", ["staging_ingest", "star_load", "quality_monitor"])
+def test_a_stream_refills_recreated_tables(spark, lake, warehouse, name):
+    deliver(lake, order("a", 1), order("b", 2))
+    STREAMS[name].start(Feed(lake, warehouse)).awaitTermination()
+    before = values(STREAMS[name].read(warehouse))
+    Warehouse.create(spark, warehouse.root, drop=True)
+    STREAMS[name].start(Feed(lake, warehouse)).awaitTermination()
+    assert len(before) == 2 and values(STREAMS[name].read(warehouse)) == before
+
+
+def test_the_star_stream_notices_what_other_jobs_did_to_the_fact(spark, lake, warehouse):
+    deliver(lake, order("removed", 1))
+    load_star(Feed(lake, warehouse)).awaitTermination()
+    warehouse.store(FACT_ORDERS, fact_rows(spark, booked("backfilled", 1)))
+    deliver(lake, order("removed", 2), order("backfilled", 2))
+    load_star(Feed(lake, warehouse)).awaitTermination()
+    assert values(warehouse.read(FACT_ORDERS), "order_id") == ["backfilled", "removed"]
