@@ -41,21 +41,26 @@ def foreign_key_orphans(
 
 
 def misspelt_keys(fact: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """The fact's ids that are a dimension's key but for upper case or surrounding white space.
+    """The fact's unknown ids that are a dimension's key but for case or surrounding white space.
 
-    Every report counts such an id as a customer or product of its own.
+    Every report counts such an id as a customer or product of its own. Of several keys that it may
+    stand for, `likely_key` is the shortest, then one in lower case, then the least.
     """
     customers = _misspelt(fact, dim_customer, "customer_id")
     return customers.union(_misspelt(fact, dim_product, "product_id"))
 
 
 def _misspelt(fact: DataFrame, dimension: DataFrame, column: str) -> DataFrame:
-    tidied = F.lower(F.btrim(column, F.lit(" \t\r\n")))
+    trimmed = F.regexp_replace(column, r"(?U)\A\s+|(?<!\s)\s+\z", "")
+    tidied = F.lower(trimmed).alias("tidied")
+    plainest = F.min(F.struct(F.length(column), F.col(column) != F.lower(column), column))[column]
+    keys = having(dimension, column).select(column).distinct()
     return (
-        fact.where(F.col(column) != tidied)
-        .groupBy(F.col(column).alias("written_key"), tidied.alias("likely_key"))
+        fact.groupBy(column)
         .agg(F.count("*").alias("fact_rows"), F.sum("total_amount").alias("revenue"))
-        .join(dimension.select(F.col(column).alias("likely_key")).distinct(), "likely_key", "semi")
+        .join(keys, column, "anti")
+        .select(F.col(column).alias("written_key"), tidied, "fact_rows", "revenue")
+        .join(keys.groupBy(tidied).agg(plainest.alias("likely_key")), "tidied")
         .withColumn("column_name", F.lit(column))
         .select("column_name", "written_key", "likely_key", "fact_rows", "revenue")
     )

@@ -1,17 +1,15 @@
 """How days reach the warehouse: folders, pending loads, late rows and proposed uploads."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.aggregates import sum_or_zero
-from ordermart.functions.times import date_literal, on_days, parse_date
+from ordermart.functions.times import date_literal, on_days, parse_date, parse_time
 from ordermart.operators.calendar import distinct_days, fill_calendar
-from ordermart.operators.ordered import with_running_totals
 from ordermart.operators.orders import having, loadable_orders, valid_orders, with_validity
 from ordermart.plans.staging import watermark
 from ordermart.plans.uploads import latest_uploads
-from ordermart.schemas import INT, LAKE_ORDERS, ORDER_COLUMNS, REVENUE
-from ordermart.sources.scratch import materialize
+from ordermart.schemas import DATE, LAKE_ORDERS, ORDER_COLUMNS, REVENUE
 
 # What makes a day folder ready: the one file that a storefront delivers, or any that a load reads.
 DELIVERED_FILE = r"orders\.parquet"
@@ -80,31 +78,48 @@ def volume_check(raw: DataFrame) -> DataFrame:
 def staging_audit(raw: DataFrame, staging: DataFrame) -> DataFrame:
     """Whether staging holds each lake day: 'absent', 'partial', 'repeated' or 'complete'.
 
-    Staging does not note a row's day, so rows are matched by their whole content. Content that
-    was delivered on several days proves nothing about any of them and is left out.
+    Staging does not note a row's day, so rows are matched by their whole content. Each of a day's
+    `lake_rows` is unloadable, compared, or *shared*: its content came on other days too. A shared
+    row is missing if staging has no copy of it. If staging has some, but fewer than all those days
+    delivered, it is one of the `uncertain_rows`. A day that has no other loadable rows is
+    'uncertain', and a day without any is 'unloadable'.
     """
     both = loadable_orders(raw).unionByName(staging, allowMissingColumns=True)
-    contents = both.groupBy(*ORDER_COLUMNS).agg(
-        F.min("partition_date").alias("first_day"),
-        F.max("partition_date").alias("last_day"),
-        F.count("partition_date").alias("delivered"),
-        F.count_if(F.isnull("partition_date")).alias("staged"),
-    )
-    excess = F.col("staged") - F.col("delivered")
+    day, rows = F.col("partition_date"), F.col("count")
+    # After counting, a content has at most one row for each day and one for staging.
+    content = Window.partitionBy(*ORDER_COLUMNS)
+    copies = both.groupBy(*ORDER_COLUMNS, day).count()
+    copies = copies.select(
+        day,
+        rows,
+        F.sum(F.when(day.isNotNull(), rows)).over(content).alias("delivered"),
+        F.sum(F.when(day.isNull(), rows).otherwise(0)).over(content).alias("staged"),
+    )
+    is_shared, excess = F.col("delivered") > rows, F.col("staged") - F.col("delivered")
+    missing = F.when(F.col("staged") == 0, rows).when(~is_shared & (excess < 0), -excess)
+    tallies = {
+        "lake_rows": F.col("lake_rows"),
+        "unloadable_rows": F.coalesce("lake_rows", -rows),
+        "compared_rows": F.when(~is_shared, rows),
+        "shared_rows": F.when(is_shared, rows),
+        "uncertain_rows": F.when(is_shared & (F.col("staged") > 0) & (excess < 0), rows),
+        "missing_rows": missing,
+        "surplus_rows": F.when(excess > 0, excess),
+    }
+    certain = F.col("compared_rows") + F.col("shared_rows") - F.col("uncertain_rows")
     state = (
-        F.when(F.col("missing_rows") == F.col("compared_rows"), "absent")
+        F.when(F.col("unloadable_rows") == F.col("lake_rows"), "unloadable")
+        .when(certain == 0, "uncertain")
+        .when(F.col("missing_rows") == certain, "absent")
         .when(F.col("missing_rows") > 0, "partial")
         .when(F.col("surplus_rows") > 0, "repeated")
         .otherwise("complete")
     )
     return (
-        contents.where(F.col("first_day") == F.col("last_day"))
-        .groupBy(F.col("first_day").alias("partition_date"))
-        .agg(
-            F.sum("delivered").alias("compared_rows"),
-            F.sum(F.greatest(-excess, F.lit(0))).alias("missing_rows"),
-            F.sum(F.greatest(excess, F.lit(0))).alias("surplus_rows"),
-        )
+        having(copies, "partition_date")
+        .unionByName(raw.select(day, F.lit(1).alias("lake_rows")), allowMissingColumns=True)
+        .groupBy(day)
+        .agg(*(sum_or_zero(tally).alias(name) for name, tally in tallies.items()))
         .withColumn("state", state)
     )
 
@@ -140,21 +155,36 @@ def reconciliation(raw: DataFrame, staging: DataFrame, fact: DataFrame) -> DataF
 
 
 def backfill_plan(raw: DataFrame, staging: DataFrame, fact: DataFrame) -> DataFrame:
-    """The date ranges to backfill: stretches of passed days that hold orders never loaded.
+    """The date ranges to backfill, in turn, so that the daily run after them leaves no order out.
 
-    No incremental load will return to them. No range spans a missing day, so none is refused.
+    There are none unless a day that the watermark has passed holds orders never loaded. If one
+    does, the ranges cover all passed days with unbooked orders, also staged ones, because a backfill
+    replaces staging. An order dated ahead in such a day will carry the watermark further, so the
+    days up to its date count as passed too. No range spans a missing day, so none is refused.
     """
-    day = F.col("partition_date")
-    passed = raw.where(day <= date_literal(watermark(staging).first().watermark))
-    skipped = materialize(reconciliation(passed, staging, fact).where(F.col("unloaded_rows") > 0))
+    day, latest = F.col("partition_date"), date_literal(watermark(staging).first().watermark)
+    order_date = parse_time(F.col("order_timestamp")).cast(DATE)
+    reaches = loadable_orders(raw).groupBy(day).agg(F.max(order_date).alias("reach"))
+    unbooked = reconciliation(raw, staging, fact).where("unloaded_rows + staged_rows > 0")
+
+    # These windows see one row for each calendar day.
+    in_turn = Window.orderBy(day)
+    reached = F.max("reach").over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
+    is_skipped = (day <= latest) & (F.col("unloaded_rows") > 0)
+    is_due = F.bool_and("is_passed").over(in_turn) & F.bool_or(is_skipped).over(Window.partitionBy())
     return (
-        with_running_totals(skipped, [], [day], day_no=F.lit(1))
-        .groupBy(F.date_sub(day, F.col("day_no").cast(INT)).alias("stretch"))
+        unbooked.join(reaches, "partition_date")
+        .withColumn("is_passed", day <= F.greatest(latest, reached))
+        .withColumn("is_due", is_due)
+        .where("is_due")
+        .withColumn("stretch", F.date_sub(day, F.row_number().over(in_turn)))
+        .groupBy("stretch")
         .agg(
             F.min(day).alias("start_date"),
             F.max(day).alias("end_date"),
             F.sum("unloaded_rows").alias("unloaded_rows"),
             F.sum("unloaded_amount").cast(REVENUE).alias("unloaded_amount"),
+            F.sum("staged_rows").alias("staged_rows"),
         )
         .drop("stretch")
         .orderBy("start_date")

@@ -4,8 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.quality import constraints, deliveries, fact, gate, lake_content
+from ordermart.quality import constraints, deliveries, fact, gate, lake_content, published
 from ordermart.schemas import (
+    DAILY_SALES_METRICS,
     DIM_CUSTOMER,
     DIM_PRODUCT,
     DIMENSIONS,
@@ -67,6 +68,12 @@ def misspelt_keys(spark: SparkSession, snapshot: str) -> DataFrame:
     return constraints.misspelt_keys(*tables)
 
 
+def metrics_reconciliation(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Which published dates are stale, missing, orphaned or repeated, judged by the fact."""
+    tables = read_tables(spark, snapshot, DAILY_SALES_METRICS, FACT_ORDERS)
+    return published.reconcile_metrics(*tables)
+
+
 def lake_validation(spark: SparkSession, snapshot: str) -> DataFrame:
     """Check the lake's schema, store the rows that cannot reach the fact, and return them."""
     check_schema(spark, table_paths(spark, snapshot, LAKE_ORDERS), RAW_ORDER)

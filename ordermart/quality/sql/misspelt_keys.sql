@@ -1,17 +1,22 @@
-WITH written AS (
-    SELECT 'customer_id' AS column_name, customer_id AS written_key, total_amount FROM fact_orders
-    UNION ALL
-    SELECT 'product_id', product_id, total_amount FROM fact_orders
+WITH spellings (column_name, spelling, is_known, total_amount) AS (
+    SELECT 'customer_id', customer_id, false, total_amount FROM fact_orders
+    UNION ALL SELECT 'product_id', product_id, false, total_amount FROM fact_orders
+    UNION ALL SELECT 'customer_id', customer_id, true, NULL FROM dim_customer
+    UNION ALL SELECT 'product_id', product_id, true, NULL FROM dim_product
+),
+tidied AS (
+    SELECT *, lower(regexp_replace(spelling, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')) AS tidy
+    FROM spellings
 ),
 known AS (
-    SELECT 'customer_id' AS known_as, customer_id AS likely_key FROM dim_customer
-    UNION
-    SELECT 'product_id', product_id FROM dim_product
+    SELECT column_name, tidy,
+           list(spelling ORDER BY length(spelling), spelling <> lower(spelling), spelling) AS keys
+    FROM tidied
+    WHERE is_known
+    GROUP BY ALL
 )
-SELECT column_name, written_key, likely_key, count(*) AS fact_rows,
+SELECT column_name, spelling AS written_key, keys[1] AS likely_key, count(*) AS fact_rows,
        sum(total_amount)::DECIMAL(22, 2) AS revenue
-FROM written
-JOIN known ON known_as = column_name
-          AND likely_key = lower(trim(written_key, ' ' || chr(9) || chr(10) || chr(13)))
-WHERE written_key <> likely_key
+FROM tidied JOIN known USING (column_name, tidy)
+WHERE NOT list_contains(keys, spelling)
 GROUP BY ALL

@@ -14,6 +14,7 @@ from ordermart.reports import (
     sales,
 )
 from ordermart.schemas import (
+    DAILY_SALES_METRICS,
     DIM_CUSTOMER,
     DIM_DATE,
     DIM_PRODUCT,
@@ -34,9 +35,8 @@ def dashboard_refresh(spark: SparkSession, snapshot: str) -> DataFrame:
 
 
 def daily_sales_series(spark: SparkSession, snapshot: str) -> DataFrame:
-    """The stored metrics in date order, as the dashboard charts them."""
-    fact = read_table(spark, snapshot, FACT_ORDERS)
-    return dashboard.daily_series(refresh_metrics(scratch_warehouse(spark), fact))
+    """The metrics as last published, in date order. A day that the gate refused is not among them."""
+    return dashboard.daily_series(read_table(spark, snapshot, DAILY_SALES_METRICS))
 
 
 def daily_sales_trend(spark: SparkSession, snapshot: str) -> DataFrame:

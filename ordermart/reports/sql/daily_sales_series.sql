@@ -1 +1 @@
-SELECT * FROM fact_metrics ORDER BY metric_date
+SELECT * FROM daily_sales_metrics ORDER BY metric_date

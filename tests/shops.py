@@ -19,6 +19,8 @@ SNAPSHOT_TABLES = (
     schemas.STAGING_ORDERS,
     *schemas.STAR_TABLES,
     schemas.RUN_LOG,
+    schemas.DAILY_SALES_METRICS,
+    schemas.ERASURE_REQUESTS,
 )
 
 # The last two sort one way by code point and the other way by UTF-16 unit.
@@ -95,6 +97,11 @@ def awkward_shop(seed: int = 1) -> dict[str, list[dict]]:
         "dim_product": [draw.product_row() for _ in range(20)],
         "dim_date": [_date_row(jan(day)) for day in range(1, 9)] + [{"year": 1}],
         "run_log": [draw.run_row(number) for number in range(150)],
+        "daily_sales_metrics": [draw.metrics_row() for _ in range(25)] + [{"metric_date": jan(31)}],
+        "erasure_requests": [
+            {"customer_id": key, "requested_at": datetime(2026, 2, 1)}
+            for key in ("cust_00001", "cust_00007", "cust_00007", "nobody", *ODD_TEXT[:6])
+        ],
     }
 
 
@@ -166,6 +173,10 @@ class _Dice(random.Random):
     def product_row(self) -> dict:
         return {"product_id": self.key("prod_", 25), "avg_price": self.cents()}
 
+    def metrics_row(self) -> dict:
+        orders = self.choice((None, 1, 2))
+        return {"metric_date": self.past_day(), "total_orders": orders, "revenue": self.cents()}
+
     def run_row(self, number: int) -> dict:
         start = datetime(2026, 1, self.randint(1, 20), 6)
         return {
