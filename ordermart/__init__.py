@@ -1,10 +1,9 @@
 """An order lake, a star-schema warehouse and their reports, on Apache Spark."""
 
 from ordermart.plans.runs import RunRequest, WarehouseRun
-from ordermart.plans.shortcuts import Shortcuts
 from ordermart.session import build_session
 from ordermart.sources.lake import Lake
 from ordermart.sources.warehouse import Warehouse
 
-__all__ = ["Lake", "RunRequest", "Shortcuts", "Warehouse", "WarehouseRun", "build_session"]
-__version__ = "0.1.0"
+__all__ = ["Lake", "RunRequest", "Warehouse", "WarehouseRun", "build_session"]
+__version__ = "0.2.0"

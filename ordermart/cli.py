@@ -1,6 +1,6 @@
 """The `ordermart` command: one subcommand for each job that a scheduler or an operator starts.
 
-A refused request or a failed quality gate ends with exit status 1.
+A refused request, or a failed quality gate, script or stream, ends with exit status 1.
 """
 
 import argparse
@@ -11,6 +11,7 @@ from datetime import date
 from functools import cached_property
 from pathlib import Path
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.dates import today
@@ -18,8 +19,10 @@ from ordermart.errors import InvalidRequestError, OrderMartError
 from ordermart.operators.orders import valid_orders
 from ordermart.plans import (
     audit,
+    erasure,
     metrics,
     rebuilds,
+    recovery,
     repairs,
     scripts,
     staging,
@@ -28,14 +31,13 @@ from ordermart.plans import (
     uploads,
 )
 from ordermart.plans.runs import DEFAULT_JOB, RunRequest, WarehouseRun
-from ordermart.plans.shortcuts import Shortcuts
 from ordermart.quality.gate import enforce_gate
 from ordermart.registry import QUERIES, STREAMS, TRAININGS
 from ordermart.reports.dashboard import dashboard, publish_dashboard
-from ordermart.schemas import DAILY_SALES_METRICS, FACT_ORDERS, ORDER_UPLOADS
+from ordermart.schemas import DAILY_SALES_METRICS, ERASURE_REQUESTS, FACT_ORDERS, ORDER_UPLOADS
 from ordermart.session import build_session
-from ordermart.sources import synthetic
 from ordermart.sources.lake import Lake, check_schema
+from ordermart.sources.snapshot import SplitSnapshot
 from ordermart.sources.table import new_load_id, read_parquet
 from ordermart.sources.warehouse import Warehouse
 from ordermart.streaming.feed import Feed
@@ -59,20 +61,13 @@ class Commands:
         """Create the warehouse's missing tables."""
         Warehouse.create(self.spark, self.args.root, self.args.drop)
 
-    def generate(self) -> None:
-        """Publish made-up orders for today or a range of days, replacing those days."""
-        volumes = synthetic.even_volumes(self.spark, self._request().days, self.args.orders)
-        self.lake.publish(synthetic.generate_orders(volumes, self.args.seed))
-
     def upload(self) -> None:
         """Make a Parquet file of orders the content of one lake day."""
         uploads.upload_file(self.lake, self.args.file, self.args.date)
 
     def run(self) -> None:
         """Load, transform, check, publish the metrics and log the run. Two dates backfill."""
-        args = self.args
-        shortcuts = Shortcuts(args.new_rows_only, args.same_dates_only, args.changed_dates_only)
-        self._execute(WarehouseRun(self.lake, self.warehouse, self._request(args.job), shortcuts))
+        self._execute(WarehouseRun(self.lake, self.warehouse, self._request(self.args.job)))
 
     def load(self) -> None:
         """Append new lake days to staging. Two dates replace staging by that range instead."""
@@ -111,6 +106,17 @@ class Commands:
         """Restore the star schema's keys: one row per order, customer, product and date."""
         repairs.repair_star(self.warehouse, self._load_id())
 
+    def recover(self) -> None:
+        """Repair, check for today or a given day, publish the metrics and log the run."""
+        self._execute(recovery.RecoveryRun(self.warehouse, self.args.date or today()))
+
+    def erase(self) -> None:
+        """Forget the customers in Parquet with erasure requests, in the lake and the warehouse."""
+        check_schema(self.spark, [self.args.file], ERASURE_REQUESTS.types)
+        requests = read_parquet(self.spark, ERASURE_REQUESTS, self.args.file)
+        erasure.erase_customers(self.lake, self.warehouse, requests)
+        log.warning("the erasure is complete once the folders that `obsolete` lists are removed")
+
     def correct(self) -> None:
         """Merge Parquet with uploaded orders into the fact, updating those that it knows."""
         check_schema(self.spark, [self.args.file], ORDER_UPLOADS.types)
@@ -126,7 +132,8 @@ class Commands:
 
     def compact(self) -> None:
         """Rewrite the fact's days that have been split into small files."""
-        log.info("compacted %d days", len(upkeep.compact_fact(self.warehouse, self._load_id())))
+        days = upkeep.compact_fact(self.warehouse, self.args.target_mb << 20)
+        log.info("compacted %d days", len(days))
 
     def obsolete(self) -> None:
         """List the superseded folders, which may be removed once no job is reading them."""
@@ -135,8 +142,9 @@ class Commands:
 
     def stream(self) -> None:
         """Run a stream over the files that have arrived, or with an interval until stopped."""
-        feed = Feed(self.lake, self.warehouse, self.args.interval, self.args.max_files)
-        STREAMS[self.args.name].start(feed).awaitTermination()
+        args = self.args
+        feed = Feed(self.lake, self.warehouse, args.interval, args.max_files, restart=args.restart)
+        STREAMS[args.name].start(feed).awaitTermination()
 
     def live(self) -> None:
         """Deliver what a stream has stored so far."""
@@ -160,7 +168,8 @@ class Commands:
         options = {name: value for name, value in offered.items() if value is not None}
         if unwanted := options.keys() - inspect.signature(query).parameters.keys():
             raise InvalidRequestError(f"{args.name} takes no {', '.join(sorted(unwanted))}")
-        self._deliver(query(self.spark, args.root, **options))
+        snapshot = SplitSnapshot(args.root, args.lake) if args.lake else args.root
+        self._deliver(query(self.spark, snapshot, **options))
 
     def _execute(self, run: WarehouseRun) -> None:
         result = run.execute()
@@ -212,17 +221,11 @@ def build_parser() -> argparse.ArgumentParser:
 
     init = add(Commands.init)
     init.add_argument("--drop", action="store_true", help="start all seven tables anew")
-    generate = add(Commands.generate, dates)
-    generate.add_argument("--orders", type=int, default=synthetic.ORDERS_PER_DAY, help="per day")
-    generate.add_argument("--seed", type=int, default=0)
     upload = add(Commands.upload)
     upload.add_argument("file")
     upload.add_argument("--date", type=date.fromisoformat, required=True)
     run = add(Commands.run, dates)
     run.add_argument("--job", default=DEFAULT_JOB, help="the run's name in the audit log")
-    run.add_argument("--new-rows-only", action="store_true", help="skip rows staged earlier")
-    run.add_argument("--same-dates-only", action="store_true", help="match ids within their dates")
-    run.add_argument("--changed-dates-only", action="store_true", help="check no other dates")
     add(Commands.load, dates, retry)
     add(Commands.transform, retry)
     add(Commands.check, day)
@@ -231,14 +234,18 @@ def build_parser() -> argparse.ArgumentParser:
     add(Commands.cleanse)
     add(Commands.rebuild)
     add(Commands.repair, retry)
+    add(Commands.recover, day)
+    add(Commands.erase).add_argument("file")
     add(Commands.correct, retry).add_argument("file")
     add(Commands.prune)
-    add(Commands.compact, retry)
+    compact = add(Commands.compact)
+    compact.add_argument("--target-mb", type=int, default=upkeep.TARGET_FILE_BYTES >> 20)
     add(Commands.obsolete)
     stream = add(Commands.stream)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--interval", help="such as '5 minutes'")
     stream.add_argument("--max-files", type=int, help="the most files to a batch")
+    stream.add_argument("--restart", action="store_true", help="begin anew from the whole lake")
     add(Commands.live, delivery).add_argument("name", choices=STREAMS)
     add(Commands.train, cutoff, delivery).add_argument("name", choices=TRAININGS)
     source = add(Commands.sql, delivery).add_mutually_exclusive_group(required=True)
@@ -256,7 +263,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("ordermart").setLevel(logging.INFO)
     try:
         args.command(Commands(build_session(), args))
-    except OrderMartError as error:
+    except (OrderMartError, StreamingQueryException) as error:
         log.error("%s", error)
         return 1
     return 0

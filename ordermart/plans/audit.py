@@ -1,5 +1,6 @@
 """What runs leave behind: the audit log, and the progress that lets a stopped run resume."""
 
+import logging
 from dataclasses import asdict, dataclass
 from datetime import date, datetime
 from enum import IntEnum
@@ -12,6 +13,8 @@ from ordermart.dates import utc_now
 from ordermart.schemas import QUARANTINE_TABLES, RUN_LOG, RUN_PROGRESS, TableSpec
 from ordermart.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 SUCCESS = "success"
 FAILED = "failed"
 
@@ -54,7 +57,12 @@ def unfinished_run(warehouse: Warehouse) -> Progress | None:
 
 
 def log_run(warehouse: Warehouse, progress: Progress, status: str) -> None:
-    """Append a run's audit row, with the present as its end."""
+    """Append a run's audit row, with the present as its end.
+
+    A row count beyond the log's 32 bits is null there. It is logged, and stays in `RUN_PROGRESS`.
+    """
+    if progress.rows_processed >= 2**31:
+        log.warning("run %s processed %d rows", progress.run_id, progress.rows_processed)
     values = {**asdict(progress), "end_time": utc_now(), "status": status}
     warehouse.table(RUN_LOG).append(_one_row(warehouse.spark, RUN_LOG, values), progress.run_id)
 

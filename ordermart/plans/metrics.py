@@ -43,14 +43,3 @@ def restate_metrics(warehouse: Warehouse, days: Collection[date | None]) -> None
     restated = daily_metrics(warehouse.read(FACT_ORDERS).where(on_days("order_date", days)))
     others = warehouse.read(DAILY_SALES_METRICS).where(~on_days("metric_date", days))
     warehouse.table(DAILY_SALES_METRICS).replace(others.unionByName(restated))
-
-
-def unpublished_days(warehouse: Warehouse) -> list[date | None]:
-    """The dates on which the fact has more or fewer rows than the metrics have orders.
-
-    This finds whatever was booked since the last passed gate without reading a column of the fact.
-    """
-    booked = warehouse.read(FACT_ORDERS).groupBy("order_date").count()
-    published = warehouse.read(DAILY_SALES_METRICS).select("metric_date", -F.col("total_orders"))
-    balances = booked.union(published).groupBy("order_date").agg(F.sum("count").alias("balance"))
-    return distinct_days(balances.where(F.col("balance") != 0), "order_date")

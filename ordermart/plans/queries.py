@@ -4,20 +4,24 @@ Every function takes the session and a snapshot folder. The default dates descri
 of the shop's history; pass others to rehearse a different run.
 """
 
+from collections.abc import Iterable
 from contextlib import suppress
 from datetime import date
+from functools import reduce
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.dates import DateRange
-from ordermart.errors import MissingDaysError
+from ordermart.errors import MissingDaysError, ScriptError
 from ordermart.functions.times import on_days
 from ordermart.operators.joins import join_lookups
 from ordermart.operators.orders import valid_orders
 from ordermart.plans import metrics, rebuilds, repairs, scripts, staging, star, upkeep, uploads
-from ordermart.plans.audit import Stage
+from ordermart.plans.audit import FAILED, SUCCESS, Stage
+from ordermart.plans.erasure import erase_customers
+from ordermart.plans.recovery import RecoveryRun
 from ordermart.plans.runs import RunRequest, WarehouseRun
 from ordermart.schemas import (
     BIGINT,
@@ -26,10 +30,14 @@ from ordermart.schemas import (
     DIM_CUSTOMER,
     DIM_DATE,
     DIM_PRODUCT,
+    DIMENSIONS,
+    ERASURE_REQUESTS,
     FACT_ORDERS,
+    GRAND_TOTAL,
     INT,
     LAKE_ORDERS,
     ORDER_UPLOADS,
+    REJECTED_FACT_ROWS,
     RUN_LOG,
     STAGING_ORDERS,
     STAR_TABLES,
@@ -42,18 +50,18 @@ from ordermart.sources.snapshot import (
     copy_lake,
     read_table,
     readable_lake,
-    scratch_lake,
     scratch_warehouse,
 )
-from ordermart.sources.synthetic import generate_orders
 from ordermart.sources.table import LOAD_ID, new_load_id
 from ordermart.sources.warehouse import Warehouse
 
 RUN_DAY = date(2026, 3, 1)
+RECOVERY_DAY = date(2026, 1, 12)
 BACKFILL_DAYS = DateRange(date(2026, 1, 1), date(2026, 1, 5))
 UPLOAD_BACKFILL_DAYS = DateRange(date(2026, 1, 1), date(2026, 1, 10))
 REPLAY_OVERLAP = DateRange(date(2026, 1, 20), date(2026, 1, 31))
 MONTH_END_SCRIPT = Path(__file__).with_name("month_end.sql")
+ROLLBACK_DRILL = Path(__file__).with_name("rollback_drill")
 
 _RUN_TABLES = (STAGING_ORDERS, *STAR_TABLES, RUN_LOG)
 
@@ -133,14 +141,6 @@ def lake_upload_replace(spark: SparkSession, snapshot: str) -> DataFrame:
     return lake.read()
 
 
-def synthetic_orders(spark: SparkSession, snapshot: str, seed: int = 0) -> DataFrame:
-    """A stand-in lake for load tests: made-up orders in the real lake's daily volumes."""
-    days = read_table(spark, snapshot, LAKE_ORDERS).groupBy("partition_date")
-    lake = scratch_lake(spark)
-    lake.publish(generate_orders(days.agg(F.count("*").alias("orders")), seed))
-    return lake.read()
-
-
 def staging_watermark(spark: SparkSession, snapshot: str) -> DataFrame:
     """The date after which the next incremental load begins."""
     return staging.watermark(read_table(spark, snapshot, STAGING_ORDERS))
@@ -287,12 +287,65 @@ def dim_date_repair(spark: SparkSession, snapshot: str) -> DataFrame:
 
 
 def staging_prune(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Staging without the rows that the fact holds already, but with the same watermark."""
-    warehouse = branch_warehouse(spark, snapshot, STAGING_ORDERS, FACT_ORDERS)
+    """Staging without the rows that add nothing to the star schema, but with the same watermark."""
+    warehouse = branch_warehouse(spark, snapshot, STAGING_ORDERS, *STAR_TABLES)
     upkeep.prune_staging(warehouse)
     return warehouse.read(STAGING_ORDERS)
 
 
+def fact_compaction(
+    spark: SparkSession, snapshot: str, target_bytes: int = upkeep.TARGET_FILE_BYTES, loads: int = 2
+) -> DataFrame:
+    """Store the fact in several loads and compact it: each date's rows, revenue and files."""
+    warehouse, orders = scratch_warehouse(spark), read_table(spark, snapshot, FACT_ORDERS)
+    fact = warehouse.table(FACT_ORDERS)
+    for load in range(loads):
+        fact.append(orders.where(F.pmod(F.xxhash64("order_id"), F.lit(loads)) == load), str(load))
+
+    def files_as(name: str) -> DataFrame:
+        return upkeep.data_files(fact).select("order_date", F.lit(1).alias(name))
+
+    before = materialize(files_as("before"))
+    upkeep.compact_fact(warehouse, target_bytes)
+    rows = fact.read().select("order_date", "total_amount", F.lit(1).alias("row"))
+    return _stacked([rows, before, files_as("after")]).groupBy("order_date").agg(
+        F.count("row").alias("row_count"),
+        F.sum("total_amount").alias("revenue"),
+        F.count("before").alias("files_before"),
+        F.count("after").alias("files_after"),
+    )
+
+
+def warehouse_recovery(
+    spark: SparkSession, snapshot: str, run_day: date = RECOVERY_DAY
+) -> DataFrame:
+    """Repair the star schema, check and publish: the stored metrics, with the run's outcome."""
+    warehouse = branch_warehouse(spark, snapshot, *STAR_TABLES, DAILY_SALES_METRICS, RUN_LOG)
+    result = RecoveryRun(warehouse, run_day).execute()
+    quarantined = warehouse.table(REJECTED_FACT_ROWS).rows_of(result.run_id).count()
+    dimension_rows = sum(warehouse.read(spec).count() for spec in DIMENSIONS)
+    return warehouse.read(DAILY_SALES_METRICS).select(
+        "*",
+        F.lit(quarantined).cast(BIGINT).alias("quarantined_rows"),
+        F.lit(dimension_rows).cast(BIGINT).alias("dimension_rows"),
+        F.lit(result.status).alias("status"),
+    )
+
+
+def customer_erasure(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Forget the customers who asked: the rows and revenue of each id that the tables still hold."""
+    specs = (ORDER_UPLOADS, STAGING_ORDERS, FACT_ORDERS, DIM_CUSTOMER)
+    lake, warehouse = copy_lake(spark, snapshot), branch_warehouse(spark, snapshot, *specs)
+    erase_customers(lake, warehouse, read_table(spark, snapshot, ERASURE_REQUESTS))
+    tables = {LAKE_ORDERS.name: lake.read(), **{spec.name: warehouse.read(spec) for spec in specs}}
+    named = (
+        rows.select("customer_id", *{"total_amount"} & {*rows.columns}, F.lit(name).alias("table_name"))
+        for name, rows in tables.items()
+    )
+    customers = _stacked(named).groupBy("table_name", "customer_id")
+    return customers.agg(F.count("*").alias("row_count"), F.sum("total_amount").alias("revenue"))
+
+
 def daily_metrics_refresh(spark: SparkSession, snapshot: str) -> DataFrame:
     """The metrics table after a full refresh from the fact."""
     fact = read_table(spark, snapshot, FACT_ORDERS)
@@ -317,6 +370,40 @@ def sql_script_run(
     return scripts.run_sql_file(branch_warehouse(spark, snapshot, *_RUN_TABLES), script, fetch=True)
 
 
+def sql_script_transaction(
+    spark: SparkSession, snapshot: str, folder: Path = ROLLBACK_DRILL
+) -> DataFrame:
+    """Run a folder's scripts in turn, each all or nothing: three tables as stored after each.
+
+    By default these are a drill of three scripts that fail midway, and one that succeeds.
+    """
+    specs = (FACT_ORDERS, DIM_CUSTOMER, DAILY_SALES_METRICS)
+    amounts = (F.col("total_amount"), F.lit(None).cast(GRAND_TOTAL), F.col("revenue"))
+    warehouse, reports = branch_warehouse(spark, snapshot, *specs), []
+    for script_no, script in enumerate(sorted(folder.glob("*.sql")), start=1):
+        try:
+            scripts.run_sql_file(warehouse, script)
+            status = SUCCESS
+        except ScriptError:
+            status = FAILED
+        summaries = (
+            warehouse.read(spec).agg(
+                F.lit(script_no).alias("script_no"),
+                F.lit(spec.name).alias("table_name"),
+                F.lit(status).alias("status"),
+                F.count("*").alias("row_count"),
+                F.sum(amount).cast(GRAND_TOTAL).alias("revenue"),
+            )
+            for spec, amount in zip(specs, amounts)
+        )
+        reports.append(materialize(_stacked(summaries)))
+    return _stacked(reports)
+
+
+def _stacked(tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+
+
 def _staged_orders(spark: SparkSession, snapshot: str) -> DataFrame:
     return valid_orders(read_table(spark, snapshot, STAGING_ORDERS))
 

@@ -11,7 +11,7 @@ from ordermart.operators.dedup import deduplicate, first_per_key
 from ordermart.operators.dimensions import customer_attributes, product_prices
 from ordermart.operators.joins import join_lookup
 from ordermart.operators.orders import having, rejected_orders, valid_orders
-from ordermart.plans.star import append_dimension
+from ordermart.plans.star import append_dimension, new_dates
 from ordermart.schemas import (
     DIM_CUSTOMER,
     DIM_DATE,
@@ -152,5 +152,11 @@ def repair_star(warehouse: Warehouse, load_id: str) -> None:
         warehouse.spark,
         lambda: repair_customers(warehouse, fact),
         lambda: repair_products(warehouse, fact),
-        lambda: repair_dates(warehouse, fact, load_id),
+        lambda: _rekey_dates(warehouse, fact),
     )
+
+
+def _rekey_dates(warehouse: Warehouse, fact: DataFrame) -> None:
+    """Leave one calendar row for each date that the calendar or the fact has."""
+    known = first_per_key(warehouse.read(DIM_DATE), "date_key", DIM_DATE.columns[1:])
+    warehouse.table(DIM_DATE).replace(known.unionByName(new_dates(fact, known)))

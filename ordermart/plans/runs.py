@@ -9,10 +9,8 @@ from pyspark.sql import DataFrame
 
 from ordermart.dates import DateRange, today, utc_now
 from ordermart.errors import InvalidRequestError, MissingDaysError, OrderMartError, QualityGateError
-from ordermart.functions.times import on_days
 from ordermart.plans import audit, metrics, star
 from ordermart.plans.audit import Progress, Stage
-from ordermart.plans.shortcuts import NO_SHORTCUTS, Shortcuts
 from ordermart.plans.staging import load_backfill, load_incremental
 from ordermart.quality.gate import enforce_gate
 from ordermart.schemas import FACT_ORDERS
@@ -73,17 +71,10 @@ class WarehouseRun:
     it over, skips the stages it completed and repeats the one it was in without doubling rows.
     """
 
-    def __init__(
-        self,
-        lake: Lake,
-        warehouse: Warehouse,
-        request: RunRequest,
-        shortcuts: Shortcuts = NO_SHORTCUTS,
-    ):
+    def __init__(self, lake: Lake, warehouse: Warehouse, request: RunRequest):
         self.lake = lake
         self.warehouse = warehouse
         self.request = request
-        self.shortcuts = shortcuts
 
     def execute(self, stop_after: Stage | None = None) -> RunResult:
         """Run to the end, or stop once a stage is stored.
@@ -95,10 +86,10 @@ class WarehouseRun:
         self.progress = self._resume_or_begin()
         try:
             with scratch_scope(self.warehouse.spark):
-                self._store_stages(through=stop_after or Stage.FACT)
-            if stop_after:
-                return RunResult(self.run_id, STOPPED, self.progress.rows_processed)
-            self._publish()
+                repeats = self.store_stages(through=stop_after or Stage.FACT)
+                if stop_after:
+                    return RunResult(self.run_id, STOPPED, self.progress.rows_processed)
+                self._publish(repeats)
         except (MissingDaysError, QualityGateError) as failure:
             return self._finish(audit.FAILED, failure)
         except Exception:
@@ -121,48 +112,46 @@ class WarehouseRun:
         """The day for which the gate expects fact rows."""
         return self.request.run_day
 
-    def _resume_or_begin(self) -> Progress:
-        request = self.request
-        last = audit.unfinished_run(self.warehouse)
-        if last and RunRequest(last.run_day, last.backfill_from, last.dag_name) == request:
-            log.info("resuming run %s after stage %s", last.run_id, Stage(last.stage).name)
-            return last
-        progress = Progress(
-            new_load_id(), request.job, request.run_day, request.backfill_from, utc_now()
-        )
-        audit.record_progress(self.warehouse, progress)
-        return progress
+    def store_stages(self, through: Stage) -> DataFrame | None:
+        """Store the stages that are due. Returns the fact's repeated ids if it came to count them."""
 
-    def _store_stages(self, through: Stage) -> None:
         def is_due(stage: Stage) -> bool:
             return self.progress.stage < stage <= through
 
         if is_due(Stage.STAGING):
-            self._reach(Stage.STAGING, rows_processed=self.load_staging())
+            self.reach(Stage.STAGING, rows_processed=self.load_staging())
         if not (is_due(Stage.DIMENSIONS) or is_due(Stage.FACT)):
-            return
-        orders = star.accept_staging(self.warehouse, self.run_id, self.shortcuts)
+            return None
+        orders, repeats = star.accept_staging(self.warehouse, self.run_id), None
         if is_due(Stage.DIMENSIONS):
             star.append_dimensions(self.warehouse, orders, self.run_id)
-            self._reach(Stage.DIMENSIONS)
+            self.reach(Stage.DIMENSIONS)
         if is_due(Stage.FACT):
-            star.append_fact(self.warehouse, orders, self.run_id, self.shortcuts)
-            self._reach(Stage.FACT)
+            repeats = star.append_fact_and_find_repeats(self.warehouse, orders, self.run_id)
+            self.reach(Stage.FACT)
+        return repeats
 
-    def _reach(self, stage: Stage, **figures: int) -> None:
+    def reach(self, stage: Stage, **figures: int) -> None:
+        """Record that a stage is stored."""
         self.progress = replace(self.progress, stage=stage, **figures)
         audit.record_progress(self.warehouse, self.progress)
 
-    def _publish(self) -> None:
+    def _resume_or_begin(self) -> Progress:
+        request = self.request
+        last = audit.unfinished_run(self.warehouse)
+        if last and RunRequest(last.run_day, last.backfill_from, last.dag_name) == request:
+            log.info("resuming run %s after stage %s", last.run_id, Stage(last.stage).name)
+            return last
+        progress = Progress(
+            new_load_id(), request.job, request.run_day, request.backfill_from, utc_now()
+        )
+        audit.record_progress(self.warehouse, progress)
+        return progress
+
+    def _publish(self, repeats: DataFrame | None) -> None:
         fact = self.warehouse.read(FACT_ORDERS)
-        run_day = self.gate_day(fact)
-        if self.shortcuts.changed_dates_only:
-            days = {run_day, *metrics.unpublished_days(self.warehouse)}
-            enforce_gate(fact.where(on_days("order_date", days)), run_day)
-            metrics.restate_metrics(self.warehouse, days)
-        else:
-            enforce_gate(fact, run_day)
-            metrics.refresh_metrics(self.warehouse, fact)
+        enforce_gate(fact, self.gate_day(fact), repeats)
+        metrics.refresh_metrics(self.warehouse, fact)
 
     def _finish(self, status: str, failure: OrderMartError | None = None) -> RunResult:
         audit.log_run(self.warehouse, self.progress, status)

@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ordermart.dates import DateRange
@@ -44,8 +44,7 @@ def load_incremental(lake: Lake, warehouse: Warehouse, load_id: str) -> LoadRepo
     if not days:
         log.info("staging is up to date at %s", latest)
         return LoadReport((), 0)
-    stage_orders(warehouse, lake.read(days), load_id)
-    return _report(warehouse, days, load_id)
+    return _report(days, stage_orders(warehouse, lake.read(days), load_id))
 
 
 def load_backfill(lake: Lake, warehouse: Warehouse, days: DateRange, load_id: str) -> LoadReport:
@@ -56,23 +55,27 @@ def load_backfill(lake: Lake, warehouse: Warehouse, days: DateRange, load_id: st
     missing = [day for day in days.days() if not lake.holds(day)]
     if missing:
         raise MissingDaysError(f"the lake has no orders for {', '.join(map(str, missing))}")
-    stage_orders(warehouse, lake.read(days.days()), load_id, replace=True)
-    return _report(warehouse, days.days(), load_id)
+    rows = stage_orders(warehouse, lake.read(days.days()), load_id, replace=True)
+    return _report(days.days(), rows)
 
 
-def stage_orders(warehouse: Warehouse, raw: DataFrame, load_id: str, replace: bool = False) -> None:
-    """Put the lake rows that fit into staging, repeats included, and quarantine the others."""
-    staging = warehouse.table(STAGING_ORDERS)
+def stage_orders(warehouse: Warehouse, raw: DataFrame, load_id: str, replace: bool = False) -> int:
+    """Put the lake rows that fit into staging, repeats included, and quarantine the others.
+
+    Returns the number of rows that the load has in staging, counted while they are written.
+    """
+    staging, counted = warehouse.table(STAGING_ORDERS), Observation()
+    fitting = loadable_orders(raw).observe(counted, F.count("*").alias("rows"))
     write = staging.replace if replace else staging.append
     misfits = rejected_orders(raw, why_not_loadable())
     run_together(
         warehouse.spark,
-        lambda: write(loadable_orders(raw), load_id),
+        lambda: write(fitting, load_id),
         lambda: warehouse.quarantine(REJECTED_LAKE_ROWS, misfits, load_id),
     )
+    return counted.get.get("rows", 0)
 
 
-def _report(warehouse: Warehouse, days: list[date], load_id: str) -> LoadReport:
-    rows = warehouse.table(STAGING_ORDERS).rows_of(load_id).count()
+def _report(days: list[date], rows: int) -> LoadReport:
     log.info("loaded %d rows from %d days, %s to %s", rows, len(days), days[0], days[-1])
     return LoadReport(tuple(days), rows)

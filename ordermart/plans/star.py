@@ -10,13 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.money import mean_to_cents
-from ordermart.functions.times import calendar_attributes, on_days
+from ordermart.functions.times import calendar_attributes
 from ordermart.functions.validation import why_not_valid
-from ordermart.operators.calendar import distinct_days
 from ordermart.operators.dedup import first_per_key
 from ordermart.operators.joins import common_keys, join_lookup
 from ordermart.operators.orders import having, rejected_orders, valid_orders
-from ordermart.plans.shortcuts import NO_SHORTCUTS, Shortcuts
 from ordermart.schemas import (
     DATE,
     DIM_CUSTOMER,
@@ -90,12 +88,9 @@ _NEW_ROWS = {
 }
 
 
-def accept_staging(
-    warehouse: Warehouse, load_id: str, shortcuts: Shortcuts = NO_SHORTCUTS
-) -> DataFrame:
+def accept_staging(warehouse: Warehouse, load_id: str) -> DataFrame:
     """Validate staging once: quarantine what the fact cannot take and return the rest."""
-    staging = warehouse.table(STAGING_ORDERS)
-    staged = staging.rows_of(load_id) if shortcuts.new_rows_only else staging.read()
+    staged = warehouse.read(STAGING_ORDERS)
     misfits = rejected_orders(staged, why_not_valid())
     orders, _ = run_together(
         warehouse.spark,
@@ -119,25 +114,35 @@ def append_dimensions(warehouse: Warehouse, orders: DataFrame, load_id: str) ->
     run_together(warehouse.spark, *appends)
 
 
-def append_fact(
-    warehouse: Warehouse, orders: DataFrame, load_id: str, shortcuts: Shortcuts = NO_SHORTCUTS
-) -> None:
+def append_fact(warehouse: Warehouse, orders: DataFrame, load_id: str) -> None:
     """Add to the fact the valid `orders` that it does not hold yet."""
     fact = warehouse.table(FACT_ORDERS)
-    booked = fact.rows_without(load_id)
-    if shortcuts.same_dates_only:
-        booked = booked.where(on_days("order_date", distinct_days(orders, "order_date")))
-    fact.append(new_orders(orders, booked), load_id)
+    fact.append(new_orders(orders, fact.rows_without(load_id)), load_id)
 
 
-def transform_staging(
-    warehouse: Warehouse, load_id: str, shortcuts: Shortcuts = NO_SHORTCUTS
-) -> None:
+def append_fact_and_find_repeats(warehouse: Warehouse, orders: DataFrame, load_id: str) -> DataFrame:
+    """`append_fact`, and then the fact's repeated ids with their `occurrences`, for the gate.
+
+    Both need all ids grouped, so one shuffle keeps those that are repeated or are being sent again.
+    Any other id can repeat only among the rows that this load stores, which are read back.
+    """
+    fact = warehouse.table(FACT_ORDERS)
+    ids = fact.rows_without(load_id).select("order_id", F.lit(1).alias("occurrences"))
+    counted = ids.union(orders.select("order_id", F.lit(0))).groupBy("order_id")
+    occurrences = F.sum("occurrences").alias("occurrences")
+    counted = counted.agg(occurrences, F.count("*").alias("rows"))
+    notable = materialize(counted.where("occurrences > 0 AND rows > 1").drop("rows"))
+    fact.append(join_lookup(orders, notable, "order_id", how="anti"), load_id)
+    stored = notable.union(fact.rows_of(load_id).select("order_id", F.lit(1)))
+    return stored.groupBy("order_id").agg(occurrences).where("occurrences > 1")
+
+
+def transform_staging(warehouse: Warehouse, load_id: str) -> None:
     """Move staging into the dimensions and then the fact, so that no fact row lacks its keys."""
     with scratch_scope(warehouse.spark):
-        orders = accept_staging(warehouse, load_id, shortcuts)
+        orders = accept_staging(warehouse, load_id)
         append_dimensions(warehouse, orders, load_id)
-        append_fact(warehouse, orders, load_id, shortcuts)
+        append_fact(warehouse, orders, load_id)
 
 
 def _unknown(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:

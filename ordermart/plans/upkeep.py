@@ -1,54 +1,71 @@
 """Keeping runs fast as history grows. Neither job changes what a report or a later run books."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.times import date_literal, on_days, parse_date, parse_time
-from ordermart.operators.calendar import distinct_days
-from ordermart.operators.joins import common_keys, join_lookup
+from ordermart.operators.joins import common_keys, join_lookups, shuffle_width
 from ordermart.plans.staging import watermark
-from ordermart.schemas import DATE, FACT_ORDERS, STAGING_ORDERS
+from ordermart.schemas import DATE, FACT_ORDERS, INT, STAGING_ORDERS, STAR_TABLES
 from ordermart.sources.scratch import materialize, scratch_scope
-from ordermart.sources.table import Table
+from ordermart.sources.table import Table, new_load_id
 from ordermart.sources.warehouse import Warehouse
 
-SMALL_FILE_BYTES = 4 << 20
+TARGET_FILE_BYTES = 128 << 20
+
+_LOAD_PREFIX = "compaction-"
 
 
 def prune_staging(warehouse: Warehouse) -> None:
-    """Drop the staged rows whose order id the fact holds, which every transform would read again.
+    """Drop the staged rows that have nothing left to add, which every transform would read again.
 
+    A row goes if the fact holds its order id, and the dimensions its customer, product and date.
     Rows of the watermark's own date stay, so the next load still begins where it would have.
     """
     staging = warehouse.table(STAGING_ORDERS)
-    staged = staging.read_with_load_id()
+    order_date = parse_time(F.col("order_timestamp")).cast(DATE)
+    staged = staging.read_with_load_id().withColumn("date_key", order_date)
     latest = date_literal(watermark(staged).first().watermark)
-    sets_watermark = parse_time(F.col("order_timestamp")).cast(DATE) == latest
+    is_needed, known = F.isnull("order_id") | (F.col("date_key") == latest), {}
     with scratch_scope(warehouse.spark):
-        booked = materialize(common_keys(warehouse.read(FACT_ORDERS), staged, "order_id"))
-        marked = join_lookup(staged, booked.withColumn("booked", F.lit(True)), "order_id")
-        staging.replace(marked.where(F.isnull("booked") | sets_watermark))
+        for spec in STAR_TABLES:
+            (key,) = spec.key
+            held = materialize(common_keys(warehouse.read(spec), staged, key))
+            known[key] = held.withColumn(spec.name, F.lit(True))
+            is_needed |= F.isnotnull(key) & F.isnull(spec.name)
+        staging.replace(join_lookups(staged, **known).where(is_needed))
 
 
-def compact_fact(
-    warehouse: Warehouse, load_id: str, small_bytes: int = SMALL_FILE_BYTES
-) -> list[date | None]:
-    """Rewrite the days that late orders have split into small files, and return those days.
+def compact_fact(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTES) -> list[date | None]:
+    """Rewrite the days that have more files than their bytes need at `target_bytes` a file.
 
-    A day qualifies if it has several files with a mean size under `small_bytes`. Rows keep their
-    load ids. After a stop, call this again with the same `load_id` to finish the rewrite.
+    Returns those days. Rows keep their load ids. After a stop, calling this again finishes the job.
     """
     fact = warehouse.table(FACT_ORDERS)
-    is_split = (F.count("*") > 1) & (F.avg("length") < small_bytes)
-    sizes = _data_files(fact).groupBy("order_date").agg(is_split.alias("is_split"))
-    days = distinct_days(sizes.where("is_split"), "order_date")
-    fact.replace_days(fact.read_with_load_id().where(on_days("order_date", days)), days, load_id)
-    return days
+    fact.finish_swaps(_LOAD_PREFIX)
+    needed = F.ceil(F.sum("length") / target_bytes).alias("needed")
+    sizes = data_files(fact).groupBy("order_date").agg(needed, F.count("*").alias("files"))
+    split = dict(sizes.where("files > needed").drop("files").collect())
+    if split:
+        rows = fact.read_with_load_id().where(on_days("order_date", split))
+        fact.replace_days(rows, split, _LOAD_PREFIX + new_load_id(), partial(_into_files, split))
+    return list(split)
+
+
+def _into_files(files_of_day: dict[date | None, int], rows: DataFrame) -> DataFrame:
+    """Deal each day's rows to as many tasks as it is to have files."""
+    days = [str(day or "") for day in files_of_day]
+    day = F.coalesce(F.col("order_date").cast("string"), F.lit(""))
+    count = F.map_from_arrays(F.lit(days), F.lit(list(files_of_day.values())))[day]
+    width = max(shuffle_width(rows.sparkSession), *files_of_day.values())
+    share = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), count)
+    return rows.repartitionById(width, F.pmod(F.hash(day) + share, F.lit(width)).cast(INT))
 
 
-def _data_files(fact: Table) -> DataFrame:
+def data_files(fact: Table) -> DataFrame:
     """The `order_date` and `length` of each file, from the listing alone."""
     listing = fact.spark.read.format("binaryFile").load(fact.folder(), recursiveFileLookup=True)
     day = parse_date(F.regexp_extract("path", "=([^/=]*)/[^/]*$", 1))

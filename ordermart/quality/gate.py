@@ -3,7 +3,7 @@
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ordermart.dates import today
@@ -11,6 +11,8 @@ from ordermart.errors import QualityGateError
 from ordermart.functions.aggregates import sum_or_zero
 from ordermart.functions.times import date_literal
 from ordermart.operators.dedup import repeated_keys
+from ordermart.schemas import BIGINT
+from ordermart.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -32,58 +34,75 @@ def gate_report(fact: DataFrame, run_day: date | None = None) -> DataFrame:
 
     `stops_run` marks the first failed check of severity 'error'.
     """
-    per_id = fact.groupBy("order_id").agg(
-        F.count("*").alias("rows"),
-        F.count_if(F.col("order_date") == date_literal(run_day or today())).alias("on_run_day"),
-        F.count_if(F.col("total_amount") <= 0).alias("non_positive"),
-    )
+    per_id = fact.groupBy("order_id").agg(F.count("*").alias("rows"), *_row_counts(run_day))
     observed = per_id.agg(
         sum_or_zero(F.when(F.isnull("order_id"), F.col("rows"))).alias("null_order_ids"),
         F.count_if(F.col("rows") > 1).alias("duplicate_order_ids"),
-        sum_or_zero("on_run_day").alias("rows_loaded"),
-        sum_or_zero("non_positive").alias("non_positive_amounts"),
+        sum_or_zero("rows_loaded").alias("rows_loaded"),
+        sum_or_zero("non_positive_amounts").alias("non_positive_amounts"),
     )
-    verdicts = []
-    stopped = F.lit(False)
-    for check_order, (name, severity, wants_rows) in enumerate(CHECKS, start=1):
-        passed = (F.col(name) > 0) == wants_rows
-        fatal = ~passed & (severity == ERROR)
-        verdicts.append(
-            F.struct(
-                F.lit(check_order).alias("check_order"),
-                F.lit(name).alias("check_name"),
-                F.lit(severity).alias("severity"),
-                F.col(name).alias("observed"),
-                passed.alias("passed"),
-                (fatal & ~stopped).alias("stops_run"),
-            )
-        )
-        stopped |= fatal
-    return observed.select(F.inline(F.array(*verdicts)))
+    return _verdicts(observed)
 
 
-def enforce_gate(fact: DataFrame, run_day: date | None = None) -> list[Row]:
+def enforce_gate(
+    fact: DataFrame, run_day: date | None = None, repeats: DataFrame | None = None
+) -> list[Row]:
     """Log every failed check and raise `QualityGateError` for the one that stops the run.
 
-    Returns the four verdicts if the run may go on.
+    Returns the four verdicts if the run may go on. The fact's ids are shuffled once, or not at all
+    if the caller has their `repeats` already, as `duplicate_order_ids` would give them.
     """
-    verdicts = gate_report(fact, run_day).collect()
+    if repeats is None:
+        repeats = repeated_keys(fact, "order_id", "occurrences")
+    with scratch_scope(fact.sparkSession):
+        repeats = materialize(repeats)
+        worst = _worst_first(repeats).take(_IDS_IN_MESSAGE)
+        repeated = repeats.count() if len(worst) == _IDS_IN_MESSAGE else len(worst)
+    observed = fact.agg(F.count_if(F.isnull("order_id")).alias("null_order_ids"), *_row_counts(run_day))
+    observed = observed.withColumn("duplicate_order_ids", F.lit(repeated).cast(BIGINT))
+    verdicts = _verdicts(observed).collect()
     for check in verdicts:
         level = logging.INFO if check.passed else logging.WARNING
         log.log(level, "%s (%s) observed %d", check.check_name, check.severity, check.observed)
     for check in verdicts:
         if check.stops_run:
-            detail = _worst_duplicates(fact) if check.check_name == "duplicate_order_ids" else ""
+            examples = ", ".join(f"{row.order_id!r} x{row.occurrences}" for row in worst)
+            detail = f", such as {examples}" if check.check_name == "duplicate_order_ids" else ""
             raise QualityGateError(check.check_name, check.observed, detail)
     return verdicts
 
 
 def duplicate_order_ids(fact: DataFrame) -> DataFrame:
     """Every order id on more than one row, most frequent first. Null ids count as one id."""
-    repeated = repeated_keys(fact, "order_id", "occurrences")
-    return repeated.orderBy(F.desc("occurrences"), F.asc_nulls_last("order_id"))
+    return _worst_first(repeated_keys(fact, "order_id", "occurrences"))
+
+
+def _worst_first(repeats: DataFrame) -> DataFrame:
+    return repeats.orderBy(F.desc("occurrences"), F.asc_nulls_last("order_id"))
 
 
-def _worst_duplicates(fact: DataFrame) -> str:
-    worst = duplicate_order_ids(fact).take(_IDS_IN_MESSAGE)
-    return ", such as " + ", ".join(f"{row.order_id!r} x{row.occurrences}" for row in worst)
+def _row_counts(run_day: date | None) -> list[Column]:
+    return [
+        F.count_if(F.col("order_date") == date_literal(run_day or today())).alias("rows_loaded"),
+        F.count_if(F.col("total_amount") <= 0).alias("non_positive_amounts"),
+    ]
+
+
+def _verdicts(observed: DataFrame) -> DataFrame:
+    verdicts = []
+    stopped = F.lit(False)
+    for check_order, (name, severity, wants_rows) in enumerate(CHECKS, start=1):
+        passed = (F.col(name) > 0) == wants_rows
+        fatal = ~passed & (severity == ERROR)
+        verdicts.append(
+            F.struct(
+                F.lit(check_order).alias("check_order"),
+                F.lit(name).alias("check_name"),
+                F.lit(severity).alias("severity"),
+                F.col(name).alias("observed"),
+                passed.alias("passed"),
+                (fatal & ~stopped).alias("stops_run"),
+            )
+        )
+        stopped |= fatal
+    return observed.select(F.inline(F.array(*verdicts)))

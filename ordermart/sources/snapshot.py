@@ -6,6 +6,8 @@ inherits the snapshot's rows and stores only what the job writes. So a run can b
 fact of any size without copying it or putting it at risk.
 """
 
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,17 @@ from ordermart.sources.table import Table, read_parquet
 from ordermart.sources.warehouse import Warehouse
 
 
+class SplitSnapshot(str):
+    """The root of a live warehouse whose lake lies under another root."""
+
+    lake_root: str
+
+    def __new__(cls, root: str, lake_root: str) -> Self:
+        snapshot = super().__new__(cls, root)
+        snapshot.lake_root = lake_root
+        return snapshot
+
+
 def table_paths(spark: SparkSession, snapshot: str, spec: TableSpec) -> list[str]:
     """Where a snapshot keeps the rows of a table."""
     lake = spec == LAKE_ORDERS and live_lake(spark, snapshot)
@@ -66,6 +79,8 @@ def copy_lake(spark: SparkSession, snapshot: str, days: DateRange | None = None)
 
 def live_lake(spark: SparkSession, snapshot: str) -> Lake | None:
     """The snapshot's day folders, if that is how it keeps its orders."""
+    if isinstance(snapshot, SplitSnapshot):
+        return Lake(spark, snapshot.lake_root)
     lake = Lake(spark, snapshot)
     is_export = files.exists(spark, f"{snapshot}/{LAKE_ORDERS.name}.parquet")
     return lake if not is_export and lake.exists() else None

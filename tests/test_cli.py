@@ -9,13 +9,16 @@ from ordermart.cli import main
 from ordermart.schemas import (
     DAILY_SALES_METRICS,
     DIM_DATE,
+    ERASURE_REQUESTS,
     FACT_ORDERS,
     ORDER_UPLOADS,
     RUN_LOG,
     STAGING_ORDERS,
 )
+from ordermart.sources.lake import Lake
 from ordermart.sources.warehouse import Warehouse
-from tests.rows import jan, order, table, values, write_orders
+from ordermart.streaming.totals import current_daily_metrics
+from tests.rows import deliver, jan, order, table, values, write_orders
 
 TWO_DAYS = "--start 2026-01-01 --end 2026-01-02"
 
@@ -34,8 +37,14 @@ def run(shop: Warehouse, *commands: str) -> None:
         assert status(shop, command) == 0, command
 
 
-def test_a_new_shop_is_generated_loaded_and_reported(spark, shop, tmp_path, capsys):
-    run(shop, "init", f"generate {TWO_DAYS} --orders 50", f"run {TWO_DAYS}", "dashboard")
+def deliver_two_days(spark, root: str, count: int) -> None:
+    numbers = [(day, number) for day in (1, 2) for number in range(count)]
+    deliver(Lake(spark, root), *(order(f"{day}-{n}", day, product_id=f"p{n}") for day, n in numbers))
+
+
+def test_a_new_shop_is_loaded_and_reported(spark, shop, tmp_path, capsys):
+    deliver_two_days(spark, shop.root, 50)
+    run(shop, "init", f"run {TWO_DAYS}", "dashboard")
     metrics = shop.read(DAILY_SALES_METRICS)
     assert values(metrics, "metric_date", "total_orders") == [(jan(1), 50), (jan(2), 50)]
     assert values(shop.read(RUN_LOG), "rows_processed", "status") == [(100, "success")]
@@ -81,11 +90,28 @@ def test_a_correction_moves_an_order_and_brings_its_date(spark, shop, tmp_path):
     assert values(shop.read(DIM_DATE), "date_key") == [jan(5), jan(6)]
 
 
-def test_a_stream_is_run_and_read(shop, capsys):
-    run(shop, "init", f"generate {TWO_DAYS} --orders 77", "stream daily_metrics")
-    run(shop, "live daily_metrics")
+def test_a_stream_is_run_and_read_and_restarted_after_an_upload(spark, shop, tmp_path, capsys):
+    deliver_two_days(spark, shop.root, 77)
+    run(shop, "init", "stream daily_metrics", "live daily_metrics")
     assert capsys.readouterr().out.count("|77 ") == 2
 
+    file = write_orders(tmp_path / "day.parquet", [order("corrected", 2)])
+    run(shop, f"upload {file} --date 2026-01-02")
+    assert status(shop, "stream daily_metrics") == 1
+    run(shop, "stream daily_metrics --restart")
+    assert values(current_daily_metrics(shop), "total_orders") == [1, 77]
+
+
+def test_queries_and_erasure_find_a_lake_that_lies_elsewhere(spark, shop, tmp_path):
+    elsewhere = str(tmp_path / "elsewhere")
+    deliver_two_days(spark, elsewhere, 3)
+    run(shop, "init", f"--lake {elsewhere} query lake_load_plan --output {tmp_path}/plan")
+    assert values(spark.read.parquet(f"{tmp_path}/plan"), "state") == ["pending"] * 2
+
+    table(spark, ERASURE_REQUESTS, [order(None)]).write.parquet(f"{tmp_path}/requests")
+    run(shop, f"--lake {elsewhere} erase {tmp_path}/requests")
+    assert values(Lake(spark, elsewhere).read(), "customer_id") == [None] * 6
+
 
 @pytest.mark.parametrize(
     "command",
@@ -94,6 +120,8 @@ def test_a_stream_is_run_and_read(shop, capsys):
         "load --start 2026-01-02 --end 2026-01-01",
         f"load {TWO_DAYS}",
         "query repeat_customers --count 3",
+        "sql 'SELECT assert_true(false)'",
+        "recover --date 2026-01-01",
     ],
 )
 def test_a_refused_request_ends_with_status_one(shop, command):

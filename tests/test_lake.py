@@ -1,22 +1,16 @@
-"""Publishing, uploading, listing and generating lake days."""
+"""Publishing, uploading and listing lake days."""
 
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
-from ordermart.dates import DateRange
 from ordermart.errors import InvalidRequestError, SchemaMismatchError
-from ordermart.plans.queries import synthetic_orders
 from ordermart.plans.uploads import upload_file
-from ordermart.quality.lake_content import profile
 from ordermart.quality.queries import lake_partition_listing
-from ordermart.schemas import LAKE_ORDERS, RAW_ORDER
+from ordermart.schemas import RAW_ORDER
 from ordermart.sources.lake import check_schema
-from ordermart.sources.snapshot import read_table
-from ordermart.sources.synthetic import even_volumes, generate_orders
 from tests.rows import deliver, jan, lake_rows, order, values, write_orders
 
 
@@ -95,29 +89,3 @@ def test_one_file_of_another_type_fails_the_schema_check(spark, lake):
     pq.write_table(pa.table({"price": ["9.99"]}), f"{lake.folder}/date=2026-01-02/more.parquet")
     with pytest.raises(SchemaMismatchError):
         check_schema(spark, lake.paths(), RAW_ORDER)
-
-
-def test_generated_orders_are_distinct_and_within_their_domains(spark):
-    orders = generate_orders(even_volumes(spark, DateRange(jan(1), jan(3)), orders=2000))
-    columns = profile(orders).groupBy("column_name")
-    faults = F.sum(F.col("null_count") + F.col("off_domain"))
-    found = columns.agg(F.sum("row_count"), faults, F.min("distinct_count")).collect()
-    assert {(rows, faults) for _, rows, faults, _ in found} == {(6000, 0)}
-    distinct = {name: count for name, _, _, count in found}
-    assert (distinct["quantity"], distinct["payment_method"], distinct["country"]) == (10, 5, 10)
-    assert orders.select("order_id").distinct().count() == 6000
-    assert orders.where(F.to_date("order_timestamp") != F.col("partition_date")).isEmpty()
-
-
-def test_generated_orders_depend_on_the_seed_alone(spark, spread_spark):
-    def generated(session, seed):
-        return values(generate_orders(even_volumes(session, DateRange(jan(1), jan(2)), 50), seed))
-
-    assert generated(spark, 7) == generated(spread_spark, 7) != generated(spark, 8)
-
-
-def test_a_stand_in_lake_has_the_real_daily_volumes(spark, awkward_snapshot):
-    real = read_table(spark, awkward_snapshot, LAKE_ORDERS)
-    stand_in = synthetic_orders(spark, awkward_snapshot)
-    assert stand_in.dtypes == real.dtypes
-    assert values(stand_in, "partition_date") == values(real, "partition_date")

@@ -7,7 +7,6 @@ import pytest
 from ordermart.dates import DateRange
 from ordermart.errors import InvalidRequestError, MissingDaysError
 from ordermart.plans.metrics import daily_metrics, merge_metrics, refresh_metrics
-from ordermart.plans.shortcuts import NO_SHORTCUTS, Shortcuts
 from ordermart.plans.staging import LoadReport, load_backfill, load_incremental, stage_orders
 from ordermart.plans.star import transform_staging
 from ordermart.schemas import (
@@ -27,9 +26,9 @@ def staged_ids(warehouse) -> list:
     return values(warehouse.read(STAGING_ORDERS), "order_id")
 
 
-def load_and_transform(warehouse, load_id, *rows, shortcuts=NO_SHORTCUTS):
+def load_and_transform(warehouse, load_id, *rows):
     stage_orders(warehouse, lake_rows(warehouse.spark, *rows), load_id)
-    transform_staging(warehouse, load_id, shortcuts)
+    transform_staging(warehouse, load_id)
 
 
 def test_incremental_load_takes_only_days_after_the_watermark(lake, warehouse):
@@ -93,13 +92,6 @@ def test_fact_takes_new_ids_with_their_repeats_and_null_ids_every_time(warehouse
     ]
 
 
-def test_shortcuts_skip_old_staging_rows_and_other_dates(warehouse):
-    load_and_transform(warehouse, "first", order(None, 1), order("moved", 1), order("kept", 2))
-    both = Shortcuts(new_rows_only=True, same_dates_only=True)
-    load_and_transform(warehouse, "second", order("moved", 2), order("kept", 2), shortcuts=both)
-    assert values(warehouse.table(FACT_ORDERS).rows_of("second"), "order_id") == ["moved"]
-
-
 def test_merged_metrics_equal_a_full_refresh(spark, warehouse):
     fact = warehouse.table(FACT_ORDERS)
     fact.append(fact_rows(spark, booked("a", 1), booked("b", 2), booked("c", None)), "old")

@@ -1,15 +1,46 @@
 """What the core reports read, how they shuffle, and the order in which they deliver."""
 
 import re
+from functools import partial
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
 
 from ordermart.functions.times import on_days
 from ordermart.operators.joins import join_lookup
+from ordermart.operators.orders import valid_orders
+from ordermart.plans.runs import RunRequest, WarehouseRun
 from ordermart.registry import QUERIES
 from ordermart.schemas import FACT_ORDERS
-from tests.rows import booked, fact_rows, jan
+from ordermart.sources.lake import Lake
+from ordermart.sources.warehouse import Warehouse
+from ordermart.streaming.loads import StarLoader
+from ordermart.streaming.monitors import check_batch
+from ordermart.streaming.sessions import SESSION_CHANGES, session_changes
+from tests.rows import booked, deliver, fact_rows, jan, lake_rows, order
+
+HISTORY = 20_000
+
+
+@pytest.fixture
+def rows_shuffled(spark):
+    """Counts the rows that all jobs of a call write to shuffles, from Spark's task metrics."""
+
+    def count(call) -> int:
+        context, group = spark.sparkContext, str(uuid4())
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            call()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        stages = {stage for job in jobs for stage in job.stageIds}
+        return sum(metrics.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+    return count
 
 
 @pytest.fixture
@@ -82,3 +113,31 @@ def test_reports_come_in_order_with_nulls_last(
     delivered = [row[column] for row in QUERIES[name](spread_spark, awkward_snapshot).collect()]
     filled = sorted((value for value in delivered if value is not None), reverse=descending)
     assert filled and delivered[: len(filled)] == filled
+
+
+def test_a_run_shuffles_the_booked_ids_once(spread_spark, tmp_path, rows_shuffled):
+    lake, warehouse = Lake(spread_spark, str(tmp_path)), Warehouse.create(spread_spark, str(tmp_path))
+    old = [booked(str(number // 2 * 2 if number < 9 else number), 1) for number in range(HISTORY)]
+    warehouse.store(FACT_ORDERS, fact_rows(spread_spark, *old))
+    deliver(lake, order("new", 2), order("77", 2))
+    run = WarehouseRun(lake, warehouse, RunRequest(jan(2)))
+    assert rows_shuffled(run.execute) == pytest.approx(HISTORY, rel=0.01)
+
+
+@pytest.mark.parametrize("stream", ["star_load", "quality_monitor"])
+def test_a_batch_does_not_shuffle_the_ids_seen_before(spread_spark, tmp_path, rows_shuffled, stream):
+    warehouse = Warehouse.create(spread_spark, str(tmp_path))
+    loader = StarLoader(warehouse)
+    take = loader.load if stream == "star_load" else partial(check_batch, warehouse)
+    take(lake_rows(spread_spark, *(order(str(number), 1) for number in range(HISTORY))), "1")
+    batch = lake_rows(spread_spark, order("new", 2), order("77", 2))
+    assert 0 < rows_shuffled(lambda: (take(batch, "2"), loader.compact("3"))) < HISTORY / 100
+
+
+def test_a_batch_of_sessions_reads_only_the_days_that_it_can_reach(spark, warehouse, plan_of):
+    def changes_on(day: int):
+        orders = valid_orders(lake_rows(spark, order("a", day)))
+        return session_changes(orders, warehouse.read(SESSION_CHANGES))
+
+    warehouse.store(SESSION_CHANGES, changes_on(1))
+    assert re.search(r"PartitionFilters: \[[^\]]*>= 2026-01-09", plan_of(changes_on(9)))

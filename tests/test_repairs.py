@@ -4,7 +4,6 @@ from datetime import datetime
 
 from ordermart.plans.rebuilds import rebuild_history
 from ordermart.plans.repairs import merge_corrections, repair_fact
-from ordermart.plans.shortcuts import Shortcuts
 from ordermart.plans.staging import stage_orders
 from ordermart.plans.star import transform_staging
 from ordermart.schemas import (
@@ -68,8 +67,8 @@ def test_rebuild_equals_loading_day_by_day(spark, warehouse, tmp_path):
         ],
     }
     for day, rows in days.items():
-        stage_orders(warehouse, lake_rows(spark, *rows), str(day))
-        transform_staging(warehouse, str(day), Shortcuts(new_rows_only=True))
+        stage_orders(warehouse, lake_rows(spark, *rows), str(day), replace=True)
+        transform_staging(warehouse, str(day))
     rebuilt = Warehouse.create(spark, str(tmp_path / "rebuilt"))
     rebuild_history(rebuilt, lake_rows(spark, *days[1], *days[2]))
     for spec in STAR_TABLES:

@@ -5,19 +5,21 @@ from decimal import Decimal
 
 import pytest
 
-from ordermart.dates import today
+from ordermart.dates import today, utc_now
 from ordermart.errors import InvalidRequestError, MissingDaysError, QualityGateError
-from ordermart.plans.metrics import daily_metrics, unpublished_days
+from ordermart.plans import audit
 from ordermart.plans.rebuilds import CleansedRun
+from ordermart.plans.recovery import RecoveryRun
 from ordermart.plans.runs import RunRequest, WarehouseRun
-from ordermart.plans.shortcuts import Shortcuts
 from ordermart.quality.gate import enforce_gate
+from ordermart.reports.queries import daily_sales_series
 from ordermart.schemas import (
     DAILY_SALES_METRICS,
     DIM_CUSTOMER,
     DIM_DATE,
     DIM_PRODUCT,
     FACT_ORDERS,
+    REJECTED_FACT_ROWS,
     REJECTED_LAKE_ROWS,
     REJECTED_STAGING_ROWS,
     RUN_LOG,
@@ -68,26 +70,42 @@ def test_a_failed_gate_keeps_the_rows_and_the_old_metrics(lake, warehouse):
     assert isinstance(failed.failure, QualityGateError)
     assert warehouse.read(FACT_ORDERS).count() == 5
     assert values(warehouse.read(DAILY_SALES_METRICS)) == [(jan(1), 2, Decimal(40), Decimal(20))]
+    assert values(daily_sales_series(warehouse.spark, warehouse.root), "metric_date") == [jan(1)]
     log = warehouse.read(RUN_LOG).where("start_time < end_time")
     assert values(log, "rows_processed", "status") == [(2, "success"), (3, "failed")]
 
 
-def test_shortcuts_publish_what_a_failed_run_left_unpublished(lake, warehouse):
-    def run(day: int) -> str:
-        shortcuts = Shortcuts(new_rows_only=True, same_dates_only=True, changed_dates_only=True)
-        return WarehouseRun(lake, warehouse, RunRequest(jan(day)), shortcuts).execute().status
+def test_a_run_counts_old_and_new_repeats_but_not_resent_orders(spark, lake, warehouse):
+    warehouse.store(FACT_ORDERS, fact_rows(spark, *[booked("old", 1)] * 3, booked("resent", 1)))
+    deliver(lake, order("old", 2), *[order("resent", 2), order("new", 2)] * 2, order("once", 2))
+    failure = WarehouseRun(lake, warehouse, RunRequest(jan(2))).execute().failure
+    assert str(failure).endswith("observed 2, such as 'old' x3, 'new' x2")
 
-    deliver(lake, order("a", 1), order("b", 2))
-    assert run(2) == "success"
-    late = order("late", 3, order_timestamp="2026-01-01T08:00:00")
-    deliver(lake, late, order("undated", 3, order_timestamp=None))
-    assert run(3) == "failed"
-    assert set(unpublished_days(warehouse)) == {jan(1), None}
-    deliver(lake, order("c", 4))
-    assert run(4) == "success"
-    fact = warehouse.read(FACT_ORDERS)
-    assert values(fact, "order_id") == ["a", "b", "c", "late", "undated"]
-    assert values(warehouse.read(DAILY_SALES_METRICS)) == values(daily_metrics(fact))
+
+def test_a_count_too_large_for_the_audit_log_is_still_told(warehouse, caplog):
+    progress = audit.Progress("run", "job", jan(1), None, utc_now(), rows_processed=2**31)
+    audit.log_run(warehouse, progress, audit.SUCCESS)
+    assert values(warehouse.read(RUN_LOG), "rows_processed") == [None]
+    assert "processed 2147483648 rows" in caplog.text
+
+
+def test_a_recovery_publishes_again_even_if_it_is_stopped(spark, warehouse, monkeypatch):
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    warehouse.store(FACT_ORDERS, fact_rows(spark, booked("a", 1), booked("a", 2), booked(None, 1)))
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        replace = Table.replace
+        patch.setattr(Table, "replace", lambda t, *a: (stop if t.spec == FACT_ORDERS else replace)(t, *a))
+        RecoveryRun(warehouse, jan(2)).execute()
+    assert warehouse.read(FACT_ORDERS).count() == 3
+
+    assert RecoveryRun(warehouse, jan(2)).execute().failure.check_name == "rows_loaded"
+    assert warehouse.read(DAILY_SALES_METRICS).isEmpty()
+    RecoveryRun(warehouse, jan(1)).execute().raise_if_failed()
+    assert values(warehouse.read(DAILY_SALES_METRICS)) == [(jan(1), 1, Decimal(20), Decimal(20))]
+    assert values(warehouse.read(REJECTED_FACT_ROWS), "reason") == ["duplicate_order_id", "null_order_id"]
+    assert values(warehouse.read(RUN_LOG), "status") == ["failed", "success"]
 
 
 def test_a_backfill_with_a_missing_day_is_logged_and_loads_nothing(lake, warehouse):
@@ -138,7 +156,7 @@ def test_an_unexpected_error_is_logged_and_the_retry_goes_on(lake, warehouse, mo
 
     deliver(lake, order("a", 1))
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr("ordermart.plans.star.append_fact", unreachable)
+        patch.setattr("ordermart.plans.star.append_fact_and_find_repeats", unreachable)
         WarehouseRun(lake, warehouse, RunRequest(jan(1))).execute()
     WarehouseRun(lake, warehouse, RunRequest(jan(1))).execute().raise_if_failed()
     assert values(warehouse.read(RUN_LOG), "status") == ["failed", "success"]

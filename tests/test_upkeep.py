@@ -1,9 +1,11 @@
 """Pruning, compaction and key repairs leave later runs and reports as they were."""
 
+import pytest
+
 from ordermart.plans.repairs import repair_star
 from ordermart.plans.staging import load_incremental
 from ordermart.plans.star import transform_staging
-from ordermart.plans.upkeep import compact_fact, prune_staging
+from ordermart.plans.upkeep import compact_fact, data_files, prune_staging
 from ordermart.quality.constraints import foreign_key_orphans, primary_key_report
 from ordermart.schemas import DIMENSIONS, FACT_ORDERS, STAGING_ORDERS, STAR_TABLES
 from ordermart.sources.snapshot import branch_warehouse
@@ -19,17 +21,47 @@ def test_pruning_keeps_unbooked_rows_and_the_watermark(lake, warehouse):
     assert load_incremental(lake, warehouse, "next").days == ()
 
 
+def test_a_transform_books_the_same_with_or_without_pruning(spark, medium_snapshot):
+    tables = (STAGING_ORDERS, *STAR_TABLES)
+    whole, pruned = (branch_warehouse(spark, medium_snapshot, *tables) for _ in range(2))
+    prune_staging(pruned)
+    assert pruned.read(STAGING_ORDERS).count() < 0.8 * whole.read(STAGING_ORDERS).count()
+    for warehouse in (whole, pruned):
+        transform_staging(warehouse, "load")
+    for spec in STAR_TABLES:
+        assert values(pruned.read(spec)) == values(whole.read(spec))
+
+
+def test_a_stopped_compaction_is_finished_and_aims_at_the_target_size(spark, warehouse, monkeypatch):
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    fact = warehouse.table(FACT_ORDERS)
+    for load in range(5):
+        fact.append(fact_rows(spark, *(booked(f"{load}-{n}") for n in range(20))), str(load))
+    before, total = values(fact.read_with_load_id()), sum(values(data_files(fact), "length"))
+    assert compact_fact(warehouse, total // 6) == []
+    assert compact_fact(warehouse, total // 2 + 1) == [jan(5)] and data_files(fact).count() == 2
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr("ordermart.sources.table.distinct_days", stop)
+        compact_fact(warehouse)
+    compact_fact(warehouse)
+    fact.append(fact_rows(spark), "accepted again")
+    assert data_files(fact).count() == 1 and values(fact.read_with_load_id()) == before
+
+
 def test_compaction_leaves_one_file_a_day_and_every_row(spark, warehouse):
     fact = warehouse.table(FACT_ORDERS)
-    assert compact_fact(warehouse, "empty") == []
+    assert compact_fact(warehouse) == []
     fact.append(fact_rows(spark, booked("a", 1), booked("b", 2), booked("c", None)), "first")
     fact.append(fact_rows(spark, booked("a", 1), booked("d", None)), "late")
     before = values(fact.read_with_load_id())
 
-    assert set(compact_fact(warehouse, "tidy")) == {jan(1), None}
+    assert set(compact_fact(warehouse)) == {jan(1), None}
     files = sorted(fact.read().inputFiles())
     assert len(files) == 3 and values(fact.read_with_load_id()) == before
-    assert compact_fact(warehouse, "again") == [] and sorted(fact.read().inputFiles()) == files
+    assert compact_fact(warehouse) == [] and sorted(fact.read().inputFiles()) == files
 
 
 def test_all_declared_keys_hold_after_a_repair(spark, small_snapshot):
