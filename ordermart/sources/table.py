@@ -85,11 +85,11 @@ class Table:
         """Start a new version with the declared schema and no rows."""
         self.replace(self.spark.read.schema(self.spec.schema).parquet())
 
-    def inherit(self, path: str) -> None:
-        """Start a new version with the rows of other Parquet, which is never copied or changed."""
+    def inherit(self, path: str | None) -> None:
+        """Start a version without files, with the rows of other Parquet, if any, left in place."""
         self._refuse_unfinished_swap()
-        version, source = self._next_version(), files.absolute(self.spark, path)
-        files.write_lines(self.spark, f"{self._home}/{version}/{_INHERITED}", [source])
+        version, sources = self._next_version(), [files.absolute(self.spark, path)] if path else []
+        files.write_lines(self.spark, f"{self._home}/{version}/{_INHERITED}", sources)
         self.switch_to(version)
 
     def replace(self, rows: DataFrame, load_id: str | None = None) -> None:

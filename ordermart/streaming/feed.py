@@ -93,7 +93,7 @@ class Feed:
             if table.spec in (*WAREHOUSE_TABLES, *QUARANTINE_TABLES):
                 table.replace(table.read_with_load_id().where(~is_own))
             else:
-                table.clear()
+                table.inherit(None)
 
 
 StreamJob = Callable[[Feed], StreamingQuery]
