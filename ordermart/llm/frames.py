@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ordermart.llm.arrays import runs
 from ordermart.sources import files
-from ordermart.sources.scratch import lasting_folder, materialize
+from ordermart.sources.scratch import lasting_folder, scratch_folder, scratch_scope
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -54,17 +54,24 @@ def one_per_id(docs: DataFrame) -> DataFrame:
     return store(chosen.select("doc_id", "row.*").select(*docs.columns))
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write a step to the shared folder, and let Spark free its shuffle files straight away."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    if before == "true":
-        return materialize(rows)
-    settings.set(_FREE_SHUFFLES, "true")
+    spark = rows.sparkSession
+    folder, before = folder or scratch_folder(spark, "step"), spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
     try:
-        return materialize(rows)
+        rows.write.parquet(folder)
     finally:
-        settings.set(_FREE_SHUFFLES, before)
+        if before != "true":
+            spark.conf.set(_FREE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def store_only_result(step: Callable[..., DataFrame], rows: DataFrame, *arguments) -> DataFrame:
+    """Store what `step(rows, *arguments)` returns, and free all that it stored on the way."""
+    folder = scratch_folder(rows.sparkSession, "step")
+    with scratch_scope(rows.sparkSession):
+        return store(step(rows, *arguments), folder)
 
 
 def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:

@@ -24,7 +24,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.llm import arrays
-from ordermart.llm.frames import Batches, map_batches, one_per_id, store, text_rows, whole_groups
+from ordermart.llm.frames import (
+    Batches,
+    map_batches,
+    one_per_id,
+    store,
+    store_only_result,
+    text_rows,
+    whole_groups,
+)
 from ordermart.llm.suffix_array import suffix_arrays
 from ordermart.operators.joins import join_lookup
 
@@ -54,11 +62,8 @@ def remove_repeats(docs: DataFrame, window: int = 100, bucket_segments: int = 64
     if window < 1:
         raise ValueError("a window has at least one byte")
     texts = one_per_id(text_rows(docs))
-    suspects = store(_suspect_segments(texts, window))
-    cut = map_batches(texts.join(suspects, "doc_id"), partial(_cut, window=window), _SEGMENTS)
-    segments = store(_earliest(cut, "anchor", "content"))
-    originals = _originals(segments, window, bucket_segments).groupBy("doc_id")
-    originals = store(originals.agg(F.collect_list(F.struct("start", "windows")).alias("originals")))
+    suspects = store_only_result(_suspect_segments, texts, window)
+    originals = store_only_result(_originals, texts.join(suspects, "doc_id"), window, bucket_segments)
     judged = texts.join(suspects, "doc_id", "left").join(originals, "doc_id", "left")
     return map_batches(judged, partial(_remove, window=window), _RESULT)
 
@@ -77,8 +82,10 @@ def _earliest(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(place).select(*keys, "place.*")
 
 
-def _originals(segments: DataFrame, window: int, bucket_segments: int) -> DataFrame:
-    """The ranges of windows, among those of `segments`, that no equal window precedes."""
+def _originals(suspected: DataFrame, window: int, bucket_segments: int) -> DataFrame:
+    """Per document, the `originals`: the ranges of suspect windows that no equal one precedes."""
+    cut = map_batches(suspected, partial(_cut, window=window), _SEGMENTS)
+    segments = store(_earliest(cut, "anchor", "content"))
     sizes = segments.groupBy("anchor").count()
     crowded = store(sizes.where(F.col("count") > bucket_segments).select("anchor"))
 
@@ -96,7 +103,8 @@ def _originals(segments: DataFrame, window: int, bucket_segments: int) -> DataFr
         (F.col("start") + F.col("shift")).alias("start"),
     )
     singles = _earliest(singles.withColumn("digest", F.xxhash64("content")), "digest", "content")
-    return by_suffixes.union(singles.select("doc_id", "start", F.lit(1)))
+    ranges = by_suffixes.union(singles.select("doc_id", "start", F.lit(1))).groupBy("doc_id")
+    return ranges.agg(F.collect_list(F.struct("start", "windows")).alias("originals"))
 
 
 def _anchor(batches: Batches, window: int) -> Batches:
