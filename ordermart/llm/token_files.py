@@ -37,7 +37,7 @@ from ordermart.sources.scratch import scratch_folder, scratch_scope
 _HEADER = struct.Struct("<4sIII")
 _MAGIC = b"TKB1"
 
-_TOKENIZED_BYTES = 1 << 23
+_TOKENIZED_BYTES = 1 << 21
 _BLOCK_BYTES = 1 << 18
 
 _INDEX = "file string, first_doc_id long, n_tokens long"

@@ -1,7 +1,8 @@
 """The ids that the tokenizers library gives texts, asking it once per word where that is safe."""
 
 import json
-from itertools import chain
+from array import array
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -47,14 +48,14 @@ class TextEncoder:
         """The ids of non-null texts end to end, and the offset of each text among them."""
         if self._words:
             return self._words.encode(*_split_words(texts))
-        ids, counts = _flatten([self._encode_text(text) for text in texts.to_pylist()])
+        ids, counts = _flatten(map(self._encode_text, texts.to_pylist()))
         return ids, arrays.offsets_of(counts)
 
     def _encode_text(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _encode_words(self, words: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
-        return _flatten([self._encode_word(word) for word in words.to_pylist()])
+        return _flatten(map(self._encode_word, words.to_numpy(zero_copy_only=False)))
 
     def _encode_word(self, word: bytes) -> list[int]:
         # All that the steps before the model do to a word of ASCII letters is to lower-case it.
@@ -89,5 +90,9 @@ def _split_words(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
     return parts, first_words + np.searchsorted(marked, first_words)
 
 
-def _flatten(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    return np.fromiter(chain.from_iterable(lists), np.int32), np.fromiter(map(len, lists), np.int64)
+def _flatten(lists: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    values, counts = array("i"), array("q")
+    for ids in lists:
+        values.fromlist(ids)
+        counts.append(len(ids))
+    return np.asarray(values), np.asarray(counts)

@@ -17,7 +17,7 @@ class WordCache:
     When it is full the later half is forgotten, since frequent words tend to be met first.
     """
 
-    def __init__(self, encode: WordEncoder, capacity: int = 10 << 20):
+    def __init__(self, encode: WordEncoder, capacity: int = 5 << 20):
         self._encode, self._capacity = encode, capacity
         self._words = pa.array([], pa.binary())
         self._ids, self._offsets = np.zeros(0, np.int32), np.zeros(1, np.int64)
@@ -26,6 +26,8 @@ class WordCache:
         """The ids of texts that are given as their words, and the offset of each text among them."""
         known = len(self._words)
         numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
+        # Arrow would otherwise hold on to the memory of its hash table.
+        pa.default_memory_pool().release_unused()
         ids, counts = self._encode(numbered.dictionary[known:])
         self._words = numbered.dictionary
         self._offsets = np.append(self._offsets, len(self._ids) + np.cumsum(counts, dtype=np.int64))
