@@ -1,4 +1,4 @@
-"""Ragged numpy arrays over Arrow buffers: flat values, and offsets that mark where each row begins."""
+"""Ragged numpy arrays over Arrow buffers: flat values, and offsets at which rows begin."""
 
 from collections.abc import Iterable, Iterator
 

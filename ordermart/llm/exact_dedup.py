@@ -98,7 +98,8 @@ def _sort_into_runs(batches: Batches, shards: int) -> Batches:
         records["demerit"] = ~_unsigned(batch["merit"])
         records["id"] = _unsigned(batch["doc_id"])
         records["copies"] = 1
-        homes = (digests.view("<u8")[::4] % shards).astype(np.int64) << 32 | batch["rank"].to_numpy()
+        shard = (digests.view("<u8")[::4] % shards).astype(np.int64)
+        homes = shard << 32 | batch["rank"].to_numpy()
         order = np.argsort(homes)
         firsts, _ = arrays.runs(homes[order])
         runs = [_merged(records[order[a:b]]) for a, b in pairwise([*firsts, batch.num_rows])]
@@ -121,7 +122,9 @@ def _groups_at_roots(batches: Batches) -> Batches:
         records = records[records["copies"] > 1]
         yield pa.record_batch(
             {
-                "digest": arrays.binary_array(records["digest"].copy(), np.arange(len(records) + 1)),
+                "digest": arrays.binary_array(
+                    records["digest"].copy(), np.arange(len(records) + 1)
+                ),
                 "witness": _signed(records["witness"]),
                 "keep_id": _signed(records["id"]),
                 "group_size": records["copies"].astype(np.int64),

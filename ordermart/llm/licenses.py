@@ -85,7 +85,9 @@ def scan_licenses(
     votes = hits.where(F.isnotnull("template")).repartition("doc_id")
     spans = _spans(votes.withColumn("place", F.floor(F.col("number") / len(lengths))))
     verify = partial(_verify, patterns=patterns)
-    found = map_batches(spans.sortWithinPartitions("doc_id"), verify, f"doc_id long, matches {_MATCHES}")
+    found = map_batches(
+        spans.sortWithinPartitions("doc_id"), verify, f"doc_id long, matches {_MATCHES}"
+    )
     scanned = hits.where(is_first).select("doc_id", "n_words").join(found, "doc_id", "left")
     return scanned.withColumn("matches", F.coalesce("matches", F.array().cast(_MATCHES)))
 
@@ -94,7 +96,9 @@ def _spans(votes: DataFrame) -> DataFrame:
     """The `diagonals` of each run of neighbouring ones that has enough votes to be a match."""
     template = ("doc_id", "template", "edits", "votes_needed")
     diagonal = (F.col("place") - F.col("template_place")).alias("diagonal")
-    diagonals = votes.groupBy(*template, diagonal).agg(F.collect_list("template_place").alias("votes"))
+    diagonals = votes.groupBy(*template, diagonal).agg(
+        F.collect_list("template_place").alias("votes")
+    )
     in_order = Window.partitionBy("doc_id", "template").orderBy("diagonal")
     is_apart = F.col("diagonal") - F.lag("diagonal").over(in_order) > F.col("edits")
     diagonals = diagonals.withColumn("is_apart", is_apart)
@@ -107,7 +111,9 @@ def _spans(votes: DataFrame) -> DataFrame:
 
 
 def _compile(template: Template, gram_words: int, min_percent: int) -> _Pattern:
-    words, required = (_hash_words(pa.array([text]))[0] for text in (template.text, template.required))
+    words, required = (
+        _hash_words(pa.array([text]))[0] for text in (template.text, template.required)
+    )
     if not len(words):
         raise ValueError(f"a template for {template.label} has no words")
     edits = 0 if template.literal else len(words) * (100 - min_percent) // 100

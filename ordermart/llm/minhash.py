@@ -99,7 +99,9 @@ class MinHash:
 
     def keys(self, signatures: np.ndarray) -> np.ndarray:
         """For each signature, a hash of every chunk under every choice of symbols to blank out."""
-        choices = list(combinations(range(self.chunk_symbols), self.chunk_symbols - self.chunk_errors))
+        choices = list(
+            combinations(range(self.chunk_symbols), self.chunk_symbols - self.chunk_errors)
+        )
         chunk_starts = range(0, self.symbols, self.chunk_symbols)
         kept = np.concatenate([np.array(choices) + start for start in chunk_starts])
         keys = np.arange(len(kept), dtype=np.uint64) * arrays.GOLDEN_RATIO

@@ -27,7 +27,7 @@ _PLAN = "source string, size long, source_size long, target double, epochs long,
 
 
 def cycle_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """(`source`, `weight`): the weights of `cycle` in turn, to the sources by code point, null last."""
+    """(`source`, `weight`): `cycle` dealt in turn to the sources by code point, null last."""
     sources = docs.select(F.col("source").cast("string")).distinct()
     order = [F.col("source").asc_nulls_last()]
     numbered = with_running_totals(sources, [], order, number=F.lit(1))
@@ -158,11 +158,12 @@ def _targets(lengths: DataFrame, weights: DataFrame, share: float, max_epochs: i
 def _count_words(batches: Batches) -> Batches:
     for batch in arrays.bounded(batches, "text", _COUNTED_BYTES):
         _, _, first_words = arrays.word_spans(*arrays.flat_bytes(batch["text"]))
-        yield batch.select(["doc_id", "source"]).append_column("size", pa.array(np.diff(first_words)))
+        sizes = pa.array(np.diff(first_words))
+        yield batch.select(["doc_id", "source"]).append_column("size", sizes)
 
 
 def _plan(batches: Batches, seed: int) -> Batches:
-    """For each source and length: the `epochs` of all its documents, and how many get one `extra`."""
+    """Per source and length: the `epochs` of all documents, and how many get one `extra`."""
     for batch in whole_groups(batches, "number"):
         lengths, counts = batch["size"].to_numpy(), batch["documents"].to_numpy()
         epochs, extra = np.zeros((2, batch.num_rows), np.int64)
@@ -172,5 +173,5 @@ def _plan(batches: Batches, seed: int) -> Batches:
             epochs[rows], rest = divmod(round(target), max(words, 1))
             random = np.random.default_rng([seed % 2**64, words])
             extra[rows] = fit_budget(lengths[rows], counts[rows], rest, random)
-        planned = batch.select(["source", "size", "source_size", "target"])
-        yield planned.append_column("epochs", pa.array(epochs)).append_column("extra", pa.array(extra))
+        planned = {name: batch[name] for name in ("source", "size", "source_size", "target")}
+        yield pa.record_batch({**planned, "epochs": epochs, "extra": extra})

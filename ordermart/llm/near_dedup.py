@@ -35,7 +35,9 @@ _SKETCHES = "doc_id long, n_shingles long, digest binary, signature binary"
 _CELL_COLUMNS = ("cell", "label", "n_shingles", "signature", "text")
 
 
-def near_duplicates(docs: DataFrame, scheme: MinHash = MinHash(), block_rows: int = 256) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, scheme: MinHash = MinHash(), block_rows: int = 256
+) -> DataFrame:
     """Group the documents (`doc_id`, `text`) that chains of near copies connect.
 
     Returns for every document `doc_id`, `n_shingles`, `component_id` (the smallest id that it
@@ -57,7 +59,9 @@ def near_duplicates(docs: DataFrame, scheme: MinHash = MinHash(), block_rows: in
     near_pivots = store(_links_within_blocks(members, scheme))
 
     labels = near_pivots.toDF("doc_id", "label")
-    members = members.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
+    members = members.join(labels, "doc_id", "left").withColumn(
+        "label", F.coalesce("label", "doc_id")
+    )
     cells = _cells(entries, store(members.drop("text", "pivot")), scheme, 2 * block_rows)
     across_blocks = _confirm(cells.join(members, "doc_id"), scheme)
 
@@ -113,7 +117,8 @@ def _cells(entries: DataFrame, members: DataFrame, scheme: MinHash, tile_rows: i
     """(`cell`, `doc_id`) for the documents of close pairs that differ in block and in label."""
     labelled = entries.join(members.select("doc_id", "label", "block"), "doc_id")
     unsettled = join_lookup(entries, store(_open_buckets(labelled, tile_rows)), "key", how="inner")
-    tiles = _tiles(unsettled.join(members, "doc_id")).repartition("tile").sortWithinPartitions("tile")
+    tiles = _tiles(unsettled.join(members, "doc_id"))
+    tiles = tiles.repartition("tile").sortWithinPartitions("tile")
     found = map_batches(tiles, partial(_search, scheme=scheme), "cell long, doc_ids array<long>")
     # A cell has the documents of two blocks, and gets a few lists of them from each bucket.
     doc_ids = F.array_distinct(F.flatten(F.collect_list("doc_ids"))).alias("doc_ids")
@@ -143,7 +148,7 @@ def _open_buckets(labelled: DataFrame, tile_rows: int) -> DataFrame:
 
 
 def _tiles(rows: DataFrame) -> DataFrame:
-    """Let each part of a bucket's strays meet every part of the bucket, and core parts only them."""
+    """Let each part of a bucket's strays meet all its parts. Core parts never meet."""
     in_core = F.col("label").eqNullSafe(F.col("core_label"))
     strays, cores = F.col("stray_parts"), F.col("core_parts")
     part = F.when(in_core, strays + F.pmod("block", cores)).otherwise(F.pmod("block", strays))
@@ -218,7 +223,8 @@ def _link_cells(batches: Batches, scheme: MinHash) -> Batches:
         roots = labels.copy()
         for first, count in zip(*arrays.runs(batch["cell"].to_numpy())):
             if count > 1:
-                roots[first : first + count] = labels[first + _roots(batch.slice(first, count), scheme)]
+                cell = slice(first, first + count)
+                roots[cell] = labels[cell][_roots(batch[cell], scheme)]
         links = np.unique(np.array([labels, roots])[:, labels != roots], axis=1)
         yield pa.record_batch({"a": links[0], "b": links[1]})
 

@@ -27,7 +27,7 @@ _SCANNED_BYTES = 1 << 22
 _SPAN = pa.struct(
     [("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("disguised", pa.bool_())]
 )
-_FOUND = "doc_id long, spans array<struct<kind: string, start: long, end: long, disguised: boolean>>"
+_FOUND = "doc_id long, spans array<struct<kind string, start long, end long, disguised boolean>>"
 
 _MAILBOX = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -41,8 +41,8 @@ _LOOK_ALIKES = (
     ("αινορυΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "aivopuABEZHIKMNOPTYX"),
     ("‐‑‒–−。", "-----."),
 )
-_BEYOND_LATIN = re.compile("[^\x00-\x7f\xc0-ɏ]")
-_INVISIBLE = "[\xad​-‏⁠-⁤﻿]+"
+_BEYOND_LATIN = re.compile("[^\x00-\x7f\xc0-\u024f]")
+_INVISIBLE = "[\xad\u200b-\u200f\u2060-\u2064\ufeff]+"
 _DIGIT_NAMES = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
 # A bare "at" is ordinary English, so it counts only before a disguised domain that ends like this.
 _COMMON_ENDINGS = "com|org|net|edu|gov|info|io|co|uk|de|fr|es|eu"
@@ -80,7 +80,9 @@ _TRANSDUCERS = (
     _Transducer(re.compile(r"\b(?ai:plus) (?=[0-9])"), lambda _: "+"),
     _Transducer(re.compile(r"(?<=[0-9]) (?ai:dash) (?=[0-9])"), lambda _: "-"),
     _Transducer(
-        re.compile(rf"{_OPENS}(?ai:at|@){_CLOSES}| @ (?=[A-Za-z])| (?ai:at) (?={_DISGUISED_DOMAIN})"),
+        re.compile(
+            rf"{_OPENS}(?ai:at|@){_CLOSES}| @ (?=[A-Za-z])| (?ai:at) (?={_DISGUISED_DOMAIN})"
+        ),
         lambda _: "@",
     ),
     _Transducer(re.compile(_DOT), lambda _: "."),
@@ -120,7 +122,7 @@ def find_spans(text: str) -> list[Span]:
 
 
 def redacted(text: str, spans: list[Span]) -> str:
-    """The text with its spans masked. Spans that overlap are masked as one, under the first kind."""
+    """The text with its spans masked. Overlapping ones are masked as one, under the first kind."""
     parts, done = [], 0
     for span in sorted(spans, key=lambda span: (span.start, -span.end)):
         if span.start >= done:
@@ -146,7 +148,8 @@ class _Trail:
     def source(self, place: int) -> tuple[int, int]:
         """The range of the input that gave the output's character at `place`."""
         written, start, end = self._edits[bisect_right(self._starts, place) - 1]
-        return (start, end) if place < written else (end + place - written, end + place - written + 1)
+        copied = end + place - written
+        return (start, end) if place < written else (copied, copied + 1)
 
 
 def _normalise(text: str) -> tuple[str, list[_Trail]]:
@@ -214,7 +217,9 @@ _DETECTORS = {
 def _scan(batches: Batches, redact: bool) -> Batches:
     for batch in arrays.bounded(batches, "text", _SCANNED_BYTES):
         has_clue = pc.match_substring_regex(batch["text"], _CLUES).to_pylist()
-        found = [find_spans(text.as_py()) if clue else [] for text, clue in zip(batch["text"], has_clue)]
+        found = [
+            find_spans(text.as_py()) if clue else [] for text, clue in zip(batch["text"], has_clue)
+        ]
         columns = {"doc_id": batch["doc_id"], "spans": pa.array(found, pa.list_(_SPAN))}
         if redact:
             columns["text"] = list(map(redacted, batch["text"].to_pylist(), found))

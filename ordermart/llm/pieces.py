@@ -35,8 +35,8 @@ def encode_pieces(docs: DataFrame, model_path: str, verify: bool = False) -> Dat
     A null or empty text has no ids. Ids of documents are only passed on, null or repeated.
     """
     task = partial(_encode, content=_share(docs, model_path), verify=verify)
-    schema = "doc_id long, ids array<int>, n_pieces long" + (", round_trip boolean" if verify else "")
-    return map_batches(text_rows(docs), task, schema)
+    schema = "doc_id long, ids array<int>, n_pieces long"
+    return map_batches(text_rows(docs), task, f"{schema}, round_trip boolean" if verify else schema)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -88,7 +88,9 @@ class PieceModel:
         is_border[1:-1] = is_space[1:] & ~is_space[:-1]
         is_border[offsets] = True
         borders = np.flatnonzero(is_border)
-        return self._words.encode(arrays.binary_array(data, borders), np.searchsorted(borders, offsets))
+        return self._words.encode(
+            arrays.binary_array(data, borders), np.searchsorted(borders, offsets)
+        )
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The text of each range of ids."""
@@ -118,7 +120,7 @@ class PieceModel:
 
 
 def _is_bpe(library: SentencePieceProcessor) -> bool:
-    """The library does not tell a model's type, but offers alternatives for unigram models alone."""
+    """The library hides a model's type, but offers alternatives for unigram models alone."""
     try:
         library.nbest_encode("a", nbest_size=2)
     except RuntimeError:

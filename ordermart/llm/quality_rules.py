@@ -79,7 +79,9 @@ def measure_texts(docs: DataFrame, host: str = "source") -> DataFrame:
     `n_dup_lines` those that equal an earlier one. `n_repeat_words` are the words in any window of
     three that occurs more than once, its first occurrence included.
     """
-    rows = text_rows(docs.select("doc_id", "text", F.col(host).cast("string").alias("host")), "host")
+    rows = text_rows(
+        docs.select("doc_id", "text", F.col(host).cast("string").alias("host")), "host"
+    )
     split = rows.select(
         "doc_id",
         "host",
@@ -96,7 +98,9 @@ def measure_texts(docs: DataFrame, host: str = "source") -> DataFrame:
         "n_lines": F.size("lines"),
     }
     split = split.withColumn("windows", _sorted_windows(F.col("words")))
-    return split.select("doc_id", "host", *(n.cast("long").alias(name) for name, n in counts.items()))
+    return split.select(
+        "doc_id", "host", *(n.cast("long").alias(name) for name, n in counts.items())
+    )
 
 
 def judge_hosts(judged: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -117,7 +121,7 @@ def judge_hosts(judged: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
 
 def _beta_prior(hosts: DataFrame) -> tuple[float, float]:
-    """The mean and the strength (alpha plus beta) of the hosts' rates, by moments (Kleinman, 1973)."""
+    """The mean and strength (alpha plus beta) of hosts' rates, by moments (Kleinman, 1973)."""
     size, failures = F.col("documents").cast("double"), F.col("failures").cast("double")
     sums = (F.sum(term) for term in (size, size * size, failures, failures * failures / size))
     count, total, squared_sizes, failed, squared_rates = hosts.agg(F.count("*"), *sums).first()

@@ -49,7 +49,7 @@ def sentence_pieces(spark: SparkSession, corpus: str, tokenizers: str | None = N
 
 
 def source_mix(spark: SparkSession, corpus: str) -> DataFrame:
-    """The words taken from each document for a mix as large as the corpus, in three epochs at most."""
+    """The words taken from each document for a mix of the corpus's size, in up to three epochs."""
     docs = read_corpus(spark, corpus)
     mixed = mix_sources(docs, cycle_weights(docs, SOURCE_WEIGHTS))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
@@ -114,7 +114,9 @@ def personal_data_spans(spark: SparkSession, corpus: str) -> DataFrame:
 
     def spelled(spans: str) -> Column:
         fields = ("kind", "start", "end")
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", *(s[f] for f in fields))), ",")
+        return F.array_join(
+            F.transform(spans, lambda s: F.concat_ws(":", *(s[f] for f in fields))), ","
+        )
 
     def of_kind(kind: str) -> Column:
         return _count(F.filter("base", lambda span: span["kind"] == kind)).alias(f"n_{kind}")

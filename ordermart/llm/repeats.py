@@ -63,7 +63,9 @@ def remove_repeats(docs: DataFrame, window: int = 100, bucket_segments: int = 64
         raise ValueError("a window has at least one byte")
     texts = one_per_id(text_rows(docs))
     suspects = store_only_result(_suspect_segments, texts, window)
-    originals = store_only_result(_originals, texts.join(suspects, "doc_id"), window, bucket_segments)
+    originals = store_only_result(
+        _originals, texts.join(suspects, "doc_id"), window, bucket_segments
+    )
     judged = texts.join(suspects, "doc_id", "left").join(originals, "doc_id", "left")
     return map_batches(judged, partial(_remove, window=window), _RESULT)
 

@@ -55,7 +55,7 @@ class _LyndonGroups:
         self._previous, self._next = np.arange(-1, count), np.arange(1, count + 2)
         self._previous[self._floors] = self._next[self._tops - 1] = self._nowhere
 
-        # Member lists are only appended. A suffix that has moved on is skipped when its list is read.
+        # Member lists are only appended. A suffix that has moved on is skipped on reading.
         self._lists, self._listed = np.empty(2 * count, np.int64), 0
         self._list_start, self._list_length = np.empty((2, count), np.int64)
         self._group_of, self._size, self._ending_at = np.empty((3, count), np.int64)

@@ -31,14 +31,15 @@ _LETTERS = bytes(byte for byte in range(128) if chr(byte).isalpha())
 
 
 class TextEncoder:
-    """The tokenizer that a `tokenizer.json` describes. It adds no ids, pads nothing, cuts nothing."""
+    """The tokenizer that a `tokenizer.json` describes. It never adds, pads or cuts ids."""
 
     def __init__(self, description: str):
         self._tokenizer = Tokenizer.from_str(description)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenize_word = self._tokenizer.model.tokenize
-        self._words = WordCache(self._encode_words) if _is_word_wise(json.loads(description)) else None
+        is_word_wise = _is_word_wise(json.loads(description))
+        self._words = WordCache(self._encode_words) if is_word_wise else None
 
     def id_count(self) -> int:
         """One more than the greatest id."""
@@ -79,7 +80,7 @@ def _is_word_wise(description: dict) -> bool:
 
 
 def _split_words(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
-    """Cut at white space, and between a letter and a closing mark; also give each text's first part."""
+    """Cut at white space and before a word's closing mark. Also gives each text's first part."""
     data, offsets = arrays.flat_bytes(texts)
     _, lengths, first_words = arrays.word_spans(data, offsets)
     data, borders = arrays.without(data, arrays.WHITE_SPACE), arrays.offsets_of(lengths)

@@ -62,7 +62,7 @@ def filter_urls(
     Returns `page_id`, `host`, `path`, the longest fitting `rule` (on a tie, one that blocks), the
     `verdict`, and the path's `template` with its `purity`. The rule decides, else the template.
 
-    A URL that is null or has no `://` has an empty host and path, belongs to no tree and is allowed.
+    A URL that is null or has no `://` has an empty host and path, is in no tree, and is allowed.
     Ids are only passed on, and repeated rows are each judged and counted.
     """
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
@@ -81,7 +81,8 @@ def filter_urls(
 def _longest_rule(rules: Sequence[UrlRule]) -> Column:
     dotted_host = F.concat(F.lit("."), "host")
     chosen = F.when(F.lit(False), F.lit(None).cast("struct<rule: string, verdict: string>"))
-    for rule in sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK)):
+    ranked = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK))
+    for rule in ranked:
         fits = dotted_host.endswith(f".{rule.host.lower()}") & F.col("path").startswith(rule.path)
         name, verdict = F.lit(rule.host + rule.path), F.lit(rule.verdict)
         chosen = chosen.when(fits, F.struct(name.alias("rule"), verdict.alias("verdict")))
@@ -120,7 +121,8 @@ def _descend(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     renamed = join_lookup(children, names, *_NODE, "branch")
     renamed = store(renamed.select(*_NODE, "segment", F.coalesce("name", "branch").alias("name")))
     extended = join_lookup(shapes, renamed, *_NODE, "segment")
-    return extended.withColumn("template", F.concat_ws("/", "template", "name")).drop("segment", "name")
+    template = F.concat_ws("/", "template", "name")
+    return extended.withColumn("template", template).drop("segment", "name")
 
 
 def _merged_names(branches: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -132,7 +134,9 @@ def _merged_names(branches: DataFrame, tree: TemplateTree) -> DataFrame:
     pooled = (bad + main["bad"]) / (labelled + main["labelled"])
     variance = pooled * (1 - pooled) * (1 / labelled + 1 / main["labelled"])
     difference = bad / labelled - main["bad"] / main["labelled"]
-    alike = join_lookup(branches, mains, *_NODE).where(difference**2 <= tree.distinct_z**2 * variance)
+    alike = join_lookup(branches, mains, *_NODE).where(
+        difference**2 <= tree.distinct_z**2 * variance
+    )
     merging = store(alike.groupBy(*_NODE).count().where("count > 1").select(*_NODE))
     merged = join_lookup(alike, merging, *_NODE, how="semi")
     return merged.select(*_NODE, "branch", F.lit("*").alias("name"))

@@ -52,7 +52,8 @@ class Lattice:
         pieces = np.full(len(symbols), NO_PIECE, np.int32)
         by_length = np.argsort(lengths, kind="stable")
         for first, count in zip(*arrays.runs(lengths[by_length])):
-            for words in np.array_split(by_length[first : first + count], -(-count // _WORDS_AT_ONCE)):
+            alike = by_length[first : first + count]
+            for words in np.array_split(alike, -(-count // _WORDS_AT_ONCE)):
                 places = np.arange(lengths[words[0]])[:, None] + starts[words]
                 pieces[places] = self._trace(self._backpointers(symbols[places]))
         return pieces
@@ -155,7 +156,8 @@ class _Merges:
         left_step, right_step = np.zeros((2, len(lefts)), np.int64)
         while len(pairs):
             left, right = (lefts[pairs], left_step[pairs]), (rights[pairs], right_step[pairs])
-            across = self._scores[self._joined.find(self._key(self._last[left], self._first[right]))]
+            border = self._key(self._last[left], self._first[right])
+            across = self._scores[self._joined.find(border)]
             in_left, in_right = self._next_score[left], self._next_score[right]
             crosses[pairs] = (across > in_left) & (across >= in_right)
             left_step[pairs] += in_left >= in_right

@@ -22,8 +22,10 @@ class WordCache:
         self._words = pa.array([], pa.binary())
         self._ids, self._offsets = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
-    def encode(self, words: pa.BinaryArray, first_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of texts that are given as their words, and the offset of each text among them."""
+    def encode(
+        self, words: pa.BinaryArray, first_words: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of texts given as their words, and the offset of each text among them."""
         known = len(self._words)
         numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
         # Arrow would otherwise hold on to the memory of its hash table.

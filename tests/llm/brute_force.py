@@ -117,9 +117,14 @@ def quality_verdicts(docs: Documents) -> list[tuple]:
         words, lines = words_of(text), [line for line in text.split("\n") if words_of(line)]
         windows = list(zip(words, words[1:], words[2:]))
         uses = Counter(windows)
-        repeated = len({at + n for at, seen in enumerate(windows) if uses[seen] > 1 for n in (0, 1, 2)})
-        counts = sum(map(len, words)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines))
-        rows.append((doc_id, len(words), *counts, repeated, len(words) < 50 or 2 * repeated > len(words)))
+        repeated = len(
+            {at + n for at, seen in enumerate(windows) if uses[seen] > 1 for n in (0, 1, 2)}
+        )
+        symbols = len(re.findall("[#*$%&|<>]", text))
+        counts = sum(map(len, words)), symbols, len(lines) - len(set(lines))
+        rows.append(
+            (doc_id, len(words), *counts, repeated, len(words) < 50 or 2 * repeated > len(words))
+        )
     return rows
 
 

@@ -13,5 +13,7 @@ def corpora(medium_snapshot, tmp_path_factory) -> dict[str, str]:
         "unruly": (unruly_documents(), [*pages, *pages[5:9], (None, ODD_URLS[8], None)]),
         "empty": ([], []),
     }
-    made = {name: write_corpus(tmp_path_factory.mktemp(name), *rows) for name, rows in tables.items()}
+    made = {
+        name: write_corpus(tmp_path_factory.mktemp(name), *rows) for name, rows in tables.items()
+    }
     return {"sample": medium_snapshot, **made}

@@ -1,4 +1,4 @@
-"""Small corpora for tests. All texts, addresses and numbers are made up, and many are odd on purpose."""
+"""Small corpora for tests. All texts, addresses and numbers are made up, many odd on purpose."""
 
 import random
 from collections.abc import Iterable
@@ -29,9 +29,9 @@ ODD_TEXTS = (
     "o n e",
     "two words",
     "Two\nWords",
-    "É é İ K \x00 \x85 \xa0   　 ﬁ \U0001f600\U0001f600 日本語のテキスト",
+    "É é İ \u212a \x00 \x85 \xa0 \u2028 \u3000 ﬁ \U0001f600\U0001f600 日本語のテキスト",
     "  leading   and trailing                                     spaces \r\n",
-    "it's <|endoftext|> <|ENDOFTEXT|>, J̌. wait... 3.14! l'été",
+    "it's <|endoftext|> <|ENDOFTEXT|>, J\u030c. wait... 3.14! l'été",
     "a" * 101,
     "a" * 700,
     "ab" * 300,
@@ -115,10 +115,14 @@ def write_corpus(folder: Path, documents: list[tuple], pages: list[tuple]) -> st
             table = table.append_column(extra, pa.array(["x"] * len(rows), pa.string()))
         (folder / f"{name}.parquet").mkdir()
         for part in range(3):
-            pq.write_table(table[part::3] if rows else table, folder / f"{name}.parquet/{part}.parquet")
+            pq.write_table(
+                table[part::3] if rows else table, folder / f"{name}.parquet/{part}.parquet"
+            )
     return str(folder)
 
 
 def stored(corpus: str, table: str, *columns: str) -> list[tuple]:
     """Some columns of a corpus's table, read without Spark."""
-    return list(zip(*pq.read_table(f"{corpus}/{table}.parquet", columns=[*columns]).to_pydict().values()))
+    return list(
+        zip(*pq.read_table(f"{corpus}/{table}.parquet", columns=[*columns]).to_pydict().values())
+    )

@@ -1,4 +1,4 @@
-"""Exact and near copies: deep merge trees, the pigeonhole guarantee, and groups beyond one block."""
+"""Exact and near copies: deep merge trees, the pigeonhole guarantee, and large groups."""
 
 import random
 
@@ -76,4 +76,6 @@ def test_a_large_loose_group_and_a_chain_are_exact_across_blocks(spark, block_ro
     draw.shuffle(texts)
     expected = brute_force.near_copies(list(enumerate(texts)), length=5)
     assert 20 < sum(kept for *_, kept in expected) < 120
-    assert_same_rows(near_duplicates(docs_of(spark, texts), block_rows=block_rows).collect(), expected)
+    assert_same_rows(
+        near_duplicates(docs_of(spark, texts), block_rows=block_rows).collect(), expected
+    )

@@ -22,7 +22,7 @@ from tests.rows import frame, values
 DISGUISES = {
     "ann [at] example (dot) org": "email",
     "ann dot lee AT mail dot example DOT com": "email",
-    "аnn＠exa​mple．org": "email",
+    "аnn＠exa\u200bmple．org": "email",
     "one nine two dot zero dot two dot seven": "ip",
     "192[.]0[.]2[.]7": "ip",
     "４１１１ one one one one 1111\xa0𝟏𝟏𝟏𝟏": "card",
@@ -38,7 +38,9 @@ INNOCENT = (
 
 def test_templates_merge_similar_branches_and_reject_pure_ones(spark):
     def pages(path: str, count: int, is_bad: bool | None, host: str = "a.test") -> list[tuple]:
-        return [(f"https://{host}" + path.format(n=n, name="x" * (n + 1)), is_bad) for n in range(count)]
+        return [
+            (f"https://{host}" + path.format(n=n, name="x" * (n + 1)), is_bad) for n in range(count)
+        ]
 
     crawl = [
         *pages("/en/story/{n}.html", 40, False),
@@ -83,7 +85,8 @@ def test_a_bad_host_loses_its_good_documents_but_a_small_one_is_spared(spark):
 
 
 def test_no_host_is_blocked_for_being_as_poor_as_all_others(spark):
-    assert [kept for _, kept in host_verdicts(spark, {"a": (9, 30), "b": (9, 31)}).values()] == [9, 9]
+    found = host_verdicts(spark, {"a": (9, 30), "b": (9, 31)})
+    assert [kept for _, kept in found.values()] == [9, 9]
 
 
 def test_each_rule_is_named_and_no_python_runs(spark, capsys):
@@ -105,7 +108,9 @@ def test_neighbouring_diagonals_merge_into_one_verified_span(spark):
         "twice": [*words, *words],
         "without the required word": [*words[:3], "x", *words[4:]],
         "halves far apart": [*words[:12], *["x"] * 50, *words[12:]],
-        "all the votes, out of order": [w for at in (3, 0, 9, 6, 15, 12, 21, 18) for w in words[at : at + 3]],
+        "all the votes, out of order": [
+            w for at in (3, 0, 9, 6, 15, 12, 21, 18) for w in words[at : at + 3]
+        ],
     }
     template = Template("made-up", " ".join(words), required="w3")
     scanned = scan_licenses(docs_of(spark, map(" ".join, texts.values())), [template])
@@ -114,7 +119,9 @@ def test_neighbouring_diagonals_merge_into_one_verified_span(spark):
 
 
 def test_a_license_is_told_from_its_relatives(spark):
-    texts = ["CC BY-NC-SA 4.0", "under the GNU Lesser General Public License", "under the Zlib License"]
+    texts = [
+        "CC BY-NC-SA 4.0", "under the GNU Lesser General Public License", "under the Zlib License"
+    ]
     labels = scan_licenses(docs_of(spark, texts)).select("doc_id", F.sort_array("matches.label"))
     assert values(labels.toDF("doc_id", "labels")) == [
         (0, ["cc-by", "cc-by-nc-sa"]),
@@ -124,7 +131,7 @@ def test_a_license_is_told_from_its_relatives(spark):
 
 
 def test_disguised_identifiers_map_back_to_their_own_characters(spark):
-    before, after = "\U0001f600 two​ items (at) home: ", "; then one more"
+    before, after = "\U0001f600 two\u200b items (at) home: ", "; then one more"
     texts = [before + disguise + after for disguise in DISGUISES]
     found = values(find_personal_data(docs_of(spark, [*texts, *DISGUISES, *INNOCENT]), redact=True))
     expected = [
@@ -136,7 +143,11 @@ def test_disguised_identifiers_map_back_to_their_own_characters(spark):
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"a@._-+ (1é", "25", "300", "4111 1111", "1" * 8, " dot ", "one", "b.c"])))
+@given(
+    st.lists(
+        st.sampled_from([*"a@._-+ (1é", "25", "300", "4111 1111", "1" * 8, " dot ", "one", "b.c"])
+    )
+)
 def test_plain_spans_are_those_of_the_patterns_whatever_stands_around(parts):
     plain = [span[:3] for span in find_spans("".join(parts)) if not span.disguised]
     assert plain == brute_force.plain_identifiers("".join(parts))

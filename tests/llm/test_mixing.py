@@ -21,7 +21,9 @@ def test_a_small_budget_is_met_as_closely_as_by_any_subset(documents, share):
     taken = fit_budget(lengths, counts, budget, np.random.default_rng(0))
     subsets = product(*(range(count + 1) for count in counts))
     assert ((0 <= taken) & (taken <= counts)).all()
-    assert abs(lengths @ taken - budget) == min(abs(lengths @ subset - budget) for subset in subsets)
+    assert abs(lengths @ taken - budget) == min(
+        abs(lengths @ subset - budget) for subset in subsets
+    )
 
 
 def test_a_huge_budget_is_met_exactly_with_the_same_share_of_every_length():
@@ -41,7 +43,9 @@ def test_the_seed_alone_chooses_among_documents_of_one_length(spark, spread_spar
         docs = frame(session, "doc_id long, text string, source string", rows)
         weights = frame(session, "source string, weight int", [("a", 4), ("b", 1), ("absent", 9)])
         mix = mix_sources(docs, weights, share=0.5, seed=seed)
-        return values(mix.groupBy("source", "copies").agg(F.sort_array(F.collect_list("doc_id")).alias("ids")))
+        return values(
+            mix.groupBy("source", "copies").agg(F.sort_array(F.collect_list("doc_id")).alias("ids"))
+        )
 
     first = mixed(spark, 1)
     assert [(source, copies, len(ids)) for source, copies, ids in first] == [

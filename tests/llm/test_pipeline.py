@@ -18,7 +18,9 @@ def runs(spark, corpora, start):
         tables = [read_corpus(spark, corpus)]
         for _, stage in corpus_pipeline.STAGES:
             tables.append(store(stage(spark, tables[-1], corpus)))
-        assert all(table.columns == list(corpus_pipeline.DOCUMENT_COLUMNS) for table in tables[1:-1])
+        assert all(
+            table.columns == list(corpus_pipeline.DOCUMENT_COLUMNS) for table in tables[1:-1]
+        )
         return [table.collect() for table in tables]
 
     whole = start(lambda: corpus_pipeline.run(spark, corpora["odd"]).collect())

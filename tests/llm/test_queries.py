@@ -84,7 +84,9 @@ def test_urls_are_split_and_ruled_as_by_brute_force(rows_of, corpora, corpus):
 
 @pytest.mark.parametrize("corpus", CORPORA)
 def test_the_mix_has_the_stated_targets_and_comes_near_them(rows_of, corpora, corpus):
-    sizes = {key: len(brute_force.words_of(t)) for key, t in brute_force.by_id(texts(corpora[corpus]))}
+    sizes = {
+        key: len(brute_force.words_of(t)) for key, t in brute_force.by_id(texts(corpora[corpus]))
+    }
     source_of = dict(stored(corpora[corpus], "documents", "doc_id", "source"))
     totals = Counter()
     for doc_id, size in sizes.items():
@@ -93,12 +95,16 @@ def test_the_mix_has_the_stated_targets_and_comes_near_them(rows_of, corpora, co
     targets = {}
     while weights:
         level = Fraction(totals.total() - sum(targets.values()), sum(weights.values()))
-        full = {name: 3 * totals[name] for name in weights if weights[name] * level > 3 * totals[name]}
+        full = {
+            name: 3 * totals[name] for name in weights if weights[name] * level > 3 * totals[name]
+        }
         targets |= full or {name: weight * level for name, weight in weights.items()}
         weights = {name: weight for name, weight in weights.items() if name not in targets}
 
     rows, taken = rows_of("source_mix", corpus), Counter()
-    expected = [(k, n, totals[source_of[k]], float(targets[source_of[k]])) for k, n in sizes.items()]
+    expected = [
+        (k, n, totals[source_of[k]], float(targets[source_of[k]])) for k, n in sizes.items()
+    ]
     assert_same_rows([row[:4] for row in rows], expected)
     for row in rows:
         assert row.taken == row.copies * row.size and 0 <= row.copies <= 3

@@ -38,7 +38,9 @@ def model_file(scores: dict[str, int], kind: int) -> bytes:
     content = b""
     for piece, score in {"<unk>": 0, **scores}.items():
         text, is_unknown = piece.encode(), piece == "<unk>"
-        entry = struct.pack(f"<BB{len(text)}sBfBB", 10, len(text), text, 21, score, 24, 1 + is_unknown)
+        entry = struct.pack(
+            f"<BB{len(text)}sBfBB", 10, len(text), text, 21, score, 24, 1 + is_unknown
+        )
         content += bytes([10, len(entry)]) + entry
     return content + bytes([18, 2, 24, kind])
 
@@ -93,7 +95,9 @@ def test_decoding_gives_the_texts_back_and_reads_any_ids(spark):
 @many_cases
 @given(
     st.lists(
-        st.lists(st.sampled_from([*"aJs'.,!1é̌ \n\xa0Σ", "<|endoftext|>"]) | st.text()).map("".join)
+        st.lists(
+            st.sampled_from([*"aJs'.,!1é\u030c \n\xa0Σ", "<|endoftext|>"]) | st.text()
+        ).map("".join)
     )
 )
 def test_asking_once_per_word_gives_the_ids_of_whole_texts(word_tokenizers, texts):
