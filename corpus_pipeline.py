@@ -32,7 +32,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of near copies, by five-word shingles and a similarity of 0.8."""
+    """Keep the first of each group of near copies, by five-word shingles at a similarity of 0.8."""
     docs = _documents(docs)
     return _kept(docs, near_duplicates(docs))
 
