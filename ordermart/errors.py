@@ -22,7 +22,7 @@ class UnfinishedWriteError(OrderMartError):
 
 
 class ReplacedDayError(OrderMartError):
-    """A lake day was replaced after a stream had read it. The stream has stored none of it again."""
+    """A lake day was replaced after a stream had read it. Nothing of it was stored twice."""
 
 
 class ScriptError(OrderMartError):

@@ -47,7 +47,9 @@ def anomaly_scores(raw: DataFrame, fact: DataFrame, dim_customer: DataFrame) ->
 
     booked = join_lookup(fact.select("product_id", *_AMOUNT_SIGNALS), usual_prices, "product_id")
     booked = booked.withColumn("price", F.col("price").cast(DOUBLE))
-    booked_bands = booked.select(*(_bands()[name].cast(INT).alias(name) for name in _AMOUNT_SIGNALS))
+    booked_bands = booked.select(
+        *(_bands()[name].cast(INT).alias(name) for name in _AMOUNT_SIGNALS)
+    )
     surprises, by_history = run_together(
         raw.sparkSession,
         lambda: _learn_surprises(banded.select("bands.*")),

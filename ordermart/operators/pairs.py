@@ -41,7 +41,7 @@ def frequent_pairs(
     block: int = BLOCK_ITEMS,
     wanted: Callable[[Column, Column], Column] | None = None,
 ) -> FrequentPairs:
-    """The pairs in at least `support` baskets, as far as their lesser and greater item are `wanted`.
+    """The pairs in at least `support` baskets, if `wanted` accepts their lesser and greater item.
 
     `items` has distinct non-null (`basket`, `item`) rows and is read several times. Unwanted pairs
     are dropped where they arise, before any shuffle.

@@ -54,10 +54,14 @@ def _owned_pairs(pairs: DataFrame, part: int) -> DataFrame:
     """Give each `pair` a number, its `owner` and `partner`, and the `parts` of that owner."""
     ends = pairs.select(F.explode(F.array("item_a", "item_b")).alias("item"))
     partners = materialize(ends.groupBy("item").count())
-    pairs = join_lookups(pairs, item_a=partners.toDF("item_a", "a"), item_b=partners.toDF("item_b", "b"))
+    pairs = join_lookups(
+        pairs, item_a=partners.toDF("item_a", "a"), item_b=partners.toDF("item_b", "b")
+    )
     owner, partner = F.expr("if(a <= b, item_a, item_b)"), F.expr("if(a <= b, item_b, item_a)")
     pairs = materialize(
-        pairs.withColumns({"pair": F.monotonically_increasing_id(), "owner": owner, "partner": partner})
+        pairs.withColumns(
+            {"pair": F.monotonically_increasing_id(), "owner": owner, "partner": partner}
+        )
     )
     owners = pairs.groupBy("owner").agg(
         F.min("pair").alias("owner_no"), F.ceil(F.sum("baskets") / part).alias("parts")

@@ -43,7 +43,9 @@ def erase_customers(lake: Lake, warehouse: Warehouse, requests: DataFrame) -> No
     """
     with scratch_scope(warehouse.spark):
         ids = materialize(having(requests, "customer_id").select("customer_id").distinct())
-        flat = map(warehouse.table, (STAGING_ORDERS, ORDER_UPLOADS, DIM_CUSTOMER, *QUARANTINE_TABLES))
+        flat = map(
+            warehouse.table, (STAGING_ORDERS, ORDER_UPLOADS, DIM_CUSTOMER, *QUARANTINE_TABLES)
+        )
         run_together(
             warehouse.spark,
             partial(_erase_in_lake, lake, warehouse.table(PENDING_LAKE_DAYS), ids),

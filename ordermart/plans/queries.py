@@ -333,15 +333,12 @@ def warehouse_recovery(
 
 
 def customer_erasure(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Forget the customers who asked: the rows and revenue of each id that the tables still hold."""
+    """Forget the customers who asked: the rows and revenue of each id that is still stored."""
     specs = (ORDER_UPLOADS, STAGING_ORDERS, FACT_ORDERS, DIM_CUSTOMER)
     lake, warehouse = copy_lake(spark, snapshot), branch_warehouse(spark, snapshot, *specs)
     erase_customers(lake, warehouse, read_table(spark, snapshot, ERASURE_REQUESTS))
     tables = {LAKE_ORDERS.name: lake.read(), **{spec.name: warehouse.read(spec) for spec in specs}}
-    named = (
-        rows.select("customer_id", *{"total_amount"} & {*rows.columns}, F.lit(name).alias("table_name"))
-        for name, rows in tables.items()
-    )
+    named = (rows.withColumn("table_name", F.lit(name)) for name, rows in tables.items())
     customers = _stacked(named).groupBy("table_name", "customer_id")
     return customers.agg(F.count("*").alias("row_count"), F.sum("total_amount").alias("revenue"))
 

@@ -113,7 +113,7 @@ class WarehouseRun:
         return self.request.run_day
 
     def store_stages(self, through: Stage) -> DataFrame | None:
-        """Store the stages that are due. Returns the fact's repeated ids if it came to count them."""
+        """Store the stages that are due. Returns the fact's repeated ids if it counted them."""
 
         def is_due(stage: Stage) -> bool:
             return self.progress.stage < stage <= through

@@ -172,12 +172,14 @@ def _overwritten(spec: TableSpec, write: _Write, inserted: DataFrame) -> Column:
 
 
 def _refuse_long_text(spec: TableSpec, rows: DataFrame) -> None:
-    """Unlike Spark's VARCHAR, this counts trailing spaces. A quarantine takes text of any length."""
+    """Unlike Spark's VARCHAR, this counts trailing spaces. A quarantine takes any length."""
     limited = [name for name in spec.columns if name in _LIMITS and spec in WAREHOUSE_TABLES]
     longest = rows.agg(*(F.max(F.length(name)) for name in limited)).first() if limited else ()
     for name, length in zip(limited, longest):
         if (length or 0) > _LIMITS[name]:
-            raise InvalidRequestError(f"{spec.name}.{name} takes {_LIMITS[name]} characters at most")
+            raise InvalidRequestError(
+                f"{spec.name}.{name} takes {_LIMITS[name]} characters at most"
+            )
 
 
 def _publish(drafts: list[_Draft]) -> None:

@@ -7,8 +7,9 @@ WITH held (table_name, customer_id, total_amount) AS (
               FROM dim_customer ANTI JOIN erasure_requests USING (customer_id)
 ),
 blanked AS (
-    SELECT * REPLACE (if(customer_id IN (SELECT customer_id FROM erasure_requests), NULL, customer_id)
-                      AS customer_id)
+    SELECT table_name, total_amount,
+           if(customer_id IN (SELECT customer_id FROM erasure_requests), NULL, customer_id)
+               AS customer_id
     FROM held
 )
 SELECT table_name, customer_id, count(*) AS row_count, sum(total_amount)::DECIMAL(22, 2) AS revenue

@@ -9,7 +9,8 @@ WITH kept AS (
 dimension_keys (dimension, dimension_key) AS (
     SELECT 'customer', customer_id FROM kept UNION SELECT 'customer', customer_id FROM dim_customer
     UNION SELECT 'product', product_id FROM kept UNION SELECT 'product', product_id FROM dim_product
-    UNION SELECT 'date', order_date::TEXT FROM kept UNION SELECT 'date', date_key::TEXT FROM dim_date
+    UNION SELECT 'date', order_date::TEXT FROM kept
+    UNION SELECT 'date', date_key::TEXT FROM dim_date
 ),
 outcome AS (
     SELECT (SELECT count(*) FROM fact_orders) - count(*) AS quarantined_rows,

@@ -120,7 +120,9 @@ def append_fact(warehouse: Warehouse, orders: DataFrame, load_id: str) -> None:
     fact.append(new_orders(orders, fact.rows_without(load_id)), load_id)
 
 
-def append_fact_and_find_repeats(warehouse: Warehouse, orders: DataFrame, load_id: str) -> DataFrame:
+def append_fact_and_find_repeats(
+    warehouse: Warehouse, orders: DataFrame, load_id: str
+) -> DataFrame:
     """`append_fact`, and then the fact's repeated ids with their `occurrences`, for the gate.
 
     Both need all ids grouped, so one shuffle keeps those that are repeated or are being sent again.

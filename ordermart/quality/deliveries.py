@@ -158,7 +158,7 @@ def backfill_plan(raw: DataFrame, staging: DataFrame, fact: DataFrame) -> DataFr
     """The date ranges to backfill, in turn, so that the daily run after them leaves no order out.
 
     There are none unless a day that the watermark has passed holds orders never loaded. If one
-    does, the ranges cover all passed days with unbooked orders, also staged ones, because a backfill
+    does, the ranges cover all passed days with unbooked orders, also staged ones, as a backfill
     replaces staging. An order dated ahead in such a day will carry the watermark further, so the
     days up to its date count as passed too. No range spans a missing day, so none is refused.
     """
@@ -171,7 +171,8 @@ def backfill_plan(raw: DataFrame, staging: DataFrame, fact: DataFrame) -> DataFr
     in_turn = Window.orderBy(day)
     reached = F.max("reach").over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
     is_skipped = (day <= latest) & (F.col("unloaded_rows") > 0)
-    is_due = F.bool_and("is_passed").over(in_turn) & F.bool_or(is_skipped).over(Window.partitionBy())
+    any_skipped = F.bool_or(is_skipped).over(Window.partitionBy())
+    is_due = any_skipped & F.bool_and("is_passed").over(in_turn)
     return (
         unbooked.join(reaches, "partition_date")
         .withColumn("is_passed", day <= F.greatest(latest, reached))

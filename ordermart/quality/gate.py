@@ -58,7 +58,9 @@ def enforce_gate(
         repeats = materialize(repeats)
         worst = _worst_first(repeats).take(_IDS_IN_MESSAGE)
         repeated = repeats.count() if len(worst) == _IDS_IN_MESSAGE else len(worst)
-    observed = fact.agg(F.count_if(F.isnull("order_id")).alias("null_order_ids"), *_row_counts(run_day))
+    observed = fact.agg(
+        F.count_if(F.isnull("order_id")).alias("null_order_ids"), *_row_counts(run_day)
+    )
     observed = observed.withColumn("duplicate_order_ids", F.lit(repeated).cast(BIGINT))
     verdicts = _verdicts(observed).collect()
     for check in verdicts:

@@ -20,7 +20,9 @@ def reconcile_metrics(metrics: DataFrame, fact: DataFrame) -> DataFrame:
         F.count("*").alias("rows"), first_by(*_FIGURES).alias("first")
     )
     expected = daily_metrics(fact, F.lit(True).alias("in_fact"))
-    both = published.join(expected, F.col("published_date").eqNullSafe(F.col("metric_date")), "full")
+    both = published.join(
+        expected, F.col("published_date").eqNullSafe(F.col("metric_date")), "full"
+    )
 
     rows, first = F.coalesce("rows", F.lit(0)), F.col("first")
     agrees = F.struct(*(first[name].alias(name) for name in _FIGURES)) == F.struct(*_FIGURES)

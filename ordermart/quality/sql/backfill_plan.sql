@@ -13,7 +13,8 @@ horizons (horizon) AS (
     SELECT watermark FROM staging_mark JOIN unbooked ON partition_date <= watermark AND unloaded > 0
     UNION
     SELECT order_date
-    FROM horizons JOIN unbooked ON partition_date <= horizon JOIN checked_lake USING (partition_date)
+    FROM horizons JOIN unbooked ON partition_date <= horizon
+    JOIN checked_lake USING (partition_date)
     WHERE loadable AND order_date > horizon
 )
 SELECT min(partition_date) AS start_date,

@@ -35,7 +35,7 @@ def dashboard_refresh(spark: SparkSession, snapshot: str) -> DataFrame:
 
 
 def daily_sales_series(spark: SparkSession, snapshot: str) -> DataFrame:
-    """The metrics as last published, in date order. A day that the gate refused is not among them."""
+    """The metrics as last published, in date order. They lack what the gate has refused."""
     return dashboard.daily_series(read_table(spark, snapshot, DAILY_SALES_METRICS))
 
 

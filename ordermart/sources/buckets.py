@@ -32,14 +32,16 @@ class BucketedTable(Table):
         return self.rows_without(load_id).join(wanted, list(self.spec.key), "semi")
 
     def compact(self, load_id: str, *merged: Column) -> None:
-        """Merge the rows of each key from before `load_id` into one, and each bucket into a file."""
+        """Merge each key's rows from before `load_id` into one, and each bucket into a file."""
         self.replace(self.rows_without(load_id).groupBy(*self.spec.key).agg(*merged))
 
     def in_buckets(self, rows: DataFrame) -> DataFrame:
         """New rows, dealt out so that a write gives each bucket one file."""
         return rows.repartition(self._bucket_count(), *map(F.col, self.spec.key))
 
-    def _write(self, rows: DataFrame, folder: str, mode: str, options: Mapping[str, object]) -> None:
+    def _write(
+        self, rows: DataFrame, folder: str, mode: str, options: Mapping[str, object]
+    ) -> None:
         with self._in_catalog(folder, options) as name:
             rows.write.insertInto(name)
 

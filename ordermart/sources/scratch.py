@@ -26,7 +26,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def lasting_folder(spark: SparkSession, label: str) -> str:
-    """An unused shared path that lasts until the application ends, also within a `scratch_scope`."""
+    """An unused shared path that lasts until the application ends, whatever the scope."""
     return f"{_application_folder(spark)}/{label}-{uuid4().hex}"
 
 

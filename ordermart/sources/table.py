@@ -156,7 +156,7 @@ class Table:
         self._mark(f"_swapped/{load_id}")
 
     def finish_swaps(self, load_prefix: str) -> None:
-        """Finish a stopped `replace_days` of a job that never empties a day, from its saved copy."""
+        """Finish a stopped `replace_days` of a job that never empties a day, from its copy."""
         for load_id in self._unfinished_swaps():
             if load_id.startswith(load_prefix):
                 self.replace_days(self.read().limit(0), (), load_id)
@@ -211,7 +211,9 @@ class Table:
         """Rebalancing gives a quiet day one file and splits a busy day over many tasks."""
         return rows.hint("rebalance", self.spec.partition_by) if self.spec.partition_by else rows
 
-    def _write(self, rows: DataFrame, folder: str, mode: str, options: Mapping[str, object]) -> None:
+    def _write(
+        self, rows: DataFrame, folder: str, mode: str, options: Mapping[str, object]
+    ) -> None:
         rows.write.options(**options).parquet(folder, mode, self.spec.partition_by)
 
 

@@ -64,7 +64,8 @@ class Feed:
         checkpoint and first takes its rows out of `tables`. Unless it `ignores_resends`, it stops
         with `ReplacedDayError` rather than count a republished day twice.
         """
-        spark, generation = self.warehouse.spark, self.warehouse.stream_generation(name, self.restart)
+        spark = self.warehouse.spark
+        generation = self.warehouse.stream_generation(name, self.restart)
         checkpoint = self.warehouse.stream_checkpoint(name, generation)
         if generation and not files.exists(spark, checkpoint):
             self._take_back(name, tables)

@@ -82,7 +82,9 @@ class StarLoader:
             lambda: self._warehouse.quarantine(REJECTED_LAKE_ROWS, misfits, load_id),
             lambda: self._catch_up(load_id),
         )
-        orders = materialize(delivered.join(self._ids.look_up(delivered, load_id), "order_id", "anti"))
+        orders = materialize(
+            delivered.join(self._ids.look_up(delivered, load_id), "order_id", "anti")
+        )
         star.append_dimensions(self._warehouse, orders, load_id)
         run_together(
             self._warehouse.spark,

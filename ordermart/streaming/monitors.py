@@ -117,7 +117,9 @@ def _seen_ids(warehouse: Warehouse) -> BucketedTable:
 
 def _first_sightings(orders: DataFrame, seen: BucketedTable, load_id: str) -> DataFrame:
     """The ids that are new or earlier than known: their `first_day` and any `former_day`."""
-    arrived = materialize(orders.groupBy("order_id").agg(F.min("partition_date").alias("first_day")))
+    arrived = materialize(
+        orders.groupBy("order_id").agg(F.min("partition_date").alias("first_day"))
+    )
     relevant = seen.look_up(arrived, load_id).groupBy("order_id")
     known = relevant.agg(F.min("first_day").alias("former_day"))
     is_first = F.isnull("former_day") | (F.col("first_day") < F.col("former_day"))

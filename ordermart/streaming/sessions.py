@@ -27,7 +27,9 @@ _SESSION = {
 }
 # `change` is 1 for a session that arose and -1 for one that grew into another.
 SESSION_CHANGES = TableSpec(
-    "live_session_changes", {**_SESSION, "change": BIGINT, "end_date": DATE}, partition_by="end_date"
+    "live_session_changes",
+    {**_SESSION, "change": BIGINT, "end_date": DATE},
+    partition_by="end_date",
 )
 
 

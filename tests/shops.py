@@ -24,7 +24,7 @@ SNAPSHOT_TABLES = (
 )
 
 # The last two sort one way by code point and the other way by UTF-16 unit.
-ODD_TEXT = (None, "", " ", "us", "US ", "é", "é", "～", "\U0001f600")
+ODD_TEXT = (None, "", " ", "us", "US ", "é", "e\u0301", "～", "\U0001f600")
 ODD_TIMESTAMPS = (
     None,
     "",

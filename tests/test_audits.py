@@ -4,7 +4,6 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from ordermart.dates import DateRange
 from ordermart.plans.staging import load_backfill, load_incremental
@@ -29,7 +28,9 @@ def staged(*orders: dict) -> list[dict]:
 
 def run(run_id: str, day: int, hours: tuple, status: str = "success", job: str = "north") -> dict:
     start, end = (hour and datetime(2026, 1, day, hour) for hour in hours)
-    return {"run_id": run_id, "dag_name": job, "start_time": start, "end_time": end, "status": status}
+    return {
+        "run_id": run_id, "dag_name": job, "start_time": start, "end_time": end, "status": status
+    }
 
 
 def test_the_watermark_is_the_latest_well_formed_order_date(ask):
@@ -38,7 +39,8 @@ def test_the_watermark_is_the_latest_well_formed_order_date(ask):
 
 
 def test_the_staging_audit_accounts_for_every_day_and_row(ask):
-    once, twice, part, other = order("once", 1), order("twice", 2), order("part", 3), order("rest", 3)
+    once, twice = order("once", 1), order("twice", 2)
+    part, other = order("part", 3), order("rest", 3)
     resent, unstaged = order("resent", 5), order("unstaged", 8)
     lake = [once, twice, part, other, order("none", 4), order("unfit", 7, country="x" * 9)]
     lake += [resent, {**resent, "partition_date": jan(6)}]
@@ -81,7 +83,7 @@ def test_following_the_backfill_plan_once_leaves_no_order_out(spark, medium_snap
     load_incremental(lake, warehouse, "daily")
     transform_staging(warehouse, "daily")
     assert backfill_plan(*tables()).isEmpty()
-    assert reconciliation(*tables()).agg(F.sum("unloaded_rows") + F.sum("staged_rows")).first()[0] == 0
+    assert reconciliation(*tables()).where("unloaded_rows + staged_rows > 0").isEmpty()
 
 
 def test_misspelt_keys_are_matched_whichever_side_is_untidy(ask):

@@ -39,7 +39,9 @@ def run(shop: Warehouse, *commands: str) -> None:
 
 def deliver_two_days(spark, root: str, count: int) -> None:
     numbers = [(day, number) for day in (1, 2) for number in range(count)]
-    deliver(Lake(spark, root), *(order(f"{day}-{n}", day, product_id=f"p{n}") for day, n in numbers))
+    deliver(
+        Lake(spark, root), *(order(f"{day}-{n}", day, product_id=f"p{n}") for day, n in numbers)
+    )
 
 
 def test_a_new_shop_is_loaded_and_reported(spark, shop, tmp_path, capsys):

@@ -32,7 +32,8 @@ def customers_in(paths: set[Path]) -> set[str]:
 
 def test_no_file_keeps_an_erased_id_and_erasing_again_changes_nothing(spark, awkward_snapshot):
     specs = (ORDER_UPLOADS, STAGING_ORDERS, FACT_ORDERS, DIM_CUSTOMER)
-    lake, warehouse = copy_lake(spark, awkward_snapshot), branch_warehouse(spark, awkward_snapshot, *specs)
+    lake = copy_lake(spark, awkward_snapshot)
+    warehouse = branch_warehouse(spark, awkward_snapshot, *specs)
     requests = read_table(spark, awkward_snapshot, ERASURE_REQUESTS)
     before = values(daily_metrics(warehouse.read(FACT_ORDERS)))
 

@@ -173,7 +173,10 @@ def test_recommendations_beat_the_best_sellers(result, snapshots, shop):
     owned, later = owned_products(snapshots[shop]), owned_products(snapshots[shop], False)
     buyers = Counter(product for own in owned.values() for product in own)
     best_sellers = sorted(buyers, key=lambda product: (-buyers[product], product))
-    plain = {key: [p for p in best_sellers[: len(own) + 10] if p not in own][:10] for key, own in owned.items()}
+    plain = {
+        key: [p for p in best_sellers[: len(own) + 10] if p not in own][:10]
+        for key, own in owned.items()
+    }
     learnt = result("product_recommendations", shop).groupby("customer_id").product_id.agg(list)
 
     def hits(lists) -> int:
@@ -266,9 +269,13 @@ def test_anomalies_are_named_by_their_signal(spark):
 
 def test_a_widespread_fault_does_not_pass_for_normal(spark):
     # Made-up faults, each in a tenth of the lake.
-    faults = [order("negative", price=-5.0), order("cents", price=1000.0), order("bulk", quantity=99)]
+    faults = [
+        order("negative", price=-5.0), order("cents", price=1000.0), order("bulk", quantity=99)
+    ]
     raw = lake_rows(spark, *[order("usual")] * 140, *faults * 20)
-    rows = anomaly_scores(raw, fact_rows(spark, *[booked("old")] * 500), table(spark, DIM_CUSTOMER, []))
+    rows = anomaly_scores(
+        raw, fact_rows(spark, *[booked("old")] * 500), table(spark, DIM_CUSTOMER, [])
+    )
     assert values(rows.where("NOT needs_review"), "order_id") == ["usual"] * 140
 
 

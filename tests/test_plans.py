@@ -116,7 +116,8 @@ def test_reports_come_in_order_with_nulls_last(
 
 
 def test_a_run_shuffles_the_booked_ids_once(spread_spark, tmp_path, rows_shuffled):
-    lake, warehouse = Lake(spread_spark, str(tmp_path)), Warehouse.create(spread_spark, str(tmp_path))
+    warehouse = Warehouse.create(spread_spark, str(tmp_path))
+    lake = Lake(spread_spark, warehouse.root)
     old = [booked(str(number // 2 * 2 if number < 9 else number), 1) for number in range(HISTORY)]
     warehouse.store(FACT_ORDERS, fact_rows(spread_spark, *old))
     deliver(lake, order("new", 2), order("77", 2))
@@ -125,7 +126,9 @@ def test_a_run_shuffles_the_booked_ids_once(spread_spark, tmp_path, rows_shuffle
 
 
 @pytest.mark.parametrize("stream", ["star_load", "quality_monitor"])
-def test_a_batch_does_not_shuffle_the_ids_seen_before(spread_spark, tmp_path, rows_shuffled, stream):
+def test_a_batch_does_not_shuffle_the_ids_seen_before(
+    spread_spark, tmp_path, rows_shuffled, stream
+):
     warehouse = Warehouse.create(spread_spark, str(tmp_path))
     loader = StarLoader(warehouse)
     take = loader.load if stream == "star_load" else partial(check_batch, warehouse)

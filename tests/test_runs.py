@@ -96,7 +96,9 @@ def test_a_recovery_publishes_again_even_if_it_is_stopped(spark, warehouse, monk
     warehouse.store(FACT_ORDERS, fact_rows(spark, booked("a", 1), booked("a", 2), booked(None, 1)))
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         replace = Table.replace
-        patch.setattr(Table, "replace", lambda t, *a: (stop if t.spec == FACT_ORDERS else replace)(t, *a))
+        patch.setattr(
+            Table, "replace", lambda t, *a: (stop if t.spec == FACT_ORDERS else replace)(t, *a)
+        )
         RecoveryRun(warehouse, jan(2)).execute()
     assert warehouse.read(FACT_ORDERS).count() == 3
 
@@ -104,7 +106,9 @@ def test_a_recovery_publishes_again_even_if_it_is_stopped(spark, warehouse, monk
     assert warehouse.read(DAILY_SALES_METRICS).isEmpty()
     RecoveryRun(warehouse, jan(1)).execute().raise_if_failed()
     assert values(warehouse.read(DAILY_SALES_METRICS)) == [(jan(1), 1, Decimal(20), Decimal(20))]
-    assert values(warehouse.read(REJECTED_FACT_ROWS), "reason") == ["duplicate_order_id", "null_order_id"]
+    assert values(warehouse.read(REJECTED_FACT_ROWS), "reason") == [
+        "duplicate_order_id", "null_order_id"
+    ]
     assert values(warehouse.read(RUN_LOG), "status") == ["failed", "success"]
 
 

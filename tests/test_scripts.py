@@ -82,7 +82,8 @@ def test_writes_are_found_wherever_spark_allows_them(spark, warehouse):
     rows = run_sql(
         warehouse,
         """
-        WITH made AS (SELECT '\U0001f600 dim_product') INSERT INTO `DIM_PRODUCT` SELECT *, 1 FROM made;
+        WITH made AS (SELECT '\U0001f600 dim_product')
+          INSERT INTO `DIM_PRODUCT` SELECT *, 1 FROM made;
         FROM fact_orders
           INSERT INTO dim_product SELECT order_id, 2 WHERE order_id = 'c'
           INSERT OVERWRITE fact_orders PARTITION (order_date = '2026-01-02') (order_id)
@@ -93,6 +94,8 @@ def test_writes_are_found_wherever_spark_allows_them(spark, warehouse):
         """,
     )
     assert [row.order_id for row in rows.collect()] == ["c", "B", "A"]
-    assert values(fact.read(), "order_id", "order_date") == [("A", jan(1)), ("B", jan(2)), ("c", None)]
+    assert values(fact.read(), "order_id", "order_date") == [
+        ("A", jan(1)), ("B", jan(2)), ("c", None)
+    ]
     assert values(fact.rows_of("load"), "order_id") == ["c"]
     assert values(warehouse.read(DIM_PRODUCT), "product_id") == ["c", "\U0001f600 dim_product"]

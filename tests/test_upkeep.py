@@ -32,7 +32,9 @@ def test_a_transform_books_the_same_with_or_without_pruning(spark, medium_snapsh
         assert values(pruned.read(spec)) == values(whole.read(spec))
 
 
-def test_a_stopped_compaction_is_finished_and_aims_at_the_target_size(spark, warehouse, monkeypatch):
+def test_a_stopped_compaction_is_finished_and_aims_at_the_target_size(
+    spark, warehouse, monkeypatch
+):
     def stop(*_):
         raise KeyboardInterrupt
 
