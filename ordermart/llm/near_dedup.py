@@ -8,8 +8,9 @@ compared on its full shingle sets or known to be connected already, but pairs ar
    the pivot that it meets most often, and links are confirmed within blocks. Documents that prove
    connected share a *label*, so a dense group of any size is settled in linear time.
 3. Buckets that still mix blocks and labels are searched in bounded *tiles*, leaving out the pairs
-   within their commonest label. Two blocks with a close pair between them meet in a *cell*, where
-   the remaining links are confirmed.
+   within their commonest label. A large bucket first loses the documents that have too many
+   shingles of their own for any link, such as those that only share a passage. Two blocks with a
+   close pair between them meet in a *cell*, where the remaining links are confirmed.
 4. The confirmed links, a forest for each block and cell, are closed into components.
 """
 
@@ -62,7 +63,7 @@ def near_duplicates(
     members = members.join(labels, "doc_id", "left").withColumn(
         "label", F.coalesce("label", "doc_id")
     )
-    cells = _cells(entries, store(members.drop("text", "pivot")), scheme, 2 * block_rows)
+    cells = _cells(entries, members, scheme, 2 * block_rows)
     across_blocks = _confirm(cells.join(members, "doc_id"), scheme)
 
     components = connected_components(near_pivots.union(across_blocks))
@@ -115,9 +116,16 @@ def _links_within_blocks(members: DataFrame, scheme: MinHash) -> DataFrame:
 
 def _cells(entries: DataFrame, members: DataFrame, scheme: MinHash, tile_rows: int) -> DataFrame:
     """(`cell`, `doc_id`) for the documents of close pairs that differ in block and in label."""
-    labelled = entries.join(members.select("doc_id", "label", "block"), "doc_id")
-    unsettled = join_lookup(entries, store(_open_buckets(labelled, tile_rows)), "key", how="inner")
-    tiles = _tiles(unsettled.join(members, "doc_id"))
+    sketches = store(members.drop("text", "pivot"))
+    labelled = entries.select("key", "doc_id").join(sketches.drop("signature"), "doc_id")
+    buckets = store(_open_buckets(labelled, tile_rows))
+    unsettled = join_lookup(entries, buckets, "key", how="inner")
+    if buckets.where("core_parts > 0").count():
+        unsettled = store(unsettled.join(sketches.drop("signature"), "doc_id"))
+        labelled = store(_linkable(unsettled, members, scheme).select(*labelled.columns))
+        buckets = store(_open_buckets(labelled, tile_rows))
+        unsettled = join_lookup(labelled.select("key", "doc_id"), buckets, "key", how="inner")
+    tiles = _tiles(unsettled.join(sketches, "doc_id"))
     tiles = tiles.repartition("tile").sortWithinPartitions("tile")
     found = map_batches(tiles, partial(_search, scheme=scheme), "cell long, doc_ids array<long>")
     # A cell has the documents of two blocks, and gets a few lists of them from each bucket.
@@ -130,23 +138,49 @@ def _open_buckets(labelled: DataFrame, tile_rows: int) -> DataFrame:
 
     In a large bucket the documents with the commonest label are its *core*, the others *strays*.
     """
-    labels = labelled.groupBy("key", "bucket_rows", "label").agg(
-        F.count("*").alias("rows"), F.min("block").alias("low"), F.max("block").alias("high")
+    labels = labelled.groupBy("key", "label").agg(
+        F.count("*").alias("rows"),
+        F.min("n_shingles").alias("smallest"),
+        F.min("block").alias("low"),
+        F.max("block").alias("high"),
     )
-    is_mixed = (F.count("*") > 1) & (F.min("low") < F.max("high"))
-    buckets = labels.groupBy("key", "bucket_rows").agg(
-        F.max(F.struct("rows", "label")).alias("core"), is_mixed.alias("is_mixed")
+    buckets = labels.groupBy("key").agg(
+        F.sum("rows").alias("bucket_rows"),
+        F.min("smallest").alias("smallest"),
+        F.max(F.struct("rows", "label")).alias("core"),
+        ((F.count("*") > 1) & (F.min("low") < F.max("high"))).alias("is_mixed"),
     )
     core = F.when(F.col("bucket_rows") > tile_rows, F.col("core"))
     core_rows = F.coalesce(core["rows"], F.lit(0))
     return buckets.where("is_mixed").select(
         "key",
+        "smallest",
         core["label"].alias("core_label"),
         F.ceil(core_rows / tile_rows).alias("core_parts"),
         F.ceil((F.col("bucket_rows") - core_rows) / tile_rows).alias("stray_parts"),
     )
 
 
+def _linkable(entries: DataFrame, members: DataFrame, scheme: MinHash) -> DataFrame:
+    """The entries of open buckets, less those of large ones that no link can come from.
+
+    A shingle that no other document of any large bucket has is in the union of every such pair and
+    in the intersection of none. That, and the bucket's smallest set, bound the similarity.
+    """
+    crowded = members.join(entries.where("core_parts > 0"), "doc_id", "semi").select(
+        "doc_id", "text"
+    )
+    shingles = map_batches(crowded, partial(_shingle, scheme=scheme), "shingle long, doc_id long")
+    holders = shingles.groupBy("shingle").agg(
+        F.count("*").alias("n"), F.min("doc_id").alias("doc_id")
+    )
+    own = holders.where("n = 1").groupBy("doc_id").agg(F.count("*").alias("own"))
+    shared = F.col("n_shingles") - F.zeroifnull("own")
+    union = F.greatest("smallest", shared) + F.zeroifnull("own")
+    may_link = (F.col("core_parts") == 0) | (100 * shared >= scheme.percent * union)
+    return entries.join(own, "doc_id", "left").where(may_link)
+
+
 def _tiles(rows: DataFrame) -> DataFrame:
     """Let each part of a bucket's strays meet all its parts. Core parts never meet."""
     in_core = F.col("label").eqNullSafe(F.col("core_label"))
@@ -181,6 +215,13 @@ def _sketch(batches: Batches, scheme: MinHash) -> Batches:
         )
 
 
+def _shingle(batches: Batches, scheme: MinHash) -> Batches:
+    for batch in arrays.bounded(batches, "text", _SHINGLED_BYTES):
+        sets = scheme.shingle_sets(batch["text"])
+        doc_ids = np.repeat(batch["doc_id"].to_numpy(), [len(shingles) for shingles in sets])
+        yield pa.record_batch({"shingle": np.concatenate(sets).view(np.int64), "doc_id": doc_ids})
+
+
 def _index(batches: Batches, scheme: MinHash) -> Batches:
     for batch in arrays.bounded(batches, "signature", _SHINGLED_BYTES):
         keys = scheme.keys(scheme.unpack(batch["signature"]))

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from ordermart.llm import near_dedup
 from ordermart.llm.exact_dedup import exact_duplicates
 from ordermart.llm.minhash import SYMBOL, MinHash
 from ordermart.llm.near_dedup import near_duplicates
@@ -73,9 +74,22 @@ def test_a_large_loose_group_and_a_chain_are_exact_across_blocks(spark, block_ro
     for _ in range(40):
         chain.append(edited(draw, chain[-1], draw.randint(3, 7)))
     texts = [*(edited(draw, base, draw.randint(1, 6)) for _ in range(150)), *chain]
+    texts += [base + prose(draw, draw.randint(20, 90)) for _ in range(20)]
     draw.shuffle(texts)
     expected = brute_force.near_copies(list(enumerate(texts)), length=5)
     assert 20 < sum(kept for *_, kept in expected) < 120
     assert_same_rows(
         near_duplicates(docs_of(spark, texts), block_rows=block_rows).collect(), expected
     )
+
+
+def test_documents_that_only_share_a_passage_are_not_searched_pair_by_pair(spark, monkeypatch):
+    draw, searched, into_tiles = random.Random(0), [], near_dedup._tiles
+    monkeypatch.setattr(
+        near_dedup, "_tiles", lambda rows: searched.append(rows) or into_tiles(rows)
+    )
+    passage = prose(draw, 100)
+    found = near_duplicates(
+        docs_of(spark, [passage + prose(draw, 30) for _ in range(400)]), block_rows=8
+    )
+    assert all(values(found, "kept")) and searched[0].where("stray_parts > 1").isEmpty()
