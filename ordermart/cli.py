@@ -127,7 +127,7 @@ class Commands:
         outcomes.groupBy("outcome").count().show()
 
     def prune(self) -> None:
-        """Drop the staged rows that the fact holds already, keeping the watermark."""
+        """Drop the staged rows that have nothing left to add, keeping the watermark."""
         upkeep.prune_staging(self.warehouse)
 
     def compact(self) -> None:
