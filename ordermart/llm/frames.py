@@ -104,7 +104,7 @@ def _ship_library(spark: SparkSession) -> None:
             with zipfile.ZipFile(content, "w") as archive:
                 for module in package.rglob("*.py"):
                     archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-            path = f"{lasting_folder(spark, 'code')}/{package.name}-library.zip"
+            path = f"{lasting_folder(spark, package.name)}.zip"
             files.write_bytes(spark, path, content.getvalue())
             context.addPyFile(path)
         _shipped_to.add(context.applicationId)

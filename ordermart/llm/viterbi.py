@@ -10,6 +10,7 @@ pieces. So the same search runs with all other transitions barred.
 """
 
 from collections.abc import Mapping
+from functools import lru_cache
 
 import numpy as np
 
@@ -20,6 +21,8 @@ NO_PIECE = -1
 _UNKNOWN_PENALTY = 10.0
 _TABLE_BITS = 20
 _WORDS_AT_ONCE = 4096
+# A numpy step costs as much as dozens of plain ones, so long words with few equals go alone.
+_FEW_WORDS, _LONG_WORD = 16, 128
 
 
 class Lattice:
@@ -36,6 +39,7 @@ class Lattice:
 
         self._merges = _Merges(ids, self._scores) if is_bpe else None
         usable = {piece: id_ for piece, id_ in ids.items() if not is_bpe or self._merges.forms[id_]}
+        self._usable = usable
         self._pieces = _SortedKeys([_hash(piece) for piece in usable], list(usable.values()))
         pairs = {piece[at : at + 2] for piece in usable for at in range(len(piece) - 1)}
         self._inner_pairs = _SortedKeys([_hash(pair) for pair in pairs], [0] * len(pairs))
@@ -55,7 +59,11 @@ class Lattice:
             alike = by_length[first : first + count]
             for words in np.array_split(alike, -(-count // _WORDS_AT_ONCE)):
                 places = np.arange(lengths[words[0]])[:, None] + starts[words]
-                pieces[places] = self._trace(self._backpointers(symbols[places]))
+                if len(words) < _FEW_WORDS and len(places) > _LONG_WORD:
+                    for word in places.T:
+                        pieces[word] = self._segment_alone(characters[word])
+                else:
+                    pieces[places] = self._trace(self._backpointers(symbols[places]))
         return pieces
 
     def _backpointers(self, words: np.ndarray) -> np.ndarray:
@@ -90,6 +98,27 @@ class Lattice:
             columns, ends = columns[ends > 0], ends[ends > 0]
         return pieces
 
+    def _segment_alone(self, characters: np.ndarray) -> np.ndarray:
+        """The same search for one word."""
+        word, scores = characters.tobytes().decode("utf-32-le"), self._scores.tolist()
+        best, last = [0.0] + [-np.inf] * len(word), [self._unknown] * (len(word) + 1)
+        for end in range(1, len(word) + 1):
+            for start in range(max(end - self._longest, 0), end):
+                piece = self._usable.get(
+                    word[start:end], self._unknown if start == end - 1 else None
+                )
+                if piece is None or self._merges and self._merges.would_merge_one(
+                    last[start], piece
+                ):
+                    continue
+                if best[start] + scores[piece] > best[end]:
+                    best[end], last[end] = best[start] + scores[piece], piece
+        pieces, end = np.full(len(word), NO_PIECE, np.int32), len(word)
+        while end:
+            start = end - self._lengths[last[end]]
+            pieces[start], end = last[end], start
+        return pieces
+
 
 class _SortedKeys:
     """Ids under well-mixed 64-bit keys. A bitmap of top bits spares most misses the search."""
@@ -139,6 +168,7 @@ class _Merges:
         self._joined = _SortedKeys(self._key(lefts, rights), wholes)
         # The latest pair that fell on each slot, times two, plus its verdict.
         self._verdicts = np.full(1 << _TABLE_BITS, -1)
+        self.would_merge_one = lru_cache(1 << 16)(self._replay_one)
 
     def would_merge(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
         """Whether BPE, given the text of two pieces, would merge across the border between them."""
@@ -150,6 +180,9 @@ class _Merges:
             self._verdicts[slots[missed]] = verdicts[missed]
         return verdicts & 1 == 1
 
+    def _replay_one(self, left: int, right: int) -> bool:
+        return bool(self._replay(np.array([left]), np.array([right]))[0])
+
     def _replay(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
         """Take both pieces' merges in turn, the best and then the leftmost first, as BPE does."""
         crosses, pairs = np.zeros(len(lefts), bool), np.arange(len(lefts))

@@ -1,5 +1,6 @@
 """Both tokenizers against their libraries, and token files down to their bytes."""
 
+import re
 import struct
 from collections import Counter
 from pathlib import Path
@@ -80,6 +81,7 @@ def test_every_piece_beside_another_gives_the_ids_of_the_library(piece_models):
 def test_any_vocabulary_with_ties_gives_the_ids_of_the_library(kind, scores, texts):
     content = model_file({"▁": -3, "a": -3, "b": -3, **scores}, kind)
     library = SentencePieceProcessor(model_proto=content)
+    texts = [*texts, re.sub("[ z]", "", "".join(texts)) * 20]
     assert per_text(PieceModel(content), texts) == [library.encode(text) for text in texts]
 
 
