@@ -4,6 +4,8 @@ A side is broadcast only if Spark's estimate of its size, which for a stored tab
 files, is within the session's broadcast limit. Every join here has a shuffled way beyond that.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,8 +98,9 @@ class Salting:
         is_hot, home = self._hot_or_home()
         # A row's content parts the rows of one input partition, and the partition parts identical
         # rows. Neither depends on the order of rows, which may differ when a task is retried.
-        hashable = [rows[place] for place, (_, kind) in enumerate(rows.dtypes) if _can_hash(kind)]
-        spread = F.pmod(F.hash(*hashable).cast(BIGINT) + F.spark_partition_id(), F.lit(self._width))
+        stable = [rows[place] for place, (_, kind) in enumerate(rows.dtypes) if _is_stable(kind)]
+        content = F.hash(home, *stable).cast(BIGINT)
+        spread = F.pmod(content + F.spark_partition_id(), F.lit(self._width))
         return self._placed(rows, F.when(is_hot, spread.cast(INT)).otherwise(home))
 
     def _hot_or_home(self) -> tuple[Column, Column]:
@@ -116,8 +119,9 @@ def _join(
     return Salting(skew_of, *keys).join(rows, lookup, how)
 
 
-def _can_hash(type_name: str) -> bool:
-    return "map<" not in type_name and "variant" not in type_name
+def _is_stable(type_name: str) -> bool:
+    """Computed again, a float may round differently and a collection come in another order."""
+    return not re.search(r"(^|:)(array<|map<|variant|double|float)", type_name)
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:

@@ -20,7 +20,7 @@ from ordermart.models.revenue import forecast_revenue
 from ordermart.models.tracking import MODEL_QUALITY
 from ordermart.operators.orders import valid_orders
 from ordermart.registry import QUERIES
-from ordermart.schemas import DIM_CUSTOMER, FACT_ORDERS, LAKE_ORDERS
+from ordermart.schemas import COUNTRIES, DIM_CUSTOMER, FACT_ORDERS, LAKE_ORDERS, PAYMENT_METHODS
 from ordermart.sources.snapshot import read_table
 from tests.rows import booked, fact_rows, lake_rows, order, stored_rows, table, values
 from tests.shops import write_snapshot
@@ -283,8 +283,10 @@ def test_every_gross_slip_is_put_up_for_review_and_few_other_orders(result):
     rows = result("order_anomaly_scores")
     price, quantity = rows.price.astype(float), rows.quantity.astype(float)
     is_slip = (price <= 0) | (price > 2000) | (quantity <= 0) | (quantity > 50)
+    is_slip |= ~rows.country.isin([*COUNTRIES, None])
+    is_slip |= ~rows.payment_method.isin([*PAYMENT_METHODS, None])
     assert is_slip.any() and rows.needs_review[is_slip].all()
-    assert rows.needs_review.mean() < 0.02
+    assert rows.needs_review[~is_slip].mean() < 0.015
 
 
 @pytest.mark.parametrize("shop", ["sample", "awkward"])
