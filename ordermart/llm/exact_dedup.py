@@ -1,10 +1,10 @@
 """Exact duplicates, found by merging sorted runs of digests up a binomial tree.
 
-Each input partition sorts its digests into runs. In every exchange a partition hands its runs to
-the one whose number is its own without the lowest digit still in use, and the receiver merges them
-and keeps one record for each text. So a text in a third of all rows is one record in each run. The
-digests are split into shards, each with a tree of its own, so that no root holds more than a shard.
-Texts are read once and never shuffled.
+Each input partition sorts its digests into runs. In round k of the tree, a partition whose rank has
+bit k set hands its runs to the rank without that bit. One shuffle covers several rounds, so that a
+receiver merges many runs at once, and it keeps one record for each text. A text in a third of all
+rows is therefore one record in each run. The digests are split into shards, each with a tree of its
+own, so that no root holds more than a shard. Texts are read once and never shuffled.
 """
 
 from functools import partial

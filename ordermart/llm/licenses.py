@@ -24,6 +24,8 @@ from ordermart.llm.license_templates import TEMPLATES, Template
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _HASHED_BYTES = 1 << 19
+# Template places are 40 bytes each. Beyond this many, the grams are shuffled to them instead.
+_BROADCAST_PLACES = 1_000_000
 _MATCH = pa.struct(
     {
         "start": pa.int64(),
@@ -70,6 +72,8 @@ def scan_licenses(
 
     A null or empty text has no words or matches. Null and repeated ids are settled by `one_per_id`.
     """
+    if not templates:
+        raise ValueError("there are no templates to look for")
     patterns = [_compile(template, gram_words, min_percent) for template in templates]
     lengths = sorted({pattern.gram_words for pattern in patterns})
     hash_grams = partial(_hash_grams, lengths=lengths)
@@ -77,10 +81,9 @@ def scan_licenses(
     grams = map_batches(texts, hash_grams, "doc_id long, n_words long, grams array<long>")
     grams = grams.select("doc_id", "n_words", F.posexplode_outer("grams").alias("number", "gram"))
 
-    # The templates are an argument, and so as small as the program that passes them.
-    places = F.broadcast(docs.sparkSession.createDataFrame(_template_places(patterns)))
     is_first = F.coalesce("number", F.lit(0)) == 0
-    hits = store(grams.join(places, "gram", "left").where(F.isnotnull("template") | is_first))
+    hits = _join_places(grams, _template_places(patterns))
+    hits = store(hits.where(F.isnotnull("template") | is_first))
 
     votes = hits.where(F.isnotnull("template")).repartition("doc_id")
     spans = _spans(votes.withColumn("place", F.floor(F.col("number") / len(lengths))))
@@ -92,6 +95,13 @@ def scan_licenses(
     return scanned.withColumn("matches", F.coalesce("matches", F.array().cast(_MATCHES)))
 
 
+def _join_places(grams: DataFrame, places: pa.Table) -> DataFrame:
+    lookup = grams.sparkSession.createDataFrame(places)
+    if places.num_rows <= _BROADCAST_PLACES:
+        return grams.join(F.broadcast(lookup), "gram", "left")
+    return join_lookup(grams, lookup, "gram")
+
+
 def _spans(votes: DataFrame) -> DataFrame:
     """The `diagonals` of each run of neighbouring ones that has enough votes to be a match."""
     template = ("doc_id", "template", "edits", "votes_needed")

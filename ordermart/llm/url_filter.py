@@ -7,13 +7,16 @@ leaf of the merged tree is a *template*, and is rejected if its labelled pages a
 The tree is a table of counts that is grouped and joined, so a host may be of any size.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from ordermart.llm.frames import store
 from ordermart.operators.joins import join_lookup
@@ -22,6 +25,16 @@ ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _LONG_ID = "(?i)[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9a-f]{16,}"
+# A rule, with its fields in the order in which they decide between rules.
+_FIT = pa.struct(
+    {
+        "length": pa.int32(),
+        "blocks": pa.bool_(),
+        "rule": pa.string(),
+        "path": pa.string(),
+        "verdict": pa.string(),
+    }
+)
 _NODE = ("host", "template")
 _COUNTS = ("pages", "labelled", "bad")
 
@@ -72,21 +85,28 @@ def filter_urls(
     parsed = store(parsed.withColumn("shape", _shape(F.col("path"))))
 
     templates = store(_learn_templates(parsed.where(F.col("host") != ""), tree))
-    judged = join_lookup(parsed, templates, "host", "shape").withColumn("fit", _longest_rule(rules))
+    judged = _with_longest_rule(join_lookup(parsed, templates, "host", "shape"), rules)
     learnt = F.when(F.col("purity") >= tree.reject_purity, BLOCK).otherwise(ALLOW)
     verdict = F.coalesce("fit.verdict", learnt).alias("verdict")
     return judged.select("page_id", "host", "path", "fit.rule", verdict, "template", "purity")
 
 
-def _longest_rule(rules: Sequence[UrlRule]) -> Column:
-    dotted_host = F.concat(F.lit("."), "host")
-    chosen = F.when(F.lit(False), F.lit(None).cast("struct<rule: string, verdict: string>"))
-    ranked = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK))
-    for rule in ranked:
-        fits = dotted_host.endswith(f".{rule.host.lower()}") & F.col("path").startswith(rule.path)
-        name, verdict = F.lit(rule.host + rule.path), F.lit(rule.verdict)
-        chosen = chosen.when(fits, F.struct(name.alias("rule"), verdict.alias("verdict")))
-    return chosen
+def _with_longest_rule(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
+    """Add the best `fit`. Rules are looked up by the host's last labels, so they may be many."""
+    by_labels = defaultdict(lambda: defaultdict(list))
+    for verdict, host, path in rules:
+        fit = (len(host + path), verdict == BLOCK, host + path, path, verdict)
+        by_labels[host.count(".") + 1][host.lower()].append(fit)
+
+    pages = pages.withColumn("fit", F.lit(None).cast(from_arrow_type(_FIT)))
+    fitting = F.filter("rules", lambda rule: F.col("path").startswith(rule["path"]))
+    for labels, by_host in by_labels.items():
+        fits = pa.array(list(by_host.values()), pa.list_(_FIT))
+        stated = pa.table({"ending": list(by_host), "rules": fits})
+        pages = pages.withColumn("ending", F.substring_index("host", ".", -labels))
+        pages = join_lookup(pages, pages.sparkSession.createDataFrame(stated), "ending")
+        pages = pages.withColumn("fit", F.greatest("fit", F.array_max(fitting))).drop("rules")
+    return pages
 
 
 def _shape(path: Column) -> Column:
