@@ -1,14 +1,16 @@
 """Pruning, compaction and key repairs leave later runs and reports as they were."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from ordermart.plans.queries import fact_compaction
 from ordermart.plans.repairs import repair_star
 from ordermart.plans.staging import load_incremental
 from ordermart.plans.star import transform_staging
 from ordermart.plans.upkeep import compact_fact, data_files, prune_staging
 from ordermart.quality.constraints import foreign_key_orphans, primary_key_report
 from ordermart.schemas import DIMENSIONS, FACT_ORDERS, STAGING_ORDERS, STAR_TABLES
-from ordermart.sources.snapshot import branch_warehouse
+from ordermart.sources.snapshot import branch_warehouse, read_table
 from tests.rows import booked, deliver, fact_rows, jan, order, values
 
 
@@ -66,6 +68,14 @@ def test_compaction_leaves_one_file_a_day_and_every_row(spark, warehouse):
     assert compact_fact(warehouse) == [] and sorted(fact.read().inputFiles()) == files
 
 
+@pytest.mark.parametrize("shop", ["awkward_snapshot", "empty_snapshot"])
+def test_a_fact_stored_in_several_loads_ends_with_one_file_a_date(spark, request, shop):
+    snapshot = request.getfixturevalue(shop)
+    days = read_table(spark, snapshot, FACT_ORDERS).groupBy("order_date")
+    expected = days.agg(F.count("*"), F.sum("total_amount"), F.lit(2), F.lit(1))
+    assert values(fact_compaction(spark, snapshot)) == values(expected)
+
+
 def test_all_declared_keys_hold_after_a_repair(spark, small_snapshot):
     warehouse = branch_warehouse(spark, small_snapshot, *STAR_TABLES)
 
