@@ -26,7 +26,7 @@ from ordermart.llm import arrays
 from ordermart.llm.frames import Batches, map_batches, one_per_id, store, text_rows, whole_groups
 from ordermart.llm.minhash import MinHash
 from ordermart.operators.graph import connected_components
-from ordermart.operators.joins import join_lookup
+from ordermart.operators.joins import join_lookup, shuffle_width
 
 _SHINGLED_BYTES = 1 << 18
 # A longer document counts as several towards the size of a block.
@@ -63,8 +63,9 @@ def near_duplicates(
     members = members.join(labels, "doc_id", "left").withColumn(
         "label", F.coalesce("label", "doc_id")
     )
-    cells = _cells(entries, members, scheme, 2 * block_rows)
-    across_blocks = _confirm(cells.join(members, "doc_id"), scheme)
+    across_blocks = _links_in_cells(
+        _cells(entries, members, scheme, 2 * block_rows), members, scheme
+    )
 
     components = connected_components(near_pivots.union(across_blocks))
     groups = sets.join(components.toDF("doc_id", "component"), "doc_id", "left")
@@ -111,7 +112,17 @@ def _links_within_blocks(members: DataFrame, scheme: MinHash) -> DataFrame:
     pivots = join_lookup(visits, members.drop("block"), "doc_id", how="inner")
     rows = pivots.withColumn("pivot", F.col("doc_id")).unionByName(members.where("doc_id != pivot"))
     rows = rows.withColumns({"cell": F.col("block"), "label": F.col("doc_id")})
-    return _confirm(rows.withColumn("follows", F.expr("doc_id != pivot")), scheme, "follows")
+    rows = rows.withColumn("follows", F.expr("doc_id != pivot"))
+    return _confirm(rows.repartition("cell"), scheme, "follows")
+
+
+def _links_in_cells(cells: DataFrame, members: DataFrame, scheme: MinHash) -> DataFrame:
+    """Cells are few and unequal, so they are dealt to tasks by their rows instead of by a hash."""
+    width = shuffle_width(cells.sparkSession)
+    dealt = store(
+        cells.repartitionByRange(width, "cell").withColumn("task", F.spark_partition_id())
+    )
+    return _confirm(dealt.join(members, "doc_id").repartitionById(width, "task"), scheme)
 
 
 def _cells(entries: DataFrame, members: DataFrame, scheme: MinHash, tile_rows: int) -> DataFrame:
@@ -197,8 +208,7 @@ def _tiles(rows: DataFrame) -> DataFrame:
 
 def _confirm(rows: DataFrame, scheme: MinHash, *order: str) -> DataFrame:
     """Links (`a`, `b`) from labels to the first label that they are connected with in a cell."""
-    cells = rows.select(*_CELL_COLUMNS, *order).repartition("cell")
-    cells = cells.sortWithinPartitions("cell", *order, "label")
+    cells = rows.select(*_CELL_COLUMNS, *order).sortWithinPartitions("cell", *order, "label")
     return map_batches(cells, partial(_link_cells, scheme=scheme), "a long, b long")
 
 
