@@ -6,10 +6,12 @@ and rows that share one count once (`one_per_id`). A null or empty text fails th
 an empty table stays empty. After the mix a document stands in as many rows as it is to be read.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm.frames import one_per_id, read_corpus, store, tokenizer_path
+from ordermart.llm.frames import one_per_id, read_corpus, store, store_only_result, tokenizer_path
 from ordermart.llm.mixing import cycle_weights, mix_sources
 from ordermart.llm.near_dedup import near_duplicates
 from ordermart.llm.pieces import encode_pieces
@@ -21,27 +23,25 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that break no quality rule and whose source is not blocked."""
-    docs = _documents(docs)
-    return _kept(docs, judge_quality(docs))
+    return _kept_by(judge_quality, _documents(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of the documents that differ at most in white space, keep the longest, and then the first."""
-    docs = _documents(docs)
-    return _kept(docs, copies_but_for_spacing(docs))
+    return _kept_by(copies_but_for_spacing, _documents(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of near copies, by five-word shingles at a similarity of 0.8."""
-    docs = _documents(docs)
-    return _kept(docs, near_duplicates(docs))
+    return _kept_by(near_duplicates, _documents(docs))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document up to three rows, so that the sources' words follow their weights."""
     docs = _documents(docs)
     mixed = mix_sources(docs, cycle_weights(docs, SOURCE_WEIGHTS))
-    copies = store(mixed.where("copies > 0").select("doc_id", "copies"))
+    # This has a row for most documents, so it is never broadcast.
+    copies = store(mixed.where("copies > 0").select("doc_id", "copies")).hint("merge")
     epochs = F.explode(F.sequence(F.lit(1), "copies"))
     return docs.join(copies, "doc_id").withColumn("epoch", epochs).select(*docs.columns)
 
@@ -72,6 +72,9 @@ def _documents(docs: DataFrame) -> DataFrame:
     return one_per_id(docs.select(*(name for name in DOCUMENT_COLUMNS if name in docs.columns)))
 
 
-def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rejected ids are stored first, so that Spark knows whether it may broadcast them."""
-    return docs.join(store(verdicts.where(~F.col("kept")).select("doc_id")), "doc_id", "anti")
+def _kept_by(operator: Callable[[DataFrame], DataFrame], docs: DataFrame) -> DataFrame:
+    """Only the rejected ids stay stored. Their size tells Spark whether it may broadcast them."""
+    rejected = store_only_result(
+        lambda rows: operator(rows).where("NOT kept").select("doc_id"), docs
+    )
+    return docs.join(rejected, "doc_id", "anti")
