@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ordermart.schemas import BIGINT, INT
 
 _MERGE_GROUPS = 256
+_MERGE_TASKS = 16
 _KEYS_PER_WORD = 4
 _BITS_PER_KEY = 6
 
@@ -26,11 +27,14 @@ def frequent_values(
         F.call_function("approx_top_k_accumulate", F.col(value), F.lit(tracked)).alias("summary"),
         F.count("*").alias("total_rows"),
     )
+    # Without `by` there are few groups, and most tasks of a wide shuffle would get none.
+    summaries = summaries if by else summaries.coalesce(_MERGE_TASKS)
     # The constant key stands in for `by`: ungrouped, this merge fails on an empty partition.
     merged = summaries.groupBy(F.lit(True), *by).agg(
         F.call_function("approx_top_k_combine", F.col("summary"), F.lit(tracked)).alias("summary"),
         F.sum("total_rows").alias("total_rows"),
     )
+    merged = merged if by else merged.coalesce(1)
     estimates = F.call_function("approx_top_k_estimate", F.col("summary"), F.lit(top))
     return merged.select(*by, F.inline(estimates).alias(value, "estimated_rows"), "total_rows")
 
