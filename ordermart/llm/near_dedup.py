@@ -119,14 +119,16 @@ def _links_within_blocks(members: DataFrame, scheme: MinHash) -> DataFrame:
 def _links_in_cells(cells: DataFrame, members: DataFrame, scheme: MinHash) -> DataFrame:
     """Cells are few and unequal, so they are dealt to tasks by their rows instead of by a hash."""
     width = shuffle_width(cells.sparkSession)
-    dealt = store(
-        cells.repartitionByRange(width, "cell").withColumn("task", F.spark_partition_id())
-    )
-    return _confirm(dealt.join(members, "doc_id").repartitionById(width, "task"), scheme)
+    # A cell has the documents of two blocks, and gets a few lists of them from each bucket.
+    doc_ids = F.array_distinct(F.flatten(F.collect_list("doc_ids"))).alias("doc_ids")
+    dealt = store(cells).repartitionByRange(width, "cell").groupBy("cell").agg(doc_ids)
+    dealt = store(dealt.withColumn("task", F.spark_partition_id()))
+    rows = dealt.withColumn("doc_id", F.explode("doc_ids")).join(members, "doc_id")
+    return _confirm(rows.repartitionById(width, "task"), scheme)
 
 
 def _cells(entries: DataFrame, members: DataFrame, scheme: MinHash, tile_rows: int) -> DataFrame:
-    """(`cell`, `doc_id`) for the documents of close pairs that differ in block and in label."""
+    """(`cell`, `doc_ids`) for the documents of close pairs that differ in block and in label."""
     sketches = store(members.drop("text", "pivot"))
     labelled = entries.select("key", "doc_id").join(sketches.drop("signature"), "doc_id")
     buckets = store(_open_buckets(labelled, tile_rows))
@@ -138,10 +140,7 @@ def _cells(entries: DataFrame, members: DataFrame, scheme: MinHash, tile_rows: i
         unsettled = join_lookup(labelled.select("key", "doc_id"), buckets, "key", how="inner")
     tiles = _tiles(unsettled.join(sketches, "doc_id"))
     tiles = tiles.repartition("tile").sortWithinPartitions("tile")
-    found = map_batches(tiles, partial(_search, scheme=scheme), "cell long, doc_ids array<long>")
-    # A cell has the documents of two blocks, and gets a few lists of them from each bucket.
-    doc_ids = F.array_distinct(F.flatten(F.collect_list("doc_ids"))).alias("doc_ids")
-    return found.groupBy("cell").agg(doc_ids).select("cell", F.explode("doc_ids").alias("doc_id"))
+    return map_batches(tiles, partial(_search, scheme=scheme), "cell long, doc_ids array<long>")
 
 
 def _open_buckets(labelled: DataFrame, tile_rows: int) -> DataFrame:
