@@ -102,7 +102,8 @@ def _blocks(entries: DataFrame, sets: DataFrame, block_rows: int) -> DataFrame:
 
     load = F.sum(F.ceil(F.col("n_shingles") / _USUAL_SHINGLES))
     shares = store(chosen.groupBy("pivot").agg(F.ceil(load / block_rows).alias("shares")))
-    block = F.xxhash64("pivot", F.pmod(F.xxhash64("doc_id"), F.col("shares")))
+    # One pivot's blocks have consecutive numbers, and so go to different tasks.
+    block = F.shiftright(F.xxhash64("pivot"), 1) + F.pmod(F.xxhash64("doc_id"), F.col("shares"))
     return join_lookup(chosen, shares, "pivot").withColumn("block", block).drop("shares")
 
 
@@ -113,7 +114,9 @@ def _links_within_blocks(members: DataFrame, scheme: MinHash) -> DataFrame:
     rows = pivots.withColumn("pivot", F.col("doc_id")).unionByName(members.where("doc_id != pivot"))
     rows = rows.withColumns({"cell": F.col("block"), "label": F.col("doc_id")})
     rows = rows.withColumn("follows", F.expr("doc_id != pivot"))
-    return _confirm(rows.repartition("cell"), scheme, "follows")
+    width = shuffle_width(members.sparkSession)
+    task = F.pmod("block", F.lit(width)).cast("int")
+    return _confirm(rows.repartitionById(width, task), scheme, "follows")
 
 
 def _links_in_cells(cells: DataFrame, members: DataFrame, scheme: MinHash) -> DataFrame:
