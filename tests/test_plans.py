@@ -5,6 +5,7 @@ from functools import partial
 from uuid import uuid4
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from ordermart.functions.times import on_days
@@ -27,6 +28,14 @@ HISTORY = 20_000
 def rows_shuffled(spark):
     """Counts the rows that all jobs of a call write to shuffles, from Spark's task metrics."""
 
+    def written_by(stage: int) -> int:
+        try:
+            return spark._jsc.sc().statusStore().lastStageAttempt(stage).shuffleWriteRecords()
+        except Py4JJavaError as error:
+            # In a long session Spark at once forgets the stages that it skipped.
+            assert "No stage with id" in str(error)
+            return 0
+
     def count(call) -> int:
         context, group = spark.sparkContext, str(uuid4())
         context.setLocalProperty("spark.jobGroup.id", group)
@@ -35,10 +44,10 @@ def rows_shuffled(spark):
         finally:
             context.setLocalProperty("spark.jobGroup.id", None)
         context._jsc.sc().listenerBus().waitUntilEmpty()
-        tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
+        tracker = context.statusTracker()
         jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
         stages = {stage for job in jobs for stage in job.stageIds}
-        return sum(metrics.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+        return sum(map(written_by, stages))
 
     return count
 
