@@ -4,44 +4,64 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from ordermart.llm import arrays
 
 # Words in; their ids end to end, and the number of ids of each, out.
 WordEncoder = Callable[[pa.BinaryArray], tuple[np.ndarray, np.ndarray]]
 
+_ID = np.dtype(np.int32)
+
 
 class WordCache:
     """The ids of the words that a worker has met, for up to `capacity` bytes of words.
 
-    When it is full the later half is forgotten, since frequent words tend to be met first.
+    A word is sought by its hash and then compared, so a collision only costs encoding it again.
+    When the cache is full the later half is forgotten, since frequent words tend to be met first.
     """
 
     def __init__(self, encode: WordEncoder, capacity: int = 5 << 20):
         self._encode, self._capacity = encode, capacity
-        self._words = pa.array([], pa.binary())
-        self._ids, self._offsets = np.zeros(0, np.int32), np.zeros(1, np.int64)
+        # In the order of meeting. The empty word has the greatest hash, and so ends every search.
+        self._words = self._ids = pa.array([b""], pa.binary())
+        # In ascending order, each with the place of its word.
+        self._hashes, self._places = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
 
     def encode(
         self, words: pa.BinaryArray, first_words: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of texts given as their words, and the offset of each text among them."""
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        # Arrow would otherwise hold on to the memory of its hash table.
+        """The ids of texts given as their non-empty words, and each text's offset among them."""
+        numbered = words.dictionary_encode()
+        places = self._find_or_add(numbered.dictionary)
+        data, offsets = arrays.flat_bytes(self._ids.take(places).take(numbered.indices))
+        self._forget()
+        # Arrow would otherwise hold on to the memory of the arrays that were replaced.
         pa.default_memory_pool().release_unused()
-        ids, counts = self._encode(numbered.dictionary[known:])
-        self._words = numbered.dictionary
-        self._offsets = np.append(self._offsets, len(self._ids) + np.cumsum(counts, dtype=np.int64))
-        self._ids = np.append(self._ids, ids.astype(np.int32))
+        return data.view(_ID), offsets[first_words] // _ID.itemsize
 
-        found = arrays.binary_array(self._ids, self._offsets).take(numbered.indices[known:])
-        self._forget()
-        data, offsets = arrays.flat_bytes(found)
-        return data.view(np.int32), offsets[first_words] // self._ids.itemsize
+    def _find_or_add(self, distinct: pa.BinaryArray) -> np.ndarray:
+        data, offsets = arrays.flat_bytes(distinct)
+        hashes = arrays.hash_spans(data, offsets[:-1], np.diff(offsets))
+        slots = np.searchsorted(self._hashes, hashes)
+        places = self._places[slots]
+        new = np.flatnonzero(pc.not_equal(self._words.take(places), distinct))
+        places[new] = len(self._words) + np.arange(len(new))
+
+        unknown = distinct.take(new)
+        ids, counts = self._encode(unknown)
+        ids = arrays.binary_array(ids.astype(_ID), arrays.offsets_of(counts))
+        self._words = pa.concat_arrays([self._words, unknown])
+        self._ids = pa.concat_arrays([self._ids, ids])
+
+        new = new[np.argsort(hashes[new])]
+        self._hashes = np.insert(self._hashes, slots[new], hashes[new])
+        self._places = np.insert(self._places, slots[new], places[new])
+        return places
 
     def _forget(self) -> None:
         if self._words.total_values_length > self._capacity:
-            count = np.searchsorted(arrays.flat_bytes(self._words)[1], self._capacity // 2) - 1
-            self._words, self._offsets = self._words[:count], self._offsets[: count + 1]
-            self._ids = self._ids[: self._offsets[-1]]
+            count = np.searchsorted(arrays.flat_bytes(self._words)[1], self._capacity // 2, "right")
+            self._words, self._ids = self._words[: count - 1], self._ids[: count - 1]
+            stays = self._places < len(self._words)
+            self._hashes, self._places = self._hashes[stays], self._places[stays]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from ordermart.llm import varbyte
+from ordermart.llm import arrays, varbyte
 from ordermart.llm.frames import tokenizer_path
 from ordermart.llm.pieces import PieceModel, decode_pieces, encode_pieces
 from ordermart.llm.queries import PIECE_MODEL, WORD_TOKENIZER
@@ -107,7 +107,8 @@ def test_asking_once_per_word_gives_the_ids_of_whole_texts(word_tokenizers, text
     assert per_text(encoder, texts) == [library.encode(text).ids for text in texts]
 
 
-def test_a_full_cache_forgets_words_but_never_mixes_them_up():
+def words_asked_of_a_small_cache() -> list[bytes]:
+    """Check a cache whose ids are a word's bytes, and list the words that it had to encode."""
     asked = []
 
     def spell(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -119,9 +120,23 @@ def test_a_full_cache_forgets_words_but_never_mixes_them_up():
         words = [b"the", b"word%d" % number, b"word%d" % (number // 2)]
         ids, offsets = cache.encode(pa.array(words), np.array([0, 1, 3]))
         assert bytes(ids.tolist()) == b"".join(words) and offsets[1] == 3
+    return asked
+
+
+def test_a_full_cache_forgets_words_but_never_mixes_them_up():
+    asked = words_asked_of_a_small_cache()
     assert asked.count(b"the") == 1 and len(asked) > len(set(asked))
 
 
+@pytest.mark.parametrize("shared", [0, 2**64 - 1])
+def test_words_whose_hashes_collide_keep_their_own_ids(monkeypatch, shared):
+    def same_hash(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        return np.full(len(starts), shared, np.uint64)
+
+    monkeypatch.setattr(arrays, "hash_spans", same_hash)
+    assert len(words_asked_of_a_small_cache()) > 50
+
+
 @many_cases
 @given(st.lists(st.integers(0, 2**32 - 1) | st.sampled_from([255, 256, 65535, 65536, 2**24])))
 def test_variable_bytes_round_trip_at_their_least_length(numbers):
