@@ -1,6 +1,7 @@
 """The ids that the tokenizers library gives texts, asking it once per word where that is safe."""
 
 import json
+import re
 from array import array
 from collections.abc import Iterable
 
@@ -28,6 +29,8 @@ _WORD_SPLITTERS = [
 ]
 _CLOSING_MARKS = b".,;:!?"
 _LETTERS = bytes(byte for byte in range(128) if chr(byte).isalpha())
+# The Latin, Greek and Cyrillic blocks. No two of their letters ever compose into one.
+_ALPHABETS = range(0x530)
 
 
 class TextEncoder:
@@ -38,8 +41,11 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenize_word = self._tokenizer.model.tokenize
-        is_word_wise = _is_word_wise(json.loads(description))
-        self._words = WordCache(self._encode_words) if is_word_wise else None
+        self._words = None
+        if _is_word_wise(json.loads(description)):
+            self._words = WordCache(self._encode_words)
+            self._spellings = _letter_spellings(self._tokenizer)
+            self._is_plain = re.compile(f"[{''.join(map(chr, self._spellings))}]+").fullmatch
 
     def id_count(self) -> int:
         """One more than the greatest id."""
@@ -56,13 +62,25 @@ class TextEncoder:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _encode_words(self, words: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
-        return _flatten(map(self._encode_word, words.to_numpy(zero_copy_only=False)))
-
-    def _encode_word(self, word: bytes) -> list[int]:
-        # All that the steps before the model do to a word of ASCII letters is to lower-case it.
-        if word.isalpha():
-            return [token.id for token in self._tokenize_word(word.lower().decode())]
-        return self._encode_text(word.decode())
+        texts = words.view(pa.string()).to_numpy(zero_copy_only=False)
+        return _flatten(map(self._encode_word, texts))
+
+    def _encode_word(self, word: str) -> list[int]:
+        # The steps before the model only respell a word of plain letters, one letter at a time.
+        if self._is_plain(word):
+            return [token.id for token in self._tokenize_word(word.translate(self._spellings))]
+        return self._encode_text(word)
+
+
+def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the model is given for each letter at which the tokenizer does not cut a word."""
+    spellings = {}
+    for letter in filter(str.isalpha, map(chr, _ALPHABETS)):
+        normalised = tokenizer.normalizer.normalize_str(f"a{letter}a")
+        (spelled, _), *further = tokenizer.pre_tokenizer.pre_tokenize_str(normalised)
+        if not further:
+            spellings[ord(letter)] = spelled[1:-1]
+    return spellings
 
 
 def _is_word_wise(description: dict) -> bool:

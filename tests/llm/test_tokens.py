@@ -1,5 +1,6 @@
 """Both tokenizers against their libraries, and token files down to their bytes."""
 
+import random
 import re
 import struct
 from collections import Counter
@@ -107,6 +108,14 @@ def test_asking_once_per_word_gives_the_ids_of_whole_texts(word_tokenizers, text
     assert per_text(encoder, texts) == [library.encode(text).ids for text in texts]
 
 
+def test_words_of_any_alphabet_give_the_ids_of_the_library(word_tokenizers):
+    encoder, library = word_tokenizers
+    draw, characters = random.Random(0), [chr(point) for point in range(0x600)]
+    texts = [f"{one} {one}{one} a{one} {one}a ΑΣ{one}" for one in characters]
+    texts += ["".join(draw.choices(characters, k=draw.randint(2, 5))) for _ in range(20_000)]
+    assert per_text(encoder, texts) == [library.encode(text).ids for text in texts]
+
+
 def words_asked_of_a_small_cache() -> list[bytes]:
     """Check a cache whose ids are a word's bytes, and list the words that it had to encode."""
     asked = []
