@@ -47,13 +47,16 @@ _RANGES = "doc_id long, start int, windows int"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
 
-def remove_repeats(docs: DataFrame, window: int = 100, bucket_segments: int = 64) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, window: int = 100, bucket_segments: int = 64, whole_characters: bool = False
+) -> DataFrame:
     """Remove from each (`doc_id`, `text`) the bytes of every window that also starts earlier.
 
     Earlier means in a document with a smaller id, or further up in the same one. Windows may
     overlap, never cross documents, and are judged on the input. Returns `doc_id`, `n_bytes`, the
     maximal `removed` ranges of UTF-8 bytes (end exclusive), and the `kept` bytes, which may end or
-    begin within a character.
+    begin within a character. With `whole_characters` one that is only partly covered stays, so that
+    `kept` can be cast to a string.
 
     A null text is empty, and a text shorter than a window stays whole. Null and repeated ids are
     settled by `one_per_id`. A bucket of more than `bucket_segments` different segments is not
@@ -67,7 +70,8 @@ def remove_repeats(docs: DataFrame, window: int = 100, bucket_segments: int = 64
         _originals, texts.join(suspects, "doc_id"), window, bucket_segments
     )
     judged = texts.join(suspects, "doc_id", "left").join(originals, "doc_id", "left")
-    return map_batches(judged, partial(_remove, window=window), _RESULT)
+    remove = partial(_remove, window=window, whole_characters=whole_characters)
+    return map_batches(judged, remove, _RESULT)
 
 
 def _suspect_segments(texts: DataFrame, window: int) -> DataFrame:
@@ -222,10 +226,12 @@ def _first_windows(segments: pa.RecordBatch, buckets: np.ndarray, window: int) -
     )
 
 
-def _remove(batches: Batches, window: int) -> Batches:
+def _remove(batches: Batches, window: int, whole_characters: bool) -> Batches:
     for batch in arrays.bounded(batches, "text", _COPIED_BYTES):
         data, offsets = arrays.flat_bytes(batch["text"])
         rows, starts, ends = _repeated_bytes(batch, offsets, window)
+        if whole_characters:
+            rows, starts, ends = _shrunk_to_characters(data, rows, starts, ends)
         removed = pa.StructArray.from_arrays(
             [starts - offsets[rows], ends - offsets[rows]], ["start", "end"]
         )
@@ -243,6 +249,17 @@ def _remove(batches: Batches, window: int) -> Batches:
         )
 
 
+def _shrunk_to_characters(
+    data: np.ndarray, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The whole UTF-8 characters within each range, for the ranges that have any."""
+    borders = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+    starts = borders[np.searchsorted(borders, starts)]
+    ends = borders[np.searchsorted(borders, ends, "right") - 1]
+    remains = starts < ends
+    return rows[remains], starts[remains], ends[remains]
+
+
 def _repeated_bytes(
     batch: pa.RecordBatch, offsets: np.ndarray, window: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

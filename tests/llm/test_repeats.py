@@ -52,3 +52,19 @@ def test_matches_never_cross_documents_and_are_judged_on_the_input(spark):
         (4, [(0, 4)], b"z"),
         (5, [(1, 5)], b"a"),
     ]
+
+
+def test_a_character_that_is_only_partly_covered_can_stay_whole(spark):
+    # In UTF-8 à and è begin with the same byte, and é and © end with the same.
+    docs = docs_of(spark, ["éabà", "©abè", "日", "旦", "", None, "éabà"])
+    assert values(remove_repeats(docs, window=2), "doc_id", "kept")[1] == (1, b"\xc2\xa8")
+    found = remove_repeats(docs, window=2, whole_characters=True)
+    assert values(found.select("doc_id", "removed", F.col("kept").cast("string"))) == [
+        (0, [], "éabà"),
+        (1, [(2, 4)], "©è"),
+        (2, [], "日"),
+        (3, [], "旦"),
+        (4, [], ""),
+        (5, [], ""),
+        (6, [(0, 6)], ""),
+    ]
