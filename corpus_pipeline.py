@@ -6,11 +6,13 @@ and rows that share one count once (`one_per_id`). A null or empty text fails th
 an empty table stays empty. After the mix a document stands in as many rows as it is to be read.
 """
 
-from collections.abc import Callable
+import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.llm.cli import add_folders, store_result
 from ordermart.llm.frames import one_per_id, read_corpus, store, store_only_result, tokenizer_path
 from ordermart.llm.mixing import cycle_weights, mix_sources
 from ordermart.llm.near_dedup import near_duplicates
@@ -68,6 +70,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    """The command `python corpus_pipeline.py CORPUS OUTPUT`."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    add_folders(parser)
+    options = parser.parse_args(arguments)
+    store_result(run, options.corpus, options.output)
+
+
 def _documents(docs: DataFrame) -> DataFrame:
     return one_per_id(docs.select(*(name for name in DOCUMENT_COLUMNS if name in docs.columns)))
 
@@ -78,3 +88,7 @@ def _kept_by(operator: Callable[[DataFrame], DataFrame], docs: DataFrame) -> Dat
         lambda rows: operator(rows).where("NOT kept").select("doc_id"), docs
     )
     return docs.join(rejected, "doc_id", "anti")
+
+
+if __name__ == "__main__":
+    main()
