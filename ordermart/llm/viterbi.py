@@ -104,12 +104,11 @@ class Lattice:
         best, last = [0.0] + [-np.inf] * len(word), [self._unknown] * (len(word) + 1)
         for end in range(1, len(word) + 1):
             for start in range(max(end - self._longest, 0), end):
-                piece = self._usable.get(
-                    word[start:end], self._unknown if start == end - 1 else None
-                )
-                if piece is None or self._merges and self._merges.would_merge_one(
-                    last[start], piece
-                ):
+                fallback = self._unknown if start == end - 1 else NO_PIECE
+                piece = self._usable.get(word[start:end], fallback)
+                if piece == NO_PIECE:
+                    continue
+                if self._merges and self._merges.would_merge_one(last[start], piece):
                     continue
                 if best[start] + scores[piece] > best[end]:
                     best[end], last[end] = best[start] + scores[piece], piece
