@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ordermart.errors import InvalidRequestError, ScriptError
 from ordermart.functions.times import on_days
 from ordermart.operators.calendar import distinct_days
+from ordermart.operators.joins import estimated_bytes
 from ordermart.schemas import (
     DATE,
     QUARANTINE_TABLES,
@@ -183,11 +184,17 @@ def _refuse_long_text(spec: TableSpec, rows: DataFrame) -> None:
 
 
 def _publish(drafts: list[_Draft]) -> None:
-    """Write all replacements before any of them counts. A table that only grew is appended to."""
-    versions = [(d.table, d.table.write_version(d.rows())) for d in drafts if d.has_removals]
-    for draft in drafts:
-        if draft.added is not None and not draft.has_removals:
-            draft.table.append(draft.added.drop(LOAD_ID), draft.load_id)
+    """Store the changes so that a failure of any write job leaves every table as it was.
+
+    New versions count only once all jobs have ended, but an append counts at once. So there is a
+    single append, as the last job: to the largest of the tables that only grew.
+    """
+    changed = [draft for draft in drafts if draft.has_removals or draft.added is not None]
+    grown = (draft for draft in changed if not draft.has_removals)
+    appended = max(grown, key=lambda draft: estimated_bytes(draft.kept), default=None)
+    versions = [(d.table, d.table.write_version(d.rows())) for d in changed if d is not appended]
+    if appended:
+        appended.table.append(appended.added.drop(LOAD_ID), appended.load_id)
     for table, version in versions:
         table.switch_to(version)
 

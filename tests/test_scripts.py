@@ -6,6 +6,7 @@ from ordermart.errors import InvalidRequestError, ScriptError
 from ordermart.plans.scripts import run_sql, run_sql_file, split_statements
 from ordermart.schemas import DIM_PRODUCT, FACT_ORDERS
 from ordermart.sources.snapshot import branch_warehouse, read_table
+from ordermart.sources.table import Table
 from tests.rows import booked, fact_rows, jan, values
 
 
@@ -76,6 +77,31 @@ def test_a_failed_statement_leaves_every_table_as_it_was(spark, warehouse, faili
     assert values(warehouse.read(FACT_ORDERS)) == before and warehouse.read(DIM_PRODUCT).isEmpty()
 
 
+@pytest.mark.parametrize("unwritable", [DIM_PRODUCT, FACT_ORDERS])
+def test_a_failure_to_store_one_table_leaves_the_other_alone(
+    spark, warehouse, monkeypatch, unwritable
+):
+    script = """
+        INSERT INTO dim_product VALUES ('p', 1);
+        INSERT INTO fact_orders (order_id) VALUES ('b')
+    """
+    warehouse.store(FACT_ORDERS, fact_rows(spark, booked("a", 1)))
+    fact_folder, write = warehouse.table(FACT_ORDERS).folder(), Table._write
+
+    def write_or_fail(table: Table, *arguments) -> None:
+        if table.spec == unwritable:
+            raise OSError("the store is full")
+        write(table, *arguments)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(Table, "_write", write_or_fail)
+        run_sql(warehouse, script)
+    assert [warehouse.read(spec).count() for spec in (DIM_PRODUCT, FACT_ORDERS)] == [0, 1]
+    run_sql(warehouse, script)
+    assert [warehouse.read(spec).count() for spec in (DIM_PRODUCT, FACT_ORDERS)] == [1, 2]
+    assert warehouse.table(FACT_ORDERS).folder() == fact_folder
+
+
 def test_writes_are_found_wherever_spark_allows_them(spark, warehouse):
     fact = warehouse.table(FACT_ORDERS)
     fact.append(fact_rows(spark, booked("a", 1), booked("b", 2), booked("c", None)), "load")
