@@ -52,7 +52,7 @@ def load_backfill(lake: Lake, warehouse: Warehouse, days: DateRange, load_id: st
 
     A range with a day that the lake lacks is refused before anything changes.
     """
-    missing = [day for day in days.days() if not lake.holds(day)]
+    missing = sorted(set(days.days()) - set(lake.held_among(days.days())))
     if missing:
         raise MissingDaysError(f"the lake has no orders for {', '.join(map(str, missing))}")
     rows = stage_orders(warehouse, lake.read(days.days()), load_id, replace=True)

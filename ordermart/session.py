@@ -23,6 +23,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_JOBS_AT_ONCE = 16
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and partition counts come from the cluster."""
@@ -31,11 +33,11 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
-    """Submit independent Spark jobs at once and return their results in the given order.
+    """Run independent Spark jobs side by side and return their results in the given order.
 
     All of them end before the first failure is raised, so none is left writing.
     """
     with_job_properties = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=_JOBS_AT_ONCE) as pool:
         futures = [pool.submit(copy_context().run, with_job_properties(job)) for job in jobs]
     return [future.result() for future in futures]

@@ -1,9 +1,11 @@
 """The order lake: raw Parquet files in one folder per day, `orders/date=YYYY-MM-DD/`."""
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
+from itertools import compress
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,7 @@ from ordermart.sources import files
 
 _DAY_FOLDER = re.compile(r"date=([0-9]{4}-[0-9]{2}-[0-9]{2})")
 _ANY_DAY = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
+_LISTINGS_AT_ONCE = 8
 
 
 @dataclass(frozen=True)
@@ -39,11 +42,12 @@ class Lake:
     def days(self, after: date | None = None) -> list[date]:
         """The days that have data files, in date order. No file is opened to find them."""
         named = filter(None, map(_day_of, files.child_names(self.spark, self.folder)))
-        return [day for day in named if (after is None or day > after) and self.holds(day)]
+        return self.held_among([day for day in named if after is None or day > after])
 
-    def holds(self, day: date) -> bool:
-        """Whether a day has data files."""
-        return files.any_match(self.spark, self._files_of(day))
+    def held_among(self, days: Sequence[date]) -> list[date]:
+        """Those of `days` that have data files. Each is a request to the store, so they overlap."""
+        with ThreadPoolExecutor(_LISTINGS_AT_ONCE) as pool:
+            return list(compress(days, pool.map(self._holds, days)))
 
     def paths(self, days: Iterable[date] | None = None) -> list[str]:
         """A pattern for the data files of each of the given days, or of all."""
@@ -88,6 +92,9 @@ class Lake:
             .parquet(self.folder)
         )
 
+    def _holds(self, day: date) -> bool:
+        return files.any_match(self.spark, self._files_of(day))
+
     def _files_of(self, day: date | str) -> str:
         return f"{self.folder}/date={day}/*.parquet"
 

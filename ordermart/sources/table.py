@@ -14,6 +14,7 @@ import re
 import secrets
 from collections.abc import Callable, Collection, Mapping
 from datetime import date
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from ordermart.errors import UnfinishedWriteError
 from ordermart.functions.times import on_days
 from ordermart.operators.calendar import distinct_days
 from ordermart.schemas import TEXT, TableSpec
+from ordermart.session import run_together
 from ordermart.sources import files
 
 LOAD_ID = "load_id"
@@ -147,9 +149,9 @@ class Table:
         self._write((arrange or self._by_day)(saved), folder, "overwrite", dynamic)
         # That passes over the days for which there are no rows.
         filled = set(distinct_days(saved, column))
-        nothing = saved.drop(column).limit(0).write.mode("overwrite")
-        for day in set(days) - filled:
-            nothing.parquet(f"{folder}/{column}={day or _UNDATED}")
+        emptied = (f"{folder}/{column}={day or _UNDATED}" for day in set(days) - filled)
+        nothing = saved.drop(column).limit(0)
+        run_together(self.spark, *(partial(nothing.write.parquet, p, "overwrite") for p in emptied))
         if inherited:
             for day in filled.union(days):
                 files.touch(self.spark, f"{folder}/{_REPLACED}/{day or _UNDATED}")
