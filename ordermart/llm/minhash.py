@@ -20,8 +20,8 @@ class MinHash:
     """What counts as a near copy, and the signatures by which near copies are sought.
 
     Two texts are linked if their sets of `shingle_words` consecutive words have a Jaccard
-    similarity of at least `percent`. A signature keeps the low 16 bits of each minimum (Li and
-    König, 2010), and the distance of two is the number of these symbols in which they differ.
+    similarity of at least `percent`. A signature keeps 16 bits of each minimum (Li and König,
+    2010), and the distance of two is the number of these symbols in which they differ.
 
     A signature is cut into `chunks`. If two are at most `max_distance` apart, then by the
     pigeonhole principle one chunk has at most `chunk_errors` differences (Norouzi, Punjani and
@@ -85,13 +85,14 @@ class MinHash:
         return [_distinct(shingles[first:end]) for first, end in zip(firsts, ends)]
 
     def signature(self, shingles: np.ndarray) -> bytes:
-        """The low bits of the least value that each of `symbols` permutations gives a shingle."""
+        """The least value that each of `symbols` permutations gives a shingle, in 16 bits."""
         values = shingles.astype(np.uint32)
         least = np.full(self.symbols, np.iinfo(np.uint32).max, np.uint32)
         for first in range(0, len(values), _SHINGLES_AT_ONCE):
             permuted = self._multipliers * values[first : first + _SHINGLES_AT_ONCE]
             np.minimum(least, permuted.min(axis=1), out=least)
-        return least.astype(SYMBOL).tobytes()
+        # A product's low half knows only the shingle's low half, which short texts share by chance.
+        return (least ^ least >> 16).astype(SYMBOL).tobytes()
 
     def unpack(self, signatures: pa.Array) -> np.ndarray:
         """A column of signatures as a matrix of symbols."""

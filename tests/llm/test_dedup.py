@@ -59,6 +59,13 @@ def test_signature_distances_follow_the_binomial_law_that_bounds_misses():
     assert max(distances) <= scheme.max_distance and scheme.miss_probability(0.8) < 4e-6
 
 
+def test_unrelated_texts_of_a_single_shingle_share_no_key():
+    scheme = MinHash()
+    sets = scheme.shingle_sets(pa.array([f"page {number}" for number in range(5000)]))
+    keys = scheme.keys(scheme.unpack(pa.array(map(scheme.signature, sets))))
+    assert len(np.unique(keys)) == keys.size
+
+
 def test_a_similarity_of_exactly_the_threshold_links_and_less_does_not(spark):
     def text(prefix: str, shingles: int) -> str:
         return " ".join(f"{prefix}{number}" for number in range(shingles + 4))
