@@ -1,11 +1,13 @@
 """Finding e-mail addresses, IP addresses, card numbers and phone numbers, also in disguise.
 
-A chain of transducers rewrites a text: look-alike characters become ASCII, invisible ones go,
-spelled digits become digits, and disguised at signs and dots become the real thing. Each remembers
-where its output came from, so that what is found in the end maps back to source characters.
+A chain of transducers rewrites a text: look-alike and escaped characters become ASCII, invisible
+ones go, spelled digits become digits, and disguised at signs and dots become the real thing. Each
+remembers where its output came from, so that what is found in the end maps back to source
+characters. Words are read in English, German, French and Spanish.
 Every document is handled where it is read; nothing is shuffled.
 """
 
+import html
 import re
 import sys
 import unicodedata
@@ -13,6 +15,7 @@ from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from functools import cache, partial
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -43,18 +46,41 @@ _LOOK_ALIKES = (
 )
 _BEYOND_LATIN = re.compile("[^\x00-\x7f\xc0-\u024f]")
 _INVISIBLE = "[\xad\u200b-\u200f\u2060-\u2064\ufeff]+"
+# HTML character references, and the signs of identifiers as URLs escape them.
+_ESCAPED = "&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|commat|period|plus|nbsp|shy);|%(?:40|2[BbEe])"
 _DIGIT_NAMES = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
+# The German, French and Spanish words for the digits, the dot and the plus sign.
+_DICTATED_SIGNS = "0123456789.+"
+_DICTATED_NAMES = (
+    "null eins zwei drei vier fünf sechs sieben acht neun punkt plus".split(),
+    "zéro un deux trois quatre cinq six sept huit neuf point plus".split(),
+    "cero uno dos tres cuatro cinco seis siete ocho nueve punto más".split(),
+)
+_OTHER_AT = "arroba|arobase"
 # A bare "at" is ordinary English, so it counts only before a disguised domain that ends like this.
 _COMMON_ENDINGS = "com|org|net|edu|gov|info|io|co|uk|de|fr|es|eu"
 
 _DIGIT_NAME = "|".join(_DIGIT_NAMES)
+_SIGN_OF = {name: sign for names in _DICTATED_NAMES for name, sign in zip(names, _DICTATED_SIGNS)}
+_OTHER_DOT = "|".join(name for name, sign in _SIGN_OF.items() if sign == ".")
+# Words like "un" and "null" are common, so they count only three or more in a row.
+_DICTATED = "|".join(
+    f"(?:{plus} )?(?:{'|'.join(digits)})(?:(?:[ -]| {dot} )(?:{'|'.join(digits)})){{2,}}"
+    for *digits, dot, plus in _DICTATED_NAMES
+)
 _OPENS, _CLOSES = r" ?[\[({<] ?", r" ?[\])}>] ?"
-_DOT = rf"(?ai:{_OPENS}(?:dot|\.){_CLOSES}| dot )"
+_DOT = (
+    rf"(?ai:{_OPENS}(?:dot|{_OTHER_DOT}|\.){_CLOSES}| dot "
+    rf"| (?:{_OTHER_DOT}) (?=(?:{_COMMON_ENDINGS})\b))"
+)
 _LABEL = "[A-Za-z0-9-]++"
 _DISGUISED_DOMAIN = rf"(?:{_LABEL}(?:\.|{_DOT}))*{_LABEL}{_DOT}(?ai:{_COMMON_ENDINGS})\b"
 
 # No identifier, plain or disguised, is without one of these.
-_CLUES = rf"(?i)[0-9@]|[^\x00-\x7f\xc0-\x{{24f}}]|\b(?:{_DIGIT_NAME}|dot)\b|[\[({{<] ?(?:at|\.)"
+_CLUES = (
+    rf"(?i)[0-9@&]|[^\x00-\x7f\xc0-\x{{24f}}]|[\[({{<] ?(?:at|\.)"
+    rf"|\b(?:{_DIGIT_NAME}|dot|{_OTHER_DOT}|{_OTHER_AT}|{_DICTATED})\b"
+)
 
 
 class Span(NamedTuple):
@@ -72,7 +98,14 @@ class _Transducer(NamedTuple):
 
 
 _TRANSDUCERS = (
+    _Transducer(
+        re.compile(_ESCAPED), lambda match: _without_look_alikes(html.unescape(unquote(match[0])))
+    ),
     _Transducer(re.compile(_INVISIBLE), lambda _: ""),
+    _Transducer(
+        re.compile(rf"\b(?ai:{_DICTATED})\b"),
+        lambda match: "".join(_SIGN_OF[name] for name in re.split("[ -]", match[0].lower())),
+    ),
     _Transducer(
         re.compile(rf"\b((?ai:{_DIGIT_NAME}))\b(?:[ -](?=(?ai:{_DIGIT_NAME})\b))?"),
         lambda match: str(_DIGIT_NAMES.index(match[1].lower())),
@@ -81,7 +114,8 @@ _TRANSDUCERS = (
     _Transducer(re.compile(r"(?<=[0-9]) (?ai:dash) (?=[0-9])"), lambda _: "-"),
     _Transducer(
         re.compile(
-            rf"{_OPENS}(?ai:at|@){_CLOSES}| @ (?=[A-Za-z])| (?ai:at) (?={_DISGUISED_DOMAIN})"
+            rf"{_OPENS}(?ai:at|{_OTHER_AT}|@){_CLOSES}| (?ai:{_OTHER_AT}|@) (?=[A-Za-z])"
+            rf"| (?ai:at) (?={_DISGUISED_DOMAIN})"
         ),
         lambda _: "@",
     ),
@@ -153,16 +187,18 @@ class _Trail:
 
 
 def _normalise(text: str) -> tuple[str, list[_Trail]]:
-    # Look-alikes are replaced one for one, which moves no offset.
-    if _BEYOND_LATIN.search(text):
-        text = text.translate(_ascii_forms())
-    trails = []
+    text, trails = _without_look_alikes(text), []
     for transducer in _TRANSDUCERS:
         trails.append(_Trail(text, transducer))
         text = trails[-1].text
     return text, trails
 
 
+def _without_look_alikes(text: str) -> str:
+    """They are replaced one for one, which moves no offset."""
+    return text.translate(_ascii_forms()) if _BEYOND_LATIN.search(text) else text
+
+
 @cache
 def _ascii_forms() -> dict[int, str]:
     """The listed look-alikes, all digits, and what Unicode calls a form of an ASCII character."""
