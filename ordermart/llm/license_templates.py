@@ -35,10 +35,22 @@ _NAMES = {
     "cc-by-sa": ("CC BY-SA", "Creative Commons Attribution-ShareAlike"),
     "cc0": ("CC0 1.0",),
     "lgpl": ("GNU Lesser General Public License",),
-    "mit": ("the MIT License", "SPDX-License-Identifier: MIT"),
+    "mit": ("the MIT License",),
     "mpl": ("Mozilla Public License",),
 }
 
+# Pages link to a license more often than they name it, and source files give its SPDX identifier.
+_CC_TERMS = ("by", "by-nc", "by-nc-nd", "by-nc-sa", "by-nd", "by-sa")
+_SPDX_FAMILIES = ("agpl", "apache-2.0", "bsd", "gpl", "isc", "lgpl", "mit", "mpl", "unlicense")
+_POINTERS = (
+    *((f"cc-{terms}", f"creativecommons.org/licenses/{terms}") for terms in _CC_TERMS),
+    ("cc0", "creativecommons.org/publicdomain/zero"),
+    ("apache-2.0", "apache.org/licenses/LICENSE-2.0"),
+    *((label, f"gnu.org/licenses/{label}") for label in ("agpl", "gpl", "lgpl")),
+    *((label, f"opensource.org/licenses/{label}") for label in _SPDX_FAMILIES),
+    *((label, f"SPDX-License-Identifier: {label}") for label in _SPDX_FAMILIES),
+)
+
 # The standard notices and opening grants of the licenses themselves.
 _NOTICES = (
     Template(
@@ -75,5 +87,6 @@ _NOTICES = (
 TEMPLATES = (
     *PHRASES,
     *(Template(label, name, required=name) for label, names in _NAMES.items() for name in names),
+    *(Template(label, pointer, required=pointer) for label, pointer in _POINTERS),
     *_NOTICES,
 )
