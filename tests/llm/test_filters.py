@@ -27,12 +27,23 @@ DISGUISES = {
     "192[.]0[.]2[.]7": "ip",
     "４１１１ one one one one 1111\xa0𝟏𝟏𝟏𝟏": "card",
     "plus one five five five zero one zero nine nine nine nine": "phone",
+    "&#97;nn&#x40;exam&shy;ple&period;or&#103;": "email",
+    "ann%40example.org": "email",
+    "ana arroba ejemplo punto es": "email",
+    "anne [arobase] exemple (point) test": "email",
+    "Eins neun zwei Punkt null Punkt zwei Punkt sieben": "ip",
+    "quatre un un un 1111 1111 un-un-un-un": "card",
+    "más uno cinco cinco cinco cero uno cero nueve nueve nueve nueve": "phone",
+    "plus eins fünf fünf fünf&nbsp;010 9999": "phone",
 }
 INNOCENT = (
     "look at example.com",
     "look at the dot product",
     "we met at two, or at one plus three",
     "someone phoned at 10.30",
+    "un point de vue, plus un ou deux",
+    "uno dos tres: una arroba de vino, punto final",
+    "we stopped at that point in time &#0; &#9999999; at 100%40",
 )
 
 
@@ -130,6 +141,22 @@ def test_a_license_is_told_from_its_relatives(spark):
     ]
 
 
+def test_links_and_reworded_notices_give_the_label_of_their_own_license(spark):
+    grant = "This library is free software; you can redistribute it and/or modify it under the "
+    expected = {
+        "https://creativecommons.org/licenses/by/4.0/": ["cc-by"],
+        "https://creativecommons.org/licenses/by-nc-nd/3.0/de/": ["cc-by-nc-nd"],
+        "https://creativecommons.org/publicdomain/zero/1.0/": ["cc0"],
+        "https://creativecommons.org/about/": [],
+        "// SPDX-License-Identifier: LGPL-2.1-or-later": ["lgpl"],
+        "This code is subject to the terms of the Mozilla Public License, v. 2.0.": ["mpl"],
+        f"{grant} terms of version 3 of the GNU Affero General Public License": ["agpl", "gpl"],
+    }
+    labels = F.sort_array(F.array_distinct("matches.label")).alias("labels")
+    found = scan_licenses(docs_of(spark, expected)).select("doc_id", labels)
+    assert values(found) == list(enumerate(expected.values()))
+
+
 def test_disguised_identifiers_map_back_to_their_own_characters(spark):
     before, after = "\U0001f600 two\u200b items (at) home: ", "; then one more"
     texts = [before + disguise + after for disguise in DISGUISES]
@@ -153,6 +180,12 @@ def test_plain_spans_are_those_of_the_patterns_whatever_stands_around(parts):
     assert plain == brute_force.plain_identifiers("".join(parts))
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1 ", "+1-", "a dot ", " at a", "@a", "(", "one "])
+def test_a_common_word_after_a_number_is_not_read_as_its_digit():
+    assert find_spans("+1 555 010 9999 un jour") == [("phone", 0, 15, False)]
+
+
+@pytest.mark.parametrize(
+    "unit", ["a", "1", "1 ", "+1-", "a dot ", " at a", "@a", "(", "one ", "un ", "&#97;"]
+)
 def test_a_very_long_run_is_scanned_in_linear_time(unit):
     assert find_spans(unit * 100_000 + "@") == []
