@@ -33,8 +33,10 @@ SOURCE_WEIGHTS = (5, 2, 1)
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
-# DuckDB SQL that states the result of `exact_copies`.
+# DuckDB SQL that states the results of the queries of the same names.
 EXACT_COPIES_SQL = Path(__file__).with_name("sql") / "exact_copies.sql"
+NEAR_COPIES_SQL = Path(__file__).with_name("sql") / "near_copies.sql"
+QUALITY_VERDICTS_SQL = Path(__file__).with_name("sql") / "quality_verdicts.sql"
 
 
 def url_verdicts(spark: SparkSession, corpus: str) -> DataFrame:

@@ -32,6 +32,11 @@ COLUMNS = {
     "exact_copies": "doc_id keep_id group_size kept:boolean text_sha256:string",
 }
 EXACT = [name for name in COLUMNS if name not in ("url_verdicts", "source_mix")]
+STATED = {
+    "exact_copies": queries.EXACT_COPIES_SQL,
+    "near_copies": queries.NEAR_COPIES_SQL,
+    "quality_verdicts": queries.QUALITY_VERDICTS_SQL,
+}
 
 
 @pytest.fixture(scope="module")
@@ -69,9 +74,12 @@ def test_columns_are_the_same_on_every_corpus(results, name):
         assert results[name, corpus].result()[0][: len(expected)] == expected
 
 
-def test_exact_copies_match_their_sql(spark, corpora):
-    sql = queries.EXACT_COPIES_SQL.read_text()
-    assert_matches_sql(queries.exact_copies(spark, corpora["odd"]), corpora["odd"], sql)
+@pytest.mark.parametrize("corpus", ["sample", "odd"])
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_sql(spark, results, corpora, name, corpus):
+    types, rows = results[name, corpus].result()
+    found = spark.createDataFrame(rows, ", ".join(map(" ".join, types)))
+    assert_matches_sql(found, corpora[corpus], STATED[name].read_text())
 
 
 @pytest.mark.parametrize("corpus", CORPORA)
