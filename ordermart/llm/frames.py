@@ -3,7 +3,8 @@
 import io
 import os
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 from threading import Lock
 
@@ -17,7 +18,11 @@ from ordermart.sources.scratch import lasting_folder, scratch_folder, scratch_sc
 
 Batches = Iterator[pa.RecordBatch]
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Each task holds an Arrow batch several times outside the heap, and the default is 64 MB.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 _shipped_to: set[str] = set()
 _shipping = Lock()
@@ -54,16 +59,12 @@ def one_per_id(docs: DataFrame) -> DataFrame:
     return store(chosen.select("doc_id", "row.*").select(*docs.columns))
 
 
-def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Write a step to the shared folder, and let Spark free its shuffle files straight away."""
+def store(rows: DataFrame, folder: str | None = None, compression: str | None = None) -> DataFrame:
+    """Write a step to the shared folder in small batches, and free its shuffle files at once."""
     spark = rows.sparkSession
-    folder, before = folder or scratch_folder(spark, "step"), spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
-        rows.write.parquet(folder)
-    finally:
-        if before != "true":
-            spark.conf.set(_FREE_SHUFFLES, before)
+    folder = folder or scratch_folder(spark, "step")
+    with _settings(spark, _WHILE_STORING):
+        rows.write.parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -93,6 +94,20 @@ def whole_groups(batches: Batches, key: str) -> Batches:
         yield held
 
 
+@contextmanager
+def _settings(spark: SparkSession, wanted: Mapping[str, str]) -> Iterator[None]:
+    """Only what a block has changed is put back, so blocks of several threads may overlap."""
+    found = {name: spark.conf.get(name) for name in wanted}
+    changed = [name for name in wanted if found[name] != wanted[name]]
+    for name in changed:
+        spark.conf.set(name, wanted[name])
+    try:
+        yield
+    finally:
+        for name in changed:
+            spark.conf.set(name, found[name])
+
+
 def _ship_library(spark: SparkSession) -> None:
     context = spark.sparkContext
     with _shipping:

@@ -26,12 +26,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.llm import arrays, varbyte
-from ordermart.llm.frames import Batches, map_batches, one_per_id, text_rows
+from ordermart.llm.frames import Batches, map_batches, one_per_id, store, text_rows
 from ordermart.llm.token_ids import TextEncoder
 from ordermart.operators.joins import join_lookup
 from ordermart.operators.ordered import with_running_totals
 from ordermart.sources import files
-from ordermart.sources.scratch import scratch_folder, scratch_scope
+from ordermart.sources.scratch import scratch_scope
 
 # The mark of the format, and a block's numbers of documents, tokens and data bytes.
 _HEADER = struct.Struct("<4sIII")
@@ -69,10 +69,8 @@ def write_token_files(
     tokenize = partial(_tokenize, description=shared, end_id=end_id, width=width)
 
     with scratch_scope(spark):
-        plain = scratch_folder(spark, "tokens")
         tokens = map_batches(one_per_id(text_rows(docs)), tokenize, "doc_id long, ids binary")
-        tokens.write.parquet(plain, compression="zstd")
-        tokens = spark.read.schema(tokens.schema).parquet(plain)
+        tokens = store(tokens, compression="zstd")
 
         ids_by_rank = _rank_ids(tokens, id_count, width)
         files.write_bytes(spark, f"{folder}/ids_by_rank.bin", ids_by_rank.astype("<u4").tobytes())
