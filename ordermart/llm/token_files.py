@@ -4,11 +4,15 @@ Each token id is replaced by its rank in the whole corpus's frequencies, so that
 take a single data byte, and ranks are coded by `varbyte`. A folder holds, all little-endian:
 
 - `ids_by_rank.bin`: the token id of each rank, 32 bits each.
-- `blocks/`: files of blocks. A block has a `_HEADER`, its documents' ids (64 bits) and token counts
-  (32 bits), the control bytes, the data bytes, and a closing byte 0x0A.
+- `blocks/stretch=*/`: files of blocks, whose paths sort in the order of the documents. A block has a
+  `_HEADER`, its documents' ids (64 bits) and token counts (32 bits), the control bytes, the data
+  bytes, and a closing byte 0x0A.
 - `index/`: Parquet with each `file`, its `first_doc_id`, `n_tokens`, and `start` in the corpus.
   It is written last, so a folder that has it is complete.
 
+A *stretch* is a run of rows that also follow each other in the order of all ids. A corpus that
+arrives in long stretches is written where it is read; only any other has its tokens shuffled.
+
 Blocks go through Spark's line writer, which copies bytes unchanged. So they reach any store that
 Spark can write to, and a task that is lost or run twice leaves no stray file.
 """
@@ -29,7 +33,7 @@ from ordermart.llm import arrays, varbyte
 from ordermart.llm.frames import Batches, map_batches, one_per_id, store, text_rows
 from ordermart.llm.token_ids import TextEncoder
 from ordermart.operators.joins import join_lookup
-from ordermart.operators.ordered import with_running_totals
+from ordermart.operators.ordered import with_previous, with_running_totals
 from ordermart.sources import files
 from ordermart.sources.scratch import scratch_scope
 
@@ -39,7 +43,12 @@ _MAGIC = b"TKB1"
 
 _TOKENIZED_BYTES = 1 << 21
 _BLOCK_BYTES = 1 << 18
+# Each stretch has files of its own, so a partition with more would leave many small ones.
+_STRETCHES_PER_PARTITION = 8
+# The bits of a row's `place` that count within its partition.
+_ROW_BITS = 33
 
+_BLOCKS = "stretch string, first_doc_id long, block binary"
 _INDEX = "file string, first_doc_id long, n_tokens long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 
@@ -70,14 +79,16 @@ def write_token_files(
 
     with scratch_scope(spark):
         tokens = map_batches(one_per_id(text_rows(docs)), tokenize, "doc_id long, ids binary")
+        tokens = tokens.withColumn("place", F.monotonically_increasing_id())
         tokens = store(tokens, compression="zstd")
 
         ids_by_rank = _rank_ids(tokens, id_count, width)
         files.write_bytes(spark, f"{folder}/ids_by_rank.bin", ids_by_rank.astype("<u4").tobytes())
         pack = partial(_pack, ranks=np.argsort(ids_by_rank).astype(np.uint32), width=width)
-        ordered = tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-        blocks = map_batches(ordered, pack, "block binary").select(F.col("block").cast("string"))
-        blocks.write.option("maxRecordsPerFile", blocks_per_file).text(f"{folder}/blocks", "none")
+        blocks = map_batches(_in_stretches(tokens), pack, _BLOCKS)
+        blocks = blocks.sortWithinPartitions("stretch", "first_doc_id")
+        lines = blocks.select("stretch", F.col("block").cast("string")).write.partitionBy("stretch")
+        lines.option("maxRecordsPerFile", blocks_per_file).text(f"{folder}/blocks", "none")
 
         sizes = map_batches(_block_files(spark, folder), _measure_files, _INDEX).repartition("file")
         ends = with_running_totals(sizes, [], ["first_doc_id"], end=F.col("n_tokens"))
@@ -103,9 +114,21 @@ def _rank_ids(tokens: DataFrame, id_count: int, width: np.dtype) -> np.ndarray:
     return np.argsort(-uses, kind="stable")
 
 
+def _in_stretches(tokens: DataFrame) -> DataFrame:
+    """The rows in long stretches. One begins where a row `opens` it, and where `place` jumps."""
+    jumps = ~(F.col("previous.place") + 1).eqNullSafe(F.col("place"))
+    openers = with_previous(tokens.drop("ids"), [], ["doc_id"], ["place"], where=jumps)
+    stretches = openers.groupBy(F.shiftright("place", _ROW_BITS)).count()
+    if stretches.where(F.col("count") > _STRETCHES_PER_PARTITION).isEmpty():
+        openers = F.broadcast(openers.select("place", F.lit(True).alias("opens")))
+        return tokens.join(openers, "place", "left").fillna({"opens": False})
+    ordered = tokens.drop("place").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    return ordered.withColumns({"place": F.monotonically_increasing_id(), "opens": F.lit(False)})
+
+
 def _block_files(spark: SparkSession, folder: str) -> DataFrame:
-    whole_files = spark.read.format("binaryFile").load(f"{folder}/blocks")
-    return whole_files.select(F.substring_index("path", "/", -1).alias("file"), "content")
+    whole_files = spark.read.format("binaryFile").load(f"{folder}/blocks", recursiveFileLookup=True)
+    return whole_files.select(F.substring_index("path", "/blocks/", -1).alias("file"), "content")
 
 
 _loaded_encoder = lru_cache(maxsize=1)(TextEncoder)
@@ -127,13 +150,26 @@ def _count_ids(batches: Batches, id_count: int, width: np.dtype) -> Batches:
 
 
 def _pack(batches: Batches, ranks: np.ndarray, width: np.dtype) -> Batches:
+    # No row follows this place, so a task's first row opens a stretch.
+    stretch, last_place = None, -2
     for batch in arrays.bounded(batches, "ids", _BLOCK_BYTES):
-        ids, offsets = arrays.flat_bytes(batch["ids"])
-        counts = (np.diff(offsets) // width.itemsize).astype("<u4")
-        doc_ids = batch["doc_id"].to_numpy().astype("<i8")
-        block = _Block(doc_ids, counts, *varbyte.encode(ranks.take(ids.view(width))))
-        header = _HEADER.pack(_MAGIC, len(doc_ids), counts.sum(), len(block.data))
-        yield pa.record_batch({"block": [b"".join([header, *block])]})
+        places = batch["place"].to_numpy()
+        opens = np.asarray(batch["opens"]) | (np.diff(places, prepend=last_place) != 1)
+        last_place = places[-1]
+        for first, count in zip(*arrays.runs_between(opens[1:], len(opens))):
+            doc_id = batch["doc_id"][first].as_py()
+            if opens[first]:
+                stretch = f"{doc_id + 2**63:016x}"
+            block = _block_bytes(batch.slice(first, count), ranks, width)
+            yield pa.record_batch({"stretch": [stretch], "first_doc_id": [doc_id], "block": [block]})
+
+
+def _block_bytes(documents: pa.RecordBatch, ranks: np.ndarray, width: np.dtype) -> bytes:
+    ids, offsets = arrays.flat_bytes(documents["ids"])
+    counts = (np.diff(offsets) // width.itemsize).astype("<u4")
+    doc_ids = documents["doc_id"].to_numpy().astype("<i8")
+    block = _Block(doc_ids, counts, *varbyte.encode(ranks.take(ids.view(width))))
+    return b"".join([_HEADER.pack(_MAGIC, len(doc_ids), counts.sum(), len(block.data)), *block])
 
 
 def _blocks_of(content: pa.BinaryScalar) -> Iterator[_Block]:

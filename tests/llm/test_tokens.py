@@ -4,6 +4,7 @@ import random
 import re
 import struct
 from collections import Counter
+from functools import reduce
 from pathlib import Path
 
 import numpy as np
@@ -11,6 +12,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -23,7 +25,7 @@ from ordermart.llm.token_files import read_token_files, write_token_files
 from ordermart.llm.token_ids import TextEncoder
 from ordermart.llm.word_cache import WordCache
 from tests.llm import brute_force
-from tests.llm.corpora import ODD_TEXTS, docs_of, odd_documents
+from tests.llm.corpora import ODD_TEXTS, docs_of, odd_documents, prose
 from tests.rows import frame, values
 
 UNIGRAM, BPE = 1, 2
@@ -159,7 +161,7 @@ def test_files_hold_the_documented_bytes(spark, tmp_path, word_tokenizers):
     write_token_files(docs_of(spark, ["b a b a b"]), str(folder), tokenizer_path(WORD_TOKENIZER), 2)
     by_frequency = [id_ for id_, _ in Counter(word_tokenizers[1].encode("b a b").ids).most_common()]
     assert np.fromfile(folder / "ids_by_rank.bin", "<u4")[:3].tolist() == [*by_frequency, 2]
-    (file,) = folder.glob("blocks/part-*")
+    (file,) = folder.glob("blocks/*/part-*")
     head = b"TKB1" + struct.pack("<IIIqI", 1, 6, 6, 0, 6)
     assert file.read_bytes() == head + bytes([0, 0]) + bytes([0, 1, 0, 1, 0, 2]) + b"\n"
     with pytest.raises(FileExistsError):
@@ -174,3 +176,26 @@ def test_another_tokenizer_with_wide_ids_round_trips_through_many_files(spread_s
     assert len(index) > 5 and index == sorted(index, key=lambda row: row[1])
     stored = read_token_files(spread_spark, folder).withColumn("ids", F.crc32("ids"))
     assert values(stored) == brute_force.token_export(list(enumerate(texts)), name, 70_000)
+
+
+@pytest.mark.parametrize(
+    ("partitions", "first_ids"),
+    [
+        ([range(40, 90, 2), range(-9, 40)], [-9, 40]),
+        ([[*range(20), *range(50, 60)], [*range(60, 70), *range(20, 50)]], [0, 20, 50, 60]),
+        ([range(0, 70, 2), range(1, 70, 2)], [0]),
+        ([range(69, -1, -1)], [0]),
+    ],
+)
+def test_long_stretches_are_written_as_they_are_and_others_sorted(
+    spark, tmp_path, partitions, first_ids
+):
+    folder, session = str(tmp_path / "tokens"), spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    session.conf.set("spark.sql.unionOutputPartitioning", "false")
+    rows = [[(n, prose(random.Random(n), 900)) for n in ids] for ids in partitions]
+    parts = (frame(session, "doc_id long, text string", part).coalesce(1) for part in rows)
+    write_token_files(reduce(DataFrame.union, parts), folder, tokenizer_path(WORD_TOKENIZER), 2)
+    assert values(session.read.parquet(f"{folder}/index"), "first_doc_id") == first_ids
+    stored = read_token_files(session, folder).withColumn("ids", F.crc32("ids"))
+    assert values(stored) == brute_force.token_export(sum(rows, []))
