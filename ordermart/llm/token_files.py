@@ -4,17 +4,18 @@ Each token id is replaced by its rank in the whole corpus's frequencies, so that
 take a single data byte, and ranks are coded by `varbyte`. A folder holds, all little-endian:
 
 - `ids_by_rank.bin`: the token id of each rank, 32 bits each.
-- `blocks/stretch=*/`: files of blocks, whose paths sort in the order of the documents. A block has a
-  `_HEADER`, its documents' ids (64 bits) and token counts (32 bits), the control bytes, the data
-  bytes, and a closing byte 0x0A.
-- `index/`: Parquet with each `file`, its `first_doc_id`, `n_tokens`, and `start` in the corpus.
-  It is written last, so a folder that has it is complete.
+- `blocks/stretch=*/`: files of blocks, whose paths sort in the order of the documents. A block has
+  a `_HEADER`, its documents' ids (64 bits) and token counts (32 bits), the control bytes and the
+  data bytes. `_MARK` and a line feed close it; within it, a zero byte is put after every `_MARK`.
+- `index/`: Parquet with each `file`, its `first_doc_id`, `n_tokens`, and its own `start` and its
+  `stretch_start` in the corpus. It is written last, so a folder that has it is complete.
 
 A *stretch* is a run of rows that also follow each other in the order of all ids. A corpus that
 arrives in long stretches is written where it is read; only any other has its tokens shuffled.
 
-Blocks go through Spark's line writer, which copies bytes unchanged. So they reach any store that
-Spark can write to, and a task that is lost or run twice leaves no stray file.
+Blocks go through Spark's line writer and reader, which copy bytes unchanged. So they reach any
+store that Spark can write to, a task that is lost or run twice leaves no stray file, and a file of
+any size is split between tasks and read a block at a time.
 """
 
 import struct
@@ -37,9 +38,11 @@ from ordermart.operators.ordered import with_previous, with_running_totals
 from ordermart.sources import files
 from ordermart.sources.scratch import scratch_scope
 
-# The mark of the format, and a block's numbers of documents, tokens and data bytes.
-_HEADER = struct.Struct("<4sIII")
-_MAGIC = b"TKB1"
+# `_MAGIC`, the tokens before a block in its stretch, and its documents, tokens and data bytes.
+_HEADER = struct.Struct("<4sQIII")
+_MAGIC = b"TKB2"
+_MARK = b"\x1eEND"
+_BLOCK_END = f"{_MARK.decode()}\n"
 
 _TOKENIZED_BYTES = 1 << 21
 _BLOCK_BYTES = 1 << 18
@@ -49,7 +52,7 @@ _STRETCHES_PER_PARTITION = 8
 _ROW_BITS = 33
 
 _BLOCKS = "stretch string, first_doc_id long, block binary"
-_INDEX = "file string, first_doc_id long, n_tokens long"
+_SIZES = "file string, first_doc_id long, n_tokens long, before long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 
 
@@ -88,20 +91,17 @@ def write_token_files(
         blocks = map_batches(_in_stretches(tokens), pack, _BLOCKS)
         blocks = blocks.sortWithinPartitions("stretch", "first_doc_id")
         lines = blocks.select("stretch", F.col("block").cast("string")).write.partitionBy("stretch")
-        lines.option("maxRecordsPerFile", blocks_per_file).text(f"{folder}/blocks", "none")
-
-        sizes = map_batches(_block_files(spark, folder), _measure_files, _INDEX).repartition("file")
-        ends = with_running_totals(sizes, [], ["first_doc_id"], end=F.col("n_tokens"))
-        index = ends.withColumn("start", F.col("end") - F.col("n_tokens")).drop("end")
-        index.write.parquet(f"{folder}/index")
+        lines = lines.option("maxRecordsPerFile", blocks_per_file)
+        lines.text(f"{folder}/blocks", compression="none", lineSep=_BLOCK_END)
+        _index(_read_blocks(spark, folder)).write.parquet(f"{folder}/index")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: `doc_id`, `start` (tokens before it), `n_tokens`, and `ids` as `<u4` bytes."""
     ids_by_rank = np.frombuffer(files.read_bytes(spark, f"{folder}/ids_by_rank.bin"), "<u4")
-    starts = spark.read.parquet(f"{folder}/index").select("file", "start")
-    contents = join_lookup(_block_files(spark, folder), starts, "file", how="inner")
-    return map_batches(contents, partial(_unpack, ids_by_rank=ids_by_rank), _DOCUMENTS)
+    starts = spark.read.parquet(f"{folder}/index").select("file", "stretch_start")
+    blocks = join_lookup(_read_blocks(spark, folder), starts, "file", how="inner")
+    return map_batches(blocks, partial(_unpack, ids_by_rank=ids_by_rank), _DOCUMENTS)
 
 
 def _rank_ids(tokens: DataFrame, id_count: int, width: np.dtype) -> np.ndarray:
@@ -126,9 +126,20 @@ def _in_stretches(tokens: DataFrame) -> DataFrame:
     return ordered.withColumns({"place": F.monotonically_increasing_id(), "opens": F.lit(False)})
 
 
-def _block_files(spark: SparkSession, folder: str) -> DataFrame:
-    whole_files = spark.read.format("binaryFile").load(f"{folder}/blocks", recursiveFileLookup=True)
-    return whole_files.select(F.substring_index("path", "/blocks/", -1).alias("file"), "content")
+def _read_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    lines = spark.read.text(f"{folder}/blocks", lineSep=_BLOCK_END, recursiveFileLookup=True)
+    file = F.substring_index("_metadata.file_path", "/", -2)
+    return lines.select(file.alias("file"), F.col("value").cast("binary").alias("block"))
+
+
+def _index(blocks: DataFrame) -> DataFrame:
+    totals = (F.min("first_doc_id"), F.sum("n_tokens"), F.min("before"))
+    sizes = map_batches(blocks, _measure, _SIZES)
+    sizes = store(sizes.groupBy("file").agg(*totals).toDF(*sizes.columns))
+    ends = with_running_totals(sizes, [], ["first_doc_id"], end=F.col("n_tokens"))
+    start = F.col("end") - F.col("n_tokens")
+    starts = {"start": start, "stretch_start": start - F.col("before")}
+    return ends.withColumns(starts).drop("before", "end")
 
 
 _loaded_encoder = lru_cache(maxsize=1)(TextEncoder)
@@ -151,7 +162,7 @@ def _count_ids(batches: Batches, id_count: int, width: np.dtype) -> Batches:
 
 def _pack(batches: Batches, ranks: np.ndarray, width: np.dtype) -> Batches:
     # No row follows this place, so a task's first row opens a stretch.
-    stretch, last_place = None, -2
+    stretch, before, last_place = None, 0, -2
     for batch in arrays.bounded(batches, "ids", _BLOCK_BYTES):
         places = batch["place"].to_numpy()
         opens = np.asarray(batch["opens"]) | (np.diff(places, prepend=last_place) != 1)
@@ -159,59 +170,63 @@ def _pack(batches: Batches, ranks: np.ndarray, width: np.dtype) -> Batches:
         for first, count in zip(*arrays.runs_between(opens[1:], len(opens))):
             doc_id = batch["doc_id"][first].as_py()
             if opens[first]:
-                stretch = f"{doc_id + 2**63:016x}"
-            block = _block_bytes(batch.slice(first, count), ranks, width)
-            yield pa.record_batch({"stretch": [stretch], "first_doc_id": [doc_id], "block": [block]})
+                stretch, before = f"{doc_id + 2**63:016x}", 0
+            block = _encode(batch.slice(first, count), ranks, width)
+            line = _as_line(before, block)
+            yield pa.record_batch({"stretch": [stretch], "first_doc_id": [doc_id], "block": [line]})
+            before += int(block.counts.sum())
 
 
-def _block_bytes(documents: pa.RecordBatch, ranks: np.ndarray, width: np.dtype) -> bytes:
+def _encode(documents: pa.RecordBatch, ranks: np.ndarray, width: np.dtype) -> _Block:
     ids, offsets = arrays.flat_bytes(documents["ids"])
     counts = (np.diff(offsets) // width.itemsize).astype("<u4")
     doc_ids = documents["doc_id"].to_numpy().astype("<i8")
-    block = _Block(doc_ids, counts, *varbyte.encode(ranks.take(ids.view(width))))
-    return b"".join([_HEADER.pack(_MAGIC, len(doc_ids), counts.sum(), len(block.data)), *block])
-
-
-def _blocks_of(content: pa.BinaryScalar) -> Iterator[_Block]:
-    content, at = content.as_buffer(), 0
-    while at < len(content):
-        magic, documents, tokens, data_bytes = _HEADER.unpack_from(content, at)
-        if magic != _MAGIC:
-            raise ValueError(f"no block of tokens starts at byte {at}")
-        at += _HEADER.size
-        counts = (documents, documents, varbyte.control_size(tokens), data_bytes)
-        parts = []
-        for kind, count in zip(("<i8", "<u4", "u1", "u1"), counts):
-            parts.append(np.frombuffer(content, kind, count, at))
-            at += parts[-1].nbytes
-        at += 1
-        yield _Block(*parts)
-
-
-def _measure_files(batches: Batches) -> Batches:
+    return _Block(doc_ids, counts, *varbyte.encode(ranks.take(ids.view(width))))
+
+
+def _as_line(before: int, block: _Block) -> bytes:
+    header = _HEADER.pack(_MAGIC, before, len(block.doc_ids), block.counts.sum(), len(block.data))
+    return b"".join([header, *block]).replace(_MARK, _MARK + b"\0")
+
+
+def _parse(line: pa.BinaryScalar) -> tuple[int, _Block]:
+    """The number of tokens before a block in its stretch, and the block."""
+    content = line.as_py().replace(_MARK + b"\0", _MARK)
+    if not content.startswith(_MAGIC):
+        raise ValueError("the file holds something other than blocks of tokens")
+    _, before, documents, tokens, data_bytes = _HEADER.unpack_from(content)
+    counts = (documents, documents, varbyte.control_size(tokens), data_bytes)
+    parts, at = [], _HEADER.size
+    for kind, count in zip(("<i8", "<u4", "u1", "u1"), counts):
+        parts.append(np.frombuffer(content, kind, count, at))
+        at += parts[-1].nbytes
+    return before, _Block(*parts)
+
+
+def _measure(batches: Batches) -> Batches:
     for batch in batches:
-        blocks = [list(_blocks_of(content)) for content in batch["content"]]
+        before, blocks = zip(*map(_parse, batch["block"]))
         yield pa.record_batch(
             {
                 "file": batch["file"],
-                "first_doc_id": [int(file[0].doc_ids[0]) for file in blocks],
-                "n_tokens": [sum(int(block.counts.sum()) for block in file) for file in blocks],
+                "first_doc_id": [int(block.doc_ids[0]) for block in blocks],
+                "n_tokens": [int(block.counts.sum()) for block in blocks],
+                "before": before,
             }
         )
 
 
 def _unpack(batches: Batches, ids_by_rank: np.ndarray) -> Batches:
     for batch in batches:
-        for content, start in zip(batch["content"], batch["start"].to_pylist()):
-            for block in _blocks_of(content):
-                offsets = arrays.offsets_of(block.counts)
-                ids = ids_by_rank.take(varbyte.decode(block.control, block.data, offsets[-1]))
-                yield pa.record_batch(
-                    {
-                        "doc_id": block.doc_ids.copy(),
-                        "start": start + offsets[:-1],
-                        "n_tokens": np.diff(offsets),
-                        "ids": arrays.binary_array(ids, offsets),
-                    }
-                )
-                start += offsets[-1]
+        for line, stretch_start in zip(batch["block"], batch["stretch_start"].to_pylist()):
+            before, block = _parse(line)
+            offsets = arrays.offsets_of(block.counts)
+            ids = ids_by_rank.take(varbyte.decode(block.control, block.data, offsets[-1]))
+            yield pa.record_batch(
+                {
+                    "doc_id": block.doc_ids.copy(),
+                    "start": stretch_start + before + offsets[:-1],
+                    "n_tokens": np.diff(offsets),
+                    "ids": arrays.binary_array(ids, offsets),
+                }
+            )

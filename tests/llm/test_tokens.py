@@ -162,12 +162,27 @@ def test_files_hold_the_documented_bytes(spark, tmp_path, word_tokenizers):
     by_frequency = [id_ for id_, _ in Counter(word_tokenizers[1].encode("b a b").ids).most_common()]
     assert np.fromfile(folder / "ids_by_rank.bin", "<u4")[:3].tolist() == [*by_frequency, 2]
     (file,) = folder.glob("blocks/*/part-*")
-    head = b"TKB1" + struct.pack("<IIIqI", 1, 6, 6, 0, 6)
-    assert file.read_bytes() == head + bytes([0, 0]) + bytes([0, 1, 0, 1, 0, 2]) + b"\n"
+    head = b"TKB2" + struct.pack("<QIIIqI", 0, 1, 6, 6, 0, 6)
+    assert file.read_bytes() == head + bytes([0, 0]) + bytes([0, 1, 0, 1, 0, 2]) + b"\x1eEND\n"
     with pytest.raises(FileExistsError):
         write_token_files(docs_of(spark, []), str(folder), tokenizer_path(WORD_TOKENIZER), 2)
 
 
+def test_a_file_is_read_in_parts_even_if_its_blocks_hold_the_closing_mark(spark, tmp_path):
+    folder, session = str(tmp_path / "tokens"), spark.newSession()
+    # These ids are made up so that their stored bytes spell the mark.
+    marks = (b"\x1eEND", b"\x1eEND\n", b"\x1e\x1eEND\n", b"\x1eEND\x1eEND")
+    doc_ids = [*range(300), *(int.from_bytes(mark, "little") for mark in marks)]
+    rows = [(doc_id, prose(random.Random(doc_id % 9), 900)) for doc_id in doc_ids]
+    docs = frame(spark, "doc_id long, text string", rows).coalesce(1)
+    write_token_files(docs, folder, tokenizer_path(WORD_TOKENIZER), 2)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "70k")
+    stored = read_token_files(session, folder).withColumn("ids", F.crc32("ids"))
+    assert values(stored) == brute_force.token_export(rows)
+    assert len(list(tmp_path.glob("tokens/blocks/*/part-*"))) == 1
+    assert stored.select(F.spark_partition_id()).distinct().count() > 3
+
+
 def test_another_tokenizer_with_wide_ids_round_trips_through_many_files(spread_spark, tmp_path):
     folder, name = str(tmp_path / "tokens"), "byte_bpe_50k.json"
     texts = [text or "" for _, text, _ in reversed(odd_documents())]
