@@ -2,6 +2,7 @@
 
 A side is broadcast only if Spark's estimate of its size, which for a stored table comes from its
 files, is within the session's broadcast limit. Every join here has a shuffled way beyond that.
+The Bloom filter of `join_sparse` is broadcast under a fixed bound of its own.
 """
 
 import re
@@ -9,13 +10,17 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.operators.sketches import frequent_values
+from ordermart.operators.sketches import bloom_filter, frequent_values, probe_bloom_filter
 from ordermart.schemas import BIGINT, INT
+from ordermart.sources.scratch import materialize
 
 _SALT = "_salt"
+_MAY_MATCH = "_may_match"
 # Counters that the search for hot keys keeps for each partition, and the most that Spark allows.
 _COUNTERS_PER_PARTITION = 30
 _MOST_COUNTERS = 1_000_000
+# 16 MB of bits. Beyond eight million keys the filter gradually lets more rows into the shuffle.
+_MOST_FILTER_WORDS = 2**21
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -49,6 +54,22 @@ def join_lookups(rows: DataFrame, **lookups: DataFrame) -> DataFrame:
     return joined
 
 
+def join_sparse(rows: DataFrame, wanted: DataFrame, key: str, how: str) -> DataFrame:
+    """A semi or anti `join_lookup` for keys that may be many, but that few of the `rows` have.
+
+    If the keys are too many to broadcast, a Bloom filter of them settles most rows where they lie,
+    and only the rest are shuffled for the exact match. `key` must have one type on both sides.
+    """
+    if _fits_broadcast(wanted):
+        return join_lookup(rows, wanted, key, how=how)
+    bloom = materialize(bloom_filter(wanted, key, _MOST_FILTER_WORDS))
+    probed = probe_bloom_filter(rows, key, bloom, _MAY_MATCH, broadcast=True)
+    joined = join_lookup(probed.where(_MAY_MATCH).drop(_MAY_MATCH), wanted, key, how=how)
+    if how == "semi":
+        return joined
+    return joined.unionByName(probed.where(~F.col(_MAY_MATCH)).drop(_MAY_MATCH))
+
+
 def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Spare a later shuffle the rows whose key `wanted` lacks, if that takes no shuffle itself.
 

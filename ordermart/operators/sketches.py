@@ -39,14 +39,16 @@ def frequent_values(
     return merged.select(*by, F.inline(estimates).alias(value, "estimated_rows"), "total_rows")
 
 
-def bloom_filter(rows: DataFrame, key: str) -> DataFrame:
+def bloom_filter(rows: DataFrame, key: str, most_words: int | None = None) -> DataFrame:
     """A blocked Bloom filter of the non-null keys, as a table (`word`, `bits`, `words`).
 
     Each key sets six bits in one of `words` 64-bit words (Putze, Sanders and Singler, 2007).
     At 16 bits per key about 0.4% of unknown keys pass. Being a table, the filter is built and
-    probed in parallel and never has to fit on one machine.
+    probed in parallel and never has to fit on one machine. Held to `most_words`, it still passes
+    all its keys, but more unknown ones too.
     """
-    words = F.lit(rows.count() // _KEYS_PER_WORD + 1).cast(BIGINT)
+    needed = rows.count() // _KEYS_PER_WORD + 1
+    words = F.lit(min(needed, most_words or needed)).cast(BIGINT)
     return (
         rows.where(F.isnotnull(key))
         .groupBy(_word_of(key, words).alias("word"))
@@ -55,10 +57,16 @@ def bloom_filter(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
-def probe_bloom_filter(keys: DataFrame, key: str, bloom: DataFrame, flag: str) -> DataFrame:
-    """Add to distinct keys a `flag` that is true for every key in the filter, and few others."""
+def probe_bloom_filter(
+    keys: DataFrame, key: str, bloom: DataFrame, flag: str, broadcast: bool = False
+) -> DataFrame:
+    """Add to distinct keys a `flag` that is true for every key in the filter, and few others.
+
+    With `broadcast`, for a filter of bounded size, the keys are not shuffled and so may repeat.
+    """
     any_word = bloom.select("words").first()
     words = F.lit(any_word.words if any_word else 1).cast(BIGINT)
+    bloom = F.broadcast(bloom) if broadcast else bloom
     probed = keys.join(bloom, _word_of(key, words) == bloom.word, "left")
     all_set = F.col("bits").bitwiseAND(_bits_of(key)).eqNullSafe(_bits_of(key))
     return probed.select(*keys.columns, all_set.alias(flag))

@@ -9,7 +9,7 @@ from ordermart.functions.validation import DUPLICATE_ORDER_ID, NULL_ORDER_ID, wh
 from ordermart.operators.calendar import distinct_days
 from ordermart.operators.dedup import deduplicate, first_per_key
 from ordermart.operators.dimensions import customer_attributes, product_prices
-from ordermart.operators.joins import join_lookup
+from ordermart.operators.joins import join_sparse
 from ordermart.operators.orders import having, rejected_orders, valid_orders
 from ordermart.plans.star import append_dimension, new_dates
 from ordermart.schemas import (
@@ -71,14 +71,13 @@ def merge_corrections(warehouse: Warehouse, uploads: DataFrame, load_id: str) ->
     ids = winners.select("order_id")
     fact = warehouse.table(FACT_ORDERS)
     stored = fact.read_with_load_id()
-    outdated = join_lookup(stored.select("order_id", "order_date"), ids, "order_id", how="semi")
+    outdated = join_sparse(stored.select("order_id", "order_date"), ids, "order_id", how="semi")
     outdated = materialize(outdated.distinct())
 
     days = distinct_days(outdated.unionByName(winners.select(*outdated.columns)), "order_date")
     affected = stored.where(on_days("order_date", days))
-    merged = join_lookup(affected, ids, "order_id", how="anti").unionByName(
-        winners.withColumn(LOAD_ID, F.lit(load_id))
-    )
+    kept = join_sparse(affected, outdated.select("order_id"), "order_id", how="anti")
+    merged = kept.unionByName(winners.withColumn(LOAD_ID, F.lit(load_id)))
     fact.replace_days(merged, days, load_id)
 
     updated = outdated.select("order_id", F.lit("updated").alias("outcome")).distinct()

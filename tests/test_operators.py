@@ -12,7 +12,7 @@ from ordermart.operators.calendar import fill_calendar
 from ordermart.operators.dedup import deduplicate, first_per_key
 from ordermart.operators.expand import count_up
 from ordermart.operators.graph import connected_components, page_rank
-from ordermart.operators.joins import common_keys, join_lookup, join_lookups
+from ordermart.operators.joins import common_keys, join_lookup, join_lookups, join_sparse
 from ordermart.operators.ordered import with_previous, with_running_totals
 from ordermart.operators.pairs import frequent_pairs
 from ordermart.operators.sketches import bloom_filter, frequent_values, probe_bloom_filter
@@ -47,6 +47,23 @@ def test_lookup_gives_the_rows_of_a_plain_join(session, how):
     assert_same_rows(join_lookup(rows, lookup, "key", how=how).collect(), plain.collect())
 
 
+@pytest.mark.parametrize("how", ["semi", "anti"])
+@pytest.mark.parametrize("keys", [["hot", "k3", "k3", None, "x"], []])
+def test_sparse_join_gives_the_rows_of_a_plain_join(session, how, keys):
+    rows = frame(session, "key string, number int", skewed())
+    wanted = frame(session, "key string", zip(keys))
+    plain = rows.join(wanted, "key", how)
+    assert_same_rows(join_sparse(rows, wanted, "key", how).collect(), plain.collect())
+
+
+def test_sparse_join_stays_exact_when_its_filter_is_overfull(spread_spark, monkeypatch):
+    monkeypatch.setattr("ordermart.operators.joins._MOST_FILTER_WORDS", 40)
+    rows, wanted = spread_spark.range(3000), spread_spark.range(1000)
+    assert bloom_filter(wanted, "id", most_words=40).count() == 40
+    assert values(join_sparse(rows, wanted, "id", "semi"), "id") == list(range(1000))
+    assert values(join_sparse(rows, wanted, "id", "anti"), "id") == list(range(1000, 3000))
+
+
 def test_lookups_spread_identical_rows_over_all_tasks(spread_spark):
     hot = F.when(F.col("id") % 4 > 0, 0).otherwise(F.col("id"))
     rows = spread_spark.range(20_000, numPartitions=10).select(hot.alias("a"), hot.alias("b"))

@@ -1,6 +1,7 @@
 """What the core reports read, how they shuffle, and the order in which they deliver."""
 
 import re
+from datetime import datetime
 from functools import partial
 from uuid import uuid4
 
@@ -11,15 +12,16 @@ from pyspark.sql import functions as F
 from ordermart.functions.times import on_days
 from ordermart.operators.joins import join_lookup
 from ordermart.operators.orders import valid_orders
+from ordermart.plans.repairs import merge_corrections
 from ordermart.plans.runs import RunRequest, WarehouseRun
 from ordermart.registry import QUERIES
-from ordermart.schemas import FACT_ORDERS
+from ordermart.schemas import FACT_ORDERS, ORDER_UPLOADS
 from ordermart.sources.lake import Lake
 from ordermart.sources.warehouse import Warehouse
 from ordermart.streaming.loads import StarLoader
 from ordermart.streaming.monitors import check_batch
 from ordermart.streaming.sessions import SESSION_CHANGES, session_changes
-from tests.rows import booked, deliver, fact_rows, jan, lake_rows, order
+from tests.rows import booked, deliver, fact_rows, jan, lake_rows, order, table, values
 
 HISTORY = 20_000
 
@@ -134,6 +136,19 @@ def test_a_run_shuffles_the_booked_ids_once(spread_spark, tmp_path, rows_shuffle
     assert rows_shuffled(run.execute) == pytest.approx(HISTORY, rel=0.01)
 
 
+def test_corrections_shuffle_kept_rows_only_to_store_their_day(
+    spread_spark, tmp_path, rows_shuffled
+):
+    warehouse = Warehouse(spread_spark, str(tmp_path))
+    old = [booked(str(number), 1 + number % 2) for number in range(HISTORY)]
+    warehouse.store(FACT_ORDERS, fact_rows(spread_spark, *old))
+    fixes = [order(order_id, 3, uploaded_at=datetime(2026, 2, 1)) for order_id in ("77", "new")]
+    merge = partial(merge_corrections, warehouse, table(spread_spark, ORDER_UPLOADS, fixes), "fix")
+    assert rows_shuffled(merge) == pytest.approx(HISTORY / 2, rel=0.01)
+    days = warehouse.read(FACT_ORDERS).groupBy("order_date").count()
+    assert values(days) == [(jan(1), HISTORY / 2), (jan(2), HISTORY / 2 - 1), (jan(3), 2)]
+
+
 @pytest.mark.parametrize("stream", ["star_load", "quality_monitor"])
 def test_a_batch_does_not_shuffle_the_ids_seen_before(
     spread_spark, tmp_path, rows_shuffled, stream
